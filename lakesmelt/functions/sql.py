@@ -1,0 +1,73 @@
+"""Safe spelling of names and values in SQL text."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable
+from datetime import date, datetime
+from decimal import Decimal
+from typing import Any
+
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+
+
+def quoted(name: str) -> str:
+    """A column or table name, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def name_list(names: Iterable[str]) -> str:
+    return ", ".join(map(quoted, names))
+
+
+def literal(value: Any) -> str:
+    """A Python value as a constant. A float keeps the digits it was written with."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool | int):
+        return str(value).upper()
+    if isinstance(value, float):
+        return repr(value) if math.isfinite(value) else f"DOUBLE('{value}')"
+    if isinstance(value, Decimal):
+        return f"{value:f}BD"
+    if isinstance(value, datetime):
+        return f"{'TIMESTAMP' if value.tzinfo else 'TIMESTAMP_NTZ'} '{value.isoformat(' ')}'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    if isinstance(value, bytes):
+        return f"X'{value.hex()}'"
+    # Spark would read "${" as the start of a session variable, even inside a string.
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+    return f"'{escaped}'"
+
+
+def literal_list(values: Iterable[Any]) -> str:
+    return ", ".join(map(literal, values))
+
+
+def typed(value: Any, data_type: str) -> str:
+    """A constant that has the given type even when it is null."""
+    return f"CAST({literal(value)} AS {data_type})"
+
+
+def type_name(data_type: DataType) -> str:
+    """A type as SQL, with the names of nested fields quoted."""
+    if isinstance(data_type, StructType):
+        fields = (f"{quoted(field.name)}: {type_name(field.dataType)}" for field in data_type)
+        return f"struct<{', '.join(fields)}>"
+    if isinstance(data_type, ArrayType):
+        return f"array<{type_name(data_type.elementType)}>"
+    if isinstance(data_type, MapType):
+        return f"map<{type_name(data_type.keyType)}, {type_name(data_type.valueType)}>"
+    return data_type.simpleString()
+
+
+def matches(text: str, pattern: str) -> str:
+    """Whether the whole text fits a Java regular expression."""
+    anchored = rf"\A(?:{pattern})\z"
+    return f"({text} RLIKE {literal(anchored)})"
+
+
+def without(text: str, pattern: str) -> str:
+    """The text with every match of a Java regular expression removed."""
+    return f"regexp_replace({text}, {literal(pattern)}, '')"
