@@ -3,8 +3,10 @@
 from lakesmelt.errors import AmbiguousMergeError, ConfigError, MergeError, WriteConflict
 from lakesmelt.operators.merge import Merge
 from lakesmelt.plans.chain import run_chain
-from lakesmelt.plans.file_loader import FileLoader, Layout, LoadRequest
+from lakesmelt.plans.config import load_config
+from lakesmelt.plans.file_loader import FileLoader, LoadRequest
 from lakesmelt.plans.layers import run_bronze, run_gold, run_layer, run_silver
+from lakesmelt.plans.portions import Layout
 from lakesmelt.plans.steps import apply_steps
 from lakesmelt.run import Run
 from lakesmelt.session import build_session
@@ -27,6 +29,7 @@ __all__ = [
     "WriteConflict",
     "apply_steps",
     "build_session",
+    "load_config",
     "run_bronze",
     "run_chain",
     "run_gold",

@@ -45,6 +45,12 @@ def reconcile_files(source: DataFrame, stored: DataFrame, file_column: str) -> D
     )
 
 
+def complete_files(stored: DataFrame, file_column: str) -> DataFrame:
+    """What `reconcile_files` gives when every row read is known to be stored."""
+    counts = rows_per_file(stored, file_column, "records_total")
+    return counts.selectExpr("*", "records_total AS records_succeeded")
+
+
 def reconcile_table(stored: DataFrame, rows_written: int) -> DataFrame:
     """One row: the number of `stored` rows, and whether the run wrote just as many."""
     return stored.selectExpr(
@@ -91,8 +97,9 @@ class Auditor:
             ("load_type_name", "string", self.run.load_type),
             ("load_create_user_id", "string", self.run.user_id),
         ]
+        given = outcomes.columns
         columns = (
-            name if name in outcomes.columns else f"{typed(values.get(name, value), kind)} AS {name}"
+            name if name in given else f"{typed(values.get(name, value), kind)} AS {name}"
             for name, kind, value in defaults
         )
         history = self.lake.table(self.lake.system.run_history)

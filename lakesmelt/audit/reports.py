@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesmelt.audit.history import FAILED, SUCCESS
+from lakesmelt.audit.history import FAILED, STAGE_NAMES, SUCCESS
 from lakesmelt.functions import paths
 from lakesmelt.functions.sql import literal
 from lakesmelt.functions.times import epoch_micros, seconds_between
@@ -19,7 +19,7 @@ _SUCCEEDED, _FAILED = f"load_status = '{SUCCESS}'", f"load_status = '{FAILED}'"
 
 def daily_health(history: DataFrame) -> DataFrame:
     """Per day and stage: loads, runs, failures, manual loads, rows moved and the slowest load."""
-    duration = f"IF(end_dtm >= start_dtm, DOUBLE({seconds_between('start_dtm', 'end_dtm')}), NULL)"
+    duration = f"DOUBLE({seconds_between('start_dtm', 'end_dtm')})"
     return (
         history.distinct()
         .groupBy(F.expr("DATE(start_dtm) AS load_date"), "load_stage_name")
@@ -29,11 +29,27 @@ def daily_health(history: DataFrame) -> DataFrame:
             F.expr(f"count_if({_FAILED}) AS failed_loads"),
             F.expr("count_if(load_type_name = 'Manual') AS manual_loads"),
             F.expr(f"sum(IF({_SUCCEEDED}, records_succeeded, 0)) AS rows_loaded"),
-            F.expr(f"max({duration}) AS longest_seconds"),
+            F.expr(f"max({duration}) FILTER (WHERE end_dtm >= start_dtm) AS longest_seconds"),
         )
     )
 
 
+def chain_progress(history: DataFrame) -> DataFrame:
+    """Per correlation id: its time span, the rows that each layer loaded, and where it is stuck.
+
+    `stuck_at` is the first layer in which a failure has no later success; null if there is none.
+    """
+    measures, stuck = ["min(start_dtm) AS started", "max(end_dtm) AS ended"], []
+    for layer, stage in STAGE_NAMES.items():
+        succeeded, failed = (f"load_stage_name = '{stage}' AND {s}" for s in (_SUCCEEDED, _FAILED))
+        measures.append(f"sum(records_succeeded) FILTER (WHERE {succeeded}) AS {layer}_rows")
+        last_start = f"max(start_dtm) FILTER (WHERE {succeeded} OR {failed})"
+        stuck.append(f"WHEN max(start_dtm) FILTER (WHERE {failed}) = {last_start} THEN '{layer}'")
+    measures.append(f"CASE {' '.join(stuck)} END AS stuck_at")
+    chains = history.where("correlation_id IS NOT NULL").distinct().groupBy("correlation_id")
+    return chains.agg(*map(F.expr, measures))
+
+
 def recount_table(history: DataFrame, stored: DataFrame, table_name: str) -> DataFrame:
     """Per run and file of a bronze table: the rows logged, the rows stored, and a `finding`.
 
@@ -45,7 +61,10 @@ def recount_table(history: DataFrame, stored: DataFrame, table_name: str) -> Dat
     counts = (
         union_by_name(logged, stored.selectExpr("run_id", "file_name", "true AS is_stored"))
         .groupBy("run_id", "file_name")
-        .agg(F.expr("max(records_succeeded) AS logged_rows"), F.expr("count(is_stored) AS stored_rows"))
+        .agg(
+            F.expr("max(records_succeeded) AS logged_rows"),
+            F.expr("count(is_stored) AS stored_rows"),
+        )
     )
     finding = """CASE
         WHEN logged_rows IS NULL THEN 'not_logged'
@@ -58,7 +77,8 @@ def recount_table(history: DataFrame, stored: DataFrame, table_name: str) -> Dat
 def unrecovered_failures(history: DataFrame) -> DataFrame:
     """The sources and targets with failures that no later success has made good."""
     load = ["source_name", "target_name"]
-    successes = history.where(_SUCCEEDED).groupBy(*load).agg(F.expr("max(start_dtm) AS last_success"))
+    last_success = F.expr("max(start_dtm) AS last_success")
+    successes = history.where(_SUCCEEDED).groupBy(*load).agg(last_success)
     return (
         lookup(history.where(_FAILED), successes, load, nulls_match=True)
         .where("last_success IS NULL OR last_success <= start_dtm")

@@ -41,5 +41,6 @@ def stale_tables(history: DataFrame) -> DataFrame:
         reachable_from(broken, _feeds(history))
         .groupBy(F.expr("target AS table_name"))
         .agg(F.expr("min(struct(hops, origin)) AS nearest"), F.expr("count(1) AS broken_sources"))
-        .selectExpr("table_name", "nearest.hops", "nearest.origin AS nearest_broken", "broken_sources")
+        .select("table_name", "nearest.*", "broken_sources")
+        .withColumnRenamed("origin", "nearest_broken")
     )

@@ -7,7 +7,7 @@ many files at once.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import chain, count
 
 from lakesmelt.functions.sql import literal
@@ -24,14 +24,18 @@ def invalid_names(names: Iterable[str]) -> list[str]:
     return [name for name in names if re.search(_INVALID, name)]
 
 
-def clean_names(names: Iterable[str]) -> list[str]:
-    """Valid, distinct names: words joined by `_`, `col` if none, and `_1`, `_2` for repeats."""
-    given: dict[str, None] = {}
+def clean_names(names: Iterable[str], identity: Callable[[str], str] = str) -> list[str]:
+    """Valid, distinct names: words joined by `_`, `col` if none, and `_1`, `_2` for repeats.
+
+    A name repeats another if `identity` gives the same for both.
+    """
+    given: dict[str, str] = {}
     for name in names:
         stem = "_".join(word for word in re.split(_SEPARATORS, name) if word) or "col"
         candidates = chain([stem], (f"{stem}_{number}" for number in count(1)))
-        given[next(candidate for candidate in candidates if candidate not in given)] = None
-    return list(given)
+        free = next(candidate for candidate in candidates if identity(candidate) not in given)
+        given[identity(free)] = free
+    return list(given.values())
 
 
 def is_invalid_name(name: str) -> str:

@@ -27,6 +27,12 @@ def folder_prefixes(path: str) -> str:
     return f"transform({depths}, n -> IF(n = 0, '', substring_index({path}, '/', n) || '/'))"
 
 
+def below(path: str, root: str) -> str:
+    """The path without the folder `root` in front; a path that lies elsewhere stays as it is."""
+    prefix = root.rstrip("/") + "/"
+    return f"IF(startswith({path}, {literal(prefix)}), substr({path}, {len(prefix) + 1}), {path})"
+
+
 def fits_pattern(name: str, pattern: str) -> str:
     """Whether a whole name fits a pattern in which only `*` and `?` are special."""
     escaped = f"regexp_replace({pattern}, '([!%_])', '!$1')"

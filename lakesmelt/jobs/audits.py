@@ -97,6 +97,26 @@ DAILY_LOAD_HEALTH_SQL = """
     FROM (SELECT DISTINCT * FROM run_history) GROUP BY ALL"""
 
 
+def chain_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each chain of runs brought into each layer, and where it got stuck."""
+    return reports.chain_progress(read_source(spark, data_dir, "run_history"))
+
+
+CHAIN_PROGRESS_SQL = """
+    WITH stages AS (
+        SELECT correlation_id, min(start_dtm) AS started, max(end_dtm) AS ended,
+            list_position(['RawToBronze', 'BronzeToSilver', 'SilverToGold'], load_stage_name) AS n,
+            sum(records_succeeded) FILTER (load_status = 'Success')::BIGINT AS loaded,
+            first(load_status ORDER BY start_dtm DESC, load_status)
+                FILTER (load_status IN ('Failed', 'Success')) AS last_status
+        FROM (SELECT DISTINCT * FROM run_history) WHERE correlation_id IS NOT NULL GROUP BY ALL)
+    SELECT correlation_id, min(started) AS started, max(ended) AS ended,
+        max(loaded) FILTER (n = 1) AS bronze_rows, max(loaded) FILTER (n = 2) AS silver_rows,
+        max(loaded) FILTER (n = 3) AS gold_rows,
+        ['bronze', 'silver', 'gold'][min(n) FILTER (last_status = 'Failed')] AS stuck_at
+    FROM stages GROUP BY correlation_id"""
+
+
 def unrecovered_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list for reruns: loads that failed and have not succeeded since."""
     return reports.unrecovered_failures(read_source(spark, data_dir, "run_history"))

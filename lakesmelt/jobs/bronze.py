@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lakesmelt.functions.times import utc_time
 from lakesmelt.jobs import duck
 from lakesmelt.jobs.discovery import SPLIT_HEADER_DETECTION_SQL
+from lakesmelt.jobs.source_tables import MONEY
 from lakesmelt.jobs.workspace import (
-    MONEY,
     PAYMENT_FIELDS,
     PAYMENT_SCHEMA,
     Workspace,

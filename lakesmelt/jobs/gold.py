@@ -8,10 +8,10 @@ from lakesmelt.functions.times import epoch_micros, month_start, week_start
 from lakesmelt.jobs import duck
 from lakesmelt.jobs.bronze import credit_source
 from lakesmelt.jobs.silver import required
+from lakesmelt.jobs.source_tables import MONEY
 from lakesmelt.jobs.workspace import (
-    CUTOFF,
     LOADED_EARLY,
-    MONEY,
+    LOADED_LATE,
     PAYMENT_FIELDS,
     Workspace,
     expressions,
@@ -62,7 +62,6 @@ def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     work, group = Workspace(spark, data_dir), ["txn_month", "txn_date", "merchant_id", "currency"]
     source = table_source(work.attach("card_txns", "lake.silver.card_txns"))
     days = expressions(txn_date="DATE(txn_ts)", txn_month=month_start("txn_ts"))
-    metrics = _TOTALS + expressions(last_loaded="max(load_create_dtm)")
     destination = {
         "table": "lake.gold.daily_totals",
         "mode": "merge",
@@ -70,12 +69,11 @@ def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         "nulls_match": True,
         "partition_by": "txn_month",
     }
-    runs = (("r1", LOADED_EARLY, None), ("r2", None, f"last_loaded >= {CUTOFF}"))
-    for run_id, rows_wanted, groups_wanted in runs:
+    for run_id, known_rows, new_rows in (("r1", LOADED_EARLY, None), ("r2", None, LOADED_LATE)):
         steps = [
-            {"with_columns": days, "filters": rows_wanted},
-            {"aggregations": {"group_by": group, "metrics": metrics}},
-            {"with_columns": expressions(run_id=f"'{run_id}'"), "filters": groups_wanted},
+            {"with_columns": days, "filters": known_rows},
+            {"aggregations": {"group_by": group, "metrics": _TOTALS, "touched_by": new_rows}},
+            {"with_columns": expressions(run_id=f"'{run_id}'")},
         ]
         config = {"source": source, "transform": steps, "destination": destination}
         run_gold(work.lake, config, job_run(run_id))

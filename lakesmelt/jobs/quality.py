@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesmelt.jobs.source_tables import MONEY
 from lakesmelt.jobs.workspace import (
     LOADED_EARLY,
     LOADED_LATE,
-    MONEY,
     Workspace,
     job_run,
     read_source,

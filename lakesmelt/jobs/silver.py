@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakesmelt.jobs import duck
+from lakesmelt.jobs.source_tables import MONEY
 from lakesmelt.jobs.workspace import (
-    MONEY,
     Workspace,
     expressions,
     job_run,
@@ -14,10 +14,14 @@ from lakesmelt.jobs.workspace import (
     well_formed_casts,
 )
 from lakesmelt.plans.layers import run_silver
-from lakesmelt.quality.rules import rule
+from lakesmelt.plans.steps import apply_steps
+from lakesmelt.quality.reports import stored_exceptions
+from lakesmelt.quality.rules import check_rows, passed_rows, rule
 from lakesmelt.settings import Settings
 
 _CURRENCIES = ("USD", "EUR", "GBP", "CAD", "JPY")
+_DEBIT_COLUMNS = f"""txn_id bigint, txn_ts timestamp_ntz, amount {MONEY}, currency string,
+    file_name string"""
 
 
 def required(*columns: str) -> list[Settings]:
@@ -65,13 +69,12 @@ REFINE_REPORT_ONLY_SQL = f"""
     FROM bronze_debits"""
 
 
-def refine_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load only the debits without errors, and return both the silver rows and the exceptions."""
+def _after_quarantine_run(spark: SparkSession, data_dir: str) -> Workspace:
     work = Workspace(spark, data_dir)
     config = {
         "source": table_source(work.attach("bronze_debits", "lake.bronze.debits")),
         "transform": {
-            "with_columns": expressions(txn_ts="txn_time"),
+            "with_columns": expressions(txn_ts="txn_time", amount_text="amount"),
             "standardize": {"strip_whitespace": ["currency"], "uppercase": ["currency"]},
             "casts": well_formed_casts(txn_id="bigint", txn_ts="timestamp_ntz", amount=MONEY),
         },
@@ -79,14 +82,16 @@ def refine_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         "destination": {"table": "lake.silver.debits", "mode": "overwrite"},
     }
     run_silver(work.lake, config, job_run())
+    return work
+
 
-    columns = f"""txn_id bigint, txn_ts timestamp_ntz, amount {MONEY}, currency string,
-        file_name string"""
-    loaded = work.result("lake.silver.debits", columns)
-    exceptions = work.result(work.lake.system.quality_exceptions, "exception_record variant")
-    records = exceptions.selectExpr(f"CAST(exception_record AS STRUCT<{columns}>) AS record")
+def refine_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load only the debits without errors, and return both the silver rows and the exceptions."""
+    work = _after_quarantine_run(spark, data_dir)
+    loaded = work.result("lake.silver.debits", _DEBIT_COLUMNS)
+    flagged = stored_exceptions(work.lake, "lake.silver.debits", _DEBIT_COLUMNS)
     return loaded.selectExpr("'silver' AS stored_in", "*").unionByName(
-        records.selectExpr("'exceptions' AS stored_in", "record.*")
+        flagged.selectExpr("'exceptions' AS stored_in", *loaded.columns)
     )
 
 
@@ -99,6 +104,38 @@ REFINE_QUARANTINE_SQL = f"""
     FROM ({REFINE_REPORT_ONLY_SQL})"""
 
 
+def release_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair quarantined amounts that have a decimal comma, and release the rows that then pass.
+
+    Only the exceptions table is read for this, and the release has a write id, so that repeating
+    it adds nothing. The result is the rows that it appended to the silver table.
+    """
+    work = _after_quarantine_run(spark, data_dir)
+    table = work.lake.table("lake.silver.debits")
+    shown = work.result(table.name, _DEBIT_COLUMNS)
+    if not table.exists():
+        return shown
+    schema = table.read().schema
+    repair = {
+        "with_columns": expressions(amount="replace(amount_text, ',', '.')"),
+        "casts": well_formed_casts(amount=MONEY),
+        "filters": "dq_errors IS NOT NULL",
+        "select_columns": schema.names,
+    }
+    repaired = apply_steps(stored_exceptions(work.lake, table.name, schema.toDDL()), repair)
+    release = table.append(passed_rows(check_rows(repaired, _DEBIT_RULES)), "decimal-commas")
+    return release.read_back().select(*shown.columns)
+
+
+RELEASE_REPAIRED_SQL = f"""
+    FROM (
+        SELECT {duck.integer("txn_id")} AS txn_id, {duck.time("txn_time")} AS txn_ts,
+            {duck.amount("replace(amount, ',', '.')")} AS amount,
+            upper(trim(currency, ' ')) AS currency, file_name
+        FROM bronze_debits WHERE contains(amount, ','))
+    WHERE txn_id IS NOT NULL AND txn_ts IS NOT NULL AND amount IS NOT NULL"""
+
+
 def merge_cardholders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each account's latest change into the cardholder table, whose ssn is masked."""
     work = Workspace(spark, data_dir)

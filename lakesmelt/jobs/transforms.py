@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakesmelt.functions import paths
 from lakesmelt.jobs import duck
+from lakesmelt.jobs.source_tables import MONEY
 from lakesmelt.jobs.workspace import (
-    MONEY,
     TODAY,
     Workspace,
     expressions,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakesmelt.functions.sql import literal, quoted
+from lakesmelt.jobs.source_tables import SOURCE_COLUMNS
 from lakesmelt.run import Run
 from lakesmelt.session import apply_defaults, no_rows, scratch_folder
 from lakesmelt.settings import Settings
@@ -23,7 +24,6 @@ CUTOFF = "TIMESTAMP_NTZ '2024-12-20 00:00:00'"
 LOADED_EARLY, LOADED_LATE = f"load_create_dtm < {CUTOFF}", f"load_create_dtm >= {CUTOFF}"
 
 PAYMENT_FIELDS = ("txn_id", "card_number", "txn_time", "amount", "currency", "memo")
-MONEY = "decimal(12,2)"
 
 
 def text_columns(*names: str) -> str:
@@ -56,7 +56,8 @@ def well_formed_casts(**types: str) -> list[Settings]:
 
 
 def read_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return apply_defaults(spark).read.parquet(f"{data_dir}/{table}.parquet")
+    reader = apply_defaults(spark).read.schema(SOURCE_COLUMNS[table])
+    return reader.parquet(f"{data_dir}/{table}.parquet")
 
 
 class Workspace:
@@ -75,7 +76,7 @@ class Workspace:
 
     def attach(self, table: str, name: str) -> str:
         """Give a source table a name in the lake, and return that name."""
-        self.lake.attach(name, f"{self.data_dir}/{table}.parquet")
+        self.lake.attach(name, f"{self.data_dir}/{table}.parquet", SOURCE_COLUMNS[table])
         return name
 
     def land(self, folder: str = "") -> None:

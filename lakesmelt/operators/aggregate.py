@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakesmelt.errors import ConfigError
 from lakesmelt.functions.sql import literal, quoted
 from lakesmelt.operators.columns import Names, select_columns
+from lakesmelt.operators.key_filter import KeyFilter
 from lakesmelt.operators.running import RunningColumn, add_running_columns
 from lakesmelt.operators.skew import equal_keys
 from lakesmelt.session import materialized
@@ -21,7 +22,10 @@ logger = logging.getLogger(__name__)
 
 
 def aggregate(
-    rows: DataFrame, group_by: Names = None, metrics: Iterable[Settings] | None = None
+    rows: DataFrame,
+    group_by: Names = None,
+    metrics: Iterable[Settings] | None = None,
+    touched_by: str | None = None,
 ) -> DataFrame:
     """One row per group, with a column for each `{name, expr}` metric.
 
@@ -29,6 +33,9 @@ def aggregate(
     exact percentile of `expr`; prefer it to SQL's `percentile`, which gathers all values of a
     group in one task. Incomplete metrics are skipped. Without group columns, or without metrics,
     the rows pass through unchanged.
+
+    `touched_by` is a predicate for the new rows of an incremental refresh. Only the groups that
+    have such a row are returned, each computed over all of its rows.
     """
     keys, metrics = as_list(group_by), list(metrics or [])
     if not keys or not metrics:
@@ -39,13 +46,17 @@ def aggregate(
     if len(usable) < len(metrics):
         logger.warning("Skipped %d incomplete metric(s).", len(metrics) - len(usable))
 
-    plain, percentiles = ["count(1) AS _rows"], {}
+    plain, percentiles = [f"bool_or({touched_by or 'true'}) AS _is_touched"], {}
     for metric in usable:
         if "percentile" in metric:
             percentiles.setdefault(metric["expr"], {})[metric["name"]] = metric["percentile"]
         else:
             plain.append(f"{metric['expr']} AS {quoted(metric['name'])}")
+    if touched_by:
+        rows = _narrowed(rows, keys, touched_by)
     groups = rows.groupBy(*(_group_column(rows, key) for key in keys)).agg(*map(F.expr, plain))
+    if touched_by:
+        groups = groups.where("_is_touched")
     key_names = groups.columns[: len(keys)]
     for value, fractions in percentiles.items():
         found = exact_percentiles(rows, keys, value, fractions).alias("r")
@@ -55,6 +66,13 @@ def aggregate(
     return select_columns(groups, [*key_names, *(metric["name"] for metric in usable)])
 
 
+def _narrowed(rows: DataFrame, keys: Sequence[str], touched_by: str) -> DataFrame:
+    """Keep untouched groups out of the shuffle, if the touched ones are few enough to broadcast."""
+    columns = [key for key in keys if key in rows.columns]
+    touched = KeyFilter.of(rows.where(touched_by), columns) if columns else None
+    return touched.candidates(rows) if touched else rows
+
+
 def _group_column(rows: DataFrame, key: str) -> str:
     """A key is a column, or else the path of a nested field such as `device.kind`."""
     return quoted(key) if key in rows.columns else key

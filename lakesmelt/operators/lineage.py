@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from lakesmelt.functions import paths
 from lakesmelt.functions.sql import literal, quoted, typed
-from lakesmelt.operators.columns import with_expressions
+from lakesmelt.operators.columns import rename_columns, with_expressions
 from lakesmelt.run import Run, utc_now
 
 BRONZE_TAG = "BRONZE_OK"
@@ -49,6 +49,13 @@ def add_row_hash(
     return with_expressions(rows, {name: f"sha2({joined}, 256)"})
 
 
+def keep_namesakes(rows: DataFrame) -> DataFrame:
+    """Put `source_` before the name of a file's column that a lineage column would overwrite."""
+    reserved = set(LINEAGE_COLUMNS) - {"file_path", "file_name"}
+    namesakes = [name for name in rows.columns if name.lower() in reserved]
+    return rename_columns(rows, {name: f"source_{name}" for name in namesakes})
+
+
 def add_lineage(rows: DataFrame, run: Run, file_name: str | None = None) -> DataFrame:
     """Add the file's name and the run's ids, user and time.
 

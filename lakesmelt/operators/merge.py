@@ -1,7 +1,8 @@
 """MERGE as joins.
 
 A full outer join can be neither broadcast nor split when it is skewed. So stored rows take a left
-join to the source and new rows an anti join against the stored keys, and both can.
+join to the source and new rows an anti join against the stored keys, and both can. When the source
+is small beside the table, the rows that it cannot match bypass both joins and are never shuffled.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +18,28 @@ from pyspark.sql import functions as F
 from lakesmelt.errors import ConfigError
 from lakesmelt.functions.sql import name_list, quoted
 from lakesmelt.operators.columns import select_columns, union_by_name, with_expressions
-from lakesmelt.operators.skew import HotKeys, equal_keys, find_hot_keys, salted_join
+from lakesmelt.operators.key_filter import KeyFilter
+from lakesmelt.operators.skew import (
+    HotKeys,
+    equal_keys,
+    find_hot_keys,
+    hash_alike,
+    min_hot_rows,
+    salted_join,
+)
 
 # A clause that takes every column from the source.
 ALL = "all"
 
+Clause = Mapping[str, str] | str | None
+
 _TARGET, _SOURCE = "tgt", "src"
 
-Clause = Mapping[str, str] | str | None
+# Bypassing costs a second scan of the table, which pays once it is this many times the source.
+_BYPASS_RATIO = 4
+
+_SAME_COLUMN = re.compile(r"\s*(tgt|src)\.(\w+)\s*=\s*(?!\1)(?:tgt|src)\.\2\s*", re.IGNORECASE)
+_MORE_THAN_AND = re.compile(r"""[()'"`]|--|/\*|\b(OR|CASE|BETWEEN)\b""", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -33,7 +49,7 @@ class Merge:
     Rows match if their `keys` are equal and `condition` holds; either may be left out. Null keys
     match only with `nulls_match`. `update` applies to matched rows that meet `update_condition`,
     and `insert` to unmatched source rows. Each is `ALL`, a mapping from column to SQL, or None to
-    do nothing. Hot `keys` are salted; a bare condition leaves skew to adaptive execution.
+    do nothing.
     """
 
     keys: Sequence[str] = ()
@@ -57,129 +73,161 @@ class Merge:
         parts = (equal_keys(self.keys, self.nulls_match, (_TARGET, _SOURCE)), self.condition)
         return " AND ".join(f"({part})" for part in parts if part)
 
-    def stays_within(self, column: str) -> bool:
-        """Whether the merge reads and writes only rows that have a source row's `column` value."""
-        copied = f"{_SOURCE}.{column}"
-        return (
-            column in self.keys
-            and (not isinstance(self.update, Mapping) or self.update.get(column, copied) == copied)
-            and (not isinstance(self.insert, Mapping) or self.insert.get(column) == copied)
-        )
+    @property
+    def equal_columns(self) -> list[str]:
+        """Columns in which matching rows agree, by which a merge is salted and narrowed.
 
+        These are the keys, or else those of a plain condition such as `tgt.id = src.id AND ...`.
+        Any other condition leaves skew to adaptive execution.
+        """
+        if self.keys or _MORE_THAN_AND.search(self.condition):
+            return list(self.keys)
+        terms = re.split(r"\bAND\b", self.condition, flags=re.IGNORECASE)
+        return [found[2] for found in map(_SAME_COLUMN.fullmatch, terms) if found]
 
-def _assignments(clause: Clause, source: DataFrame) -> dict[str, str]:
-    if clause == ALL:
-        return {name: f"{_SOURCE}.{quoted(name)}" for name in source.columns}
-    return dict(clause or {})
+    def values_for(self, column: str, source: DataFrame) -> set[str]:
+        """The SQL of every value that the clauses can put in a column, with names unquoted."""
+        updated = _assignments(self.update, source).get(column.lower())
+        inserted = _assignments(self.insert, source).get(column.lower(), (column, "NULL"))
+        given = filter(None, [updated, self.insert and inserted])
+        return {value.replace("`", "") for _, value in given}
 
 
-def _match_columns(rows: DataFrame, merge: Merge) -> list[str]:
-    """The columns that a match may depend on: those whose name occurs in its text."""
-    return [
-        name
-        for name in rows.columns
-        if re.search(rf"(?<!\w){re.escape(name.replace('`', '``'))}(?!\w)", merge.match, re.I)
-    ] or rows.columns
+def new_rows(source: DataFrame, merge: Merge) -> DataFrame:
+    """What the insert clause makes of source rows."""
+    return _selected(source.alias(_SOURCE), _assignments(merge.insert, source))
 
 
-def _collapsed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row for each combination of the columns.
+@dataclass(frozen=True)
+class MergeJoin:
+    """A merge of `source` into `target`, as DataFrames.
 
-    Grouping by their hash as well makes the following join shuffle this side afresh. Adaptive
-    execution can split a skewed join only between two such shuffles.
+    The counts are upper bounds on their rows. They are optional, and save work where known.
     """
-    hashed = with_expressions(rows, {"_hash": f"xxhash64({name_list(columns)})"})
-    return hashed.dropDuplicates([*columns, "_hash"]).drop("_hash")
-
 
-def _match_values(rows: DataFrame, merge: Merge) -> DataFrame:
-    columns = _match_columns(rows, merge)
-    return _collapsed(select_columns(rows, columns), columns)
+    target: DataFrame
+    source: DataFrame
+    merge: Merge
+    target_count: int | None = None
+    source_count: int | None = None
+
+    @cached_property
+    def key_filter(self) -> KeyFilter | None:
+        """The source's keys, if they are few enough to pick the stored rows that matter."""
+        keys, floor = self.merge.equal_columns, min_hot_rows(self.source.sparkSession)
+        if not keys or self.target_count is None or self.source_count is None:
+            return None
+        if self.target_count <= max(floor, _BYPASS_RATIO * self.source_count):
+            return None
+        if not hash_alike(self.target, self.source, keys):
+            return None
+        return KeyFilter.of(self.source, keys, self.source_count)
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        """The stored rows that a source row may match."""
+        return self.key_filter.candidates(self.target) if self.key_filter else self.target
+
+    def ambiguous_matches(self) -> DataFrame | None:
+        """The stored match values that several `source_rows` would update; None if there are none.
+
+        Both sides collapse to their distinct match values first, so a key that is frequent on
+        both never multiplies.
+        """
+        if not self.merge.update or self._has_unique_source:
+            return None
+        offered = self.source.groupBy(*map(quoted, self._match_columns(self.source)))
+        counted = offered.agg(F.expr("count(1) AS _offers")).alias(_SOURCE)
+        matches = (
+            self._stored_values.alias(_TARGET)
+            .join(counted, F.expr(self.merge.match))
+            .groupBy(*(f"{_TARGET}.{quoted(name)}" for name in self._stored_values.columns))
+            .agg(F.expr("sum(_offers) AS source_rows"))
+            .where("source_rows > 1")
+        )
+        return None if matches.isEmpty() else matches
+
+    def merged(self) -> DataFrame:
+        """The target after the merge. There must be no `ambiguous_matches`."""
+        if not self.merge.update:
+            parts = [self.target]
+        elif self.key_filter:
+            parts = [self.key_filter.others(self.target), self._updated()]
+        else:
+            parts = [self._updated()]
+        if self.merge.insert:
+            parts.append(self.inserted())
+        return union_by_name(*parts)
+
+    def inserted(self) -> DataFrame:
+        """The rows that the insert clause makes of the unmatched source rows."""
+        hot, aliases = self._hot_keys(self.source, self.source_count), (_SOURCE, _TARGET)
+        stored, match = self._stored_values, self.merge.match
+        unmatched = salted_join(self.source, stored, hot, match, "anti", aliases)
+        return _selected(unmatched, _assignments(self.merge.insert, self.source))
+
+    def _updated(self) -> DataFrame:
+        """Every candidate after the update clause."""
+        source = self.source
+        if not self._has_unique_source:
+            # Source rows with equal match values match nothing here, so one can stand for all.
+            source = _collapsed(source, self._match_columns(source))
+        marked = with_expressions(source, {"_matched": "true"})
+        hot, aliases = self._hot_keys(self.candidates, self.target_count), (_TARGET, _SOURCE)
+        joined = salted_join(self.candidates, marked, hot, self.merge.match, "left", aliases)
+
+        applies = f"_matched AND ({self.merge.update_condition or 'true'})"
+        columns = self.target.columns
+        results = {name.lower(): (name, f"{_TARGET}.{quoted(name)}") for name in columns}
+        for key, (new_name, new_value) in _assignments(self.merge.update, self.source).items():
+            name, old_value = results.get(key, (new_name, "NULL"))
+            results[key] = (name, f"IF({applies}, {new_value}, {old_value})")
+        return _selected(joined, results)
+
+    @cached_property
+    def _has_unique_source(self) -> bool:
+        """Whether the source alone shows that no match can be ambiguous."""
+        keys = [quoted(key) for key in self.merge.equal_columns]
+        if not keys:
+            return False
+        keyed = self.source if self.merge.nulls_match else self.source.dropna(subset=keys)
+        return keyed.groupBy(*keys).agg(F.expr("count(1) AS _n")).where("_n > 1").isEmpty()
+
+    @cached_property
+    def _stored_values(self) -> DataFrame:
+        columns = self._match_columns(self.target)
+        return _collapsed(select_columns(self.candidates, columns), columns)
+
+    def _match_columns(self, rows: DataFrame) -> list[str]:
+        """The columns that a match may depend on: those whose name occurs in its text."""
+
+        def occurs(name: str) -> bool:
+            word = rf"(?<!\w){re.escape(name.replace('`', '``'))}(?!\w)"
+            return re.search(word, self.merge.match, re.IGNORECASE) is not None
+
+        return list(filter(occurs, rows.columns)) or rows.columns
+
+    def _hot_keys(self, rows: DataFrame, row_count: int | None) -> HotKeys:
+        keys = self.merge.equal_columns
+        return find_hot_keys(rows, keys, row_count) if keys else HotKeys((), {})
+
+
+def _assignments(clause: Clause, source: DataFrame) -> dict[str, tuple[str, str]]:
+    """A clause's (column, SQL) pairs, under the column's lower-case name."""
+    if clause == ALL:
+        clause = {name: f"{_SOURCE}.{quoted(name)}" for name in source.columns}
+    return {name.lower(): (name, value) for name, value in (clause or {}).items()}
 
 
-def _hot_keys(rows: DataFrame, merge: Merge, row_count: int | None) -> HotKeys:
-    return find_hot_keys(rows, merge.keys, row_count) if merge.keys else HotKeys((), {})
+def _selected(rows: DataFrame, assignments: Mapping[str, tuple[str, str]]) -> DataFrame:
+    return rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in assignments.values()))
 
 
-def ambiguous_matches(target: DataFrame, source: DataFrame, merge: Merge) -> DataFrame:
-    """The stored match values that several source rows match, and how many as `source_rows`.
+def _collapsed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row for each combination of the columns.
 
-    Both sides collapse to their distinct match values first, so a key that is frequent on both
-    never multiplies.
-    """
-    stored = _match_values(target, merge)
-    offered = source.groupBy(*map(quoted, _match_columns(source, merge)))
-    counted = offered.agg(F.expr("count(1) AS _offers")).alias(_SOURCE)
-    return (
-        stored.alias(_TARGET)
-        .join(counted, F.expr(merge.match))
-        .groupBy(*(f"{_TARGET}.{quoted(name)}" for name in stored.columns))
-        .agg(F.expr("sum(_offers) AS source_rows"))
-        .where("source_rows > 1")
-    )
-
-
-def has_repeated_keys(source: DataFrame, merge: Merge) -> bool:
-    """Whether a match could be ambiguous, judged from the source alone."""
-    if not merge.keys:
-        return True
-    keys = [quoted(key) for key in merge.keys]
-    keyed = source if merge.nulls_match else source.dropna(subset=keys)
-    return not keyed.groupBy(*keys).agg(F.expr("count(1) AS _n")).where("_n > 1").isEmpty()
-
-
-def updated_rows(
-    target: DataFrame,
-    source: DataFrame,
-    merge: Merge,
-    target_count: int | None = None,
-    source_is_unique: bool = False,
-) -> DataFrame:
-    """Every stored row after the update clause. There must be no ambiguous matches."""
-    assigned = {name.lower(): (name, sql) for name, sql in _assignments(merge.update, source).items()}
-    if not assigned:
-        return target
-    if not source_is_unique:
-        # Source rows with equal match values match nothing here, so one can stand for all.
-        source = _collapsed(source, _match_columns(source, merge))
-    marked = with_expressions(source, {"_matched": "true"})
-    hot = _hot_keys(target, merge, target_count)
-    joined = salted_join(target, marked, hot, merge.match, "left", (_TARGET, _SOURCE))
-
-    applies = f"_matched AND ({merge.update_condition or 'true'})"
-    results = {name.lower(): (name, f"{_TARGET}.{quoted(name)}") for name in target.columns}
-    for key, (new_name, new_value) in assigned.items():
-        name, old_value = results.get(key, (new_name, "NULL"))
-        results[key] = (name, f"IF({applies}, {new_value}, {old_value})")
-    return joined.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in results.values()))
-
-
-def inserted_rows(
-    target: DataFrame | None, source: DataFrame, merge: Merge, source_count: int | None = None
-) -> DataFrame:
-    """The rows that the insert clause makes of unmatched source rows; of all without a target."""
-    unmatched = source.alias(_SOURCE)
-    if target is not None:
-        stored, hot = _match_values(target, merge), _hot_keys(source, merge, source_count)
-        unmatched = salted_join(source, stored, hot, merge.match, "anti", (_SOURCE, _TARGET))
-    values = _assignments(merge.insert, source)
-    return unmatched.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in values.items()))
-
-
-def merge_rows(
-    target: DataFrame,
-    source: DataFrame,
-    merge: Merge,
-    target_count: int | None = None,
-    source_count: int | None = None,
-    source_is_unique: bool = False,
-) -> DataFrame:
-    """The target after the merge. There must be no `ambiguous_matches` if the merge updates.
-
-    The last three arguments are optional knowledge that saves work: upper bounds on the row
-    counts, and that `has_repeated_keys` is false.
+    Grouping by their hash as well makes the following join shuffle this side afresh. Adaptive
+    execution can split a skewed join only between two such shuffles.
     """
-    stored = updated_rows(target, source, merge, target_count, source_is_unique)
-    if not merge.insert:
-        return stored
-    return union_by_name(stored, inserted_rows(target, source, merge, source_count))
+    hashed = with_expressions(rows, {"_hash": f"xxhash64({name_list(columns)})"})
+    return hashed.dropDuplicates([*columns, "_hash"]).drop("_hash")

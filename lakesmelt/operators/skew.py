@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmelt.functions.sql import literal_list, quoted
@@ -63,10 +63,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None =
     if row_count is not None and row_count <= floor:
         return HotKeys(keys, {})
     sizes = rows.groupBy(F.expr(f"{_bucket(keys)} AS bucket")).agg(F.expr("count(1) AS size"))
-    total, large = sizes.selectExpr(
-        "coalesce(sum(size), 0)",
-        f"collect_list(struct(bucket, size)) FILTER (WHERE size > {floor})",
-    ).first()
+    seen = Observation()
+    large = sizes.observe(seen, F.expr("sum(size) AS total")).where(f"size > {floor}").collect()
+    if not large:
+        return HotKeys(keys, {})
+    total = seen.get["total"]
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_slots(spark))
     share = total / tasks
     limit = max(share, 8 * total / _BUCKETS)
@@ -89,19 +90,20 @@ def salted_join(
     spreads even exact copies and gives the same salt again when a lost task is recomputed.
     """
     left_name, right_name = aliases
-    if hot and _same_types(left, right, hot.keys):
+    if hot and hash_alike(left, right, hot.keys):
         left = left.withColumn(_SALT, F.expr(f"pmod(spark_partition_id(), {hot.task_count})"))
         right = right.withColumn(_SALT, F.expr(f"explode(sequence(0, {hot.task_count} - 1))"))
         condition = f"({condition}) AND {left_name}.{_SALT} = {right_name}.{_SALT}"
     return left.alias(left_name).join(right.alias(right_name), F.expr(condition), how)
 
 
-def _same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
-    """Equal values hash alike only in equal types; other joins are left to adaptive execution."""
+def hash_alike(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether equal keys have equal hashes: their types are the same, and have no collation."""
     left_types, right_types = (
         {name.lower(): data_type for name, data_type in side.dtypes} for side in (left, right)
     )
-    return all(left_types[key.lower()] == right_types[key.lower()] for key in keys)
+    pairs = ((left_types.get(key.lower(), ""), right_types.get(key.lower())) for key in keys)
+    return all(one == other and "collate" not in one for one, other in pairs)
 
 
 def equal_keys(

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from pathlib import Path
+
+import yaml
 
 from lakesmelt.errors import ConfigError
 from lakesmelt.functions.masks import MASKS
@@ -19,6 +23,19 @@ AUDIT_SCOPES = ("table", "write")
 _MERGE_CLAUSES = ("update", "update_condition", "insert", "nulls_match")
 
 
+def load_config(path: str | os.PathLike, variables: Mapping[str, str] | None = None) -> Settings:
+    """Read a YAML config, with each variable's value for its `${name}`."""
+    if not Path(path).is_file():
+        raise ConfigError(f"Config file {path} does not exist.")
+    text = Path(path).read_text(encoding="utf-8")
+    for name, value in (variables or {}).items():
+        text = text.replace("${" + name + "}", value)
+    sections = yaml.safe_load(text)
+    if not isinstance(sections, Mapping):
+        raise ConfigError(f"Config file {path} has no sections.")
+    return sections
+
+
 def masks_of(entries: Sequence[Settings] | None) -> dict[str, str]:
     """A config's `{column, mask}` entries as a mapping. An unknown mask is refused."""
     for entry in entries or []:
@@ -54,7 +71,8 @@ class LayerConfig:
 
     @property
     def name(self) -> str:
-        return self._section("pipeline_metadata", "pipeline").get("name") or f"Load of {self.target}"
+        pipeline = self._section("pipeline_metadata", "pipeline")
+        return pipeline.get("name") or f"Load of {self.target}"
 
     @property
     def reads_files(self) -> bool:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from lakesmelt.functions import paths
 from lakesmelt.functions.sql import literal
 from lakesmelt.operators.casts import apply_casts
+from lakesmelt.operators.columns import with_expressions
 from lakesmelt.operators.duplicates import deduplicate
 from lakesmelt.operators.merge import Merge
 from lakesmelt.run import utc_now
@@ -40,10 +42,17 @@ class Upsert:
     rejected: DataFrame
 
 
-def read_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """Read the config CSV that a release ships."""
+def read_uploads(
+    spark: SparkSession, path: str, variables: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read the config CSV that a release ships, with each variable's value for its `${name}`."""
+    columns = FEED_KEY + FEED_SETTINGS
+    rows = read_config_csv(spark, path, columns)
+    for name, value in (variables or {}).items():
+        replacement = f"{literal('${' + name + '}')}, {literal(value)}"
+        rows = with_expressions(rows, {each: f"replace({each}, {replacement})" for each in columns})
     switches = [{"column": name, "to_type": "boolean", "mode": "strict"} for name in _SWITCHES]
-    return apply_casts(read_config_csv(spark, path, FEED_KEY + FEED_SETTINGS), switches)
+    return apply_casts(rows, switches)
 
 
 def upsert_file_config(lake: Lake, uploads: DataFrame) -> Upsert:
@@ -61,7 +70,7 @@ def upsert_file_config(lake: Lake, uploads: DataFrame) -> Upsert:
     rejected = uploads.where(f"NOT ({is_complete})")
     count, first_row = rejected.selectExpr("count(1)", "min(row_no)").first()
     if count:
-        logger.warning("Rejected %d incomplete config row(s), the first in row %d.", count, first_row)
+        logger.warning("Rejected %d incomplete config row(s), from row %d on.", count, first_row)
 
     values = {name: f"src.{name}" for name in FEED_KEY + FEED_SETTINGS} | {"updated_ts": now}
     table.merge(

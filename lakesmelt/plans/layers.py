@@ -13,8 +13,15 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
-from lakesmelt.audit.history import SUCCESS, Auditor, reconcile_files, reconcile_table
+from lakesmelt.audit.history import (
+    SUCCESS,
+    Auditor,
+    complete_files,
+    reconcile_files,
+    reconcile_table,
+)
 from lakesmelt.errors import ConfigError
+from lakesmelt.functions.sql import literal
 from lakesmelt.operators import lineage
 from lakesmelt.operators.columns import move_to_end, select_columns
 from lakesmelt.operators.protection import mask_columns
@@ -116,6 +123,7 @@ class LayerLoad:
             if not self._is_audited_by_file:
                 self._auditor.record_status(SUCCESS, self._write_id)
             return None
+        logger.info("%s wrote %d rows.", self.config.name, write.row_count)
         self._export()
         if self._is_audited_by_file:
             self._audit_files(rows, write)
@@ -138,6 +146,8 @@ class LayerLoad:
         context = StepContext(self.lake, self._tally)
         if self.layer != "bronze":
             return apply_steps(rows, self.config.transform, context)
+        if self.config.reads_files:
+            rows = lineage.keep_namesakes(rows)
         as_landed = {"columns": [name for name in rows.columns if name != "file_path"]}
         rows = lineage.add_row_hash(rows, **{**as_landed, **self.config.row_hash})
         rows = apply_steps(rows, self.config.transform, context)
@@ -195,10 +205,14 @@ class LayerLoad:
         """
         stored = write.read_back()
         if write.source is not None:
-            rows, stored = write.source, stored.where(stored["run_id"] == self.run.run_id)
-        elif stored.count() == write.row_count and self.config.mode != "merge":
-            rows = stored
-        self._auditor.record(reconcile_files(rows, stored, "file_path"), self._write_id)
+            rows = write.source
+        is_plain = self.config.mode != "merge" and not self._table.is_partitioned()
+        if is_plain and stored.count() == write.row_count:
+            outcomes = complete_files(stored, "file_path")
+        else:
+            own_rows = stored.where(f"run_id = {literal(self.run.run_id)}")
+            outcomes = reconcile_files(rows, own_rows, "file_path")
+        self._auditor.record(outcomes, self._write_id)
 
     def _audit_run(self, write: Write) -> None:
         whole_table = self.config.audit_scope == "table"

@@ -87,7 +87,8 @@ def release_gate(configs: DataFrame, environments: Sequence[str] = ENVIRONMENTS)
         ({"env": env, "event_rows": 0, "manual_rows": 0} for env in environments),
         "env string, event_rows bigint, manual_rows bigint",
     )
-    passed = "event_paths > 0 AND manual_paths > 0 AND blank_rows + duplicate_paths + shared_paths = 0"
+    passed = """event_paths > 0 AND manual_paths > 0
+        AND blank_rows + duplicate_paths + shared_paths = 0"""
     return (
         union_by_name(_path_usage(configs, environments), every_environment)
         .groupBy("env")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+from lakesmelt.functions.sql import quoted
 from lakesmelt.operators import casts, columns
 from lakesmelt.operators.aggregate import aggregate
 from lakesmelt.operators.duplicates import deduplicate
@@ -18,6 +19,7 @@ from lakesmelt.operators.running import add_running_columns
 from lakesmelt.operators.skew import lookup
 from lakesmelt.operators.standardize import standardize
 from lakesmelt.operators.tally import Tally
+from lakesmelt.session import materialized
 from lakesmelt.settings import Settings, as_list, choose, is_on, require
 from lakesmelt.tables import Lake
 
@@ -28,10 +30,11 @@ _TABLE_PLACEHOLDER = re.compile(r"\$\{([\w.]+)\}")
 
 @dataclass(frozen=True)
 class StepContext:
-    """What steps may use besides their rows: other tables, and a tally for their counts."""
+    """What a step may use: other tables, a tally for its counts, and its input's size if known."""
 
     lake: Lake | None = None
     tally: Tally | None = None
+    row_count: int | None = None
 
     def sql_name(self, table: str) -> str:
         return self.lake.sql_name(table) if self.lake else table
@@ -50,8 +53,14 @@ def _lookup(rows: DataFrame, step: Settings, context: StepContext) -> DataFrame:
     """Add `columns` from the row of `table` with the same `keys`; rows never multiply."""
     require(step, "A lookup step", "table", "keys", "columns")
     keys, table = as_list(step["keys"]), rows.sparkSession.table(context.sql_name(step["table"]))
-    entries = deduplicate(table, keys, step.get("order_by") or step["columns"])
-    return lookup(rows, entries.select(*keys, *as_list(step["columns"])), keys)
+    wanted, order = [*keys, *as_list(step["columns"])], as_list(step.get("order_by"))
+    needed = table.selectExpr(*map(quoted, dict.fromkeys(wanted + order)))
+    entries = columns.select_columns(deduplicate(needed, keys, order or step["columns"]), wanted)
+    return lookup(rows, entries, keys, row_count=context.row_count)
+
+
+def _running_columns(rows: DataFrame, section: Settings, context: StepContext) -> DataFrame:
+    return add_running_columns(rows, **section, row_count=context.row_count)
 
 
 def _with_value(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -88,7 +97,7 @@ STEPS: dict[str, Callable[[DataFrame, Any, StepContext], DataFrame]] = {
     "fill_nulls": _with_value(columns.fill_nulls),
     "filters": _filters,
     "deduplicate": _deduplicate,
-    "running_columns": _with_keywords(add_running_columns),
+    "running_columns": _running_columns,
     "aggregations": _with_keywords(aggregate),
     "row_hash": _with_keywords(add_row_hash),
     "drop_columns": _with_value(columns.drop_columns),
@@ -100,6 +109,9 @@ STEPS: dict[str, Callable[[DataFrame, Any, StepContext], DataFrame]] = {
 # The steps that move rows between tasks, which makes computing their result twice expensive.
 SHUFFLING_STEPS = frozenset({"lookup", "deduplicate", "running_columns", "aggregations"})
 
+# The steps that look for hot keys in a pass of their own.
+_PROBING_STEPS = frozenset({"lookup", "running_columns"})
+
 
 def ordered_steps(transform: Transform) -> list[tuple[str, Any]]:
     """The steps of a config as (name, value). Unknown steps are refused, empty ones left out.
@@ -117,7 +129,15 @@ def ordered_steps(transform: Transform) -> list[tuple[str, Any]]:
 def apply_steps(
     rows: DataFrame, transform: Transform, context: StepContext = StepContext()
 ) -> DataFrame:
-    """Apply a config's `transform` section."""
+    """Apply a config's `transform` section.
+
+    Rows that took a shuffle to compute are stored before a step that reads them more than once.
+    """
+    is_costly = False
     for name, value in ordered_steps(transform):
-        rows = STEPS[name](rows, value, context)
+        row_count = None
+        if is_costly and name in _PROBING_STEPS:
+            rows, row_count = materialized(rows)
+        rows = STEPS[name](rows, value, replace(context, row_count=row_count))
+        is_costly = is_costly or name in SHUFFLING_STEPS
     return rows

@@ -54,3 +54,21 @@ def backlog(files: DataFrame, tracker: DataFrame, today: date) -> DataFrame:
             f"{in_default_window(today)} AS in_default_window",
         )
     )
+
+
+def double_loads(tracker: DataFrame) -> DataFrame:
+    """The files loaded into a table more than once, and the rows that the later loads added."""
+    load = ["source_path", "dest_table"]
+    first_count = "min_by(coalesce(row_count, 0), struct(load_timestamp, tracker_id))"
+    return (
+        tracker.where(f"load_status = '{LOADED}'")
+        .dropna(subset=load)
+        .groupBy(*load)
+        .agg(
+            F.expr("count(1) AS loads"),
+            F.expr("min(load_timestamp) AS first_loaded"),
+            F.expr("max(load_timestamp) AS last_loaded"),
+            F.expr(f"coalesce(sum(row_count), 0) - {first_count} AS surplus_rows"),
+        )
+        .where("loads > 1")
+    )

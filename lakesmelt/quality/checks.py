@@ -92,7 +92,7 @@ class Checks:
         latest = f"{literal(utc_now())} + {int(offset)} * INTERVAL '1' SECOND"
         return Check(f"{self._value(column)} > {latest}", f"{column} lies in the future")
 
-    def sql_expression(self, expression: str, msg: str | None = None, negate: bool = False) -> Check:
+    def sql_expression(self, expression: str, msg: str = "", negate: bool = False) -> Check:
         """The expression must not be false; with `negate` it must not be true."""
         failed = f"({expression})" if negate else f"NOT ({expression})"
         return Check(failed, msg or f"{expression} is {str(negate).lower()}")
@@ -122,9 +122,9 @@ class Checks:
     def _value(self, column: str) -> str:
         return quoted(column) if column in self.rows.columns else f"({column})"
 
-    def _parses(self, column: str, data_type: DataType, pattern: str | None, kind: str) -> Check:
+    def _parses(self, column: str, to_type: DataType, pattern: str | None, kind: str) -> Check:
         text = f"CAST({self._value(column)} AS STRING)"
-        value = formatted_time(text, pattern, data_type) if pattern else well_formed(text, data_type)
+        value = formatted_time(text, pattern, to_type) if pattern else well_formed(text, to_type)
         return Check(f"{text} IS NOT NULL AND {value} IS NULL", f"{column} is not a valid {kind}")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakesmelt.functions.sql import literal, name_list, typed
 from lakesmelt.quality.rules import FAILURE_COLUMNS, FAILURES_TYPE, flagged_rows
 from lakesmelt.run import Run, utc_now
+from lakesmelt.session import no_rows
 from lakesmelt.settings import Settings
 from lakesmelt.tables import Lake, Write
 
@@ -28,6 +29,22 @@ def failure_counts(annotated: DataFrame) -> DataFrame:
     )
 
 
+def stored_exceptions(lake: Lake, table_name: str, columns: str) -> DataFrame:
+    """The flagged rows of a table, unpacked from the exceptions table into the given columns.
+
+    Their `dq_errors` and `dq_warnings` follow.
+    """
+    failures = ", ".join(f"{column} {FAILURES_TYPE}" for column in FAILURE_COLUMNS.values())
+    if not lake.exists(lake.system.quality_exceptions):
+        return no_rows(lake.spark, f"{columns}, {failures}")
+    return (
+        lake.read(lake.system.quality_exceptions)
+        .where(f"source_table_path = {literal(table_name)}")
+        .selectExpr(f"CAST(exception_record AS STRUCT<{columns}, {failures}>) AS record")
+        .select("record.*")
+    )
+
+
 @dataclass(frozen=True)
 class QualityReport:
     """Stores what the `rules` found in one run over `table_name`. Clean rows write nothing."""

@@ -23,7 +23,7 @@ def unpack_files(archive: DataFrame, content: str, root: Location) -> None:
     Text is written as UTF-8. On a mounted file system the file gets its `modified_ts` back and
     appears in one step, so a repeated task does no harm. Object stores set the time themselves.
     """
-    fs, base, is_mounted = root.fs, root.path.rstrip("/") + "/", root.scheme == "file"
+    fs, base, is_mounted = root.fs, root.prefix, root.scheme == "file"
     if not is_mounted:
         logger.warning("Files unpacked to %s do not keep their modification times.", root.uri)
 

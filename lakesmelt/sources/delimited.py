@@ -6,7 +6,7 @@ import csv
 import io
 import logging
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, islice
 
@@ -23,10 +23,11 @@ from lakesmelt.functions.sql import type_name
 from lakesmelt.operators.casts import apply_casts
 from lakesmelt.operators.columns import with_expressions
 from lakesmelt.operators.inference import apply_inferred_types
-from lakesmelt.session import checkpointed, task_slots
+from lakesmelt.session import checkpointed
 from lakesmelt.settings import Settings, as_list, is_on
-from lakesmelt.sources.discovery import FileSet, extension_of
+from lakesmelt.sources.discovery import FileSet
 from lakesmelt.sources.headers import detect_headers, first_records, is_first_split, python_codec
+from lakesmelt.sources.properties import declared_schema, extension_of, reader_options
 
 logger = logging.getLogger(__name__)
 
@@ -41,7 +42,7 @@ class Dialect:
 
     @classmethod
     def of(cls, properties: Settings) -> Dialect:
-        given = {key.lower(): str(value) for key, value in (properties.get("options") or {}).items()}
+        given = {key: str(value) for key, value in reader_options(properties).items()}
         quote = given.get("quote", '"')
         defaults = {
             "sep": given.pop("delimiter", ","),
@@ -55,7 +56,7 @@ class Dialect:
     def is_on(self, option: str) -> bool:
         return is_on(self.options.get(option.lower()))
 
-    def reader_options(self, header: bool) -> dict[str, str]:
+    def scan_options(self, header: bool) -> dict[str, str]:
         """The options for a scan that reads every field as text."""
         return {**self.options, "header": str(header), "inferschema": "false"}
 
@@ -82,8 +83,11 @@ def read_delimited(files: FileSet, properties: Settings) -> DataFrame:
             raise ConfigError("Header mode one_header needs a file named *_1.<extension>.")
 
     starts = _file_starts(files, dialect, mode, extension)
-    declared = declared_schema(properties)
-    names = declared.names if declared else _column_names(starts, as_list(properties.get("columns")))
+    declared, fallback = declared_schema(properties), as_list(properties.get("columns"))
+    if declared:
+        names = declared.names
+    else:
+        names = fallback if fallback and mode == "no_header" else _column_names(starts, fallback)
     layout = text_schema(f"field_{position}" for position in range(len(names)))
     if dialect.is_on("multiLine"):
         rows = _read_multiline(files, starts, dialect, layout)
@@ -100,11 +104,7 @@ def read_delimited(files: FileSet, properties: Settings) -> DataFrame:
     return with_expressions(rows, {"file_name": paths.file_name("file_path")} if split_mode else {})
 
 
-def declared_schema(properties: Settings) -> T.StructType | None:
-    return T.StructType.fromDDL(properties["schema"]) if properties.get("schema") else None
-
-
-def text_schema(names: Iterator[str] | Sequence[str]) -> T.StructType:
+def text_schema(names: Iterable[str]) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in names])
 
 
@@ -148,8 +148,8 @@ def _split_mode(files: FileSet, properties: Settings) -> str | None:
 
 
 def _file_starts(files: FileSet, dialect: Dialect, mode: str, extension: str) -> DataFrame:
-    """Each file's first `record`, its `fields` and `has_header`. Costs nothing unless it is used."""
-    records = first_records(files.root, files.listing, dialect.options["encoding"])
+    """Each file's first `record`, its `fields` and `has_header`."""
+    records = first_records(files.root, files.spread(files.listing), dialect.options["encoding"])
     starts = with_expressions(records, {"fields": dialect.fields("record")})
     if mode == "auto":
         starts, count = checkpointed(starts)
@@ -161,16 +161,16 @@ def _file_starts(files: FileSet, dialect: Dialect, mode: str, extension: str) ->
 
 def _column_names(starts: DataFrame, fallback: Sequence[str]) -> list[str]:
     """The most common header, so that one odd file does not rename the table's columns."""
-    headers = starts.groupBy(F.expr("IF(has_header, fields, NULL) AS header")).agg(
-        F.expr("count(1) AS files"), F.expr("max(array_size(fields)) AS width")
+    commonest = (
+        starts.groupBy(F.expr("IF(has_header, fields, NULL) AS header"))
+        .agg(F.expr("count(1) AS files"), F.expr("coalesce(max(array_size(fields)), 1) AS width"))
+        .sort(F.expr("header IS NULL"), F.expr("-files"), F.expr("-width"), "header")
+        .first()
     )
-    header, width = headers.selectExpr(
-        "max_by(header, struct(files, width, header)) FILTER (WHERE header IS NOT NULL)",
-        "coalesce(max(width), 1)",
-    ).first()
-    if header:
-        return clean_names([*header, *fallback[len(header) :]])
-    return clean_names(fallback or [f"c{position}" for position in range(width)])
+    header = commonest.header or []
+    names = [*header, *fallback[len(header) :]] or [f"c{at}" for at in range(commonest.width)]
+    # Spark, unlike a header, takes names that differ only in case for the same.
+    return clean_names(names, identity=str.lower)
 
 
 def _read_lines(
@@ -184,14 +184,14 @@ def _read_lines(
     """Scan files of one record to a line. Spark splits large files, and each is read once."""
 
     def scan(header: bool) -> DataFrame:
-        return files.scan("csv", dialect.reader_options(header), layout)
+        return files.scan("csv", dialect.scan_options(header), layout)
 
     if mode == "one_header":
         by_name = is_first_split("file_path", extension)
         return scan(True).where(by_name).unionByName(scan(False).where(f"NOT {by_name}"))
     if mode == "auto":
         # Skip the first record of every file, and put it back where it was no header.
-        parsed = F.from_csv("record", type_name(layout), dialect.reader_options(False))
+        parsed = F.from_csv("record", type_name(layout), dialect.scan_options(False))
         skipped = starts.where("NOT has_header AND record IS NOT NULL")
         restored = skipped.select(parsed.alias("row"), "file_path").select("row.*", "file_path")
         return scan(True).unionByName(restored)
@@ -206,7 +206,7 @@ def _read_multiline(
     Spark's own multi-line reader rewrites the line breaks inside quotes, and misreads a file that
     mixes line endings.
     """
-    fs, base, width = files.root.fs, files.root.path.rstrip("/") + "/", len(layout)
+    fs, base, width = files.root.fs, files.root.prefix, len(layout)
     options = dialect.options
     codec, nulls = python_codec(options["encoding"]), ("", options.get("nullvalue", ""))
     syntax = {
@@ -235,6 +235,5 @@ def _read_multiline(
                 arrays = [pa.array(column, pa.string()) for column in columns]
                 yield pa.record_batch(arrays, [*layout.names, "file_path"])
 
-    tasks = min(files.count, 4 * task_slots(starts.sparkSession))
-    spread = starts.select("file_path", "has_header").repartition(tasks, "file_path")
+    spread = files.spread(starts.select("file_path", "has_header"), reads_content=True)
     return spread.mapInArrow(read, text_schema([*layout.names, "file_path"]))

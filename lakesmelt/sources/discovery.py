@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -11,16 +12,22 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakesmelt.functions.paths import fits_pattern
 from lakesmelt.functions.sql import literal
 from lakesmelt.functions.times import epoch_micros
 from lakesmelt.operators.columns import rename_columns, with_expressions
-from lakesmelt.session import checkpointed, local_rows
+from lakesmelt.session import checkpointed, local_rows, task_slots
 from lakesmelt.settings import Settings, as_date, choose, is_on, require
 from lakesmelt.sources import listing
+from lakesmelt.sources.properties import extension_of
 from lakesmelt.storage import Location, escape_glob, is_absolute
 
 DISCOVERY_TYPES = ("flat", "date_hierarchy", "recursive")
 
+# For sizing tasks: what opening a file counts for, and the least and most bytes that one reads.
+_OPEN_BYTES = 32 * 1024
+_MIN_TASK_BYTES, _MAX_TASK_BYTES = 4 * 1024**2, 128 * 1024**2
+
 
 @dataclass(frozen=True)
 class FileSet:
@@ -35,6 +42,7 @@ class FileSet:
     paths: Sequence[str]
     scan_options: Settings = field(default_factory=dict)
     scan_filter: str = "true"
+    size_bytes: int = 0
 
     @classmethod
     def of_paths(cls, spark: SparkSession, root: Location, paths: Sequence[str]) -> FileSet:
@@ -42,6 +50,13 @@ class FileSet:
         rows = local_rows(spark, ({"file_path": path} for path in paths), "file_path string")
         return cls(root, rows, len(paths), paths)
 
+    def spread(self, pieces: DataFrame, reads_content: bool = False) -> DataFrame:
+        """Rows that stand for these files, or parts of them, over as many tasks as they merit."""
+        work = self.count * _OPEN_BYTES + (self.size_bytes if reads_content else 0)
+        share = min(max(work / task_slots(pieces.sparkSession), _MIN_TASK_BYTES), _MAX_TASK_BYTES)
+        tasks = math.ceil(work / share)
+        return pieces.repartition(tasks) if tasks > 1 else pieces.coalesce(1)
+
     def scan(
         self, spark_format: str, options: Settings | None = None, schema: StructType | None = None
     ) -> DataFrame:
@@ -62,17 +77,26 @@ def with_file_path(scan: DataFrame, root: Location) -> DataFrame:
     return with_expressions(scan, {"file_path": f"trim(LEADING '/' FROM {relative})"})
 
 
-def locate(spark: SparkSession, landing: Location, source_path: str) -> tuple[Location, str]:
-    """A configured path as a root and a folder in it. Relative paths lie in the landing folder."""
-    if not is_absolute(source_path):
-        return landing, source_path.strip("/")
-    location = Location.of(spark, source_path)
-    return location.volume, location.key
+def locate(spark: SparkSession, landing: Location, source: Settings) -> tuple[Location, str, str]:
+    """A `source_path` as a root, a folder in it, and a pattern for the names of its files.
 
+    Relative paths lie in the landing folder. A path may end in the name of a single file, or in a
+    pattern with `*` and `?`; that then takes the place of the `extension`.
+    """
+    source_path = source["source_path"]
+    root, path = landing, source_path.strip("/")
+    if is_absolute(source_path):
+        location = Location.of(spark, source_path)
+        root, path = location.volume, location.key
+    folder, _, name = path.rpartition("/")
+    if re.search("[*?]", name) or (root / path).is_file():
+        return root, folder, name
+    return root, path, "*" + extension_of(source)
 
-def extension_of(properties: Settings) -> str:
-    """The ending that a source's files must have; `*.csv` means `.csv`. Case matters."""
-    return re.sub(r"^\*", "", properties.get("extension") or "")
+
+def name_glob(pattern: str) -> str:
+    """A name pattern as Spark's `pathGlobFilter`, in which more characters are special."""
+    return re.sub(r"[^*?]+", lambda literal_part: escape_glob(literal_part[0]), pattern)
 
 
 def discovery_type(properties: Settings) -> str:
@@ -98,31 +122,25 @@ def discover(spark: SparkSession, landing: Location, properties: Settings, today
     Without such folders the source folder itself is read, unless `discover.fallback` is off.
     """
     require(properties, "A file source", "source_path")
-    root, folder = locate(spark, landing, properties["source_path"])
-    kind, extension = discovery_type(properties), extension_of(properties)
+    root, folder, pattern = locate(spark, landing, properties)
+    kind = discovery_type(properties)
+    is_recursive = kind == "recursive"
 
     folders = [folder]
     if kind == "date_hierarchy":
-        sources = listing.source_folders(spark, folders)
-        days = listing.dated_folders(root, sources, *_day_range(properties, today))
-        if not is_on((properties.get("discover") or {}).get("fallback", True)):
-            days = days.where("folder_day IS NOT NULL")
-        # One row per calendar day at most.
-        folders = sorted((day.folder for day in days.collect()), reverse=True)
-
-    files = listing.list_files(root, listing.source_folders(spark, folders), kind == "recursive")
+        days = listing.day_finder(root, *_day_range(properties, today))(folder)
+        if days or not is_on((properties.get("discover") or {}).get("fallback", True)):
+            folders = [f"{folder}/{day}" for day in days]
+
+    files = listing.list_files(root, listing.source_folders(spark, folders), is_recursive)
+    picked = files.where(fits_pattern("file_name", literal(pattern)))
     seen = Observation()
-    newest = F.expr(f"max({epoch_micros('modified_ts')}) AS newest")
-    picked = files.where(f"endswith(file_name, {literal(extension)})")
-    picked, count = checkpointed(picked.observe(seen, newest))
+    newest = F.expr(f"coalesce(max({epoch_micros('modified_ts')}), 0) AS newest")
+    size = F.expr("coalesce(sum(size_bytes), 0) AS size")
+    picked, count = checkpointed(picked.observe(seen, newest, size))
 
     # A file that lands between this listing and the scan is left for the next run.
-    cutoff = (seen.get["newest"] or 0) + 10**6
-    return FileSet(
-        root,
-        picked,
-        count,
-        folders,
-        {"pathGlobFilter": "*" + escape_glob(extension), "recursiveFileLookup": kind == "recursive"},
-        f"_metadata.file_modification_time < timestamp_micros({cutoff})",
-    )
+    cutoff = f"timestamp_micros({seen.get['newest'] + 10**6})"
+    was_listed = f"_metadata.file_modification_time < {cutoff}"
+    options = {"pathGlobFilter": name_glob(pattern), "recursiveFileLookup": is_recursive}
+    return FileSet(root, picked, count, folders, options, was_listed, seen.get["size"])

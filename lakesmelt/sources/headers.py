@@ -13,7 +13,6 @@ from lakesmelt.functions import names, paths
 from lakesmelt.functions.sql import literal
 from lakesmelt.operators.columns import with_expressions
 from lakesmelt.operators.skew import lookup
-from lakesmelt.session import task_slots
 from lakesmelt.storage import Location
 
 
@@ -28,7 +27,7 @@ def first_records(root: Location, files: DataFrame, encoding: str = "UTF-8") ->
     Tasks stop reading a file at that line, so the cost goes with the number of files and not with
     their size.
     """
-    fs, base, codec = root.fs, root.path.rstrip("/") + "/", python_codec(encoding)
+    fs, base, codec = root.fs, root.prefix, python_codec(encoding)
 
     def first_line(path: str) -> str | None:
         try:
@@ -43,8 +42,7 @@ def first_records(root: Location, files: DataFrame, encoding: str = "UTF-8") ->
             lines = [first_line(path) for path in batch["file_path"].to_pylist()]
             yield batch.append_column("record", pa.array(lines, batch["file_path"].type))
 
-    spread = files.select("file_path").repartition(task_slots(files.sparkSession), "file_path")
-    return spread.mapInArrow(read, "file_path string, record string")
+    return files.select("file_path").mapInArrow(read, "file_path string, record string")
 
 
 def is_first_split(path: str, extension: str) -> str:

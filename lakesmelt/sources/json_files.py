@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 from lakesmelt.functions import json_values
 from lakesmelt.functions.sql import literal, quoted, type_name
 from lakesmelt.settings import Settings, is_on
-from lakesmelt.sources.delimited import declared_schema
 from lakesmelt.sources.discovery import FileSet
+from lakesmelt.sources.properties import declared_schema, reader_options
 
 
 def read_json(files: FileSet, properties: Settings) -> DataFrame:
@@ -26,16 +26,12 @@ def read_json(files: FileSet, properties: Settings) -> DataFrame:
 
 
 def is_multiline(properties: Settings) -> bool:
-    return is_on(_options(properties).get("multiline"))
-
-
-def _options(properties: Settings) -> Settings:
-    return {key.lower(): value for key, value in (properties.get("options") or {}).items()}
+    return is_on(reader_options(properties).get("multiline"))
 
 
 def parse_json_text(texts: DataFrame, schema: StructType, properties: Settings) -> DataFrame:
     """Turn rows of `value` and `file_path` into the schema's columns and the corrupt text."""
-    options = _options(properties)
+    options = reader_options(properties)
     cleaned = "trim(LEADING '\\uFEFF' FROM value)" if is_multiline(properties) else "value"
     if is_on(options.get("allowcomments")):
         cleaned = json_values.without_comments(cleaned)
@@ -44,7 +40,8 @@ def parse_json_text(texts: DataFrame, schema: StructType, properties: Settings)
     parse = _parse_documents if is_multiline(properties) else _parse_lines
     records = parse(texts.selectExpr("value", "file_path", f"{cleaned} AS json"), schema)
     corrupt = quoted(options.get("columnnameofcorruptrecord", "_corrupt_record"))
-    return records.selectExpr("record.*", f"IF(record IS NULL, value, NULL) AS {corrupt}", "file_path")
+    damaged_text = f"IF(record IS NULL, value, NULL) AS {corrupt}"
+    return records.selectExpr("record.*", damaged_text, "file_path")
 
 
 def _parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -72,7 +69,7 @@ def _parse_documents(documents: DataFrame, schema: StructType) -> DataFrame:
         AND (is_array OR array_size(envelope.body) <= 1)"""
     return (
         documents.selectExpr("value", "file_path", "trim(BOTH ' \\t\\r\\n' FROM json) AS json")
-        .selectExpr("value", "file_path", "startswith(json, '[') AS is_array", f"{envelope} AS envelope")
+        .selectExpr("*", "startswith(json, '[') AS is_array", f"{envelope} AS envelope")
         .selectExpr("value", "file_path", f"IF({is_sound}, envelope.body, NULL) AS records")
         .selectExpr("IF(records IS NULL, value, NULL) AS value", "file_path", "records")
         .selectExpr("value", "file_path", "explode(coalesce(records, array(NULL))) AS record")

@@ -5,7 +5,7 @@ Spark's own file sources leave out empty files, which audits and trackers must a
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import date, timedelta
 
 import pyarrow as pa
@@ -13,13 +13,12 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
 from lakesmelt.functions import paths
-from lakesmelt.functions.sql import literal, matches
 from lakesmelt.session import local_rows, task_slots
 from lakesmelt.storage import Location
 
 _ENTRY_COLUMNS = "source string, path string, is_folder boolean, size_bytes bigint, seconds bigint"
 
-# A recursive listing spreads over the cluster for this many levels: enough for year, month and day.
+# A recursive listing spreads over the cluster for this many levels: year, month and day.
 _SPREAD_LEVELS = 3
 
 
@@ -30,7 +29,7 @@ def source_folders(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
 
 def _opened(root: Location, entries: DataFrame, recursive: bool = False) -> DataFrame:
     """Replace each folder by what it holds; files stay. A folder that cannot be read is empty."""
-    fs, base = root.fs, root.path.rstrip("/") + "/"
+    fs, base = root.fs, root.prefix
 
     def children(source: str, folder: str) -> Iterator[dict]:
         try:
@@ -99,27 +98,56 @@ def look_back_start(today: date, days: int = 1) -> date:
     return today - timedelta(days=days - 1)
 
 
+def day_finder(
+    root: Location, first_day: date | None, last_day: date | None = None
+) -> Callable[[str], list[str]]:
+    """A function from a source folder to its `YYYY/MM/DD` folders within the days, newest first.
+
+    Years and months outside the range are never opened. Executors can run the function without
+    having this package installed.
+    """
+    fs, base = root.fs, root.prefix
+    first = first_day.isoformat().replace("-", "/") if first_day else "0000/00/00"
+    last = last_day.isoformat().replace("-", "/") if last_day else "9999/99/99"
+
+    def numbered_folders(folder: str, digits: int) -> list[str]:
+        try:
+            found = fs.get_file_info(arrow_fs.FileSelector(base + folder.strip("/")))
+        except OSError:
+            return []
+        names = (entry.base_name for entry in found if entry.type == arrow_fs.FileType.Directory)
+        return [name for name in names if len(name) == digits and name.isascii() and name.isdigit()]
+
+    def days_of(source: str) -> list[str]:
+        days = [""]
+        for digits in (4, 2, 2):
+            deeper = (
+                f"{start}/{name}".lstrip("/")
+                for start in days
+                for name in numbered_folders(f"{source}/{start}", digits)
+            )
+            days = [day for day in deeper if first[: len(day)] <= day <= last[: len(day)]]
+        return sorted(days, reverse=True)
+
+    return days_of
+
+
 def dated_folders(
     root: Location, sources: DataFrame, first_day: date | None, last_day: date | None = None
 ) -> DataFrame:
-    """Each source's `YYYY/MM/DD` folders within the days given, as `folder` and `folder_day`.
+    """Each source's `YYYY/MM/DD` folders within the days given, as `folder`.
 
-    A source that has none comes once, with itself as the folder and a null day. Years and months
-    outside the range are never opened.
+    A source that has none comes once, with itself as the folder.
     """
-    entries = _as_entries(sources)
-    for depth, digits in enumerate((4, 2, 2), start=1):
-        day_so_far = f"substring_index(path, '/', -{depth})"
-        conditions = ["is_folder", matches(paths.file_name("path"), f"[0-9]{{{digits}}}")]
-        for comparison, day in ((">=", first_day), ("<=", last_day)):
-            if day is not None:
-                bound = "/".join(day.isoformat().split("-")[:depth])
-                conditions.append(f"{day_so_far} {comparison} {literal(bound)}")
-        entries = _opened(root, entries).where(" AND ".join(conditions))
-    days = entries.selectExpr("source", "path", "substring_index(path, '/', -3) AS folder_day")
-    return sources.join(days, "source", "left").selectExpr(
-        "source", "coalesce(path, source) AS folder", "folder_day"
-    )
+    days_of = day_finder(root, first_day, last_day)
+    schema = pa.schema({"source": pa.string(), "folder": pa.string()})
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for source in (name for batch in batches for name in batch["source"].to_pylist()):
+            folders = [f"{source}/{day}" for day in days_of(source)] or [source]
+            yield pa.record_batch([[source] * len(folders), folders], schema=schema)
+
+    return sources.select("source").mapInArrow(find, "source string, folder string")
 
 
 def list_dated_files(root: Location, folders: DataFrame) -> DataFrame:

@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame
 from lakesmelt.errors import ConfigError
 from lakesmelt.functions import ebcdic
 from lakesmelt.functions.sql import quoted
-from lakesmelt.session import task_slots
 from lakesmelt.settings import Settings, choose, is_on, require
 from lakesmelt.sources.discovery import FileSet
 
-_NUMBER_DECODERS = {"zoned": ebcdic.zoned, "packed": ebcdic.packed, "binary": ebcdic.binary_integer}
+_NUMBER_DECODERS = {
+    "zoned": ebcdic.zoned,
+    "packed": ebcdic.packed,
+    "binary": ebcdic.binary_integer,
+}
 
-_DEFAULT_SLICE_BYTES = 32 * 1024 * 1024
+_DEFAULT_SLICE_BYTES = 4 * 1024**2
 
 
 def read_ebcdic(files: FileSet, properties: Settings) -> DataFrame:
@@ -57,7 +60,7 @@ def fixed_records(files: FileSet, record_length: int, slice_bytes: int) -> DataF
     Files are cut into slices at record borders, and the slices are spread over the cluster. So
     one huge extract is read by many tasks, and none of them holds more than a slice.
     """
-    fs, base = files.root.fs, files.root.path.rstrip("/") + "/"
+    fs, base = files.root.fs, files.root.prefix
     stride = max(slice_bytes // record_length, 1) * record_length
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,5 +78,5 @@ def fixed_records(files: FileSet, record_length: int, slice_bytes: int) -> DataF
         "size_bytes",
         f"explode(sequence(0L, size_bytes - {record_length}, {stride}L)) AS offset",
     )
-    spread = slices.repartition(task_slots(slices.sparkSession), "file_path", "offset")
+    spread = files.spread(slices, reads_content=True)
     return spread.mapInArrow(read, "record binary, file_path string")

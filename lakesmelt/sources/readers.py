@@ -7,10 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from lakesmelt.settings import Settings, choose, require
-from lakesmelt.sources.delimited import declared_schema, read_delimited
+from lakesmelt.sources.delimited import read_delimited
 from lakesmelt.sources.discovery import FileSet
 from lakesmelt.sources.json_files import read_json
 from lakesmelt.sources.mainframe import read_ebcdic
+from lakesmelt.sources.properties import declared_schema
 
 Reader = Callable[[FileSet, Settings], DataFrame]
 

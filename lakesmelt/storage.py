@@ -73,6 +73,11 @@ class Location:
     def path(self) -> str:
         return f"{self.fs_root}/{self.key}"
 
+    @property
+    def prefix(self) -> str:
+        """What goes in front of a relative path to make it a path on `fs`."""
+        return self.path.rstrip("/") + "/"
+
     @property
     def volume(self) -> Location:
         """The top of the bucket or file system that holds this location."""
@@ -81,6 +86,9 @@ class Location:
     def exists(self) -> bool:
         return self.fs.get_file_info(self.path).type != arrow_fs.FileType.NotFound
 
+    def is_file(self) -> bool:
+        return self.fs.get_file_info(self.path).is_file
+
     def names(self) -> list[str]:
         """The names in a bookkeeping folder. Data folders are listed by `sources.listing`."""
         selector = arrow_fs.FileSelector(self.path, allow_not_found=True)

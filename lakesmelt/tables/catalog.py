@@ -15,6 +15,7 @@ from lakesmelt.tables.versions import WHOLE_TABLE, Version, Versions
 
 NULL_PARTITION = "null"
 
+# The last version that changed the entry. An append that brings no new column changes none.
 _VERSION_PROPERTY = "lakesmelt.version"
 
 
@@ -39,7 +40,7 @@ class CatalogEntry:
         """
         with self._lock:
             while (latest := self.versions.latest()) != self._shown:
-                self._publish(latest, self._version_in_catalog())
+                self._publish(latest, *self._found_in_catalog())
             return latest
 
     def commit(self, version: Version) -> bool:
@@ -48,60 +49,62 @@ class CatalogEntry:
             base = self.current()
             if version.number != base.number + 1:
                 return False
-            if not base.number and self._exists(self.name) and not self.versions.latest().number:
+            if not base.number and self.is_listed() and not self.versions.latest().number:
                 raise ConfigError(f"{self.name} was not created by this lake and is read-only.")
             if not self.versions.claim(version):
                 return False
-            self._publish(version, base)
+            self._publish(version, base, self._stored_name(base) if base.number else None)
             self.current()
             return True
 
-    def attach(self, files: Location) -> None:
+    def attach(self, files: Location, columns: str | None) -> None:
         """Register Parquet files that someone else maintains under this name."""
         self._create_database()
-        self._spark.sql(f"CREATE TABLE {self.name} USING parquet LOCATION {literal(files.uri)}")
+        declared, location = f"({columns})" if columns else "", literal(files.uri)
+        self._spark.sql(f"CREATE TABLE {self.name} {declared} USING parquet LOCATION {location}")
+
+    def is_listed(self) -> bool:
+        return self._spark.catalog.tableExists(self.name)
 
     def properties(self) -> dict[str, str]:
-        shown = self._spark.sql(f"SHOW TBLPROPERTIES {self._stored_name()}").collect()
-        return {row.key: row.value for row in shown}
+        with self._lock:
+            return self._properties_of(self._stored_name(self.current()))
 
     def set_properties(self, values: Mapping[str, str]) -> None:
-        pairs = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in values.items())
         with self._lock:
-            self._spark.sql(f"ALTER TABLE {self._stored_name()} SET TBLPROPERTIES ({pairs})")
+            self._set_properties_of(self._stored_name(self.current()), values)
 
-    def _exists(self, name: str) -> bool:
-        return self._spark.catalog.tableExists(name)
+    def _properties_of(self, table: str) -> dict[str, str]:
+        return dict(self._spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
 
-    def _stored_name(self) -> str:
-        return self._unmasked_name if self._exists(self._unmasked_name) else self.name
+    def _set_properties_of(self, table: str, values: Mapping[str, object]) -> None:
+        self._spark.sql(f"ALTER TABLE {table} SET {_property_list(values)}")
 
-    def _version_in_catalog(self) -> Version:
-        if not self._exists(self._stored_name()):
-            return Version()
-        return self.versions.read(int(self.properties().get(_VERSION_PROPERTY, 0)))
+    def _stored_name(self, version: Version) -> str:
+        return self._unmasked_name if version.masks else self.name
 
-    def _location(self, folder: str) -> str:
-        return f"LOCATION {literal((self.folder / folder).uri)}"
+    def _found_in_catalog(self) -> tuple[Version, str | None]:
+        """The version that the catalog shows, and the name under which it has the stored rows."""
+        for table in (self._unmasked_name, self.name):
+            if self._spark.catalog.tableExists(table):
+                number = int(self._properties_of(table).get(_VERSION_PROPERTY, 0))
+                return self.versions.read(number), table
+        return Version(), None
 
-    def _publish(self, version: Version, shown: Version) -> None:
+    def _publish(self, version: Version, shown: Version, stored_as: str | None) -> None:
         """Take the catalog from `shown` to `version`. Every step is safe to repeat."""
         self._move_files(version)
         self.versions.note_write_id(version)
-        table = self._unmasked_name if version.masks else self.name
-        if version.masks and self._stored_name() != table and self._exists(self.name):
-            self._spark.sql(f"ALTER TABLE {self.name} RENAME TO {table}")
-        if not self._exists(table):
-            self._create(table, version)
-        elif version.columns == shown.columns or self._add_columns(table, version):
-            self._point_at_folders(table, version, shown.folders)
-        else:
-            self._recreate(table, version)
-        if version.masks and (version.masks, version.columns) != (shown.masks, shown.columns):
-            columns = ", ".join(masked_columns(version.schema.names, version.masks))
-            self._spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT {columns} FROM {table}")
-        self.set_properties({_VERSION_PROPERTY: str(version.number)})
-        self._spark.catalog.refreshTable(table)
+        table = self._stored_name(version)
+        if stored_as is None:
+            shown = self._create(table, version, {})
+        elif version.masks and stored_as != table:
+            self._spark.sql(f"ALTER TABLE {stored_as} RENAME TO {table}")
+
+        if version.layout != shown.layout:
+            self._alter(table, version, shown)
+        if stored_as is not None:
+            self._spark.catalog.refreshTable(table)
         self._shown = version
 
     def _move_files(self, version: Version) -> None:
@@ -119,22 +122,42 @@ class CatalogEntry:
         database = quoted(self._database)
         self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
 
-    def _create(self, table: str, version: Version) -> None:
-        self._create_database()
-        columns = ", ".join(f"{quoted(f.name)} {type_name(f.dataType)}" for f in version.schema)
+    def _create(self, table: str, version: Version, properties: Mapping[str, str]) -> Version:
+        """Create the entry, and return what it shows so far: no partitions and no masks yet."""
         if version.partition_by:
+            shown = Version(columns=version.columns)
             layout = f"PARTITIONED BY ({quoted(version.partition_by)}) {self._location('data')}"
         else:
+            unmasked = Version(columns=version.columns, folders=version.folders)
+            shown = unmasked if version.masks else version
             location = self._location(version.folders[WHOLE_TABLE])
             layout = f"OPTIONS (recursiveFileLookup true) {location}"
-        self._spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {layout}")
-        if version.partition_by:
-            self._point_at_folders(table, version, {})
+        columns = ", ".join(f"{quoted(f.name)} {type_name(f.dataType)}" for f in version.schema)
+        self._create_database()
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {layout} "
+            + _property_list({**properties, _VERSION_PROPERTY: shown.number})
+        )
+        return shown
+
+    def _alter(self, table: str, version: Version, shown: Version) -> None:
+        if version.columns != shown.columns and not self._add_columns(table, version):
+            # The table is external, so replacing its entry leaves its files alone.
+            properties = self._properties_of(table)
+            self._spark.sql(f"DROP TABLE {table}")
+            shown = self._create(table, version, properties)
+        if version.masks and (version.masks, version.columns) != (shown.masks, shown.columns):
+            columns = ", ".join(masked_columns(version.schema.names, version.masks))
+            self._spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT {columns} FROM {table}")
+        self._point_at_folders(table, version, shown.folders)
+        self._set_properties_of(table, {_VERSION_PROPERTY: version.number})
 
     def _add_columns(self, table: str, version: Version) -> bool:
         """Add new top-level columns. False if a stored one changed, which ALTER cannot express."""
-        stored = {field.name: type_name(field.dataType) for field in self._spark.table(table).schema}
-        wanted = {field.name: type_name(field.dataType) for field in version.schema}
+        stored, wanted = (
+            {field.name: type_name(field.dataType) for field in schema}
+            for schema in (self._spark.table(table).schema, version.schema)
+        )
         if not stored.items() <= wanted.items():
             return False
         added = ", ".join(f"{quoted(name)} {wanted[name]}" for name in wanted if name not in stored)
@@ -142,13 +165,6 @@ class CatalogEntry:
             self._spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added})")
         return True
 
-    def _recreate(self, table: str, version: Version) -> None:
-        """Replace the catalog entry. The table is external, so its files stay."""
-        properties = self.properties()
-        self._spark.sql(f"DROP TABLE {table}")
-        self._create(table, version)
-        self.set_properties({**properties, _VERSION_PROPERTY: "0"})
-
     def _point_at_folders(self, table: str, version: Version, before: Mapping[str, str]) -> None:
         def partition(value: str) -> str:
             if value == WHOLE_TABLE:
@@ -157,9 +173,9 @@ class CatalogEntry:
             return f"PARTITION ({quoted(version.partition_by)} = {spelled})"
 
         after = version.folders
-        added = [value for value in after if value not in before and value != WHOLE_TABLE]
+        added = {value for value in after if value not in before and value != WHOLE_TABLE}
         if added:
-            places = " ".join(f"{partition(v)} {self._location(after[v])}" for v in added)
+            places = " ".join(f"{partition(v)} {self._location(after[v])}" for v in sorted(added))
             self._spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {places}")
         for value, folder in after.items():
             if value not in added and before.get(value) != folder:
@@ -168,3 +184,11 @@ class CatalogEntry:
         dropped = ", ".join(partition(value) for value in before if value not in after)
         if dropped:
             self._spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {dropped}")
+
+    def _location(self, folder: str) -> str:
+        return f"LOCATION {literal((self.folder / folder).uri)}"
+
+
+def _property_list(values: Mapping[str, object]) -> str:
+    pairs = (f"{literal(key)} = {literal(str(value))}" for key, value in values.items())
+    return f"TBLPROPERTIES ({', '.join(pairs)})"

@@ -26,6 +26,7 @@ class SystemTables:
 
     run_history: str = "audit.run_history"
     error_logs: str = "audit.error_logs"
+    code_logs: str = "audit.code_logs"
     quality_exceptions: str = "audit.data_quality_exceptions"
     quality_summary: str = "audit.data_quality_summary"
     file_config: str = "control.file_config"
@@ -67,30 +68,37 @@ class Lake:
         entry = self._entry(name)
         return Table(self.spark, name, entry, masks or {}, properties or {}, partition_by)
 
-    def attach(self, name: str, parquet_files: Place) -> None:
+    def attach(self, name: str, parquet_files: Place, columns: str | None = None) -> None:
         """Make existing Parquet files readable under a table name. They are never written to."""
-        self._entry(name).attach(Location.of(self.spark, parquet_files))
+        self._entry(name).attach(Location.of(self.spark, parquet_files), columns)
 
     def sql_name(self, name: str) -> str:
         """What a table is called in SQL. A name that the lake lacks is left for Spark to find."""
-        is_own = _TABLE_NAME.fullmatch(name) and self.table(name).exists()
-        return self._entry(name).name if is_own else name
+        return self._entry(name).name if self._has(name) else name
 
     def exists(self, name: str) -> bool:
+        return self._has(name) or self._is_known_to_spark(name)
+
+    def read(self, name: str) -> DataFrame:
+        """A table of the lake as readers see it, or any other table or view that Spark knows."""
+        if self._has(name):
+            return self.table(name).read()
+        if not self._is_known_to_spark(name):
+            raise ConfigError(f"Table {name} does not exist.")
+        return self.spark.table(name)
+
+    def _has(self, name: str) -> bool:
+        return _TABLE_NAME.fullmatch(name) is not None and self.table(name).exists()
+
+    def _is_known_to_spark(self, name: str) -> bool:
         try:
-            return self.spark.catalog.tableExists(self.sql_name(name))
+            return self.spark.catalog.tableExists(name)
         except AnalysisException as error:
             # This is how Spark says that the first of three name parts is none of its catalogs.
             if error.getCondition() == "REQUIRES_SINGLE_PART_NAMESPACE":
                 return False
             raise
 
-    def read(self, name: str) -> DataFrame:
-        """A table of the lake as readers see it, or any other table or view that Spark knows."""
-        if not self.exists(name):
-            raise ConfigError(f"Table {name} does not exist.")
-        return self.spark.table(self.sql_name(name))
-
     def _entry(self, name: str) -> CatalogEntry:
         if not _TABLE_NAME.fullmatch(name):
             raise ConfigError(f"{name!r} is not a table name such as catalog.schema.table.")

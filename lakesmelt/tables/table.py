@@ -20,9 +20,8 @@ from pyspark.sql.types import DateType, IntegralType, StructType
 from lakesmelt.errors import AmbiguousMergeError, ConfigError, MergeError, WriteConflict
 from lakesmelt.functions.masks import masked_columns
 from lakesmelt.functions.sql import literal, quoted, type_name
-from lakesmelt.operators import merge as merging
 from lakesmelt.operators.columns import union_by_name, with_expressions
-from lakesmelt.operators.merge import Merge
+from lakesmelt.operators.merge import Merge, MergeJoin, new_rows
 from lakesmelt.session import materialized, no_rows, write_parquet
 from lakesmelt.tables.catalog import NULL_PARTITION, CatalogEntry
 from lakesmelt.tables.properties import DEFAULT_PROPERTIES, differing
@@ -67,7 +66,7 @@ class Table:
     second write under the same id does nothing, which makes restarts and replays safe.
 
     `partition_by` names a date or integer column and counts when the table is created. Use it for
-    tables that are merged into: a merge keyed on it rewrites only the partitions it touches.
+    large tables that are merged into: a merge then rewrites only the partitions it touches.
     """
 
     spark: SparkSession
@@ -78,7 +77,10 @@ class Table:
     partition_by: str | None = None
 
     def exists(self) -> bool:
-        return self.entry.current().number > 0 or self.spark.catalog.tableExists(self.entry.name)
+        return self.entry.current().number > 0 or self.entry.is_listed()
+
+    def is_partitioned(self) -> bool:
+        return self._partition_column(self.entry.current()) is not None
 
     def read(self) -> DataFrame:
         """The rows as readers see them, with the masks applied."""
@@ -112,14 +114,11 @@ class Table:
 
     def sync_properties(self) -> dict[str, str]:
         """Set the default and extra properties that are missing or differ, and return those."""
-        changes = differing(self.properties(), {**DEFAULT_PROPERTIES, **self.extra_properties})
-        if changes:
-            self.entry.set_properties(changes)
-        return changes
+        return self._set_properties(self.properties())
 
     def apply_masks(self) -> None:
         """Put this handle's masks on a stored table without writing rows."""
-        while (base := self.entry.current()).number and not self.masks.items() <= base.masks.items():
+        while (base := self.entry.current()).number and self.masks.items() - base.masks.items():
             self.entry.commit(self._next_version(base, base.schema))
 
     def mark(self, write_id: str) -> None:
@@ -179,6 +178,22 @@ class Table:
             time.sleep(wait)
         raise ConfigError("A merge needs at least one try.")
 
+    def compact(self) -> Write:
+        """Rewrite the rows in files of a good size, as a table needs after many small appends."""
+        base = self.entry.current()
+        if not base.number:
+            raise ConfigError(f"Table {self.name} does not exist.")
+        return self._replace(base, self._stored(base).hint("rebalance"), None)
+
+    def unused_folders(self) -> list[str]:
+        """The data folders of replaced rows and failed writes, and of writes still under way.
+
+        Whoever operates the lake may delete them while no job runs.
+        """
+        used = {folder.split("/")[1] for folder in self.entry.current().folders.values()}
+        data = self.entry.folder / "data"
+        return [(data / name).uri for name in data.names() if name not in used]
+
     def _merge_once(
         self, source: DataFrame, source_count: int, merge: Merge, write_id: str | None, attempt: int
     ) -> Write:
@@ -188,22 +203,22 @@ class Table:
         if not base.number:
             if not merge.insert:
                 raise ConfigError(f"Table {self.name} does not exist.")
-            return self._replace(base, merging.inserted_rows(None, source, merge), write_id)
+            return self._replace(base, new_rows(source, merge), write_id)
 
-        is_local = base.partition_by and merge.stays_within(base.partition_by)
-        touched = self._partitions_of(source, base.partition_by) if is_local else None
-        target = self._stored(base, touched)
-        if not merge.update and not base.partition_by:
-            inserts = merging.inserted_rows(target, source, merge, source_count)
-            return self._commit(self._with_added(base, self._stage(base, inserts, write_id)))
+        def join_with(partitions: Collection[str] | None) -> MergeJoin:
+            stored = self._stored(base, partitions)
+            return MergeJoin(stored, source, merge, base.max_rows, source_count)
 
-        is_unique = bool(merge.update) and not merging.has_repeated_keys(source, merge)
-        if merge.update and not is_unique:
-            ambiguous = merging.ambiguous_matches(target, source, merge)
-            if not ambiguous.isEmpty():
-                raise AmbiguousMergeError(self.name, attempt, ambiguous)
-        merged = merging.merge_rows(target, source, merge, base.max_rows, source_count, is_unique)
-        return self._replace(base, merged, write_id, touched)
+        touched = _receiving_partitions(base, source, merge)
+        if touched is not None and base.partition_by not in merge.equal_columns:
+            touched |= _matching_partitions(base, join_with(None))
+        join = join_with(touched)
+        if not merge.update and not base.partition_by:
+            staged = self._stage(base, join.inserted(), write_id)
+            return self._commit(self._with_added(base, staged))
+        if (ambiguous := join.ambiguous_matches()) is not None:
+            raise AmbiguousMergeError(self.name, attempt, ambiguous)
+        return self._replace(base, join.merged(), write_id, touched)
 
     def _append_to_partitions(
         self, base: Version, rows: DataFrame, write_id: str | None, skip_empty: bool
@@ -211,7 +226,7 @@ class Table:
         rows, count = materialized(conformed(rows, widened(base.schema, rows.schema)))
         if skip_empty and not count:
             return None
-        touched = self._partitions_of(rows, self._partition_column(base))
+        touched = _partitions_of(rows, quoted(self._partition_column(base)))
         combined = union_by_name(self._stored(base, touched), rows) if base.number else rows
         return replace(self._replace(base, combined, write_id, touched), source=rows)
 
@@ -224,9 +239,8 @@ class Table:
     ) -> Write:
         """Put the rows in place of the given partitions, or of the whole table."""
         staged = self._stage(base, rows, write_id)
-        kept = {} if partitions is None else {
-            value: folder for value, folder in base.folders.items() if value not in partitions
-        }
+        replaced = base.folders if partitions is None else partitions
+        kept = {value: folder for value, folder in base.folders.items() if value not in replaced}
         max_rows = staged.written_rows + (base.max_rows if kept else 0)
         return self._commit(replace(staged, folders={**kept, **staged.folders}, max_rows=max_rows))
 
@@ -236,7 +250,8 @@ class Table:
         rows, staged = conformed(rows, version.schema), f"data/{uuid.uuid4().hex}"
         location = self.entry.folder / staged
         if version.partition_by:
-            rows = with_expressions(rows, {_PARTITION_KEY: _partition_value(version.partition_by)})
+            key = _partition_value(quoted(version.partition_by))
+            rows = with_expressions(rows, {_PARTITION_KEY: key})
             count = write_parquet(rows.hint("rebalance", _PARTITION_KEY), location, _PARTITION_KEY)
             names = [name for name in location.names() if name.startswith(f"{_PARTITION_KEY}=")]
             folders = {name.partition("=")[2]: f"{staged}/{name}" for name in names}
@@ -251,8 +266,9 @@ class Table:
         column = self._partition_column(base)
         usable = [f.name for f in schema if isinstance(f.dataType, DateType | IntegralType)]
         if column and column not in usable:
-            raise ConfigError(f"{self.name} has no date or integer column {column} to partition by.")
-        return Version(base.number + 1, schema.jsonValue(), column, base.folders, masks, base.max_rows)
+            raise ConfigError(f"Partition column {column} of {self.name} is no date or integer.")
+        number = base.number + 1
+        return Version(number, schema.jsonValue(), column, base.folders, masks, base.max_rows)
 
     def _with_added(self, base: Version, staged: Version) -> Version:
         """The version after `base` in which staged files have joined the stored ones."""
@@ -277,9 +293,15 @@ class Table:
         return self._finished(version)
 
     def _finished(self, version: Version) -> Write:
-        self.sync_properties()
+        self._set_properties(self.entry.properties() if version.number > 1 else {})
         return self._outcome(version)
 
+    def _set_properties(self, current: Mapping[str, str]) -> dict[str, str]:
+        changes = differing(current, {**DEFAULT_PROPERTIES, **self.extra_properties})
+        if changes:
+            self.entry.set_properties(changes)
+        return changes
+
     def _outcome(self, version: Version) -> Write:
         # Later appends lie in subfolders of an unpartitioned write, and are not part of it.
         folders, nested = filter(None, [version.written]), version.partition_by is not None
@@ -288,11 +310,6 @@ class Table:
     def _partition_column(self, base: Version) -> str | None:
         return base.partition_by if base.number else self.partition_by
 
-    @staticmethod
-    def _partitions_of(rows: DataFrame, column: str) -> set[str]:
-        """The partitions that rows fall into; no more than the catalog has to list anyway."""
-        return {row[0] for row in rows.selectExpr(_partition_value(column)).distinct().collect()}
-
     def _stored(self, version: Version, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of a version, which later writes do not disturb."""
         wanted = version.folders if partitions is None else partitions
@@ -305,5 +322,28 @@ class Table:
         return self.spark.read.schema(version.schema).parquet(*paths, recursiveFileLookup=nested)
 
 
-def _partition_value(column: str) -> str:
-    return f"coalesce(CAST({quoted(column)} AS STRING), {literal(NULL_PARTITION)})"
+def _partition_value(value: str) -> str:
+    return f"coalesce(CAST({value} AS STRING), {literal(NULL_PARTITION)})"
+
+
+def _partitions_of(rows: DataFrame, value: str) -> set[str]:
+    """The partitions that rows fall into; no more than the catalog has to list anyway."""
+    return {row[0] for row in rows.selectExpr(_partition_value(value)).distinct().collect()}
+
+
+def _receiving_partitions(base: Version, source: DataFrame, merge: Merge) -> set[str] | None:
+    """The partitions that source rows name; None if a merge could put a row into any of them."""
+    column = base.partition_by
+    if not column or merge.values_for(column, source) - {f"src.{column}"}:
+        return None
+    if column.lower() not in map(str.lower, source.columns):
+        return set()
+    stored_type = type_name(base.schema[column].dataType)
+    return _partitions_of(source, f"try_cast({quoted(column)} AS {stored_type})")
+
+
+def _matching_partitions(base: Version, join: MergeJoin) -> set[str]:
+    """The partitions in which a source row may find a match."""
+    if join.key_filter is None:
+        return set(base.folders)
+    return _partitions_of(join.candidates, quoted(base.partition_by))
