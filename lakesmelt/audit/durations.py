@@ -4,16 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesmelt.audit.table_lineage import TABLE_LOADED
-from lakesmelt.functions.times import seconds_between
+from lakesmelt.audit.reports import duration_seconds, table_loads
 from lakesmelt.operators.skew import lookup
-from lakesmelt.session import materialized
+from lakesmelt.scratch import materialized
 
 _KIND = ["load_stage_name", "operation_type"]
-_SIZE = "log1p(records_total)"
 
 # A kind of load departs from the common line only with this many loads behind it, and only by
 # what exceeds this many standard errors.
@@ -26,8 +24,8 @@ _MAX_LOG_SECONDS = 100
 
 def timed_loads(history: DataFrame) -> DataFrame:
     """The successful silver and gold loads with a sound count and duration, in `seconds`."""
-    sound = history.where(f"{TABLE_LOADED} AND records_total >= 0 AND end_dtm >= start_dtm")
-    return sound.selectExpr("*", f"DOUBLE({seconds_between('start_dtm', 'end_dtm')}) AS seconds")
+    timed = table_loads(history).withColumn("seconds", duration_seconds())
+    return timed.where("records_total >= 0 AND seconds IS NOT NULL")
 
 
 @dataclass(frozen=True)
@@ -41,39 +39,40 @@ class DurationModel:
     @classmethod
     def fit(cls, loads: DataFrame) -> DurationModel:
         """Fit to `timed_loads`. Both steps are plain aggregations."""
-        points = loads.selectExpr(*_KIND, f"{_SIZE} AS x", "log1p(seconds) AS y")
-        intercept, slope, noise = points.selectExpr(
-            "coalesce(regr_intercept(y, x), avg(y), 0)",
-            "coalesce(regr_slope(y, x), 0)",
-            "coalesce(var_pop(y) - coalesce(regr_slope(y, x), 0) * covar_pop(y, x), 0)",
+        size, time = F.log1p("records_total"), F.log1p("seconds")
+        common_slope = F.zeroifnull(F.regr_slope(time, size))
+        intercept, slope, noise = loads.select(
+            F.zeroifnull(F.avg(time) - common_slope * F.avg(size)),
+            common_slope,
+            F.zeroifnull(F.var_pop(time) - common_slope * F.covar_pop(time, size)),
         ).first()
 
-        def shrunk(estimate: str, evidence: str) -> str:
+        def shrunk(estimate: Column, evidence: Column) -> Column:
             """The estimate, drawn towards zero by as much as chance could explain."""
-            chance = f"try_divide({_STANDARD_ERRORS**2 * noise}D, {evidence} * pow({estimate}, 2))"
-            return f"coalesce({estimate} * greatest(0, 1 - {chance}), 0)"
-
-        corrections = (
-            points.selectExpr("*", f"y - ({intercept}D + {slope}D * x) AS miss")
-            .groupBy(*_KIND)
-            .agg(
-                F.expr("count(1) AS loads"),
-                F.expr("struct(min(x) AS least, avg(x) AS mean, max(x) AS greatest) AS _sizes"),
-                F.expr(f"{shrunk('avg(miss)', 'count(1)')} AS _shift"),
-                F.expr(f"{shrunk('regr_slope(miss, x)', 'regr_sxx(miss, x)')} AS _tilt"),
-            )
-            .where(f"loads >= {_MIN_LOADS}")
-            .drop("loads")
+            chance = F.try_divide(F.lit(_STANDARD_ERRORS**2 * noise), evidence * estimate**2)
+            return F.zeroifnull(estimate * F.greatest(F.lit(0), 1 - chance))
+
+        miss = time - (intercept + slope * size)
+        correction = F.struct(
+            shrunk(F.avg(miss), F.count("*")).alias("shift"),
+            shrunk(F.regr_slope(miss, size), F.regr_sxx(miss, size)).alias("tilt"),
+            F.min(size).alias("least_size"),
+            F.avg(size).alias("mean_size"),
+            F.max(size).alias("greatest_size"),
         )
-        return cls(intercept, slope, materialized(corrections)[0])
+        trusted = F.when(F.count("*") >= _MIN_LOADS, correction).alias("_correction")
+        return cls(intercept, slope, materialized(loads.groupBy(*_KIND).agg(trusted)).rows)
 
     def predict(self, loads: DataFrame) -> DataFrame:
         """Add `predicted_seconds`. An unseen kind of load is put on the common line."""
-        seen_size = f"least(greatest({_SIZE}, _sizes.least), _sizes.greatest)"
-        correction = f"coalesce(_shift + _tilt * ({seen_size} - _sizes.mean), 0)"
-        log_seconds = f"{self.intercept}D + {self.slope}D * {_SIZE} + {correction}"
-        predicted = f"expm1(least(greatest({log_seconds}, 0), {_MAX_LOG_SECONDS}))"
+        size, own = F.log1p("records_total"), F.col("_correction")
+        seen_size = _clamped(size, own["least_size"], own["greatest_size"])
+        correction = F.zeroifnull(own["shift"] + own["tilt"] * (seen_size - own["mean_size"]))
+        log_seconds = self.intercept + self.slope * size + correction
+        predicted = F.expm1(_clamped(log_seconds, F.lit(0), F.lit(_MAX_LOG_SECONDS)))
         corrected = lookup(loads, self.corrections, _KIND, nulls_match=True)
-        return corrected.withColumn("predicted_seconds", F.expr(predicted)).drop(
-            "_sizes", "_shift", "_tilt"
-        )
+        return corrected.withColumn("predicted_seconds", predicted).drop("_correction")
+
+
+def _clamped(value: Column, least: Column, greatest: Column) -> Column:
+    return F.least(F.greatest(value, least), greatest)

@@ -7,10 +7,11 @@ import traceback
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lakesmelt.functions.sql import quoted, typed
+from lakesmelt.functions.basics import constant, quoted
 from lakesmelt.run import Run, utc_now
 from lakesmelt.session import local_rows
 from lakesmelt.tables import Lake
@@ -22,42 +23,47 @@ SUCCESS, FAILED = "Success", "Failed"
 STAGE_NAMES = {"bronze": "RawToBronze", "silver": "BronzeToSilver", "gold": "SilverToGold"}
 UNKNOWN_STAGE = "UnknownStage"
 
-_ERROR_COLUMNS = """job_id string, run_id string, correlation_id string, layer string,
+HISTORY_COLUMNS = """job_id string, run_id string, correlation_id string, source_name string,
+    target_name string, load_stage_name string, operation_type string, records_total bigint,
+    records_succeeded bigint, records_rejected bigint, records_deleted bigint,
+    records_duplicate bigint, load_status string, manual_intervention_reason string,
+    start_dtm timestamp_ntz, end_dtm timestamp_ntz, load_type_name string,
+    load_create_user_id string"""
+
+ERROR_COLUMNS = """job_id string, run_id string, correlation_id string, layer string,
     entry_point string, error_type string, error_message string, stack_trace string,
     created_dtm timestamp_ntz"""
 
 
-def rows_per_file(rows: DataFrame, file_column: str, count_name: str) -> DataFrame:
-    """The number of rows for each file, which becomes the `source_name`."""
-    files = rows.groupBy(F.expr(f"{quoted(file_column)} AS source_name"))
-    return files.agg(F.expr(f"count(1) AS {count_name}"))
+def _rows_per_file(rows: DataFrame, file_column: str, count_name: str) -> DataFrame:
+    return rows.groupBy(quoted(file_column)).count().toDF("source_name", count_name)
+
+
+def _status(counts_agree: Column) -> Column:
+    return F.when(counts_agree, SUCCESS).otherwise(FAILED)
 
 
 def reconcile_files(source: DataFrame, stored: DataFrame, file_column: str) -> DataFrame:
     """Per source file: the rows read, those among this run's `stored` rows, and if they agree."""
-    read = rows_per_file(source, file_column, "records_total")
-    kept = rows_per_file(stored, file_column, "stored_rows")
-    return read.join(kept, "source_name", "left").selectExpr(
-        "source_name",
-        "records_total",
-        "coalesce(stored_rows, 0) AS records_succeeded",
-        f"IF(records_total = stored_rows, '{SUCCESS}', '{FAILED}') AS load_status",
+    return (
+        _rows_per_file(source, file_column, "records_total")
+        .join(_rows_per_file(stored, file_column, "records_succeeded"), "source_name", "left")
+        .fillna({"records_succeeded": 0})
+        .withColumn("load_status", _status(F.col("records_total") == F.col("records_succeeded")))
     )
 
 
 def complete_files(stored: DataFrame, file_column: str) -> DataFrame:
     """What `reconcile_files` gives when every row read is known to be stored."""
-    counts = rows_per_file(stored, file_column, "records_total")
-    return counts.selectExpr("*", "records_total AS records_succeeded")
+    counts = _rows_per_file(stored, file_column, "records_succeeded")
+    return counts.withColumn("records_total", F.col("records_succeeded"))
 
 
 def reconcile_table(stored: DataFrame, rows_written: int) -> DataFrame:
     """One row: the number of `stored` rows, and whether the run wrote just as many."""
-    return stored.selectExpr(
-        "count(1) AS records_total",
-        "count(1) AS records_succeeded",
-        f"IF(count(1) = {rows_written}, '{SUCCESS}', '{FAILED}') AS load_status",
-    )
+    size = F.count("*")
+    status = _status(size == rows_written).alias("load_status")
+    return stored.select(size.alias("records_total"), size.alias("records_succeeded"), status)
 
 
 @dataclass(frozen=True)
@@ -77,44 +83,39 @@ class Auditor:
 
         Each history column comes from the outcomes, else from `values`, else from the run.
         """
-        texts = {
-            "job_id": self.run.job_id,
-            "run_id": self.run.run_id,
-            "correlation_id": self.run.correlation_id,
+        schema = StructType.fromDDL(HISTORY_COLUMNS)
+        defaults = {
+            **{name: 0 for name in schema.names if name.startswith("records_")},
+            **self._run_ids,
             "source_name": self.source_name,
             "target_name": self.target_name,
             "load_stage_name": STAGE_NAMES.get(self.layer, UNKNOWN_STAGE),
             "operation_type": self.operation_type,
+            "load_status": SUCCESS,
+            "manual_intervention_reason": self.run.manual_intervention_reason,
+            "start_dtm": self.started,
+            "end_dtm": utc_now(),
+            "load_type_name": self.run.load_type,
+            "load_create_user_id": self.run.user_id,
+            **values,
+        }
+        added = {
+            name: constant(value)
+            for name, value in defaults.items()
+            if value is not None and name not in outcomes.columns
         }
-        counts = ("total", "succeeded", "rejected", "deleted", "duplicate")
-        defaults = [
-            *((name, "string", value) for name, value in texts.items()),
-            *((f"records_{kind}", "bigint", 0) for kind in counts),
-            ("load_status", "string", SUCCESS),
-            ("manual_intervention_reason", "string", self.run.manual_intervention_reason),
-            ("start_dtm", "timestamp_ntz", self.started),
-            ("end_dtm", "timestamp_ntz", utc_now()),
-            ("load_type_name", "string", self.run.load_type),
-            ("load_create_user_id", "string", self.run.user_id),
-        ]
-        given = outcomes.columns
-        columns = (
-            name if name in given else f"{typed(values.get(name, value), kind)} AS {name}"
-            for name, kind, value in defaults
-        )
         history = self.lake.table(self.lake.system.run_history)
-        history.append(outcomes.selectExpr(*columns), write_id, skip_empty=True)
+        history.append(outcomes.withColumns(added).to(schema), write_id, skip_empty=True)
 
     def record_status(self, status: str, write_id: str | None = None) -> None:
         """Append a single history row with zero counts."""
-        self.record(self.lake.spark.sql("SELECT 1"), write_id, load_status=status)
+        outcome = local_rows(self.lake.spark, [{"load_status": status}], "load_status string")
+        self.record(outcome, write_id)
 
     def record_error(self, error: BaseException, context: str) -> None:
         """Append the error to the error log. This never raises, so it cannot hide the error."""
         entry = {
-            "job_id": self.run.job_id,
-            "run_id": self.run.run_id,
-            "correlation_id": self.run.correlation_id,
+            **self._run_ids,
             "layer": self.layer,
             "entry_point": self.run.entry_point,
             "error_type": type(error).__name__,
@@ -123,7 +124,7 @@ class Auditor:
             "created_dtm": utc_now(),
         }
         try:
-            rows = local_rows(self.lake.spark, [entry], _ERROR_COLUMNS)
+            rows = local_rows(self.lake.spark, [entry], ERROR_COLUMNS)
             self.lake.table(self.lake.system.error_logs).append(rows)
         except Exception:
             logger.exception("Could not write to the error log.")
@@ -136,6 +137,11 @@ class Auditor:
             if files is None:
                 self.record_status(FAILED)
             else:
-                self.record(files.selectExpr("file_path AS source_name"), load_status=FAILED)
+                self.record(files.select("file_path").toDF("source_name"), load_status=FAILED)
         except Exception:
             logger.exception("Could not record the failure in the run history.")
+
+    @property
+    def _run_ids(self) -> dict[str, str | None]:
+        run = self.run
+        return {"job_id": run.job_id, "run_id": run.run_id, "correlation_id": run.correlation_id}

@@ -2,34 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesmelt.audit.history import FAILED, STAGE_NAMES, SUCCESS
 from lakesmelt.functions import paths
-from lakesmelt.functions.sql import literal
 from lakesmelt.functions.times import epoch_micros, seconds_between
 from lakesmelt.operators.columns import union_by_name
 from lakesmelt.operators.running import RunningColumn, add_running_columns
 from lakesmelt.operators.skew import lookup
-from lakesmelt.session import materialized
+from lakesmelt.scratch import materialized
 
-_SUCCEEDED, _FAILED = f"load_status = '{SUCCESS}'", f"load_status = '{FAILED}'"
+
+def has_status(status: str) -> Column:
+    return F.col("load_status") == status
+
+
+def duration_seconds() -> Column:
+    """How long a history row's load took; null if it is logged as ending before its start."""
+    start, end = F.col("start_dtm"), F.col("end_dtm")
+    return F.when(end >= start, seconds_between(start, end))
+
+
+def table_loads(history: DataFrame) -> DataFrame:
+    """The history rows of the silver and gold runs that went well."""
+    stages = STAGE_NAMES["silver"], STAGE_NAMES["gold"]
+    return history.where(has_status(SUCCESS) & F.col("load_stage_name").isin(*stages))
+
+
+def last_start(condition: Column) -> Column:
+    """An aggregate for the latest start among the history rows that meet a condition."""
+    return F.max(F.when(condition, F.col("start_dtm")))
 
 
 def daily_health(history: DataFrame) -> DataFrame:
     """Per day and stage: loads, runs, failures, manual loads, rows moved and the slowest load."""
-    duration = f"DOUBLE({seconds_between('start_dtm', 'end_dtm')})"
+    rows_loaded = F.when(has_status(SUCCESS), F.col("records_succeeded")).otherwise(0)
     return (
         history.distinct()
-        .groupBy(F.expr("DATE(start_dtm) AS load_date"), "load_stage_name")
+        .groupBy(F.to_date("start_dtm").alias("load_date"), "load_stage_name")
         .agg(
-            F.expr("count(1) AS loads"),
-            F.expr("count(DISTINCT run_id) AS runs"),
-            F.expr(f"count_if({_FAILED}) AS failed_loads"),
-            F.expr("count_if(load_type_name = 'Manual') AS manual_loads"),
-            F.expr(f"sum(IF({_SUCCEEDED}, records_succeeded, 0)) AS rows_loaded"),
-            F.expr(f"max({duration}) FILTER (WHERE end_dtm >= start_dtm) AS longest_seconds"),
+            F.count("*").alias("loads"),
+            F.count_distinct("run_id").alias("runs"),
+            F.count_if(has_status(FAILED)).alias("failed_loads"),
+            F.count_if(F.col("load_type_name") == "Manual").alias("manual_loads"),
+            F.sum(rows_loaded).alias("rows_loaded"),
+            F.max(duration_seconds()).alias("longest_seconds"),
         )
     )
 
@@ -39,15 +57,15 @@ def chain_progress(history: DataFrame) -> DataFrame:
 
     `stuck_at` is the first layer in which a failure has no later success; null if there is none.
     """
-    measures, stuck = ["min(start_dtm) AS started", "max(end_dtm) AS ended"], []
+    loaded, stuck = [], []
     for layer, stage in STAGE_NAMES.items():
-        succeeded, failed = (f"load_stage_name = '{stage}' AND {s}" for s in (_SUCCEEDED, _FAILED))
-        measures.append(f"sum(records_succeeded) FILTER (WHERE {succeeded}) AS {layer}_rows")
-        last_start = f"max(start_dtm) FILTER (WHERE {succeeded} OR {failed})"
-        stuck.append(f"WHEN max(start_dtm) FILTER (WHERE {failed}) = {last_start} THEN '{layer}'")
-    measures.append(f"CASE {' '.join(stuck)} END AS stuck_at")
+        in_stage = F.col("load_stage_name") == stage
+        succeeded, failed = in_stage & has_status(SUCCESS), in_stage & has_status(FAILED)
+        loaded.append(F.sum(F.when(succeeded, F.col("records_succeeded"))).alias(f"{layer}_rows"))
+        stuck.append(F.when(last_start(failed) == last_start(succeeded | failed), layer))
+    span = F.min("start_dtm").alias("started"), F.max("end_dtm").alias("ended")
     chains = history.where("correlation_id IS NOT NULL").distinct().groupBy("correlation_id")
-    return chains.agg(*map(F.expr, measures))
+    return chains.agg(*span, *loaded, F.coalesce(*stuck).alias("stuck_at"))
 
 
 def recount_table(history: DataFrame, stored: DataFrame, table_name: str) -> DataFrame:
@@ -55,39 +73,37 @@ def recount_table(history: DataFrame, stored: DataFrame, table_name: str) -> Dat
 
     Both sides go through one aggregation, which matches nulls and needs no outer join.
     """
-    logged = history.where(f"target_name = {literal(table_name)} AND {_SUCCEEDED}").selectExpr(
-        "run_id", f"{paths.file_name('source_name')} AS file_name", "records_succeeded"
+    logged = history.where((F.col("target_name") == table_name) & has_status(SUCCESS)).select(
+        "run_id", paths.file_name("source_name").alias("file_name"), "records_succeeded"
     )
-    counts = (
-        union_by_name(logged, stored.selectExpr("run_id", "file_name", "true AS is_stored"))
-        .groupBy("run_id", "file_name")
-        .agg(
-            F.expr("max(records_succeeded) AS logged_rows"),
-            F.expr("count(is_stored) AS stored_rows"),
-        )
+    found = stored.select("run_id", "file_name", F.lit(True).alias("is_stored"))
+    logged_rows, stored_rows = F.max("records_succeeded"), F.count("is_stored")
+    finding = (
+        F.when(logged_rows.isNull(), "not_logged")
+        .when(logged_rows == stored_rows, "ok")
+        .when(stored_rows == 0, "not_stored")
+        .otherwise("differs")
+    )
+    files = union_by_name(logged, found).groupBy("run_id", "file_name")
+    return files.agg(
+        logged_rows.alias("logged_rows"), stored_rows.alias("stored_rows"), finding.alias("finding")
     )
-    finding = """CASE
-        WHEN logged_rows IS NULL THEN 'not_logged'
-        WHEN logged_rows = stored_rows THEN 'ok'
-        WHEN stored_rows = 0 THEN 'not_stored'
-        ELSE 'differs' END"""
-    return counts.selectExpr("*", f"{finding} AS finding")
 
 
 def unrecovered_failures(history: DataFrame) -> DataFrame:
     """The sources and targets with failures that no later success has made good."""
     load = ["source_name", "target_name"]
-    last_success = F.expr("max(start_dtm) AS last_success")
-    successes = history.where(_SUCCEEDED).groupBy(*load).agg(last_success)
+    succeeded = history.where(has_status(SUCCESS)).groupBy(*load)
+    successes = succeeded.agg(F.max("start_dtm").alias("last_success"))
     return (
-        lookup(history.where(_FAILED), successes, load, nulls_match=True)
+        lookup(history.where(has_status(FAILED)), successes, load, nulls_match=True)
         .where("last_success IS NULL OR last_success <= start_dtm")
         .distinct()
         .groupBy(*load)
         .agg(
-            F.expr("count(1) AS open_failures"),
-            F.expr("min(start_dtm) AS failing_since"),
-            F.expr("max(last_success) AS last_success"),
+            F.count("*").alias("open_failures"),
+            F.min("start_dtm").alias("failing_since"),
+            F.max("last_success").alias("last_success"),
         )
     )
 
@@ -99,21 +115,24 @@ def overlapping_writes(history: DataFrame) -> DataFrame:
     those that had ended when it started, and both numbers are running counts along the time line.
     """
     writes, count = materialized(
-        history.where("run_id IS NOT NULL AND target_name IS NOT NULL")
+        history.dropna(subset=["target_name", "run_id"])
         .groupBy("target_name", "run_id")
-        .agg(F.expr("min(start_dtm) AS write_start"), F.expr("max(end_dtm) AS write_end"))
+        .agg(F.min("start_dtm").alias("write_start"), F.max("end_dtm").alias("write_end"))
         .where("write_end > write_start")
     )
+    is_start = F.col("is_start")
+    time = F.when(is_start, F.col("write_start")).otherwise(F.col("write_end"))
+    events = writes.withColumn("is_start", F.explode(F.lit([True, False])))
     # At equal times ends come first, so that writes which merely touch do not overlap.
-    start, end = f"2 * {epoch_micros('write_start')} + 1", f"2 * {epoch_micros('write_end')}"
-    moments = writes.selectExpr("*", f"stack(2, true, {start}, false, {end}) AS (is_start, moment)")
+    events = events.withColumn("moment", 2 * epoch_micros(time) + is_start.cast("int"))
     counters = [
         RunningColumn("started", "sum", "INT(is_start)"),
         RunningColumn("ended", "sum", "INT(NOT is_start)"),
     ]
+    others = F.sum(F.when(is_start, -F.col("ended")).otherwise(F.col("started"))) - 1
     return (
-        add_running_columns(moments, "target_name", "moment", counters, row_count=2 * count)
+        add_running_columns(events, "target_name", "moment", counters, max_key_rows=2 * count)
         .groupBy(*writes.columns)
-        .agg(F.expr("sum(IF(is_start, -ended, started)) - 1 AS overlapping_runs"))
+        .agg(others.alias("overlapping_runs"))
         .where("overlapping_runs > 0")
     )

@@ -5,24 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesmelt.audit.history import FAILED, STAGE_NAMES, SUCCESS
+from lakesmelt.audit.history import FAILED
+from lakesmelt.audit.reports import has_status, last_start, table_loads
 from lakesmelt.operators.graph import reachable_from, transitive_closure
 
-# A history row of a silver or gold run that went well.
-TABLE_LOADED = (
-    f"load_status = '{SUCCESS}' "
-    f"AND load_stage_name IN ('{STAGE_NAMES['silver']}', '{STAGE_NAMES['gold']}')"
-)
-
 
 def _feeds(history: DataFrame) -> DataFrame:
-    return history.where(TABLE_LOADED).selectExpr("source_name AS origin", "target_name AS target")
+    return table_loads(history).select("source_name", "target_name").toDF("origin", "target")
 
 
 def downstream_tables(history: DataFrame) -> DataFrame:
     """Every table that each table feeds, directly or not, and in how few loads."""
     pairs = transitive_closure(_feeds(history))
-    return pairs.selectExpr("origin AS upstream_table", "target AS downstream_table", "hops")
+    return pairs.withColumnsRenamed({"origin": "upstream_table", "target": "downstream_table"})
 
 
 def stale_tables(history: DataFrame) -> DataFrame:
@@ -30,17 +25,18 @@ def stale_tables(history: DataFrame) -> DataFrame:
 
     Each comes with its distance to the nearest such table, that table, and how many there are.
     """
-    latest_failed = f"max(IF(load_status = '{FAILED}', start_dtm, NULL)) = max(start_dtm)"
     broken = (
         history.where("target_name IS NOT NULL")
-        .groupBy(F.expr("target_name AS origin"))
-        .agg(F.expr(f"{latest_failed} AS is_broken"))
+        .groupBy(F.col("target_name").alias("origin"))
+        .agg((last_start(has_status(FAILED)) == F.max("start_dtm")).alias("is_broken"))
         .where("is_broken")
     )
     return (
         reachable_from(broken, _feeds(history))
-        .groupBy(F.expr("target AS table_name"))
-        .agg(F.expr("min(struct(hops, origin)) AS nearest"), F.expr("count(1) AS broken_sources"))
-        .select("table_name", "nearest.*", "broken_sources")
-        .withColumnRenamed("origin", "nearest_broken")
+        .groupBy(F.col("target").alias("table_name"))
+        .agg(
+            F.min("hops").alias("hops"),
+            F.min_by("origin", F.struct("hops", "origin")).alias("nearest_broken"),
+            F.count("*").alias("broken_sources"),
+        )
     )

@@ -66,6 +66,14 @@ def _load_files(args: argparse.Namespace) -> None:
         tracked.groupBy("load_status").count().show()
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Rewrite a table in files of a good size, and list the folders that it no longer needs."""
+    with _opened(args) as (lake, _):
+        table = lake.table(args.table)
+        table.compact()
+        print(*table.unused_folders(), sep="\n")
+
+
 def _validate(args: argparse.Namespace) -> None:
     """Check configs without starting Spark."""
     for path in args.config:
@@ -154,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("subcategory", "file-name", "begin-date", "end-date"):
         loader.add_argument(f"--{name}", default="")
 
+    add("compact", _compact, running).add_argument("table")
     add("validate", _validate, variables).add_argument("config", nargs="+")
     add("release-gate", _release_gate).add_argument(
         "--env", nargs=3, action="append", required=True, metavar=("NAME", "EVENT", "MANUAL")

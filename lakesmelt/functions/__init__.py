@@ -1,5 +1 @@
-"""Builders of Spark SQL expression text.
-
-Configs state their logic as SQL text, so these helpers take and return SQL text as well. The same
-helper then serves a config entry, `selectExpr` and `F.expr`, and everything runs inside the JVM.
-"""
+"""Column expressions. All are made of Spark's built-in functions and run inside the JVM."""

@@ -2,37 +2,49 @@
 
 from __future__ import annotations
 
-from lakesmelt.functions.sql import literal, matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lakesmelt.functions.basics import matches, null_if_empty
 
 
 def _verbatim(text: str) -> str:
+    """The text as a regular expression that matches only itself."""
     return "".join(f"\\x{{{ord(character):x}}}" for character in text)
 
 
-def _quoted_field(quote: str) -> str:
+def _escaped_character(quote: str, escape: str) -> str:
+    return f"{_verbatim(escape)}([{_verbatim(quote + escape)}])"
+
+
+def _quoted_field(quote: str, escape: str) -> str:
     mark = _verbatim(quote)
-    return f"{mark}[^{mark}]*+(?:{mark}{mark}[^{mark}]*+)*+{mark}"
+    return f"{mark}(?:{_escaped_character(quote, escape)}|[^{mark}])*+{mark}"
 
 
-def _raw_fields(record: str, delimiter: str, quote: str) -> str:
-    field = rf"(?s)\G({_quoted_field(quote)}|.*?){_verbatim(delimiter)}"
-    return f"regexp_extract_all({record} || {literal(delimiter)}, {literal(field)}, 1)"
+def _raw_fields(record: Column, delimiter: str, quote: str, escape: str) -> Column:
+    field = rf"(?s)\G({_quoted_field(quote, escape)}|.*?){_verbatim(delimiter)}"
+    return F.regexp_extract_all(F.concat(record, F.lit(delimiter)), F.lit(field), 1)
 
 
-def field_count(record: str, delimiter: str = ",", quote: str = '"') -> str:
-    """How many fields a record has. A delimiter inside quotes separates nothing."""
-    return f"array_size({_raw_fields(record, delimiter, quote)})"
+def field_count(record: Column, delimiter: str = ",") -> Column:
+    """How many fields a record has. A delimiter inside double quotes separates nothing."""
+    return F.array_size(_raw_fields(record, delimiter, '"', '"'))
 
 
-def split_fields(record: str, delimiter: str = ",", quote: str = '"') -> str:
+def split_fields(
+    record: Column, delimiter: str = ",", quote: str = '"', escape: str = '"'
+) -> Column:
     """All fields of a record, unquoted. Empty fields are empty text; a null record gives null."""
-    inner = "substr(field, 2, length(field) - 2)"
-    unquoted = f"replace({inner}, {literal(quote * 2)}, {literal(quote)})"
-    value = f"IF({matches('field', _quoted_field(quote))}, {unquoted}, field)"
-    return f"transform({_raw_fields(record, delimiter, quote)}, field -> {value})"
+
+    def unquoted(field: Column) -> Column:
+        inner = F.substring(field, 2, F.length(field) - 2)
+        plain = F.regexp_replace(inner, _escaped_character(quote, escape), "$1")
+        return F.when(matches(field, _quoted_field(quote, escape)), plain).otherwise(field)
+
+    return F.transform(_raw_fields(record, delimiter, quote, escape), unquoted)
 
 
-def first_record(text: str) -> str:
+def first_record(text: Column) -> Column:
     """The first non-blank line of a file's text, without a byte-order mark; null if it has none."""
-    line = r"\A\uFEFF?+(?: *+[\r\n])*+( *+[^\r\n]++)"
-    return f"nullif(regexp_extract({text}, {literal(line)}, 1), '')"
+    return null_if_empty(F.regexp_extract(text, r"\A\x{FEFF}?+(?: *+[\r\n])*+( *+[^\r\n]++)", 1))

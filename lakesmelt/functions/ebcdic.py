@@ -1,63 +1,65 @@
 """Decoders for the field types of mainframe records.
 
-Each takes SQL for the field's bytes. A number with a bad digit, zone or sign decodes to null.
+Each takes the field's bytes. A number with a bad digit, zone or sign decodes to null.
 """
 
 from __future__ import annotations
 
-from lakesmelt.functions.sql import matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from lakesmelt.functions.basics import matches
+from lakesmelt.functions.parsing import with_implied_point
 
-def _unicode_literal(characters: str) -> str:
-    return "'" + "".join(f"\\u{ord(character):04x}" for character in characters) + "'"
 
-
-def text(data: str, code_page: str = "cp037") -> str:
+def text(data: Column, code_page: str = "cp037") -> Column:
     """Text in a single-byte code page, without outer spaces and NUL characters.
 
     Spark has no EBCDIC charsets, so the bytes are read as Latin-1 and mapped one to one.
     """
     every_byte = bytes(range(1, 256))
-    latin, decoded = (_unicode_literal(every_byte.decode(name)) for name in ("latin-1", code_page))
-    translated = f"translate(decode({data}, 'ISO-8859-1'), {latin}, {decoded})"
-    return f"trim(BOTH ' \\u0000' FROM {translated})"
+    as_latin = F.decode(data, "ISO-8859-1")
+    decoded = F.translate(as_latin, every_byte.decode("latin-1"), every_byte.decode(code_page))
+    return F.trim(decoded, F.lit(" \0"))
+
+
+def _signs(signed: bool) -> str:
+    """The valid sign nibbles: C and F are plus, D is minus."""
+    return "[CDF]" if signed else "F"
 
 
-def _number(is_valid: str, digits: str, sign: str, precision: int, scale: int) -> str:
-    """A number from its digits and its sign nibble: C and F are plus, D is minus."""
+def _number(digits: Column, sign: Column, precision: int, scale: int) -> Column:
     if scale == 0 and precision <= 18:
-        data_type, exponent = ("INT" if precision <= 9 else "BIGINT"), ""
+        data_type = "int" if precision <= 9 else "bigint"
     else:
-        data_type, exponent = f"DECIMAL({precision}, {scale})", f" || 'E-{scale}'"
-    spelled = f"IF({sign} = 'D', '-', '') || {digits}{exponent}"
-    return f"IF({is_valid}, try_cast({spelled} AS {data_type}), NULL)"
+        data_type = f"decimal({precision},{scale})"
+    spelled = F.concat(F.when(sign == "D", "-").otherwise(""), digits)
+    return with_implied_point(spelled, scale).try_cast(data_type)
 
 
-def packed(data: str, length: int, scale: int = 0, signed: bool = True) -> str:
+def packed(data: Column, length: int, scale: int = 0, signed: bool = True) -> Column:
     """Packed decimal: two digits to a byte, and the sign in the last nibble."""
-    nibbles, precision = f"hex({data})", 2 * length - 1
-    is_valid = matches(nibbles, "[0-9]+" + ("[CDF]" if signed else "F"))
-    digits = f"left({nibbles}, {precision})"
-    return _number(is_valid, digits, f"right({nibbles}, 1)", precision, scale)
+    nibbles, precision = F.hex(data), 2 * length - 1
+    value = _number(nibbles.substr(1, precision), nibbles.substr(-1, 1), precision, scale)
+    return F.when(matches(nibbles, f"[0-9]+{_signs(signed)}"), value)
 
 
-def zoned(data: str, length: int, scale: int = 0, signed: bool = True) -> str:
+def zoned(data: Column, length: int, scale: int = 0, signed: bool = True) -> Column:
     """Zoned decimal: one digit to a byte under the zone F; the last zone may be a sign."""
-    nibbles = f"hex({data})"
-    is_valid = matches(nibbles, "(?:F[0-9])*" + ("[CDF]" if signed else "F") + "[0-9]")
-    digits = f"translate({nibbles}, 'CDF', '')"
-    return _number(is_valid, digits, f"substr({nibbles}, -2, 1)", length, scale)
+    nibbles = F.hex(data)
+    value = _number(F.translate(nibbles, "CDF", ""), nibbles.substr(-2, 1), length, scale)
+    return F.when(matches(nibbles, f"(?:F[0-9])*{_signs(signed)}[0-9]"), value)
 
 
-def binary_integer(data: str, length: int, scale: int = 0, signed: bool = True) -> str:
+def binary_integer(data: Column, length: int, scale: int = 0, signed: bool = True) -> Column:
     """A big-endian integer of up to eight bytes, in two's complement if it is signed."""
     bits = 8 * length
     if signed:
         # Move the field to the top of a 64-bit word, and shift it back with its sign.
-        word = f"CAST(conv(rpad(hex({data}), 16, '0'), 16, -10) AS BIGINT)"
-        value, data_type = f"shiftright({word}, {64 - bits})", "INT" if bits <= 32 else "BIGINT"
+        word = F.conv(F.rpad(F.hex(data), 16, "0"), 16, -10).cast("bigint")
+        value, data_type = F.shiftright(word, 64 - bits), "int" if bits <= 32 else "bigint"
     else:
-        value, data_type = f"conv(hex({data}), 16, 10)", "BIGINT" if bits < 64 else "DECIMAL(20)"
+        value, data_type = F.conv(F.hex(data), 16, 10), "bigint" if bits < 64 else "decimal(20)"
     if scale:
-        return f"CAST({value} || 'E-{scale}' AS DECIMAL(20, {scale}))"
-    return f"CAST({value} AS {data_type})"
+        return with_implied_point(value.cast("string"), scale).cast(f"decimal(20,{scale})")
+    return value.cast(data_type)

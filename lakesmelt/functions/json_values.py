@@ -1,14 +1,16 @@
 """Strict reading of JSON text.
 
-Spark's JSON readers ignore whatever follows the first value and turn numbers into strings, and
-back, without a word. These expressions notice both, so that damaged input can be set aside.
+Spark's JSON readers ignore whatever follows the first value, and silently turn numbers into
+strings and back. These expressions notice both, so that damaged input can be set aside.
 """
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakesmelt.functions.sql import literal, type_name
+from lakesmelt.functions.basics import all_of
 
 # The tokens of JSON, and the two kinds of comment.
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
@@ -16,75 +18,75 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _COMMENT = r"//[^\r\n]*+|/\*.*?\*/"
 
 
-def without_comments(text: str) -> str:
+def without_comments(text: Column) -> Column:
     """The text with a space for every comment outside a string."""
-    return f"regexp_replace({text}, {literal(f'(?s)({_STRING})|{_COMMENT}')}, '$1 ')"
+    return F.regexp_replace(text, f"(?s)({_STRING})|{_COMMENT}", "$1 ")
 
 
-def numbers_as_strings(text: str) -> str:
+def numbers_as_strings(text: Column) -> Column:
     """The text with every number in quotes, so that `1.50` is read as written."""
     up_to_number = rf'(?s)\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})(?!\s*+:)'
-    return f"""regexp_replace({text}, {literal(up_to_number)}, '$1"$2"')"""
+    return F.regexp_replace(text, up_to_number, '$1"$2"')
 
 
-def enveloped(text: str) -> str:
+def enveloped(text: Column) -> Column:
     """The text as the `body` of an object whose `end` is reached only after exactly one value."""
-    return f"""('{{"body":' || {text} || '\\n,"end":true}}')"""
+    return F.concat(F.lit('{"body":'), text, F.lit('\n,"end":true}'))
 
 
-def envelope_body(envelope: str) -> str:
+def parse_envelope(text: Column) -> Column:
+    """The `enveloped` text as a variant. Give it a column of its own to have it parsed once."""
+    return F.try_parse_json(enveloped(text))
+
+
+def envelope_body(envelope: Column) -> Column:
     """The body of a parsed envelope, or null if the text was not exactly one JSON value."""
-    is_whole = f"try_variant_get({envelope}, '$.end', 'boolean')"
-    return f"IF({is_whole}, try_variant_get({envelope}, '$.body'), NULL)"
+    return F.when(F.try_variant_get(envelope, "$.end", "boolean"), _member(envelope, "body"))
 
 
-def _member(value: str, name: str) -> str:
-    path = f"$['{name}']" if '"' in name else f'$["{name}"]'
-    return f"try_variant_get({value}, {literal(path)})"
+def _member(value: Column, name: str) -> Column:
+    return F.try_variant_get(value, f"$['{name}']" if '"' in name else f'$["{name}"]', "variant")
 
 
-def _elements(value: str) -> str:
-    return f"try_variant_get({value}, '$', 'array<variant>')"
+def _elements(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "array<variant>")
 
 
-def is_object(value: str) -> str:
-    return f"(try_variant_get({value}, '$', 'struct<_: variant>') IS NOT NULL)"
+def is_object(value: Column) -> Column:
+    return F.isnotnull(F.try_variant_get(value, "$", "struct<_: variant>"))
 
 
-def typed_value(value: str, data_type: T.DataType, depth: int = 0) -> str:
+def _kinds(data_type: T.DataType) -> list[str]:
+    """What `schema_of_variant` calls the JSON values that may stand for a plain type."""
+    if isinstance(data_type, T.IntegralType):
+        return ["BIGINT"]
+    if isinstance(data_type, T.NumericType):
+        return ["BIGINT", "DECIMAL", "DOUBLE"]
+    return ["BOOLEAN" if isinstance(data_type, T.BooleanType) else "STRING"]
+
+
+def typed_value(value: Column, data_type: T.DataType) -> Column:
     """A variant as the given type. Any part that is another kind of JSON value becomes null."""
     if isinstance(data_type, T.StructType):
-        members = (
-            f"{literal(part.name)}, {typed_value(_member(value, part.name), part.dataType, depth)}"
-            for part in data_type
-        )
-        return f"IF({is_object(value)}, named_struct({', '.join(members)}), NULL)"
+        members = (typed_value(_member(value, f.name), f.dataType).alias(f.name) for f in data_type)
+        return F.when(is_object(value), F.struct(*members))
     if isinstance(data_type, T.ArrayType):
-        item = f"item{depth}"
-        converted = typed_value(item, data_type.elementType, depth + 1)
-        return f"transform({_elements(value)}, {item} -> {converted})"
-    converted = f"try_variant_get({value}, '$', {literal(type_name(data_type))})"
+        return F.transform(_elements(value), lambda item: typed_value(item, data_type.elementType))
+    converted = F.try_variant_get(value, "$", data_type.simpleString())
     if isinstance(data_type, T.MapType | T.VariantType):
         return converted
-    if isinstance(data_type, T.IntegralType):
-        kinds = "'BIGINT'"
-    elif isinstance(data_type, T.NumericType):
-        kinds = "'BIGINT', 'DECIMAL', 'DOUBLE'"
-    else:
-        kinds = "'BOOLEAN'" if isinstance(data_type, T.BooleanType) else "'STRING'"
-    kind = f"substring_index(schema_of_variant({value}), '(', 1)"
-    return f"IF({kind} IN ({kinds}), {converted}, NULL)"
+    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
+    return F.when(kind.isin(_kinds(data_type)), converted)
 
 
-def conforms(value: str, data_type: T.DataType, depth: int = 0) -> str:
+def conforms(value: Column, data_type: T.DataType) -> Column:
     """Whether `typed_value` loses nothing: every part is missing, null or of the declared type."""
     if isinstance(data_type, T.StructType):
-        members = (conforms(_member(value, part.name), part.dataType, depth) for part in data_type)
-        fits = " AND ".join([is_object(value), *members])
+        members = (conforms(_member(value, field.name), field.dataType) for field in data_type)
+        fits = is_object(value) & all_of(members)
     elif isinstance(data_type, T.ArrayType):
-        item = f"item{depth}"
-        each = conforms(item, data_type.elementType, depth + 1)
-        fits = f"coalesce(forall({_elements(value)}, {item} -> {each}), false)"
+        items_fit = F.forall(_elements(value), lambda item: conforms(item, data_type.elementType))
+        fits = items_fit.eqNullSafe(True)
     else:
-        fits = f"{typed_value(value, data_type)} IS NOT NULL"
-    return f"({value} IS NULL OR is_variant_null({value}) OR ({fits}))"
+        fits = F.isnotnull(typed_value(value, data_type))
+    return F.isnull(value) | F.is_variant_null(value) | fits

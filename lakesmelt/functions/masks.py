@@ -1,34 +1,25 @@
-"""Named masks for sensitive columns. Every mask gives text and leaves null as it is."""
+"""Named masks for sensitive columns. Every mask gives text and leaves null as it is.
+
+Masks are SQL text, because they become part of the view that a table's readers query.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from lakesmelt.errors import ConfigError
-from lakesmelt.functions.sql import quoted
+from lakesmelt.functions.basics import quoted
 from lakesmelt.settings import choose
 
+_LAST_FOUR = "translate(left({0}, length({0}) - 4), '0123456789', '**********') || right({0}, 4)"
 
-def last_four(value: str) -> str:
-    """Every digit before the last four characters shows as `*`."""
-    head = f"left({value}, length({value}) - 4)"
-    return f"(translate({head}, '0123456789', '**********') || right({value}, 4))"
-
-
-def redact(value: str) -> str:
-    return f"IF({value} IS NULL, NULL, 'REDACTED')"
-
-
-def joinable_hash(value: str) -> str:
-    """A hash that ignores case and outer spaces, so that masked values can still be joined."""
-    return f"sha2(lower(trim({value})), 256)"
-
-
-MASKS: dict[str, Callable[[str], str]] = {
-    "last_four": last_four,
-    "mask_ssn": last_four,
-    "redact": redact,
-    "hash": joinable_hash,
+MASKS = {
+    # Every digit before the last four characters shows as a star.
+    "last_four": _LAST_FOUR,
+    "mask_ssn": _LAST_FOUR,
+    "redact": "IF({0} IS NULL, NULL, 'REDACTED')",
+    # Case and outer spaces make no difference, so that masked values can still be joined.
+    "hash": "sha2(lower(trim({0})), 256)",
 }
 
 
@@ -39,6 +30,6 @@ def masked_columns(columns: Sequence[str], masks: Mapping[str, str]) -> list[str
         raise ConfigError(f"Cannot mask columns that do not exist: {', '.join(unknown)}.")
     shown = {name: quoted(name) for name in columns}
     for name, mask in masks.items():
-        hide = MASKS[choose(mask, MASKS, "mask")]
-        shown[name] = f"{hide(f'CAST({quoted(name)} AS STRING)')} AS {quoted(name)}"
+        hidden = MASKS[choose(mask, MASKS, "mask")].format(f"CAST({quoted(name)} AS STRING)")
+        shown[name] = f"{hidden} AS {quoted(name)}"
     return list(shown.values())

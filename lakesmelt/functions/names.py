@@ -1,7 +1,7 @@
 """Which column names a table accepts, and what the others become.
 
-The rule exists twice: in Python for the names of one DataFrame, and as SQL for the headers of
-many files at once.
+The rule exists twice: in Python for the names of one DataFrame, and as an expression for the
+headers of many files at once.
 """
 
 from __future__ import annotations
@@ -10,18 +10,16 @@ import re
 from collections.abc import Callable, Iterable
 from itertools import chain, count
 
-from lakesmelt.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lakesmelt.functions.basics import null_if_empty
 
 # The characters that a column name must not hold.
 INVALID_CHARACTERS = r" ,;{}()\n\t="
 
-_INVALID = f"[{INVALID_CHARACTERS}]"
 _SEPARATORS = f"[{INVALID_CHARACTERS}_]+"
-
-
-def invalid_names(names: Iterable[str]) -> list[str]:
-    """The names that a table would reject."""
-    return [name for name in names if re.search(_INVALID, name)]
+_EMPTY_NAME = "col"
 
 
 def clean_names(names: Iterable[str], identity: Callable[[str], str] = str) -> list[str]:
@@ -31,25 +29,29 @@ def clean_names(names: Iterable[str], identity: Callable[[str], str] = str) -> l
     """
     given: dict[str, str] = {}
     for name in names:
-        stem = "_".join(word for word in re.split(_SEPARATORS, name) if word) or "col"
+        stem = "_".join(word for word in re.split(_SEPARATORS, name) if word) or _EMPTY_NAME
         candidates = chain([stem], (f"{stem}_{number}" for number in count(1)))
         free = next(candidate for candidate in candidates if identity(candidate) not in given)
         given[identity(free)] = free
     return list(given.values())
 
 
-def is_invalid_name(name: str) -> str:
-    """SQL for whether a table would reject the name."""
-    return f"({name} RLIKE {literal(_INVALID)})"
+def is_invalid_name(name: Column) -> Column:
+    """Whether a table would reject the name."""
+    return name.rlike(f"[{INVALID_CHARACTERS}]")
+
+
+def cleaned_name_array(names: Column) -> Column:
+    """What `clean_names` makes of an array of names."""
+
+    def stem_of(name: Column) -> Column:
+        words = F.trim(F.regexp_replace(name, _SEPARATORS, "_"), F.lit("_"))
+        return F.coalesce(null_if_empty(words), F.lit(_EMPTY_NAME))
 
+    def with_free_name(given: Column, stem: Column) -> Column:
+        numbers = F.sequence(F.lit(1), F.size(given))
+        numbered = F.transform(numbers, lambda number: F.concat_ws("_", stem, number))
+        free = F.when(F.array_contains(given, stem), F.array_except(numbered, given)[0])
+        return F.array_append(given, free.otherwise(stem))
 
-def cleaned_name_array(names: str) -> str:
-    """SQL for `clean_names` of an array of names."""
-    words = f"trim(BOTH '_' FROM regexp_replace(raw, {literal(_SEPARATORS)}, '_'))"
-    stems = f"transform({names}, raw -> coalesce(nullif({words}, ''), 'col'))"
-    numbered = "transform(sequence(1, size(given)), n -> stem || '_' || n)"
-    free = f"IF(array_contains(given, stem), array_except({numbered}, given)[0], stem)"
-    return (
-        f"aggregate({stems}, CAST(array() AS ARRAY<STRING>), "
-        f"(given, stem) -> array_append(given, {free}))"
-    )
+    return F.aggregate(F.transform(names, stem_of), F.array().cast("array<string>"), with_free_name)

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakesmelt.functions.sql import literal, matches, type_name
+from lakesmelt.functions.basics import matches
 from lakesmelt.functions.times import utc_time
 
 # The spellings that count as well-formed, once outer spaces are removed.
@@ -35,24 +37,28 @@ def _spelling(data_type: T.DataType) -> str | None:
     return None
 
 
-def well_formed(text: str, data_type: T.DataType) -> str:
+def well_formed(text: Column, data_type: T.DataType) -> Column:
     """The text as a value of the type, or null unless it is plainly spelled and fits."""
-    trimmed = f"trim({text})"
-    converted = f"try_cast({trimmed} AS {type_name(data_type)})"
-    spelling = _spelling(data_type)
-    return f"IF({matches(trimmed, spelling)}, {converted}, NULL)" if spelling else converted
+    trimmed, spelling = F.trim(text), _spelling(data_type)
+    converted = trimmed.try_cast(data_type)
+    return F.when(matches(trimmed, spelling), converted) if spelling else converted
 
 
-def formatted_time(text: str, pattern: str, data_type: T.DataType) -> str:
+def with_implied_point(digits: Column, scale: int) -> Column:
+    """Digits whose last `scale` are decimals, spelled so that a cast reads them exactly."""
+    return F.concat(digits, F.lit(f"E-{scale}")) if scale else digits
+
+
+def formatted_time(text: Column, pattern: str, data_type: T.DataType) -> Column:
     """A real date or time that is written in a pattern such as `dd.MM.yyyy`; otherwise null.
 
     Text without a zone is read as UTC, so the session's daylight saving gaps cannot shift it.
     """
     if not re.search(_ZONE_LETTERS, re.sub("'[^']*'", "", pattern)):
         # A plus sign would otherwise let in years of more than four digits.
-        unsigned = text if "+" in pattern else f"IF(contains({text}, '+'), NULL, {text})"
-        text, pattern = f"{unsigned} || ' Z'", pattern + " X"
-    instant = f"try_to_timestamp({text}, {literal(pattern)})"
-    value = instant if isinstance(data_type, T.TimestampType) else utc_time(instant)
-    is_real = f"year({utc_time(instant)}) BETWEEN 1 AND 9999"
-    return f"IF({is_real}, CAST({value} AS {type_name(data_type)}), NULL)"
+        unsigned = text if "+" in pattern else F.when(~text.contains("+"), text)
+        text, pattern = F.concat(unsigned, F.lit(" Z")), pattern + " X"
+    instant = F.try_to_timestamp(text, F.lit(pattern))
+    time = utc_time(instant)
+    value = instant if isinstance(data_type, T.TimestampType) else time.cast(data_type)
+    return F.when(F.year(time).between(1, 9999), value)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from lakesmelt.functions.sql import literal, without
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lakesmelt.functions.basics import any_of, null_if_empty
 
 # Configured source paths that start like this need no root in front.
 ABSOLUTE_PREFIXES = ("/", "abfss://")
@@ -11,51 +14,50 @@ _WHITE = r"\p{IsWhite_Space}"
 _OUTER_WHITE_SPACE = rf"\A{_WHITE}++|(?<!{_WHITE}){_WHITE}++\z"
 
 
-def file_name(path: str) -> str:
+def file_name(path: Column | str) -> Column:
     """What follows the last slash, or the whole path."""
-    return f"substring_index({path}, '/', -1)"
+    return F.substring_index(path, "/", -1)
 
 
-def folder_prefix(path: str) -> str:
-    """The path up to and including its last slash; empty if it has none."""
-    return f"left({path}, length({path}) - length({file_name(path)}))"
+def folder_of(path: Column | str) -> Column:
+    """What precedes the last slash; empty if the path has none."""
+    return F.left(path, F.length(path) - F.length(file_name(path)) - 1)
 
 
-def folder_prefixes(path: str) -> str:
-    """Every folder above a path: `a/b/c.csv` gives the empty text, `a/` and `a/b/`."""
-    depths = f"sequence(0, regexp_count({path}, '/'))"
-    return f"transform({depths}, n -> IF(n = 0, '', substring_index({path}, '/', n) || '/'))"
+def folders_above(path: Column | str) -> Column:
+    """Every folder above a path: `a/b/c.csv` gives the empty text, `a` and `a/b`."""
+    parts = F.split(path, "/")
+    return F.transform(parts, lambda _, depth: F.array_join(F.slice(parts, 1, depth), "/"))
 
 
-def below(path: str, root: str) -> str:
+def below(path: Column, root: str) -> Column:
     """The path without the folder `root` in front; a path that lies elsewhere stays as it is."""
     prefix = root.rstrip("/") + "/"
-    return f"IF(startswith({path}, {literal(prefix)}), substr({path}, {len(prefix) + 1}), {path})"
+    return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
 
 
-def fits_pattern(name: str, pattern: str) -> str:
+def fits_pattern(name: Column | str, pattern: Column | str) -> Column:
     """Whether a whole name fits a pattern in which only `*` and `?` are special."""
-    escaped = f"regexp_replace({pattern}, '([!%_])', '!$1')"
-    return f"({name} LIKE translate({escaped}, '*?', '%_') ESCAPE '!')"
+    escaped = F.regexp_replace(pattern, "([!%_])", "!$1")
+    return F.like(name, F.translate(escaped, "*?", "%_"), F.lit("!"))
 
 
-def normalized(path: str) -> str:
+def normalized(path: Column | str) -> Column:
     """One spelling for a configured path, or null if it is blank.
 
     Outer white space, slash direction, case and trailing slashes make no difference.
     """
-    stripped = f"nullif({without(path, _OUTER_WHITE_SPACE)}, '')"
-    return f"trim(TRAILING '/' FROM lower(replace({stripped}, '\\\\', '/')))"
+    stripped = null_if_empty(F.regexp_replace(path, _OUTER_WHITE_SPACE, ""))
+    return F.rtrim(F.lower(F.replace(stripped, F.lit("\\"), F.lit("/"))), F.lit("/"))
 
 
-def is_absolute(path: str) -> str:
-    tests = (f"startswith({path}, {literal(prefix)})" for prefix in ABSOLUTE_PREFIXES)
-    return f"({' OR '.join(tests)})"
+def is_absolute(path: Column) -> Column:
+    return any_of(path.startswith(prefix) for prefix in ABSOLUTE_PREFIXES)
 
 
-def resolved(path: str, extension: str, root: str) -> str:
+def resolved(path: Column, extension: Column, root: str) -> Column:
     """The full pattern for a configured path: under `root` unless absolute, then `/*<ext>`."""
-    rooted = f"IF({is_absolute(path)}, {path}, {literal(root.rstrip('/') + '/')} || {path})"
-    wildcard = f"IF(startswith({extension}, '*'), '/', '/*') || {extension}"
-    needs_wildcard = f"{extension} <> '' AND NOT endswith({rooted}, {extension})"
-    return f"({rooted} || IF({needs_wildcard}, {wildcard}, ''))"
+    rooted = F.concat(F.when(is_absolute(path), "").otherwise(root.rstrip("/") + "/"), path)
+    wildcard = F.when(extension.startswith("*"), "/").otherwise("/*")
+    lacks_extension = ~rooted.endswith(extension)
+    return F.when(lacks_extension, F.concat(rooted, wildcard, extension)).otherwise(rooted)

@@ -2,32 +2,26 @@
 
 from __future__ import annotations
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-
-
-def seconds_between(start: str, end: str) -> str:
-    """The exact seconds from `start` to `end`, as a decimal."""
-    return f"CAST({end} - {start} AS DECIMAL(18, 6))"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-
-def epoch_micros(time: str) -> str:
-    return f"(({time} - {_EPOCH}) DIV INTERVAL '0.000001' SECOND)"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
-def hour_start(time: str) -> str:
-    """The time cut to the hour. `date_trunc` would pass through the session's zone."""
-    return f"(CAST(CAST({time} AS DATE) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour({time})))"
+def epoch_micros(time: Column) -> Column:
+    return F.call_function("div", time - F.expr(_EPOCH), F.expr(_MICROSECOND))
 
 
-def week_start(time: str) -> str:
-    """The Monday on or before the time's date."""
-    return f"trunc(CAST({time} AS DATE), 'week')"
+def from_epoch_micros(micros: Column) -> Column:
+    return F.expr(_EPOCH) + micros * F.expr(_MICROSECOND)
 
 
-def month_start(time: str) -> str:
-    return f"trunc(CAST({time} AS DATE), 'month')"
+def seconds_between(start: Column, end: Column) -> Column:
+    """The seconds from `start` to `end`, with their fraction."""
+    return F.call_function("div", end - start, F.expr(_MICROSECOND)) / 1e6
 
 
-def utc_time(instant: str) -> str:
+def utc_time(instant: Column) -> Column:
     """A Spark `timestamp` as a zoneless UTC time."""
-    return f"({_EPOCH} + unix_micros({instant}) * INTERVAL '0.000001' SECOND)"
+    return from_epoch_micros(F.unix_micros(instant))

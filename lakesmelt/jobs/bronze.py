@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakesmelt.functions.times import utc_time
 from lakesmelt.jobs import duck
@@ -285,20 +286,18 @@ TEXT_LOAD_SQL = rf"""
 
 def binary_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the mainframe files whole, and fingerprint what was stored."""
-    whole_seconds = utc_time("timestamp_seconds(unix_seconds(modificationTime))")
     config = {
         "source": file_source("mainframe", "binaryFile", ".dat"),
-        "transform": {"with_columns": expressions(modified_ts=whole_seconds)},
         "row_hash": {"columns": ["content"]},
         "destination": {"table": "lake.bronze.mainframe_archive"},
     }
-    columns = """file_path string, modified_ts timestamp_ntz, length bigint, content binary,
+    columns = """file_path string, modificationTime timestamp, length bigint, content binary,
         __bronze_tag string"""
-    return _loaded(spark, data_dir, config, columns).selectExpr(
+    return _loaded(spark, data_dir, config, columns).select(
         "file_path",
-        "modified_ts",
-        "length AS size_bytes",
-        "sha2(content, 256) AS content_sha256",
+        utc_time(F.date_trunc("second", "modificationTime")).alias("modified_ts"),
+        F.col("length").alias("size_bytes"),
+        F.sha2("content", 256).alias("content_sha256"),
         "__bronze_tag",
     )
 

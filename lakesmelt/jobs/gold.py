@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakesmelt.functions.times import epoch_micros, month_start, week_start
 from lakesmelt.jobs import duck
 from lakesmelt.jobs.bronze import credit_source
 from lakesmelt.jobs.silver import required
@@ -23,13 +22,12 @@ from lakesmelt.jobs.workspace import (
 from lakesmelt.plans.chain import run_chain
 from lakesmelt.plans.layers import run_gold
 from lakesmelt.plans.steps import apply_steps
-from lakesmelt.quality.profile import approx_distinct
 
 _TOTALS = expressions(txn_count="count(1)", total_amount="sum(amount)")
 _TOTAL_COLUMNS = "txn_count bigint, total_amount decimal(22,2)"
 _DUCK_TOTALS = "count(*) AS txn_count, sum(amount)::DECIMAL(22, 2) AS total_amount"
 
-_SESSION_GAP_MINUTES = 30
+_MONTH = "trunc(DATE(txn_ts), 'month')"
 
 
 def region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +59,7 @@ def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work, group = Workspace(spark, data_dir), ["txn_month", "txn_date", "merchant_id", "currency"]
     source = table_source(work.attach("card_txns", "lake.silver.card_txns"))
-    days = expressions(txn_date="DATE(txn_ts)", txn_month=month_start("txn_ts"))
+    days = expressions(txn_date="DATE(txn_ts)", txn_month=_MONTH)
     destination = {
         "table": "lake.gold.daily_totals",
         "mode": "merge",
@@ -153,14 +151,14 @@ AMOUNT_STATISTICS_SQL = """
 
 
 def approx_distinct_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated active accounts and merchants per week and region."""
+    """Active accounts and merchants per week and region, estimated to about one percent."""
     metrics = expressions(
         txn_count="count(1)",
-        approx_accounts=approx_distinct("account_id"),
-        approx_merchants=approx_distinct("merchant_id"),
+        approx_accounts="hll_sketch_estimate(hll_sketch_agg(account_id, 14))",
+        approx_merchants="hll_sketch_estimate(hll_sketch_agg(merchant_id, 14))",
     )
     steps = {
-        "with_columns": expressions(week_start=week_start("txn_ts")),
+        "with_columns": expressions(week_start="trunc(DATE(txn_ts), 'week')"),
         "aggregations": {"group_by": ["week_start", "region_name"], "metrics": metrics},
     }
     return apply_steps(read_source(spark, data_dir, "card_txns"), steps)
@@ -230,7 +228,7 @@ def segment_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     total = {
         "source": table_source("lake.silver.enriched_txns", optional=True),
         "transform": {
-            "with_columns": expressions(txn_month=month_start("txn_ts")),
+            "with_columns": expressions(txn_month=_MONTH),
             "aggregations": {"group_by": ["txn_month", "segment", "currency"], "metrics": metrics},
         },
         "destination": {"table": "lake.gold.segment_totals", "mode": "overwrite"},
@@ -260,8 +258,8 @@ def web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     Events within one half hour of the clock always belong to one visit. So they are aggregated
     first, and the window that finds the gaps sees at most 48 rows a day even for a robot.
     """
-    work, micros = Workspace(spark, data_dir), epoch_micros("event_ts")
-    half_hour = f"{micros} - pmod({micros}, {_SESSION_GAP_MINUTES * 60 * 10**6})"
+    work = Workspace(spark, data_dir)
+    half_hour = "48 * unix_date(DATE(event_ts)) + 2 * hour(event_ts) + minute(event_ts) DIV 30"
     per_half_hour = expressions(
         session_start="min(event_ts)",
         session_end="max(event_ts)",
@@ -270,7 +268,7 @@ def web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         applied="bool_or(event_type <=> 'apply')",
     )
     in_order = "OVER (PARTITION BY visitor_id ORDER BY half_hour)"
-    deadline = f"lag(session_end) {in_order} + INTERVAL {_SESSION_GAP_MINUTES} MINUTES"
+    deadline = f"lag(session_end) {in_order} + INTERVAL 30 MINUTES"
     per_visit = expressions(
         session_start="min(session_start)",
         session_end="max(session_end)",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmelt.jobs.source_tables import MONEY
@@ -67,21 +67,21 @@ def exception_records(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     _report(work).store_exceptions(check_rows(work.source("card_txns"), TRANSACTION_RULES))
 
-    def field(name: str, data_type: str) -> str:
-        return f"variant_get(exception_record, '$.{name}', '{data_type}')"
+    def field(name: str, data_type: str) -> Column:
+        return F.variant_get("exception_record", f"$.{name}", data_type).alias(name)
 
     columns = """source_table_path string, correlation_id string, run_id string,
         exception_record variant"""
-    return work.result(work.lake.system.quality_exceptions, columns).selectExpr(
+    return work.result(work.lake.system.quality_exceptions, columns).select(
         "source_table_path",
         "correlation_id",
         "run_id",
-        f"{field('txn_id', 'bigint')} AS txn_id",
-        f"{field('amount', MONEY)} AS amount",
-        f"{field('currency', 'string')} AS currency",
-        f"{field('file_name', 'string')} AS file_name",
-        f"coalesce(array_size({field('dq_errors', 'array<variant>')}), 0) AS error_count",
-        f"coalesce(array_size({field('dq_warnings', 'array<variant>')}), 0) AS warning_count",
+        field("txn_id", "bigint"),
+        field("amount", MONEY),
+        field("currency", "string"),
+        field("file_name", "string"),
+        F.zeroifnull(F.array_size(field("dq_errors", "array<variant>"))).alias("error_count"),
+        F.zeroifnull(F.array_size(field("dq_warnings", "array<variant>"))).alias("warning_count"),
     )
 
 
@@ -121,9 +121,8 @@ def foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
 
     def activity(table: str, key: str, time: str) -> DataFrame:
-        return work.source(table).selectExpr(
-            f"'{table}' AS source_table", f"{key} AS record_id", "account_id", f"{time} AS loaded_ts"
-        )
+        chosen = work.source(table).select(F.lit(table), key, "account_id", time)
+        return chosen.toDF("source_table", "record_id", "account_id", "loaded_ts")
 
     rows = union_by_name(
         activity("card_txns", "txn_id", "load_create_dtm"),
@@ -158,15 +157,15 @@ def learned_amount_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     arguments = {"column": "amount", "limits_table": limits.name, "group_by": group}
     usual = rule("amount_unusual", "is_in_stored_range", "warn", **arguments)
     checked = check_rows(amounts.where(LOADED_LATE), [usual], work.lake.read)
-    verdicts = checked.selectExpr(*group, "dq_warnings IS NOT NULL AS is_flagged")
+    verdicts = checked.select(*group, F.isnotnull("dq_warnings").alias("is_flagged"))
     return (
         union_by_name(limits.read(), verdicts)
         .groupBy(*group)
         .agg(
-            F.expr("coalesce(max(train_rows), 0) AS train_rows"),
-            F.expr("count(is_flagged) AS checked_rows"),
-            F.expr("max(lower_limit) AS lower_limit"),
-            F.expr("max(upper_limit) AS upper_limit"),
-            F.expr("count_if(is_flagged) AS flagged_rows"),
+            F.zeroifnull(F.max("train_rows")).alias("train_rows"),
+            F.count("is_flagged").alias("checked_rows"),
+            F.max("lower_limit").alias("lower_limit"),
+            F.max("upper_limit").alias("upper_limit"),
+            F.count_if("is_flagged").alias("flagged_rows"),
         )
     )

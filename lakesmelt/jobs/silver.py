@@ -147,14 +147,18 @@ def merge_cardholders(spark: SparkSession, data_dir: str) -> DataFrame:
         "transform": {
             "standardize": {"strip_whitespace": cleaned, "lowercase": cleaned},
             "filters": ["account_id IS NOT NULL"],
-            "deduplicate": {"keys": "account_id", "order_by": "change_id"},
-            "drop_columns": ["change_id", "batch_date"],
+            "drop_columns": "batch_date",
+        },
+        "destination": {
+            "table": table.name,
+            "mode": "merge",
+            "merge_keys": "account_id",
+            "latest_by": "change_id",
         },
-        "destination": {"table": table.name, "mode": "merge", "merge_keys": "account_id"},
         "security": {"masking": [{"column": "ssn", "mask": "last_four"}]},
     }
     run_silver(work.lake, config, job_run())
-    return table.read().drop("card_number", "loyalty_tier")
+    return table.read().drop("card_number", "change_id", "loyalty_tier")
 
 
 MERGE_CARDHOLDERS_SQL = f"""

@@ -1,5 +1,6 @@
 """The card issuer's source tables. Declaring their columns spares each job a look at the files."""
 
+from lakesmelt.audit.history import HISTORY_COLUMNS
 from lakesmelt.plans.file_config import CONFIG_COLUMNS
 from lakesmelt.plans.tracker import TRACKER_COLUMNS
 
@@ -38,10 +39,5 @@ SOURCE_COLUMNS = {
     "load_tracker": TRACKER_COLUMNS,
     "path_configs": """env string, config_name string, row_no bigint, source_path string,
         file_ext string""",
-    "run_history": """job_id string, run_id string, correlation_id string, source_name string,
-        target_name string, load_stage_name string, operation_type string, records_total bigint,
-        records_succeeded bigint, records_rejected bigint, records_deleted bigint,
-        records_duplicate bigint, load_status string, manual_intervention_reason string,
-        start_dtm timestamp_ntz, end_dtm timestamp_ntz, load_type_name string,
-        load_create_user_id string""",
+    "run_history": HISTORY_COLUMNS,
 }

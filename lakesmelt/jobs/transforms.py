@@ -6,7 +6,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakesmelt.functions import paths
 from lakesmelt.jobs import duck
 from lakesmelt.jobs.source_tables import MONEY
 from lakesmelt.jobs.workspace import (
@@ -21,7 +20,7 @@ from lakesmelt.operators.columns import union_by_name
 from lakesmelt.operators.duplicates import DUPLICATES_REMOVED, deduplicate
 from lakesmelt.operators.tally import Tally
 from lakesmelt.plans.steps import StepContext, apply_steps
-from lakesmelt.session import materialized
+from lakesmelt.scratch import materialized
 from lakesmelt.sources.discovery import discover
 
 logger = logging.getLogger(__name__)
@@ -182,7 +181,7 @@ def fixed_width_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     steps = {
         "fixed_width": {"fields": layout},
-        "with_columns": expressions(file_name=paths.file_name("file_path")),
+        "with_columns": expressions(file_name="substring_index(file_path, '/', -1)"),
         "filters": "startswith(value, 'D')",
         "drop_columns": ["value", "file_path"],
     }
@@ -227,15 +226,17 @@ def filter_by_other_table(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     work.attach("cardholders", "lake.silver.cardholders")
     work.attach("cardholder_updates", "lake.bronze.cardholder_updates")
+    # Changes collapse per day before the shuffle. Collapsing them per account would tie the join
+    # to that aggregation's partitions, and Spark could no longer split it for a busy account.
     filters = [
         """account_id IN (
             SELECT account_id FROM ${lake.silver.cardholders}
             WHERE segment IN ('premium', 'business', 'private'))""",
         """NOT EXISTS (
             SELECT 1 FROM (
-                SELECT DISTINCT account_id AS changed_id FROM ${lake.bronze.cardholder_updates}
-                WHERE batch_date >= DATE '2024-12-25')
-            WHERE changed_id = account_id)""",
+                SELECT DISTINCT account_id AS changed_id, batch_date
+                FROM ${lake.bronze.cardholder_updates})
+            WHERE changed_id = account_id AND batch_date >= DATE '2024-12-25')""",
     ]
     steps = {"filters": filters, "select_columns": ["txn_id", "account_id", "txn_ts", "amount"]}
     return apply_steps(work.source("card_txns"), steps, StepContext(work.lake))

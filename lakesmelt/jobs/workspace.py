@@ -7,12 +7,13 @@ from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakesmelt.functions.sql import literal, quoted
 from lakesmelt.jobs.source_tables import SOURCE_COLUMNS
 from lakesmelt.run import Run
-from lakesmelt.session import apply_defaults, no_rows, scratch_folder
+from lakesmelt.scratch import scratch_folder
+from lakesmelt.session import apply_defaults, no_rows
 from lakesmelt.settings import Settings
 from lakesmelt.sources.archive import unpack_files
 from lakesmelt.tables import Lake
@@ -56,8 +57,8 @@ def well_formed_casts(**types: str) -> list[Settings]:
 
 
 def read_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    reader = apply_defaults(spark).read.schema(SOURCE_COLUMNS[table])
-    return reader.parquet(f"{data_dir}/{table}.parquet")
+    """A source table, for the jobs that need no lake."""
+    return Workspace(spark, data_dir).source(table)
 
 
 class Workspace:
@@ -72,7 +73,8 @@ class Workspace:
         return Lake(self.spark, root, prefix=f"job_{root.key[-12:]}_")
 
     def source(self, table: str) -> DataFrame:
-        return read_source(self.spark, self.data_dir, table)
+        reader = self.spark.read.schema(SOURCE_COLUMNS[table])
+        return reader.parquet(f"{self.data_dir}/{table}.parquet")
 
     def attach(self, table: str, name: str) -> str:
         """Give a source table a name in the lake, and return that name."""
@@ -82,7 +84,7 @@ class Workspace:
     def land(self, folder: str = "") -> None:
         """Put the text files in and below a folder, or all of them, into the landing folder."""
         prefix = f"{folder}/" if folder else ""
-        files = self.source("landing_files").where(f"startswith(file_path, {literal(prefix)})")
+        files = self.source("landing_files").where(F.col("file_path").startswith(prefix))
         (self.lake.landing / folder).make_folder()
         unpack_files(files, "file_text", self.lake.landing)
 
@@ -95,5 +97,5 @@ class Workspace:
         if self.lake.table(table).exists():
             stored = self.lake.table(table).read()
             if set(schema.names) <= set(stored.columns) or not stored.isEmpty():
-                return stored.selectExpr(*map(quoted, schema.names))
+                return stored.select(schema.names)
         return no_rows(self.spark, schema)

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from lakesmelt.errors import AmbiguousMergeError
 from lakesmelt.jobs import duck
 from lakesmelt.jobs.workspace import LOADED_EARLY, LOADED_LATE, Workspace
-from lakesmelt.operators.duplicates import deduplicate
 from lakesmelt.operators.lineage import add_row_hash
 from lakesmelt.operators.merge import Merge
 from lakesmelt.plans.catch_up import merge_deliveries
 from lakesmelt.session import no_rows, run_concurrently
 from lakesmelt.tables import Retry, Table
 
-_ACCOUNT = ("account_id",)
+_ACCOUNT, _SENDING_ORDER = ("account_id",), ("change_id",)
 _HASHED = ("full_name", "email", "segment", "region_name", "credit_limit")
 _CARDHOLDERS, _TRANSACTIONS = "lake.silver.cardholders", "lake.silver.card_txns"
 
@@ -28,10 +27,10 @@ def _table_of(work: Workspace, name: str, rows: DataFrame) -> Table:
     return table
 
 
-def _latest_changes(changes: DataFrame, *columns: str) -> DataFrame:
-    """The given columns of each account's last change."""
-    keyed = changes.where("account_id IS NOT NULL").select("account_id", "change_id", *columns)
-    return deduplicate(keyed, _ACCOUNT, "change_id")
+def _changes(work: Workspace, *columns: str) -> DataFrame:
+    """The given columns of the changes that name an account."""
+    changes = work.source("cardholder_updates").where("account_id IS NOT NULL")
+    return changes.select("account_id", "change_id", *columns)
 
 
 def append_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +80,9 @@ def update_if_newer(spark: SparkSession, data_dir: str) -> DataFrame:
             "load_update_user_id": "'TR_loader'",
         },
         insert=None,
+        latest_by=_SENDING_ORDER,
     )
-    changes = work.source("cardholder_updates")
-    table.merge(_latest_changes(changes, "email", "credit_limit", "updated_ts"), merge)
+    table.merge(_changes(work, "email", "credit_limit", "updated_ts"), merge)
     return table.read()
 
 
@@ -126,9 +125,9 @@ def changed_rows_by_hash(spark: SparkSession, data_dir: str) -> DataFrame:
         update_condition="tgt.row_hash <> src.row_hash",
         update={**values, "last_action": "'updated'"},
         insert={**values, "last_action": "'inserted'"},
+        latest_by=_SENDING_ORDER,
     )
-    changes = _latest_changes(work.source("cardholder_updates"), *columns)
-    table.merge(add_row_hash(changes, _HASHED), merge)
+    table.merge(add_row_hash(_changes(work, *columns), _HASHED), merge)
     return table.read()
 
 
@@ -154,9 +153,9 @@ def range_condition(spark: SparkSession, data_dir: str) -> DataFrame:
         condition="tgt.txn_ts >= src.updated_ts",
         update={"region_name": "src.region_name", "restated": "true"},
         insert=None,
+        latest_by=_SENDING_ORDER,
     )
-    changes = _latest_changes(work.source("cardholder_updates"), "region_name", "updated_ts")
-    table.merge(changes, merge)
+    table.merge(_changes(work, "region_name", "updated_ts"), merge)
     return table.read()
 
 
@@ -230,13 +229,11 @@ def concurrent_writers(spark: SparkSession, data_dir: str) -> DataFrame:
     master = work.source("cardholders").selectExpr(*_ACCOUNT, *columns, "BIGINT(NULL) AS change_id")
     table = _table_of(work, _CARDHOLDERS, master)
     is_newer = "tgt.change_id IS NULL OR tgt.change_id < src.change_id"
-    merge, retry = Merge(_ACCOUNT, update_condition=is_newer), Retry(min_wait=0.05, max_wait=0.25)
-    changes = work.source("cardholder_updates")
-    halves = (changes.where(f"batch_date {side} DATE '2024-12-10'") for side in ("<", ">="))
-    writers = [
-        partial(table.merge, _latest_changes(half, *columns), merge, retry=retry) for half in halves
-    ]
-    run_concurrently(spark, writers)
+    merge = Merge(_ACCOUNT, update_condition=is_newer, latest_by=_SENDING_ORDER)
+    changes, is_early = _changes(work, *columns, "batch_date"), F.col("batch_date") < "2024-12-10"
+    halves = (changes.where(side).drop("batch_date") for side in (is_early, ~is_early))
+    retry = Retry(min_wait=0.05, max_wait=0.25)
+    run_concurrently(spark, [partial(table.merge, half, merge, retry=retry) for half in halves])
     return table.read()
 
 
@@ -250,9 +247,9 @@ CONCURRENT_WRITERS_SQL = f"""
 def batches_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on the change deliveries one by one, stopping after the first and resuming."""
     work = Workspace(spark, data_dir)
-    columns = ("account_id", "email", "credit_limit", "updated_ts")
+    columns = ("email", "credit_limit", "updated_ts")
     progress = ("0 AS changes_applied", "DATE(NULL) AS last_batch")
-    master = work.source("cardholders").selectExpr(*columns, *progress)
+    master = work.source("cardholders").selectExpr(*_ACCOUNT, *columns, *progress)
     table = _table_of(work, _CARDHOLDERS, master)
 
     values = {name: f"src.{name}" for name in columns} | {"last_batch": "src.batch_date"}
@@ -264,11 +261,10 @@ def batches_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
             "credit_limit": "coalesce(src.credit_limit, tgt.credit_limit)",
             "changes_applied": "tgt.changes_applied + 1",
         },
-        insert={**values, "changes_applied": "1"},
+        insert={**values, "account_id": "src.account_id", "changes_applied": "1"},
+        latest_by=_SENDING_ORDER,
     )
-    changes = work.source("cardholder_updates").where("account_id IS NOT NULL")
-    changes = changes.select(*columns, "batch_date", "change_id")
-    deliveries = deduplicate(changes, ["batch_date", "account_id"], "change_id")
+    deliveries = _changes(work, *columns, "batch_date")
     merge_deliveries(table, deliveries, "batch_date", merge, stop_after=1)
     merge_deliveries(table, deliveries, "batch_date", merge)
     return table.read()

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesmelt.errors import ConfigError
-from lakesmelt.functions.sql import literal, quoted
-from lakesmelt.operators.columns import Names, select_columns
+from lakesmelt.functions.basics import quoted
+from lakesmelt.operators.columns import Names, present, select_columns
 from lakesmelt.operators.key_filter import KeyFilter
 from lakesmelt.operators.running import RunningColumn, add_running_columns
-from lakesmelt.operators.skew import equal_keys
-from lakesmelt.session import materialized
+from lakesmelt.operators.skew import lookup
+from lakesmelt.scratch import materialized
 from lakesmelt.settings import Settings, as_list
 
 logger = logging.getLogger(__name__)
@@ -40,71 +41,78 @@ def aggregate(
     keys, metrics = as_list(group_by), list(metrics or [])
     if not keys or not metrics:
         return rows
-    usable = [metric for metric in metrics if metric.get("name") and metric.get("expr")]
-    if not usable:
-        raise ConfigError("No metric has both a name and an expression.")
-    if len(usable) < len(metrics):
-        logger.warning("Skipped %d incomplete metric(s).", len(metrics) - len(usable))
-
-    plain, percentiles = [f"bool_or({touched_by or 'true'}) AS _is_touched"], {}
+    usable = _complete(metrics)
+    plain = [F.bool_or(F.expr(touched_by or "true")).alias("_is_touched")]
+    percentiles: dict[str, dict[str, float]] = defaultdict(dict)
     for metric in usable:
         if "percentile" in metric:
-            percentiles.setdefault(metric["expr"], {})[metric["name"]] = metric["percentile"]
+            percentiles[metric["expr"]][metric["name"]] = metric["percentile"]
         else:
-            plain.append(f"{metric['expr']} AS {quoted(metric['name'])}")
+            plain.append(F.expr(metric["expr"]).alias(metric["name"]))
+
     if touched_by:
         rows = _narrowed(rows, keys, touched_by)
-    groups = rows.groupBy(*(_group_column(rows, key) for key in keys)).agg(*map(F.expr, plain))
+    groups = rows.groupBy(*_group_columns(rows, keys)).agg(*plain)
     if touched_by:
         groups = groups.where("_is_touched")
     key_names = groups.columns[: len(keys)]
     for value, fractions in percentiles.items():
-        found = exact_percentiles(rows, keys, value, fractions).alias("r")
-        same_group = F.expr(equal_keys(key_names, nulls_match=True))
-        joined = groups.alias("l").join(found, same_group, "left")
-        groups = joined.selectExpr("l.*", *(f"r.{quoted(name)}" for name in fractions))
+        found = exact_percentiles(rows, keys, F.expr(value), fractions)
+        groups = lookup(groups, found, key_names, nulls_match=True, max_key_rows=1)
     return select_columns(groups, [*key_names, *(metric["name"] for metric in usable)])
 
 
+def _complete(metrics: Sequence[Settings]) -> list[Settings]:
+    usable = [metric for metric in metrics if metric.get("name") and metric.get("expr")]
+    if not usable:
+        raise ConfigError("No metric has both a name and an expression.")
+    if len(usable) < len(metrics):
+        logger.warning("Skipped %d incomplete metric(s).", len(metrics) - len(usable))
+    return usable
+
+
 def _narrowed(rows: DataFrame, keys: Sequence[str], touched_by: str) -> DataFrame:
     """Keep untouched groups out of the shuffle, if the touched ones are few enough to broadcast."""
-    columns = [key for key in keys if key in rows.columns]
+    columns = present(rows, keys)
     touched = KeyFilter.of(rows.where(touched_by), columns) if columns else None
     return touched.candidates(rows) if touched else rows
 
 
-def _group_column(rows: DataFrame, key: str) -> str:
+def _group_columns(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     """A key is a column, or else the path of a nested field such as `device.kind`."""
-    return quoted(key) if key in rows.columns else key
+    return [quoted(key) if key in rows.columns else key for key in keys]
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
+    rows: DataFrame, keys: Sequence[str], value: Column, fractions: Mapping[str, float]
 ) -> DataFrame:
     """Per group that has values: the named percentiles of `value`, interpolated linearly.
 
     Rows collapse to a histogram of distinct values. Its running count gives each value's
     positions in the sorted group, from which the neighbours of each percentile are picked.
     """
+    results = [_percentile(fraction).alias(name) for name, fraction in fractions.items()]
     histogram, size = materialized(
-        rows.where(f"({value}) IS NOT NULL")
-        .groupBy(*(_group_column(rows, key) for key in keys), F.expr(f"{value} AS _value"))
-        .agg(F.expr("count(1) AS _copies"))
+        rows.where(value.isNotNull())
+        .groupBy(*_group_columns(rows, keys), value.alias("_value"))
+        .agg(F.count("*").alias("_copies"))
     )
     key_names = histogram.columns[: len(keys)]
     counts = [
         RunningColumn("_reached", "sum", "_copies"),
         RunningColumn("_size", "sum", "_copies", scope="group"),
     ]
-    placed = add_running_columns(histogram, key_names, "_value", counts, row_count=size)
-
-    def percentile(fraction: float) -> str:
-        if not 0 <= fraction <= 1:
-            raise ConfigError(f"A percentile lies between 0 and 1, unlike {fraction}.")
-        position = f"({literal(Decimal(str(fraction)))} * (_size - 1))"
-        below = f"DOUBLE(min(_value) FILTER (WHERE _reached > floor({position})))"
-        above = f"DOUBLE(min(_value) FILTER (WHERE _reached > ceil({position})))"
-        return f"{below} + ({above} - {below}) * DOUBLE(max({position} - floor({position})))"
-
-    results = (f"{percentile(fraction)} AS {quoted(name)}" for name, fraction in fractions.items())
-    return placed.groupBy(*map(quoted, key_names)).agg(*map(F.expr, results))
+    placed = add_running_columns(histogram, key_names, "_value", counts, max_key_rows=size)
+    return placed.groupBy(*map(quoted, key_names)).agg(*results)
+
+
+def _percentile(fraction: float) -> Column:
+    if not 0 <= fraction <= 1:
+        raise ConfigError(f"A percentile lies between 0 and 1, unlike {fraction}.")
+
+    def value_at(index: Column) -> Column:
+        return F.min(F.when(F.col("_reached") > index, F.col("_value"))).cast("double")
+
+    position = (F.col("_size") - 1) * F.lit(Decimal(str(fraction)))
+    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+    return below + (above - below) * F.max(position - F.floor(position)).cast("double")

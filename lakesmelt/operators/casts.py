@@ -4,44 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
 from lakesmelt.functions import json_values
+from lakesmelt.functions.basics import named, quoted
 from lakesmelt.functions.parsing import formatted_time, well_formed
-from lakesmelt.functions.sql import literal, quoted, type_name
-from lakesmelt.operators.columns import with_expressions
 from lakesmelt.settings import Settings, choose
 
 CAST_MODES = ("lenient", "well_formed", "strict")
 
 
-def cast_expressions(rows: DataFrame, casts: Iterable[Settings]) -> dict[str, str]:
-    """SQL for each column that the `{column, to_type}` entries convert; see `apply_casts`."""
-    types = {field.name: field.dataType for field in rows.schema}
-    expressions: dict[str, str] = {}
-    for entry in casts:
-        name = entry.get("column")
-        if name not in types or not entry.get("to_type"):
-            continue
-        mode = choose(entry.get("mode", "lenient"), CAST_MODES, "cast mode")
-        value, target = expressions.get(name, quoted(name)), DataType.fromDDL(entry["to_type"])
-        is_text = isinstance(types[name], StringType)
-        if is_text and entry.get("format"):
-            expressions[name] = formatted_time(value, entry["format"], target)
-        elif is_text and mode == "well_formed":
-            expressions[name] = well_formed(value, target)
-        else:
-            expressions[name] = f"try_cast({value} AS {type_name(target)})"
-        if mode == "strict":
-            message = literal(f"A value of {name} is not a valid {entry['to_type']}.")
-            refusal = f"IF({value} IS NULL, NULL, raise_error({message}))"
-            expressions[name] = f"coalesce({expressions[name]}, {refusal})"
-        types[name] = target
-    return expressions
-
-
 def apply_casts(rows: DataFrame, casts: Iterable[Settings]) -> DataFrame:
     """Convert columns by `{column, to_type}` entries; absent columns and empty types are skipped.
 
@@ -49,21 +23,45 @@ def apply_casts(rows: DataFrame, casts: Iterable[Settings]) -> DataFrame:
     `lenient` (the default) gives null if Spark cannot cast it, `well_formed` gives null unless it
     is plainly spelled, and `strict` fails the run. `format` gives the pattern of a date or time.
     """
-    return with_expressions(rows, cast_expressions(rows, casts))
+    return rows.withColumns(_converted_columns(rows, casts))
+
+
+def _converted_columns(rows: DataFrame, casts: Iterable[Settings]) -> dict[str, Column]:
+    types = {field.name: field.dataType for field in rows.schema}
+    converted: dict[str, Column] = {}
+    for entry in casts:
+        name = entry.get("column")
+        if name in types and entry.get("to_type"):
+            target = DataType.fromDDL(entry["to_type"])
+            converted[name] = _cast(converted.get(name, named(name)), types[name], target, entry)
+            types[name] = target
+    return converted
+
+
+def _cast(value: Column, source: DataType, target: DataType, entry: Settings) -> Column:
+    mode = choose(entry.get("mode", "lenient"), CAST_MODES, "cast mode")
+    if isinstance(source, StringType) and entry.get("format"):
+        result = formatted_time(value, entry["format"], target)
+    elif isinstance(source, StringType) and mode == "well_formed":
+        result = well_formed(value, target)
+    else:
+        result = value.try_cast(target)
+    if mode != "strict":
+        return result
+    refusal = F.raise_error(f"A value of {entry['column']} is not a valid {entry['to_type']}.")
+    return F.coalesce(result, F.when(value.isNotNull(), refusal))
 
 
 def cast_all_to_string(rows: DataFrame) -> DataFrame:
     """Turn every column into text, nested ones included."""
-    names = map(quoted, rows.columns)
-    return rows.selectExpr(*(f"CAST({name} AS STRING) AS {name}" for name in names))
+    return rows.withColumns({name: named(name).cast("string") for name in rows.columns})
 
 
 def parse_json_column(rows: DataFrame, column: str, schema: str) -> DataFrame:
     """Replace JSON text by a typed value. Broken text gives null, and so does a mistyped part."""
-    name = quoted(column)
-    parsed = with_expressions(rows, {column: f"try_parse_json({json_values.enveloped(name)})"})
-    value = json_values.typed_value(json_values.envelope_body(name), DataType.fromDDL(schema))
-    return with_expressions(parsed, {column: value})
+    parsed = rows.withColumn(column, json_values.parse_envelope(named(column)))
+    body = json_values.envelope_body(named(column))
+    return parsed.withColumn(column, json_values.typed_value(body, DataType.fromDDL(schema)))
 
 
 def count_cast_failures(
@@ -73,16 +71,19 @@ def count_cast_failures(
 
     All columns are counted side by side in one aggregation and only then turned into rows.
     """
-    measures = []
-    for name, converted in cast_expressions(rows, casts).items():
-        value, lost = quoted(name), f"_lost_{len(measures)}"
-        lost_text = f"IF({converted} IS NULL, CAST({value} AS STRING), NULL)"
-        rows = with_expressions(rows, {lost: lost_text})
+    lost_values, measures = {}, []
+    for name, converted in _converted_columns(rows, casts).items():
+        value, lost = named(name), f"_lost_{len(measures)}"
+        lost_values[lost] = F.when(converted.isNull(), value.cast("string"))
         measures.append(
-            f"struct({literal(name)} AS column_name, count({value}) - count({lost}) AS converted, "
-            f"count(1) - count({value}) AS missing, count({lost}) AS failed, "
-            f"min({lost}) AS least_failed)"
+            F.struct(
+                F.lit(name).alias("column_name"),
+                (F.count(value) - F.count(lost)).alias("converted"),
+                (F.count("*") - F.count(value)).alias("missing"),
+                F.count(lost).alias("failed"),
+                F.min(lost).alias("least_failed"),
+            )
         )
     keys = [quoted(name) for name in group_by]
-    counted = rows.groupBy(*keys).agg(F.expr(f"array({', '.join(measures)}) AS _measures"))
-    return counted.selectExpr(*keys, "inline(_measures)")
+    counted = rows.withColumns(lost_values).groupBy(*keys).agg(F.array(measures).alias("_measures"))
+    return counted.select(*keys, F.inline("_measures"))

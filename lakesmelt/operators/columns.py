@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesmelt.errors import ConfigError
+from lakesmelt.functions.basics import all_of, quoted
 from lakesmelt.functions.names import clean_names
-from lakesmelt.functions.sql import quoted
 from lakesmelt.settings import Settings, as_list, is_on
 
 logger = logging.getLogger(__name__)
@@ -20,13 +20,6 @@ logger = logging.getLogger(__name__)
 Names = str | Iterable[str] | None
 
 
-def with_expressions(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """Add or replace columns, given as SQL text, in a single projection."""
-    if not expressions:
-        return rows
-    return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})
-
-
 def present(rows: DataFrame, names: Names) -> list[str]:
     """Those of the names that are columns, once each and in the order given."""
     return [name for name in dict.fromkeys(as_list(names)) if name in rows.columns]
@@ -72,8 +65,8 @@ def replace_in_names(rows: DataFrame, replacements: Mapping[str, str]) -> DataFr
 
 
 def sanitize_names(rows: DataFrame) -> DataFrame:
-    """Give every column a name that a table accepts."""
-    return _renamed(rows, clean_names(rows.columns))
+    """Give every column a name that a table accepts, and that differs in more than case."""
+    return _renamed(rows, clean_names(rows.columns, identity=str.lower))
 
 
 def add_columns(rows: DataFrame, entries: Iterable[Settings]) -> DataFrame:
@@ -105,8 +98,7 @@ def fill_nulls(rows: DataFrame, values: Mapping[str, Any]) -> DataFrame:
 
 def apply_filters(rows: DataFrame, predicates: Names) -> DataFrame:
     """Keep the rows for which every predicate is true. Predicates may hold subqueries."""
-    condition = " AND ".join(f"({predicate})" for predicate in as_list(predicates))
-    return rows.where(condition) if condition else rows
+    return rows.where(all_of(map(F.expr, as_list(predicates))))
 
 
 def union_by_name(first: DataFrame, *others: DataFrame) -> DataFrame:

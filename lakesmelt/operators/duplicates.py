@@ -1,7 +1,7 @@
 """Removing and reporting repeated rows and keys.
 
-Everything here is an aggregation, so copies collapse before the shuffle and a key that holds
-most of the rows costs no more than any other.
+Copies collapse in an aggregation before the shuffle, so a key that holds most of the rows costs no
+more than any other.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesmelt.functions.sql import name_list, quoted
+from lakesmelt.functions.basics import none_null, quoted, struct_of
 from lakesmelt.operators.columns import Names
 from lakesmelt.operators.tally import Tally
 from lakesmelt.settings import as_list
@@ -34,18 +34,17 @@ def deduplicate(
     """
     keys, order_by = as_list(keys) or rows.columns, as_list(order_by)
     if keep_null_keys:
-        kept = deduplicate(rows.where(_has_whole_key(keys)), keys, order_by, tally=tally)
-        return kept.unionByName(rows.where(f"NOT ({_has_whole_key(keys)})"))
+        kept = deduplicate(rows.where(none_null(keys)), keys, order_by, tally=tally)
+        return kept.unionByName(rows.where(~none_null(keys)))
     others = [name for name in rows.columns if name not in keys]
-    aggregates = ["count(1) AS _copies"]
+    aggregates = [F.count("*").alias("_copies")]
     if others:
-        values = f"struct({name_list(others)})"
-        rank = f"struct({name_list(order_by)})" if order_by else f"to_json({values})"
-        aggregates.append(f"max_by({values}, {rank}) AS _kept")
-    kept = rows.groupBy(*map(quoted, keys)).agg(*map(F.expr, aggregates))
+        rank = struct_of(order_by) if order_by else F.to_json(struct_of(others))
+        aggregates.append(F.max_by(struct_of(others), rank).alias("_kept"))
+    kept = rows.groupBy(*map(quoted, keys)).agg(*aggregates)
     if tally is not None:
-        kept = tally.watch(kept, DUPLICATES_REMOVED, "sum(_copies - 1)")
-    return kept.selectExpr(
+        kept = tally.watch(kept, DUPLICATES_REMOVED, F.sum("_copies") - F.count("*"))
+    return kept.select(
         *(quoted(name) if name in keys else f"_kept.{quoted(name)}" for name in rows.columns)
     )
 
@@ -56,13 +55,9 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], compare: Sequence[str] =
     A key with a null part is never repeated. If `compare` names columns, `is_conflict` tells
     whether the rows disagree in them, as opposed to being sent again unchanged.
     """
-    aggregates = ["count(1) AS key_rows"]
+    aggregates = [F.count("*").alias("key_rows")]
     if compare:
-        values = f"struct({name_list(compare)})"
-        aggregates.append(f"min({values}) <> max({values}) AS is_conflict")
-    keyed = rows.where(_has_whole_key(keys))
-    return keyed.groupBy(*map(quoted, keys)).agg(*map(F.expr, aggregates)).where("key_rows > 1")
-
-
-def _has_whole_key(keys: Sequence[str]) -> str:
-    return " AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)
+        values = struct_of(compare)
+        aggregates.append((F.min(values) != F.max(values)).alias("is_conflict"))
+    keyed = rows.where(none_null(keys))
+    return keyed.groupBy(*map(quoted, keys)).agg(*aggregates).where("key_rows > 1")

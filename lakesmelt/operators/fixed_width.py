@@ -4,38 +4,37 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakesmelt.functions.parsing import formatted_time, well_formed
-from lakesmelt.functions.sql import matches, quoted, type_name
-from lakesmelt.operators.columns import with_expressions
+from lakesmelt.functions.basics import matches, named, null_if_empty
+from lakesmelt.functions.parsing import formatted_time, well_formed, with_implied_point
 from lakesmelt.settings import Settings, is_on, require
 
 
-def _field_value(line: str, field: Settings) -> str:
+def cut_fields(rows: DataFrame, fields: Iterable[Settings], column: str = "value") -> DataFrame:
+    """Add a column for each `{name, start, length, type}`; positions count characters from 1.
+
+    Text loses its outer spaces and is null if nothing is left. A number must fill its field with
+    digits, after a sign if it is `signed`, so a cut-off number is null and never a smaller one; a
+    decimal's point is implied by its scale. Dates and times take a `format`.
+    """
+    line = named(column)
+    return rows.withColumns({field.get("name"): _field_value(line, field) for field in fields})
+
+
+def _field_value(line: Column, field: Settings) -> Column:
     require(field, "A fixed-width field", "name", "start", "length")
     length = int(field["length"])
-    piece = f"substr({line}, {int(field['start'])}, {length})"
+    piece = line.substr(int(field["start"]), length)
     data_type = T.DataType.fromDDL(field.get("type", "string"))
     if isinstance(data_type, T.StringType):
-        return f"nullif(trim({piece}), '')"
+        return null_if_empty(F.trim(piece))
     if field.get("format"):
         return formatted_time(piece, field["format"], data_type)
     if not isinstance(data_type, T.IntegralType | T.DecimalType):
         return well_formed(piece, data_type)
     filled = f"[+-][0-9]{{{length - 1}}}" if is_on(field.get("signed")) else f"[0-9]{{{length}}}"
-    exponent = f" || 'E-{data_type.scale}'" if isinstance(data_type, T.DecimalType) else ""
-    number = f"try_cast({piece}{exponent} AS {type_name(data_type)})"
-    return f"IF({matches(piece, filled)}, {number}, NULL)"
-
-
-def cut_fields(rows: DataFrame, fields: Iterable[Settings], column: str = "value") -> DataFrame:
-    """Add a column for each `{name, start, length, type}`; positions count characters from 1.
-
-    Text loses its outer spaces and is null if nothing is left. A number must fill its field with
-    digits, after a sign if it is `signed`, so a cut-off number is null and never a smaller one; a
-    decimal's point is implied by its scale. Dates and times take a `format`.
-    """
-    values = {field.get("name"): _field_value(quoted(column), field) for field in fields}
-    return with_expressions(rows, values)
+    scale = data_type.scale if isinstance(data_type, T.DecimalType) else 0
+    return F.when(matches(piece, filled), with_implied_point(piece, scale).try_cast(data_type))

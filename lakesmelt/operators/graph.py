@@ -7,30 +7,12 @@ from pyspark.sql import functions as F
 
 from lakesmelt.operators.columns import union_by_name
 from lakesmelt.operators.skew import find_hot_keys, salted_join
-from lakesmelt.session import materialized
+from lakesmelt.scratch import Counted, materialized
 
 # A search from given nodes takes this many steps between two writes of its state.
 _STEPS_PER_PASS = 4
 
 
-def _steps(edges: DataFrame) -> tuple[DataFrame, int]:
-    distinct = edges.where("origin <> target").select("origin", "target").distinct()
-    return materialized(distinct.selectExpr("origin", "target", "1 AS hops"))
-
-
-def _extended(paths: DataFrame, onward: DataFrame, path_count: int | None) -> DataFrame:
-    """Each path followed by each onward path that starts where it ends."""
-    heads = paths.selectExpr("origin", "target AS via", "hops")
-    tails = onward.selectExpr("origin AS via", "target", "hops")
-    hot = find_hot_keys(heads, ["via"], path_count)
-    joined = salted_join(heads, tails, hot, "l.via = r.via AND l.origin <> r.target", "inner")
-    return joined.selectExpr("l.origin", "r.target", "l.hops + r.hops AS hops")
-
-
-def _shortest(*paths: DataFrame) -> DataFrame:
-    return union_by_name(*paths).groupBy("origin", "target").agg(F.expr("min(hops) AS hops"))
-
-
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """Every pair of different nodes that a path joins, with the least number of `hops`.
 
@@ -41,8 +23,8 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     known, size = _steps(edges)
     newest, reach = known, 1
     while size:
-        longer = _extended(newest.where(f"hops = {reach}"), known, size)
-        newest, size = materialized(_shortest(known, longer).where(f"hops > {reach}"))
+        longer = _extended(newest.where(F.col("hops") == reach), known, size)
+        newest, size = materialized(_shortest(known, longer).where(F.col("hops") > reach))
         known, reach = known.unionByName(newest), 2 * reach
     return known
 
@@ -58,9 +40,27 @@ def reachable_from(origins: DataFrame, edges: DataFrame) -> DataFrame:
     known, size = materialized(start.selectExpr("origin", "origin AS target", "0 AS hops"))
     newest, reach = known, 0
     while size:
-        levels = [newest.where(f"hops = {reach}")]
+        levels = [newest.where(F.col("hops") == reach)]
         for _ in range(_STEPS_PER_PASS):
             levels.append(_shortest(_extended(levels[-1], steps, size)))
-        newest, size = materialized(_shortest(known, *levels[1:]).where(f"hops > {reach}"))
+        newest, size = materialized(_shortest(known, *levels[1:]).where(F.col("hops") > reach))
         known, reach = known.unionByName(newest), reach + _STEPS_PER_PASS
     return known
+
+
+def _steps(edges: DataFrame) -> Counted:
+    distinct = edges.where("origin <> target").select("origin", "target").distinct()
+    return materialized(distinct.withColumn("hops", F.lit(1)))
+
+
+def _extended(paths: DataFrame, onward: DataFrame, path_count: int) -> DataFrame:
+    """Each path followed by each onward path that starts where it ends."""
+    heads = paths.withColumnRenamed("target", "via")
+    tails = onward.withColumnRenamed("origin", "via")
+    continues = F.expr("l.via = r.via AND l.origin <> r.target")
+    joined = salted_join(heads, tails, find_hot_keys(heads, ["via"], path_count), continues)
+    return joined.selectExpr("l.origin", "r.target", "l.hops + r.hops AS hops")
+
+
+def _shortest(*paths: DataFrame) -> DataFrame:
+    return union_by_name(*paths).groupBy("origin", "target").agg(F.min("hops").alias("hops"))

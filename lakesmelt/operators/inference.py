@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
-from lakesmelt.functions.sql import literal, matches, quoted
+from lakesmelt.functions.basics import matches, named
 from lakesmelt.operators.casts import apply_casts
 
 # A number with a leading zero is an identifier: as a number it would lose the zero.
@@ -14,43 +15,17 @@ _PLAIN_NUMBER = r"[+-]?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?"
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = _DATE + r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 
+# One bit for each kind of value, so that a column's kinds are gathered by `bit_or`.
 _NUMBER, _SCIENTIFIC, _DAY, _MOMENT, _BOOLEAN, _TEXT = (1 << bit for bit in range(6))
 
-
-def _evidence(value: str) -> str:
-    """Aggregates over a column: the kinds of value seen, and the most digits around the point."""
-    is_real = f"try_cast({value} AS TIMESTAMP_NTZ) IS NOT NULL"
-    kind = f"""CASE
-        WHEN {value} IS NULL THEN 0
-        WHEN {matches(value, _PLAIN_NUMBER)} THEN {_NUMBER}
-        WHEN {matches(value, _PLAIN_NUMBER + "[eE][+-]?[0-9]{1,2}")} THEN {_SCIENTIFIC}
-        WHEN {matches(value, _DATE)} AND {is_real} THEN {_DAY}
-        WHEN {matches(value, _TIME)} AND {is_real} THEN {_MOMENT}
-        WHEN {matches(value, "(?i)true|false")} THEN {_BOOLEAN}
-        ELSE {_TEXT} END"""
-    whole = f"substring_index({value}, '.', 1)"
-    return f"""struct(
-        coalesce(bit_or({kind}), 0) AS kinds,
-        max(length(trim(LEADING {literal("+-")} FROM {whole}))) AS whole_digits,
-        max(greatest(length({value}) - length({whole}) - 1, 0)) AS decimals)"""
-
-
-def _narrowest_type(seen: Row) -> str:
-    if seen.kinds == _NUMBER:
-        digits = seen.whole_digits + seen.decimals
-        if seen.decimals == 0 and digits <= 18:
-            return "bigint"
-        if digits <= 38:
-            return f"decimal({18 if digits <= 18 else 38},{seen.decimals})"
-    other_types = {
-        _SCIENTIFIC: "double",
-        _SCIENTIFIC | _NUMBER: "double",
-        _DAY: "date",
-        _MOMENT: "timestamp_ntz",
-        _MOMENT | _DAY: "timestamp_ntz",
-        _BOOLEAN: "boolean",
-    }
-    return other_types.get(seen.kinds, "string")
+_TYPE_OF_KINDS = {
+    _SCIENTIFIC: "double",
+    _SCIENTIFIC | _NUMBER: "double",
+    _DAY: "date",
+    _MOMENT: "timestamp_ntz",
+    _MOMENT | _DAY: "timestamp_ntz",
+    _BOOLEAN: "boolean",
+}
 
 
 def infer_types(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
@@ -61,7 +36,7 @@ def infer_types(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """
     if not columns:
         return {}
-    evidence = rows.selectExpr(*(_evidence(f"trim({quoted(name)})") for name in columns)).first()
+    evidence = rows.select(*(_evidence(F.trim(named(name))) for name in columns)).first()
     return {name: _narrowest_type(seen) for name, seen in zip(columns, evidence)}
 
 
@@ -69,3 +44,33 @@ def apply_inferred_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Convert text columns to the types that `infer_types` finds."""
     types = infer_types(rows, columns)
     return apply_casts(rows, [{"column": name, "to_type": types[name]} for name in columns])
+
+
+def _evidence(value: Column) -> Column:
+    """Aggregates over a column: the kinds of value seen, and the most digits around the point."""
+    is_real = value.try_cast("timestamp_ntz").isNotNull()
+    kind = (
+        F.when(value.isNull(), 0)
+        .when(matches(value, _PLAIN_NUMBER), _NUMBER)
+        .when(matches(value, _PLAIN_NUMBER + "[eE][+-]?[0-9]{1,2}"), _SCIENTIFIC)
+        .when(matches(value, _DATE) & is_real, _DAY)
+        .when(matches(value, _TIME) & is_real, _MOMENT)
+        .when(matches(value, "(?i)true|false"), _BOOLEAN)
+        .otherwise(_TEXT)
+    )
+    whole = F.substring_index(value, ".", 1)
+    return F.struct(
+        F.bit_or(kind).alias("kinds"),
+        F.max(F.length(F.ltrim(whole, F.lit("+-")))).alias("whole_digits"),
+        F.greatest(F.max(F.length(value) - F.length(whole) - 1), F.lit(0)).alias("decimals"),
+    )
+
+
+def _narrowest_type(seen: Row) -> str:
+    if seen.kinds == _NUMBER:
+        digits = seen.whole_digits + seen.decimals
+        if seen.decimals == 0 and digits <= 18:
+            return "bigint"
+        if digits <= 38:
+            return f"decimal({18 if digits <= 18 else 38},{seen.decimals})"
+    return _TYPE_OF_KINDS.get(seen.kinds, "string")

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesmelt.functions.sql import name_list
-from lakesmelt.session import checkpointed
+from lakesmelt.functions.basics import quoted
+from lakesmelt.scratch import checkpointed
 
 # Session setting: the most key hashes, of eight bytes each, that are ever broadcast.
 MAX_KEYS_SETTING = "spark.lakesmelt.keyFilter.maxKeys"
@@ -32,7 +32,7 @@ class KeyFilter:
         cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None
     ) -> KeyFilter | None:
         """A filter for the keys of the rows, or None if they are too many to broadcast."""
-        hashes = rows.selectExpr(f"xxhash64({name_list(keys)}) AS _key_hash")
+        hashes = rows.select(F.xxhash64(*map(quoted, keys)).alias("_key_hash"))
         if row_count is None:
             hashes, row_count = checkpointed(hashes.distinct())
         limit = int(rows.sparkSession.conf.get(MAX_KEYS_SETTING, str(_DEFAULT_MAX_KEYS)))
@@ -47,5 +47,5 @@ class KeyFilter:
         return self._joined(rows, "anti")
 
     def _joined(self, rows: DataFrame, how: str) -> DataFrame:
-        same_hash = F.expr(f"xxhash64({name_list(self.keys)}) = _key_hash")
+        same_hash = F.xxhash64(*map(quoted, self.keys)) == F.col("_key_hash")
         return rows.join(F.broadcast(self.hashes), same_hash, how)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lakesmelt.functions import paths
-from lakesmelt.functions.sql import literal, quoted, typed
-from lakesmelt.operators.columns import rename_columns, with_expressions
+from lakesmelt.functions.basics import constant, named, quoted, text_constant
+from lakesmelt.operators.columns import rename_columns
 from lakesmelt.run import Run, utc_now
 
 BRONZE_TAG = "BRONZE_OK"
@@ -41,12 +42,14 @@ def add_row_hash(
     Nulls are skipped, so `(null, 'a')` and `('a', null)` hash alike. Pass a `null_token` to stand
     in for null where that matters.
     """
-    hashed = rows.columns if columns is None else columns
-    texts = [f"CAST({quoted(column)} AS STRING)" for column in hashed]
-    if null_token is not None:
-        texts = [f"coalesce({text}, {literal(null_token)})" for text in texts]
-    joined = f"concat_ws({', '.join([literal('||'), *texts])})"
-    return with_expressions(rows, {name: f"sha2({joined}, 256)"})
+    types = dict(rows.dtypes)
+
+    def as_text(column: str) -> Column | str:
+        text = quoted(column) if types.get(column) == "string" else named(column).cast("string")
+        return text if null_token is None else F.coalesce(text, F.lit(null_token))
+
+    texts = map(as_text, rows.columns if columns is None else columns)
+    return rows.withColumn(name, F.sha2(F.concat_ws("||", *texts), 256))
 
 
 def keep_namesakes(rows: DataFrame) -> DataFrame:
@@ -62,30 +65,26 @@ def add_lineage(rows: DataFrame, run: Run, file_name: str | None = None) -> Data
     The name is the argument, or else comes from the rows' `file_name` or `file_path`, or from the
     file scan below them. The time is a constant, so a recomputed task writes the same rows.
     """
-    if file_name:
-        name = literal(file_name)
-    elif "file_name" in rows.columns:
-        name = "file_name"
-    elif "file_path" in rows.columns:
-        name = paths.file_name("file_path")
-    else:
-        name = "_metadata.file_name"
-    return with_expressions(
-        rows,
+    known = (name for name in ("file_name", "file_path") if name in rows.columns)
+    origin = F.lit(file_name) if file_name else paths.file_name(next(known, "_metadata.file_name"))
+    texts = {
+        "correlation_id": run.correlation_id,
+        "job_id": run.job_id,
+        "run_id": run.run_id,
+        "load_create_user_id": run.user_id,
+        "load_update_user_id": None,
+    }
+    return rows.withColumns(
         {
-            "file_name": name,
-            "correlation_id": typed(run.correlation_id, "string"),
-            "job_id": typed(run.job_id, "string"),
-            "run_id": typed(run.run_id, "string"),
-            "load_create_user_id": typed(run.user_id, "string"),
-            "load_update_user_id": typed(None, "string"),
-            "load_create_dtm": literal(utc_now()),
-            "load_update_dtm": typed(None, "timestamp_ntz"),
-        },
+            "file_name": origin,
+            **{name: text_constant(value) for name, value in texts.items()},
+            "load_create_dtm": constant(utc_now()),
+            "load_update_dtm": F.lit(None).cast("timestamp_ntz"),
+        }
     )
 
 
 def add_bronze_tags(rows: DataFrame) -> DataFrame:
     """Mark rows as landed in bronze, and when."""
-    tags = {"__bronze_load_ts": literal(utc_now()), "__bronze_tag": literal(BRONZE_TAG)}
-    return with_expressions(rows, tags)
+    tags = {"__bronze_load_ts": constant(utc_now()), "__bronze_tag": F.lit(BRONZE_TAG)}
+    return rows.withColumns(tags)

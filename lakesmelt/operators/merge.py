@@ -12,12 +12,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesmelt.errors import ConfigError
-from lakesmelt.functions.sql import name_list, quoted
-from lakesmelt.operators.columns import select_columns, union_by_name, with_expressions
+from lakesmelt.functions.basics import names_in, none_null, quoted
+from lakesmelt.operators.columns import select_columns, union_by_name
+from lakesmelt.operators.duplicates import deduplicate
 from lakesmelt.operators.key_filter import KeyFilter
 from lakesmelt.operators.skew import (
     HotKeys,
@@ -50,6 +51,9 @@ class Merge:
     match only with `nulls_match`. `update` applies to matched rows that meet `update_condition`,
     and `insert` to unmatched source rows. Each is `ALL`, a mapping from column to SQL, or None to
     do nothing.
+
+    With `latest_by`, only the source row that is greatest by these columns counts for each key.
+    Without it, a merge in which several source rows match one stored row is refused.
     """
 
     keys: Sequence[str] = ()
@@ -58,20 +62,28 @@ class Merge:
     update_condition: str | None = None
     insert: Clause = ALL
     nulls_match: bool = False
+    latest_by: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if not self.keys and not self.condition:
             raise ConfigError("A merge needs keys or a match condition.")
         if not self.update and not self.insert:
             raise ConfigError("A merge needs an update or an insert clause.")
+        if self.latest_by and not self.equal_columns:
+            raise ConfigError("A merge with latest_by needs keys.")
         for clause in (self.update, self.insert):
             if clause and clause != ALL and not isinstance(clause, Mapping):
                 raise ConfigError(f"A merge clause is {ALL!r} or a mapping, unlike {clause!r}.")
 
     @property
-    def match(self) -> str:
-        parts = (equal_keys(self.keys, self.nulls_match, (_TARGET, _SOURCE)), self.condition)
-        return " AND ".join(f"({part})" for part in parts if part)
+    def match(self) -> Column:
+        same_key = equal_keys(self.keys, self.nulls_match, (_TARGET, _SOURCE))
+        return same_key & F.expr(self.condition) if self.condition else same_key
+
+    @property
+    def is_upsert(self) -> bool:
+        """Whether every source row ends up in the table as it is."""
+        return self.update == self.insert == ALL and not self.update_condition
 
     @property
     def equal_columns(self) -> list[str]:
@@ -85,22 +97,38 @@ class Merge:
         terms = re.split(r"\bAND\b", self.condition, flags=re.IGNORECASE)
         return [found[2] for found in map(_SAME_COLUMN.fullmatch, terms) if found]
 
-    def values_for(self, column: str, source: DataFrame) -> set[str]:
-        """The SQL of every value that the clauses can put in a column, with names unquoted."""
-        updated = _assignments(self.update, source).get(column.lower())
-        inserted = _assignments(self.insert, source).get(column.lower(), (column, "NULL"))
-        given = filter(None, [updated, self.insert and inserted])
-        return {value.replace("`", "") for _, value in given}
+    def match_columns(self, rows: DataFrame) -> list[str]:
+        """The columns of either side on which a match may depend."""
+        text = " ".join([*map(quoted, self.keys), self.condition or ""])
+        return names_in(text, rows.columns) or rows.columns
+
+    def copies_from_source(self, column: str, source: DataFrame) -> bool:
+        """Whether the clauses put nothing in a column but the source's value of that name."""
+        own_value = f"{_SOURCE}.{column}".lower()
+
+        def value_in(clause: Clause, default: str) -> str:
+            values = {name.lower(): sql for name, sql in _assignments(clause, source).items()}
+            return values.get(column.lower(), default).replace("`", "").lower()
 
+        inserted = value_in(self.insert, "NULL") if self.insert else own_value
+        return value_in(self.update, own_value) == inserted == own_value
 
-def new_rows(source: DataFrame, merge: Merge) -> DataFrame:
-    """What the insert clause makes of source rows."""
-    return _selected(source.alias(_SOURCE), _assignments(merge.insert, source))
+    def latest_rows(self, source: DataFrame) -> DataFrame:
+        """The source rows that count; see `latest_by`. Rows that can match nothing all stay."""
+        if not self.latest_by:
+            return source
+        keys = self.equal_columns
+        return deduplicate(source, keys, self.latest_by, keep_null_keys=not self.nulls_match)
+
+    def new_rows(self, source: DataFrame) -> DataFrame:
+        """What the insert clause makes of source rows."""
+        values = _assignments(self.insert, source).items()
+        return source.alias(_SOURCE).select(*(F.expr(sql).alias(name) for name, sql in values))
 
 
 @dataclass(frozen=True)
 class MergeJoin:
-    """A merge of `source` into `target`, as DataFrames.
+    """A merge into `target`, as DataFrames. `source` is what `Merge.latest_rows` gives.
 
     The counts are upper bounds on their rows. They are optional, and save work where known.
     """
@@ -136,13 +164,12 @@ class MergeJoin:
         """
         if not self.merge.update or self._has_unique_source:
             return None
-        offered = self.source.groupBy(*map(quoted, self._match_columns(self.source)))
-        counted = offered.agg(F.expr("count(1) AS _offers")).alias(_SOURCE)
+        offered = self.source.groupBy(*map(quoted, self.merge.match_columns(self.source)))
         matches = (
             self._stored_values.alias(_TARGET)
-            .join(counted, F.expr(self.merge.match))
+            .join(offered.agg(F.count("*").alias("_offers")).alias(_SOURCE), self.merge.match)
             .groupBy(*(f"{_TARGET}.{quoted(name)}" for name in self._stored_values.columns))
-            .agg(F.expr("sum(_offers) AS source_rows"))
+            .agg(F.sum("_offers").alias("source_rows"))
             .where("source_rows > 1")
         )
         return None if matches.isEmpty() else matches
@@ -161,73 +188,65 @@ class MergeJoin:
 
     def inserted(self) -> DataFrame:
         """The rows that the insert clause makes of the unmatched source rows."""
+        # If the update clause has found both sides harmless, collapsing would only add a shuffle.
+        is_harmless = self.merge.update and self._has_unique_source and not self._hot_stored_keys
+        stored = self.candidates if is_harmless else self._stored_values
         hot, aliases = self._hot_keys(self.source, self.source_count), (_SOURCE, _TARGET)
-        stored, match = self._stored_values, self.merge.match
-        unmatched = salted_join(self.source, stored, hot, match, "anti", aliases)
-        return _selected(unmatched, _assignments(self.merge.insert, self.source))
+        unmatched = salted_join(self.source, stored, hot, self.merge.match, "anti", aliases)
+        return self.merge.new_rows(select_columns(unmatched, self.source.columns))
 
     def _updated(self) -> DataFrame:
         """Every candidate after the update clause."""
-        source = self.source
-        if not self._has_unique_source:
-            # Source rows with equal match values match nothing here, so one can stand for all.
-            source = _collapsed(source, self._match_columns(source))
-        marked = with_expressions(source, {"_matched": "true"})
-        hot, aliases = self._hot_keys(self.candidates, self.target_count), (_TARGET, _SOURCE)
+        # Source rows with equal match values match nothing here, so one can stand for all.
+        source = self.source if self._has_unique_source else self._collapsed(self.source)
+        marked = source.withColumn("_matched", F.lit(True))
+        hot, aliases = self._hot_stored_keys, (_TARGET, _SOURCE)
         joined = salted_join(self.candidates, marked, hot, self.merge.match, "left", aliases)
 
-        applies = f"_matched AND ({self.merge.update_condition or 'true'})"
-        columns = self.target.columns
-        results = {name.lower(): (name, f"{_TARGET}.{quoted(name)}") for name in columns}
-        for key, (new_name, new_value) in _assignments(self.merge.update, self.source).items():
-            name, old_value = results.get(key, (new_name, "NULL"))
-            results[key] = (name, f"IF({applies}, {new_value}, {old_value})")
-        return _selected(joined, results)
+        applies = F.col("_matched") & F.expr(self.merge.update_condition or "true")
+        stored_names = {name.lower(): name for name in self.target.columns}
+        results = {name: F.expr(f"{_TARGET}.{quoted(name)}") for name in self.target.columns}
+        for assigned, sql in _assignments(self.merge.update, self.source).items():
+            name = stored_names.get(assigned.lower(), assigned)
+            results[name] = F.when(applies, F.expr(sql)).otherwise(results.get(name)).alias(name)
+        return joined.select(*results.values())
 
     @cached_property
     def _has_unique_source(self) -> bool:
         """Whether the source alone shows that no match can be ambiguous."""
-        keys = [quoted(key) for key in self.merge.equal_columns]
-        if not keys:
-            return False
-        keyed = self.source if self.merge.nulls_match else self.source.dropna(subset=keys)
-        return keyed.groupBy(*keys).agg(F.expr("count(1) AS _n")).where("_n > 1").isEmpty()
+        keys = self.merge.equal_columns
+        if self.merge.latest_by or not keys:
+            return bool(keys)
+        keyed = self.source if self.merge.nulls_match else self.source.where(none_null(keys))
+        copies = keyed.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_copies"))
+        return copies.where("_copies > 1").isEmpty()
 
     @cached_property
     def _stored_values(self) -> DataFrame:
-        columns = self._match_columns(self.target)
-        return _collapsed(select_columns(self.candidates, columns), columns)
-
-    def _match_columns(self, rows: DataFrame) -> list[str]:
-        """The columns that a match may depend on: those whose name occurs in its text."""
-
-        def occurs(name: str) -> bool:
-            word = rf"(?<!\w){re.escape(name.replace('`', '``'))}(?!\w)"
-            return re.search(word, self.merge.match, re.IGNORECASE) is not None
+        columns = self.merge.match_columns(self.target)
+        return self._collapsed(select_columns(self.candidates, columns))
 
-        return list(filter(occurs, rows.columns)) or rows.columns
+    @cached_property
+    def _hot_stored_keys(self) -> HotKeys:
+        return self._hot_keys(self.candidates, self.target_count)
 
     def _hot_keys(self, rows: DataFrame, row_count: int | None) -> HotKeys:
         keys = self.merge.equal_columns
         return find_hot_keys(rows, keys, row_count) if keys else HotKeys((), {})
 
+    def _collapsed(self, rows: DataFrame) -> DataFrame:
+        """One row for each combination of match values."""
+        columns = self.merge.match_columns(rows)
+        if self.merge.equal_columns:
+            return rows.dropDuplicates(columns)
+        # Grouping by a hash as well makes the join shuffle this side afresh. Adaptive execution
+        # can split a skewed join only between two such shuffles.
+        hashed = rows.withColumn("_hash", F.xxhash64(*map(quoted, columns)))
+        return hashed.dropDuplicates([*columns, "_hash"]).drop("_hash")
 
-def _assignments(clause: Clause, source: DataFrame) -> dict[str, tuple[str, str]]:
-    """A clause's (column, SQL) pairs, under the column's lower-case name."""
-    if clause == ALL:
-        clause = {name: f"{_SOURCE}.{quoted(name)}" for name in source.columns}
-    return {name.lower(): (name, value) for name, value in (clause or {}).items()}
-
-
-def _selected(rows: DataFrame, assignments: Mapping[str, tuple[str, str]]) -> DataFrame:
-    return rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in assignments.values()))
 
-
-def _collapsed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row for each combination of the columns.
-
-    Grouping by their hash as well makes the following join shuffle this side afresh. Adaptive
-    execution can split a skewed join only between two such shuffles.
-    """
-    hashed = with_expressions(rows, {"_hash": f"xxhash64({name_list(columns)})"})
-    return hashed.dropDuplicates([*columns, "_hash"]).drop("_hash")
+def _assignments(clause: Clause, source: DataFrame) -> Mapping[str, str]:
+    """A clause as SQL for each column."""
+    if clause == ALL:
+        return {name: f"{_SOURCE}.{quoted(name)}" for name in source.columns}
+    return {name: str(sql) for name, sql in (clause or {}).items()}

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import hmac
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lakesmelt.errors import ConfigError
+from lakesmelt.functions.basics import named
 from lakesmelt.functions.masks import masked_columns
-from lakesmelt.functions.sql import literal, quoted
-from lakesmelt.operators.columns import Names, with_expressions
+from lakesmelt.operators.columns import Names
 from lakesmelt.settings import as_list
 
 _REDACTION_SETTING = "spark.sql.redaction.string.regex"
@@ -41,50 +42,45 @@ class ColumnCipher:
 
     def encrypt(self, rows: DataFrame, columns: Names) -> DataFrame:
         """Encrypt with a random nonce, so that not even equal values can be told."""
-        sealed = {name: self._sealed(name, "X''") for name in as_list(columns)}
-        return self._apply(rows, sealed)
+        return _replaced(rows, columns, self._sealed)
 
     def tokenize(self, rows: DataFrame, columns: Names) -> DataFrame:
         """Encrypt with a nonce derived from the value, so that tokens can be joined and counted."""
-        sealed = {name: self._sealed(name, self._nonce(name)) for name in as_list(columns)}
-        return self._apply(rows, sealed)
+        return _replaced(rows, columns, lambda name: self._sealed(name, self._nonce(name)))
 
     def reveal(self, rows: DataFrame, columns: Names) -> DataFrame:
         """Restore encrypted or tokenized columns."""
-        opened = {
-            name: f"CAST(aes_decrypt(unhex({quoted(name)}), {self._cipher_key(name)}) AS STRING)"
-            for name in as_list(columns)
-        }
-        return self._apply(rows, opened)
+        return _replaced(rows, columns, self._opened)
 
-    def _derived(self, purpose: str, column: str) -> bytes:
+    def _key(self, purpose: str, column: str) -> bytes:
         return hmac.digest(self.secret, f"{purpose}:{column}".encode(), "sha256")
 
-    def _cipher_key(self, column: str) -> str:
-        return literal(self._derived("cipher", column))
+    def _sealed(self, column: str, nonce: Column | None = None) -> Column:
+        key = F.lit(self._key("cipher", column))
+        return F.hex(F.aes_encrypt(_as_bytes(column), key, F.lit("GCM"), iv=nonce))
 
-    def _sealed(self, column: str, nonce: str) -> str:
-        key = self._cipher_key(column)
-        return f"hex(aes_encrypt({_as_bytes(column)}, {key}, 'GCM', 'DEFAULT', {nonce}))"
+    def _opened(self, column: str) -> Column:
+        key = F.lit(self._key("cipher", column))
+        return F.aes_decrypt(F.unhex(named(column)), key, F.lit("GCM")).cast("string")
 
-    def _nonce(self, column: str) -> str:
+    def _nonce(self, column: str) -> Column:
         """The first twelve bytes of the value's HMAC-SHA-256 (RFC 2104)."""
-        block = self._derived("nonce", column).ljust(64, b"\0")
+        block = self._key("nonce", column).ljust(64, b"\0")
         digest = _as_bytes(column)
         for pad in (0x36, 0x5C):
-            padded_key = literal(bytes(byte ^ pad for byte in block))
-            digest = f"unhex(sha2({padded_key} || {digest}, 256))"
-        return f"substr({digest}, 1, 12)"
-
-    @staticmethod
-    def _apply(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-        """Keys are constants of the plan, so Spark is told to blank them when it prints one."""
-        settings = rows.sparkSession.conf
-        redacted = settings.get(_REDACTION_SETTING, None)
-        if _PRINTED_KEY not in (redacted or ""):
-            settings.set(_REDACTION_SETTING, "|".join(filter(None, [redacted, _PRINTED_KEY])))
-        return with_expressions(rows, expressions)
-
-
-def _as_bytes(column: str) -> str:
-    return f"CAST(CAST({quoted(column)} AS STRING) AS BINARY)"
+            padded_key = F.lit(bytes(byte ^ pad for byte in block))
+            digest = F.unhex(F.sha2(F.concat(padded_key, digest), 256))
+        return digest.substr(1, 12)
+
+
+def _as_bytes(column: str) -> Column:
+    return named(column).cast("string").cast("binary")
+
+
+def _replaced(rows: DataFrame, columns: Names, new_value: Callable[[str], Column]) -> DataFrame:
+    """Keys are constants of the plan, so Spark is told to blank them when it prints one."""
+    settings = rows.sparkSession.conf
+    redacted = settings.get(_REDACTION_SETTING, None)
+    if _PRINTED_KEY not in (redacted or ""):
+        settings.set(_REDACTION_SETTING, "|".join(filter(None, [redacted, _PRINTED_KEY])))
+    return rows.withColumns({name: new_value(name) for name in as_list(columns)})

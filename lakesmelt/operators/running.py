@@ -9,16 +9,23 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from lakesmelt.functions.sql import literal_list, name_list, quoted
-from lakesmelt.operators.columns import Names, select_columns, with_expressions
+from lakesmelt.functions.basics import named, quoted, struct_of
+from lakesmelt.operators.columns import Names, select_columns
 from lakesmelt.operators.skew import HotKeys, find_hot_keys
 from lakesmelt.settings import Settings, as_list, choose
 
-# For each function, the aggregate that merges its results over several ranges.
-_MERGED_BY = {"sum": "sum", "count": "sum", "rank": "sum", "min": "min", "max": "max"}
+# For each function: its aggregate over rows, and the one that merges the results of ranges.
+_AGGREGATES = {
+    "sum": (F.sum, F.sum),
+    "count": (F.count, F.sum),
+    "rank": (F.count, F.sum),
+    "min": (F.min, F.min),
+    "max": (F.max, F.max),
+}
 
 
 @dataclass(frozen=True)
@@ -34,27 +41,36 @@ class RunningColumn:
     scope: str = "running"
 
     def __post_init__(self) -> None:
-        choose(self.function, _MERGED_BY, "running function")
+        choose(self.function, _AGGREGATES, "running function")
         scopes = ["running"] if self.function == "rank" else ["running", "group"]
         choose(self.scope, scopes, f"scope for {self.function}")
 
-    @property
-    def aggregate(self) -> str:
-        return "count(1)" if self.function == "rank" else f"{self.function}({self.expr})"
+    def total(self) -> Column:
+        of_rows, _ = _AGGREGATES[self.function]
+        return of_rows(F.expr("1" if self.function == "rank" else self.expr))
 
-    def over(self, partition: str, order: str) -> str:
+    def merged(self, totals: str) -> Column:
+        _, of_ranges = _AGGREGATES[self.function]
+        return of_ranges(totals)
+
+    def over(self, ordered: WindowSpec) -> Column:
         """The column as a plain window expression."""
         if self.function == "rank":
-            return f"CAST(rank() OVER (PARTITION BY {partition} ORDER BY {order}) AS BIGINT)"
-        end = "UNBOUNDED FOLLOWING" if self.scope == "group" else "CURRENT ROW"
-        frame = f"ORDER BY {order} RANGE BETWEEN UNBOUNDED PRECEDING AND {end}"
-        return f"{self.aggregate} OVER (PARTITION BY {partition} {frame})"
-
-    def continued(self, before: str, own: str) -> str:
-        """A result within a range, carried on from the result of the ranges before it."""
+            return F.rank().over(ordered).cast("bigint")
+        end = Window.unboundedFollowing if self.scope == "group" else Window.currentRow
+        return self.total().over(ordered.rangeBetween(Window.unboundedPreceding, end))
+
+    def continued(self, own: Column, offset: Column) -> Column:
+        """A row's result within its range, carried on from the range's `_range_offsets`."""
+        if self.scope == "group":
+            return F.when(F.col("_hot"), offset["whole"]).otherwise(own)
+        if self.function == "rank":
+            return F.zeroifnull(offset["before"]) + own
         if self.function in ("min", "max"):
-            return f"{'least' if self.function == 'min' else 'greatest'}({before}, {own})"
-        return f"coalesce({before} + {own}, {before}, {own})"
+            carried = (F.least if self.function == "min" else F.greatest)(offset["before"], own)
+        else:
+            carried = F.coalesce(offset["before"] + own, offset["before"], own)
+        return F.when(F.col("_tied"), offset["through"]).otherwise(carried)
 
 
 def add_running_columns(
@@ -62,75 +78,81 @@ def add_running_columns(
     partition_by: Names,
     order_by: str,
     columns: Iterable[RunningColumn | Settings],
-    row_count: int | None = None,
+    max_key_rows: int | None = None,
 ) -> DataFrame:
     """Add running columns per group, ordered by a number, date or time with nulls first.
 
     The results equal those of plain windows. Tied rows get equal values.
     """
-    keys, order = as_list(partition_by), quoted(order_by)
+    keys = as_list(partition_by)
     columns = [c if isinstance(c, RunningColumn) else RunningColumn(**c) for c in columns]
-    group = name_list(keys) or "true"
-    plain = with_expressions(rows, {column.name: column.over(group, order) for column in columns})
-    hot = find_hot_keys(rows, keys, row_count)
+    in_group = Window.partitionBy(*map(quoted, keys)).orderBy(quoted(order_by))
+    plain = rows.withColumns({column.name: column.over(in_group) for column in columns})
+    hot = find_hot_keys(rows, keys, max_key_rows)
     if not hot:
         return plain
 
-    ranged = _assign_ranges(with_expressions(rows, {"_group": f"struct({group})"}), hot, order_by)
-    salted = with_expressions(ranged, {"_salt": "pmod(spark_partition_id(), _salts)"})
-    joined = salted.join(_range_offsets(ranged, columns), ["_group", "_range", "_salt"], "left")
-    within = {f"_own_{i}": c.over("_group, _range, _salt", order) for i, c in enumerate(columns)}
-    types = dict(plain.dtypes)
-    results = {c.name: f"CAST({_result(c, i)} AS {types[c.name]})" for i, c in enumerate(columns)}
-    finished = with_expressions(with_expressions(joined, within), results)
-    return select_columns(finished, plain.columns)
+    ranged = _assign_ranges(rows, hot, order_by)
+    piece = ["_group", "_range", "_salt"]
+    salted = ranged.withColumn("_salt", F.pmod(F.spark_partition_id(), "_salts"))
+    joined = salted.join(_range_offsets(ranged, columns), piece, "left")
+    in_piece, types = Window.partitionBy(*piece).orderBy(quoted(order_by)), dict(plain.dtypes)
+    results = {
+        c.name: c.continued(c.over(in_piece), F.col(f"_offset_{i}")).cast(types[c.name])
+        for i, c in enumerate(columns)
+    }
+    return select_columns(joined.withColumns(results), plain.columns)
 
 
 def _assign_ranges(rows: DataFrame, hot: HotKeys, order_by: str) -> DataFrame:
-    """Number the ranges of hot groups in order, cutting at quantiles of the order column.
+    """Number the ranges of hot groups in order; any other group is one range.
 
     Rows between two cuts get an even number. Rows on a cut, and nulls, get an odd one. A value
     shared by very many rows is always a cut, and as the rows of an odd range are all tied, they
     can be spread over `_salts` tasks.
     """
-    order, order_type = quoted(order_by), dict(rows.dtypes)[order_by]
-    parts = sum(hot.tasks.values())
-    fractions = literal_list(part / parts for part in range(1, parts))
-    quantiles = f"percentile_approx({order}, array({fractions}), {max(10 * parts, 1000)})"
-    found = rows.where(hot.is_hot).selectExpr(f"CAST({quantiles} AS ARRAY<STRING>)").first()[0]
-    cuts = f"CAST(array({literal_list(found or [])}) AS ARRAY<{order_type}>)"
-    cuts = f"sort_array(array_distinct({cuts}))"
-
-    strides = literal_list(1 << bit for bit in reversed(range(parts.bit_length())))
-    bisect = f"(at, stride) -> IF(get({cuts}, at + stride - 1) < {order}, at + stride, at)"
-    number = f"at -> 2 * at + IF(get({cuts}, at) = {order}, 1, 0)"
-    search = f"aggregate(array({strides}), 0, {bisect}, {number})"
-    rows = with_expressions(rows, {"_hot": hot.is_hot})
-    numbered = f"CASE WHEN NOT _hot THEN 0 WHEN {order} IS NULL THEN -1 ELSE {search} END"
-    rows = with_expressions(rows, {"_range": numbered})
-    rows = with_expressions(rows, {"_tied": "_range & 1 = 1"})
-    return with_expressions(rows, {"_salts": f"IF(_tied, {hot.task_count}, 1)"})
+    order, parts = named(order_by), sum(hot.tasks.values())
+    cuts = _quantiles(rows.where(hot.is_hot), order_by, parts)
+    strides = F.lit([1 << bit for bit in reversed(range(parts.bit_length()))])
+    binary_search = F.aggregate(
+        strides,
+        F.lit(0),
+        lambda at, stride: F.when(F.get(cuts, at + stride - 1) < order, at + stride).otherwise(at),
+        lambda at: 2 * at + F.get(cuts, at).eqNullSafe(order).cast("int"),
+    )
+    number = F.when(~F.col("_hot"), 0).when(order.isNull(), -1).otherwise(binary_search)
+    return (
+        rows.withColumn("_group", struct_of(hot.keys) if hot.keys else F.lit(True))
+        .withColumn("_hot", hot.is_hot)
+        .withColumn("_range", number)
+        .withColumn("_tied", F.pmod("_range", F.lit(2)) == 1)
+        .withColumn("_salts", F.when(F.col("_tied"), hot.task_count).otherwise(1))
+    )
+
+
+def _quantiles(rows: DataFrame, column: str, parts: int) -> Column:
+    """A constant array of the distinct values that cut a column into about equal parts.
+
+    They are fetched as text, which unlike a Python value can hold any date or time.
+    """
+    fractions = F.lit([part / parts for part in range(1, parts)])
+    found = F.array_distinct(F.percentile_approx(quoted(column), fractions, max(10 * parts, 1000)))
+    as_text = rows.select(found.cast("array<string>")).first()[0] or []
+    return F.sort_array(F.lit(as_text).cast(ArrayType(rows.schema[column].dataType)))
 
 
 def _range_offsets(ranged: DataFrame, columns: Sequence[RunningColumn]) -> DataFrame:
     """Per range of a hot group: each column's value before it, through it and over the group."""
-    totals = (F.expr(f"{column.aggregate} AS _total_{i}") for i, column in enumerate(columns))
+    totals = (column.total().alias(f"_total_{i}") for i, column in enumerate(columns))
     ranges = ranged.where("_hot").groupBy("_group", "_range", "_salts").agg(*totals)
-    frames = {"before": "1 PRECEDING", "through": "CURRENT ROW", "whole": "UNBOUNDED FOLLOWING"}
+    in_order = Window.partitionBy("_group").orderBy("_range")
+    ends = {"before": -1, "through": Window.currentRow, "whole": Window.unboundedFollowing}
+    frames = {name: in_order.rowsBetween(Window.unboundedPreceding, ends[name]) for name in ends}
     offsets = {
-        f"_{name}_{i}": f"{_MERGED_BY[column.function]}(_total_{i}) OVER "
-        f"(PARTITION BY _group ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
+        f"_offset_{i}": F.struct(
+            *(column.merged(f"_total_{i}").over(frames[name]).alias(name) for name in frames)
+        )
         for i, column in enumerate(columns)
-        for name, end in frames.items()
     }
-    return with_expressions(ranges, offsets).selectExpr(
-        "_group", "_range", "explode(sequence(0, _salts - 1)) AS _salt", *offsets
-    )
-
-
-def _result(column: RunningColumn, i: int) -> str:
-    if column.scope == "group":
-        return f"IF(_hot, _whole_{i}, _own_{i})"
-    if column.function == "rank":
-        return f"coalesce(_before_{i}, 0) + _own_{i}"
-    return f"IF(_tied, _through_{i}, {column.continued(f'_before_{i}', f'_own_{i}')})"
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
+    return ranges.withColumns(offsets).select("_group", "_range", every_salt, *offsets)

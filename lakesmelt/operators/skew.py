@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakesmelt.functions.sql import literal_list, quoted
+from lakesmelt.functions.basics import all_of, quoted
 from lakesmelt.session import task_slots
 
 # Session setting: a key with no more rows than this is never worth splitting.
@@ -20,7 +20,8 @@ _DEFAULT_MIN_ROWS = 100_000
 # Keys are counted in this many hash buckets, which bounds the result however many keys there are.
 _BUCKETS = 65_536
 
-_SALT = "_salt"
+# A bucket that is not this many times the average one holds many ordinary keys and no hot one.
+_MIN_BUCKET_RATIO = 8
 
 
 @dataclass(frozen=True)
@@ -33,44 +34,44 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.tasks)
 
-    @property
-    def is_hot(self) -> str:
-        """SQL for whether a row's key is hot."""
-        return f"({_bucket(self.keys)} IN ({literal_list(self.tasks)}))"
+    @cached_property
+    def is_hot(self) -> Column:
+        return _bucket(self.keys).isin(*self.tasks)
 
-    @property
-    def task_count(self) -> str:
-        """SQL for the number of tasks over which a row's key is spread."""
-        tasks = f"map({literal_list(chain.from_iterable(self.tasks.items()))})"
-        return f"IF({self.is_hot}, {tasks}[{_bucket(self.keys)}], 1)"
+    @cached_property
+    def task_count(self) -> Column:
+        """The number of tasks over which a row's key is spread."""
+        tasks = F.map_from_arrays(F.lit(list(self.tasks)), F.lit(list(self.tasks.values())))
+        return F.when(self.is_hot, tasks[_bucket(self.keys)]).otherwise(1)
 
 
-def _bucket(keys: Sequence[str]) -> str:
-    return f"CAST(pmod(xxhash64({', '.join(map(quoted, keys)) or 0}), {_BUCKETS}) AS INT)"
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.hash(*map(quoted, keys)), F.lit(_BUCKETS)) if keys else F.lit(0)
 
 
 def min_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], max_key_rows: int | None = None) -> HotKeys:
     """Count rows by hashed key, in one pass that reads only the key columns.
 
-    The pass is skipped when a known `row_count` is too small for any key to be hot.
+    `max_key_rows` is any known bound on the rows of one key, such as the number of all rows. The
+    pass is skipped when that is too small for a key to be hot.
     """
     spark = rows.sparkSession
     floor = min_hot_rows(spark)
-    if row_count is not None and row_count <= floor:
+    if max_key_rows is not None and max_key_rows <= floor:
         return HotKeys(keys, {})
-    sizes = rows.groupBy(F.expr(f"{_bucket(keys)} AS bucket")).agg(F.expr("count(1) AS size"))
+    buckets = rows.select(_bucket(keys).alias("bucket")).groupBy("bucket").count()
     seen = Observation()
-    large = sizes.observe(seen, F.expr("sum(size) AS total")).where(f"size > {floor}").collect()
+    counted = buckets.observe(seen, F.sum("count").alias("total"))
+    large = counted.where(F.col("count") > floor).collect()
     if not large:
         return HotKeys(keys, {})
     total = seen.get["total"]
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_slots(spark))
-    share = total / tasks
-    limit = max(share, 8 * total / _BUCKETS)
+    share = total / max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_slots(spark))
+    limit = max(share, _MIN_BUCKET_RATIO * total / _BUCKETS)
     hot = {bucket: math.ceil(2 * size / share) for bucket, size in large if size > limit}
     return HotKeys(keys, hot)
 
@@ -79,22 +80,21 @@ def salted_join(
     left: DataFrame,
     right: DataFrame,
     hot: HotKeys,
-    condition: str,
-    how: str,
+    condition: Column,
+    how: str = "inner",
     aliases: tuple[str, str] = ("l", "r"),
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the left side's hot keys over many tasks.
 
-    `condition` is SQL over the two `aliases` and must require `hot.keys` to be equal. Right rows
+    `condition` refers to the two `aliases` and must require `hot.keys` to be equal. Right rows
     are repeated only for hot keys. A left row is salted by the partition it arrives in, which
     spreads even exact copies and gives the same salt again when a lost task is recomputed.
     """
-    left_name, right_name = aliases
     if hot and hash_alike(left, right, hot.keys):
-        left = left.withColumn(_SALT, F.expr(f"pmod(spark_partition_id(), {hot.task_count})"))
-        right = right.withColumn(_SALT, F.expr(f"explode(sequence(0, {hot.task_count} - 1))"))
-        condition = f"({condition}) AND {left_name}.{_SALT} = {right_name}.{_SALT}"
-    return left.alias(left_name).join(right.alias(right_name), F.expr(condition), how)
+        left = left.withColumn("_salt", F.pmod(F.spark_partition_id(), hot.task_count))
+        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.task_count - 1)))
+        condition = condition & equal_keys(["_salt"], aliases=aliases)
+    return left.alias(aliases[0]).join(right.alias(aliases[1]), condition, how)
 
 
 def hash_alike(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
@@ -108,11 +108,10 @@ def hash_alike(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
 
 def equal_keys(
     keys: Sequence[str], nulls_match: bool = False, aliases: tuple[str, str] = ("l", "r")
-) -> str:
-    """SQL that compares the key columns of two aliased sides."""
-    equals = "<=>" if nulls_match else "="
-    pairs = (f"{aliases[0]}.{key} {equals} {aliases[1]}.{key}" for key in map(quoted, keys))
-    return " AND ".join(pairs)
+) -> Column:
+    """Whether two aliased sides agree in the key columns."""
+    pairs = ([F.col(f"{alias}.{quoted(key)}") for alias in aliases] for key in keys)
+    return all_of(one.eqNullSafe(other) if nulls_match else one == other for one, other in pairs)
 
 
 def lookup(
@@ -121,11 +120,11 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     nulls_match: bool = False,
-    row_count: int | None = None,
+    max_key_rows: int | None = None,
 ) -> DataFrame:
     """Add the other columns of `entries`, which has one row per key, to the rows with that key."""
-    hot = find_hot_keys(rows, keys, row_count)
+    hot = find_hot_keys(rows, keys, max_key_rows)
     joined = salted_join(rows, entries, hot, equal_keys(keys, nulls_match), how)
     added = [name for name in entries.columns if name not in keys]
     own = (f"l.{quoted(name)}" for name in rows.columns if name not in added)
-    return joined.selectExpr(*own, *(f"r.{quoted(name)}" for name in added))
+    return joined.select(*own, *(f"r.{quoted(name)}" for name in added))

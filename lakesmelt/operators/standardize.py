@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from lakesmelt.functions.sql import quoted
-from lakesmelt.operators.columns import Names, present, rename_columns, with_expressions
+from lakesmelt.functions.basics import quoted
+from lakesmelt.operators.columns import Names, present, rename_columns
 from lakesmelt.operators.lineage import LINEAGE_COLUMNS
 from lakesmelt.settings import choose, is_on
 
@@ -36,14 +37,14 @@ def standardize(
         if isinstance(field.dataType, StringType) and field.name not in LINEAGE_COLUMNS
     ]
     passes = [
-        (case, all_text if case != "none" else None),
-        ("trim", all_text if is_on(trim_strings) else None),
-        ("trim", strip_whitespace),
-        ("lower", lowercase),
-        ("upper", uppercase),
+        (F.lower if case == "lower" else F.upper, all_text if case != "none" else None),
+        (F.trim, all_text if is_on(trim_strings) else None),
+        (F.trim, strip_whitespace),
+        (F.lower, lowercase),
+        (F.upper, uppercase),
     ]
-    expressions: dict[str, str] = {}
+    changed: dict[str, Column] = {}
     for function, names in passes:
         for name in present(rows, names):
-            expressions[name] = f"{function}({expressions.get(name, quoted(name))})"
-    return with_expressions(rows, expressions)
+            changed[name] = function(changed.get(name, quoted(name)))
+    return rows.withColumns(changed)

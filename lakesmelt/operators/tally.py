@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -15,10 +15,10 @@ class Tally:
     def __init__(self) -> None:
         self._observations: list[Observation] = []
 
-    def watch(self, rows: DataFrame, name: str, aggregate: str) -> DataFrame:
+    def watch(self, rows: DataFrame, name: str, aggregate: Column) -> DataFrame:
         """The same rows; `aggregate` over them is added to the count `name`."""
         self._observations.append(Observation())
-        return rows.observe(self._observations[-1], F.expr(f"coalesce({aggregate}, 0) AS {name}"))
+        return rows.observe(self._observations[-1], F.coalesce(aggregate, F.lit(0)).alias(name))
 
     def totals(self) -> Counter[str]:
         """The counts. This waits for an action to have computed the watched rows."""

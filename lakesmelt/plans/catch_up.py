@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from lakesmelt.functions.sql import literal, quoted
+from lakesmelt.functions.basics import constant, named
 from lakesmelt.operators.merge import Merge
 from lakesmelt.tables import Table
 
@@ -19,10 +19,11 @@ def merge_deliveries(
     Each merge meets the table that the last one left. The table itself records which deliveries it
     holds, so a later call takes up only the others.
     """
-    column = quoted(delivery)
+    column = named(delivery)
     # One row for each merge that is to run.
-    deliveries = [row[0] for row in changes.selectExpr(column).distinct().sort(column).collect()]
+    deliveries = [value for (value,) in changes.select(column).distinct().collect()]
+    deliveries.sort(key=lambda value: (value is not None, value))
     pending = [value for value in deliveries if not table.holds(f"{delivery}={value}")][:stop_after]
     for value in pending:
-        table.merge(changes.where(f"{column} <=> {literal(value)}"), merge, f"{delivery}={value}")
+        table.merge(changes.where(column.eqNullSafe(constant(value))), merge, f"{delivery}={value}")
     return pending

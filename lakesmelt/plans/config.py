@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
-import yaml
-
 from lakesmelt.errors import ConfigError
 from lakesmelt.functions.masks import MASKS
 from lakesmelt.operators.merge import Merge
@@ -16,6 +15,11 @@ from lakesmelt.plans.steps import Transform, ordered_steps
 from lakesmelt.settings import Settings, as_list, choose, is_on, require
 from lakesmelt.sources.readers import file_format
 
+try:
+    import yaml
+except ImportError:
+    yaml = None
+
 SOURCE_TYPES = ("file", "table", "delta_table")
 WRITE_MODES = ("append", "overwrite", "merge")
 AUDIT_SCOPES = ("table", "write")
@@ -24,13 +28,16 @@ _MERGE_CLAUSES = ("update", "update_condition", "insert", "nulls_match")
 
 
 def load_config(path: str | os.PathLike, variables: Mapping[str, str] | None = None) -> Settings:
-    """Read a YAML config, with each variable's value for its `${name}`."""
+    """Read a YAML or JSON config, with each variable's value for its `${name}`."""
     if not Path(path).is_file():
         raise ConfigError(f"Config file {path} does not exist.")
     text = Path(path).read_text(encoding="utf-8")
     for name, value in (variables or {}).items():
         text = text.replace("${" + name + "}", value)
-    sections = yaml.safe_load(text)
+    is_json = Path(path).suffix.lower() == ".json"
+    if yaml is None and not is_json:
+        raise ConfigError(f"Reading {path} needs PyYAML; install it, or use a JSON config.")
+    sections = json.loads(text) if is_json else yaml.safe_load(text)
     if not isinstance(sections, Mapping):
         raise ConfigError(f"Config file {path} has no sections.")
     return sections
@@ -132,8 +139,8 @@ class LayerConfig:
     def merge(self) -> Merge:
         destination = self.destination
         clauses = {name: destination[name] for name in _MERGE_CLAUSES if name in destination}
-        keys = as_list(destination.get("merge_keys"))
-        return Merge(keys, destination.get("merge_condition"), **clauses)
+        keys, latest_by = (as_list(destination.get(name)) for name in ("merge_keys", "latest_by"))
+        return Merge(keys, destination.get("merge_condition"), latest_by=latest_by, **clauses)
 
     def masks(self) -> dict[str, str]:
         return masks_of(self._section("security").get("masking"))

@@ -10,10 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmelt.functions import paths
-from lakesmelt.functions.sql import literal
+from lakesmelt.functions.basics import all_of, constant, none_null
 from lakesmelt.operators.casts import apply_casts
-from lakesmelt.operators.columns import with_expressions
-from lakesmelt.operators.duplicates import deduplicate
 from lakesmelt.operators.merge import Merge
 from lakesmelt.run import utc_now
 from lakesmelt.session import no_rows
@@ -49,8 +47,8 @@ def read_uploads(
     columns = FEED_KEY + FEED_SETTINGS
     rows = read_config_csv(spark, path, columns)
     for name, value in (variables or {}).items():
-        replacement = f"{literal('${' + name + '}')}, {literal(value)}"
-        rows = with_expressions(rows, {each: f"replace({each}, {replacement})" for each in columns})
+        old, new = F.lit("${" + name + "}"), F.lit(value)
+        rows = rows.withColumns({column: F.replace(column, old, new) for column in columns})
     switches = [{"column": name, "to_type": "boolean", "mode": "strict"} for name in _SWITCHES]
     return apply_casts(rows, switches)
 
@@ -60,45 +58,52 @@ def upsert_file_config(lake: Lake, uploads: DataFrame) -> Upsert:
 
     Stored rows keep their id, and none is deleted.
     """
-    table, now = lake.table(lake.system.file_config), literal(utc_now())
+    table, now = lake.table(lake.system.file_config), constant(utc_now())
     if not table.exists():
         table.append(no_rows(lake.spark, CONFIG_COLUMNS))
-    before = table.read().selectExpr("config_id", "true AS was_stored")
+    before = table.read().select("config_id", F.lit(True).alias("was_stored"))
 
-    required = (name for name in FEED_KEY + FEED_SETTINGS if name not in _OPTIONAL)
-    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in required)
-    rejected = uploads.where(f"NOT ({is_complete})")
-    count, first_row = rejected.selectExpr("count(1)", "min(row_no)").first()
+    is_complete = none_null(name for name in FEED_KEY + FEED_SETTINGS if name not in _OPTIONAL)
+    rejected = uploads.where(~is_complete)
+    count, first_row = rejected.select(F.count("*"), F.min("row_no")).first()
     if count:
         logger.warning("Rejected %d incomplete config row(s), from row %d on.", count, first_row)
 
-    values = {name: f"src.{name}" for name in FEED_KEY + FEED_SETTINGS} | {"updated_ts": now}
+    values = {name: f"src.{name}" for name in (*FEED_KEY, *FEED_SETTINGS, "updated_ts")}
+    with_new_id = {"config_id": "uuid()", **values}
     table.merge(
-        deduplicate(uploads.where(is_complete), FEED_KEY, "row_no"),
-        Merge(FEED_KEY, update=values, insert={"config_id": "uuid()", **values}),
+        uploads.where(is_complete).withColumn("updated_ts", now),
+        Merge(FEED_KEY, update=values, insert=with_new_id, latest_by=["row_no"]),
+    )
+    action = (
+        F.when(F.isnull("was_stored"), "inserted")
+        .when(F.col("updated_ts") == now, "updated")
+        .otherwise("kept")
     )
-    action = f"""CASE
-        WHEN was_stored IS NULL THEN 'inserted'
-        WHEN updated_ts = {now} THEN 'updated'
-        ELSE 'kept' END"""
     after = table.read().join(before, "config_id", "left")
-    return Upsert(after.withColumn("action", F.expr(action)).drop("was_stored"), rejected)
+    return Upsert(after.withColumn("action", action).drop("was_stored"), rejected)
 
 
 def active_feeds(config: DataFrame, category: str = "", subcategory: str = "") -> DataFrame:
     """The active rows of a category and subcategory; an empty one means all."""
     wanted = {"category": category, "subcategory": subcategory}
-    conditions = (f"{name} = {literal(value)}" for name, value in wanted.items() if value)
-    return config.where(" AND ".join(["is_active", *conditions]))
+    is_wanted = all_of(F.col(name) == value for name, value in wanted.items() if value)
+    return config.where(F.col("is_active") & is_wanted)
+
+
+def with_source_folder(feeds: DataFrame) -> DataFrame:
+    """Add `source`, the folder in or below which a feed's files lie."""
+    return feeds.withColumn("source", paths.folder_of("source_path"))
 
 
 def covered_files(files: DataFrame, feeds: DataFrame) -> DataFrame:
     """Each file with each feed that covers it: below its folder, and fitting its name pattern.
 
-    A file meets only the feeds of the few folders above it, through an equality join.
+    A file meets only the feeds of the `source` folder that it was listed under, or else of the few
+    folders above it. So this is an equality join, however many feeds there are.
     """
-    below = files.selectExpr("*", f"explode({paths.folder_prefixes('file_path')}) AS _folder")
-    located = feeds.selectExpr("*", f"{paths.folder_prefix('source_path')} AS _folder")
+    if "source" not in files.columns:
+        files = files.withColumn("source", F.explode(paths.folders_above("file_path")))
     fits = paths.fits_pattern(paths.file_name("file_path"), "file_pattern")
-    pairs = below.join(located, "_folder").where(f"startswith(file_path, source_path) AND {fits}")
-    return pairs.drop("_folder")
+    pairs = files.join(with_source_folder(feeds), "source").drop("source")
+    return pairs.where(F.startswith("file_path", "source_path") & fits)

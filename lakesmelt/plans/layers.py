@@ -9,9 +9,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import chain, count
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakesmelt.audit.history import (
     SUCCESS,
@@ -21,7 +23,6 @@ from lakesmelt.audit.history import (
     reconcile_table,
 )
 from lakesmelt.errors import ConfigError
-from lakesmelt.functions.sql import literal
 from lakesmelt.operators import lineage
 from lakesmelt.operators.columns import move_to_end, select_columns
 from lakesmelt.operators.protection import mask_columns
@@ -31,7 +32,7 @@ from lakesmelt.plans.steps import SHUFFLING_STEPS, StepContext, apply_steps
 from lakesmelt.quality.reports import QualityReport
 from lakesmelt.quality.rules import annotate, passed_rows, validate_rules
 from lakesmelt.run import Run
-from lakesmelt.session import materialized
+from lakesmelt.scratch import materialized, scratch_scope
 from lakesmelt.settings import Settings, is_on, require
 from lakesmelt.sources.discovery import discover
 from lakesmelt.sources.readers import read_files
@@ -110,6 +111,7 @@ class LayerLoad:
             rows = self.lake.read(source["table"])
         return None if rows.isEmpty() else rows
 
+    @scratch_scope()
     def process(self, rows: DataFrame | None) -> Write | None:
         """Transform, check, store, export and audit the rows."""
         if rows is None:
@@ -178,7 +180,7 @@ class LayerLoad:
         report.store(mask_columns(annotated, masks), self._write_id)
         if not self.config.quarantines:
             return rows
-        return passed_rows(self._tally.watch(annotated, "records_rejected", "count(dq_errors)"))
+        return passed_rows(self._tally.watch(annotated, "records_rejected", F.count("dq_errors")))
 
     def _store(self, rows: DataFrame) -> Write | None:
         if self.config.mode == "append":
@@ -191,31 +193,35 @@ class LayerLoad:
     def _export(self) -> None:
         """Write the table, as readers see it, to a new folder named after the run."""
         export = self.config.destination.get("export")
-        if export:
-            require(export, "An export", "path")
-            folder = Location.of(self.lake.spark, export["path"]) / quote(self.run.run_id, safe="")
-            writer = self._table.read().write.options(**export.get("options", {}))
-            writer.save(folder.uri, export.get("format", "parquet"), "errorifexists")
+        if not export:
+            return
+        require(export, "An export", "path")
+        root, name = Location.of(self.lake.spark, export["path"]), quote(self.run.run_id, safe="")
+        names = chain([name], (f"{name}-{number}" for number in count(2)))
+        folder = next(root / each for each in names if not (root / each).exists())
+        writer = self._table.read().write.options(**export.get("options", {}))
+        writer.save(folder.uri, export.get("format", "parquet"), "errorifexists")
 
     def _audit_files(self, rows: DataFrame, write: Write) -> None:
         """Compare each file's rows in the source with those that this run stored.
 
-        A plain write cannot invent rows. So if it stored as many as were counted on the way in,
-        every file is complete, and the raw files need not be read a second time.
+        Most writes are meant to store every row. If just as many are read back as were counted on
+        the way in, every file is complete, and the raw files need not be read a second time.
         """
-        stored = write.read_back()
-        if write.source is not None:
-            rows = write.source
-        is_plain = self.config.mode != "merge" and not self._table.is_partitioned()
-        if is_plain and stored.count() == write.row_count:
+        is_merge, stored = self.config.mode == "merge", write.read_back()
+        if is_merge or write.row_count != write.source_count:
+            stored = stored.where(F.col("run_id") == self.run.run_id)
+        keeps_every_row = not is_merge or self.config.merge().is_upsert
+        if keeps_every_row and stored.count() == write.source_count:
             outcomes = complete_files(stored, "file_path")
         else:
-            own_rows = stored.where(f"run_id = {literal(self.run.run_id)}")
-            outcomes = reconcile_files(rows, own_rows, "file_path")
+            outcomes = reconcile_files(rows, stored, "file_path")
         self._auditor.record(outcomes, self._write_id)
 
     def _audit_run(self, write: Write) -> None:
-        whole_table = self.config.audit_scope == "table"
-        stored = self._table.read() if whole_table else write.read_back()
+        if self.config.audit_scope == "table":
+            outcome = reconcile_table(self._table.read(), write.source_count)
+        else:
+            outcome = reconcile_table(write.read_back(), write.row_count)
         counts = {} if write.is_replay else self._tally.totals()
-        self._auditor.record(reconcile_table(stored, write.row_count), self._write_id, **counts)
+        self._auditor.record(outcome, self._write_id, **counts)

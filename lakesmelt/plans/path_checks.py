@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmelt.functions import paths
-from lakesmelt.functions.sql import literal, literal_list
 from lakesmelt.operators.columns import union_by_name
 from lakesmelt.operators.skew import lookup
 from lakesmelt.session import local_rows
@@ -24,20 +23,15 @@ ENVIRONMENTS = ("dev", "beta", "prod")
 def read_path_configs(spark: SparkSession, files: Mapping[tuple[str, str], str]) -> DataFrame:
     """Read the `SourcePath` column of a CSV file for each (env, config name)."""
     configs = (
-        read_config_csv(spark, path, ["SourcePath"]).selectExpr(
-            f"{literal(env)} AS env",
-            f"{literal(name)} AS config_name",
-            "row_no",
-            "SourcePath AS source_path",
-        )
+        read_config_csv(spark, path, ["SourcePath"]).select(F.lit(env), F.lit(name), "*")
         for (env, name), path in files.items()
     )
-    return union_by_name(*configs)
+    return union_by_name(*(c.toDF("env", "config_name", "row_no", "source_path") for c in configs))
 
 
 def _normalized(configs: DataFrame, environments: Sequence[str]) -> DataFrame:
-    return configs.where(f"env IN ({literal_list(environments)})").selectExpr(
-        "env", "config_name", "row_no", f"{paths.normalized('source_path')} AS path"
+    return configs.where(F.col("env").isin(*environments)).select(
+        "env", "config_name", "row_no", paths.normalized("source_path").alias("path")
     )
 
 
@@ -45,56 +39,51 @@ def _path_usage(configs: DataFrame, environments: Sequence[str]) -> DataFrame:
     """Per environment and path, null for blank ones: how often each config has it, and where."""
     usage = []
     for name in ("event", "manual"):
-        usage.append(f"count_if(config_name = '{name}') AS {name}_rows")
-        usage.append(f"min(IF(config_name = '{name}', row_no, NULL)) AS {name}_row_no")
-    return _normalized(configs, environments).groupBy("env", "path").agg(*map(F.expr, usage))
+        row_no = F.when(F.col("config_name") == name, F.col("row_no"))
+        usage += [F.count(row_no).alias(f"{name}_rows"), F.min(row_no).alias(f"{name}_row_no")]
+    return _normalized(configs, environments).groupBy("env", "path").agg(*usage)
 
 
 def shared_paths(configs: DataFrame, environments: Sequence[str] = ENVIRONMENTS) -> DataFrame:
     """The paths in both configs of an environment, with their first row in each."""
     usage = _path_usage(configs, environments)
-    shared = usage.where("path IS NOT NULL AND event_rows > 0 AND manual_rows > 0")
-    return shared.select("env", "path", "event_row_no", "manual_row_no")
+    return usage.select("env", "path", "event_row_no", "manual_row_no").dropna()
 
 
 def faulty_rows(configs: DataFrame, environments: Sequence[str] = ENVIRONMENTS) -> DataFrame:
     """The rows whose path is `blank`, or a `duplicate` of an earlier row of their config."""
     rows, key = _normalized(configs, environments), ["env", "config_name", "path"]
-    repeated = (
-        rows.groupBy(*key)
-        .agg(F.expr("IF(count(1) > 1, min(row_no), NULL) AS first_row_no"))
-        .where("first_row_no IS NOT NULL")
-    )
-    fault = "IF(path IS NULL, 'blank', 'duplicate') AS fault"
+    first_of_several = F.when(F.count("*") > 1, F.min("row_no")).alias("first_row_no")
+    repeated = rows.groupBy(*key).agg(first_of_several).dropna()
+    fault = F.when(F.isnull("path"), "blank").otherwise("duplicate").alias("fault")
     return (
         lookup(rows, repeated, key)
         .where("path IS NULL OR row_no > first_row_no")
-        .selectExpr("env", "config_name", "row_no", fault, "path", "first_row_no")
+        .select("env", "config_name", "row_no", fault, "path", "first_row_no")
     )
 
 
 def release_gate(configs: DataFrame, environments: Sequence[str] = ENVIRONMENTS) -> DataFrame:
     """A row per environment, even one without configs: its fault counts and whether it `passed`."""
-    counts = {
-        "event_paths": "count_if(path IS NOT NULL AND event_rows > 0)",
-        "manual_paths": "count_if(path IS NOT NULL AND manual_rows > 0)",
-        "blank_rows": "sum(IF(path IS NULL, event_rows + manual_rows, 0))",
-        "duplicate_paths": "sum(IF(path IS NULL, 0, INT(event_rows > 1) + INT(manual_rows > 1)))",
-        "shared_paths": "count_if(path IS NOT NULL AND event_rows > 0 AND manual_rows > 0)",
-    }
     every_environment = local_rows(
-        configs.sparkSession,
-        ({"env": env, "event_rows": 0, "manual_rows": 0} for env in environments),
-        "env string, event_rows bigint, manual_rows bigint",
+        configs.sparkSession, ({"env": env} for env in environments), "env string"
     )
-    passed = """event_paths > 0 AND manual_paths > 0
-        AND blank_rows + duplicate_paths + shared_paths = 0"""
-    return (
+    is_path, event, manual = F.isnotnull("path"), F.col("event_rows"), F.col("manual_rows")
+    repeats = F.count_if(is_path & (event > 1)) + F.count_if(is_path & (manual > 1))
+    counts = (
         union_by_name(_path_usage(configs, environments), every_environment)
         .groupBy("env")
-        .agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
-        .selectExpr("*", f"{passed} AS passed")
+        .agg(
+            F.count_if(is_path & (event > 0)).alias("event_paths"),
+            F.count_if(is_path & (manual > 0)).alias("manual_paths"),
+            F.zeroifnull(F.sum(F.when(~is_path, event + manual))).alias("blank_rows"),
+            repeats.alias("duplicate_paths"),
+            F.count_if(is_path & (event > 0) & (manual > 0)).alias("shared_paths"),
+        )
     )
+    has_paths = F.least("event_paths", "manual_paths") > 0
+    is_clean = F.greatest("blank_rows", "duplicate_paths", "shared_paths") == 0
+    return counts.withColumn("passed", has_paths & is_clean)
 
 
 def release_gate_of_files(spark: SparkSession, files: Mapping[tuple[str, str], str]) -> DataFrame:

@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from lakesmelt.functions.sql import quoted
+from lakesmelt.functions.basics import quoted
 from lakesmelt.operators import casts, columns
 from lakesmelt.operators.aggregate import aggregate
 from lakesmelt.operators.duplicates import deduplicate
@@ -19,7 +19,7 @@ from lakesmelt.operators.running import add_running_columns
 from lakesmelt.operators.skew import lookup
 from lakesmelt.operators.standardize import standardize
 from lakesmelt.operators.tally import Tally
-from lakesmelt.session import materialized
+from lakesmelt.scratch import materialized
 from lakesmelt.settings import Settings, as_list, choose, is_on, require
 from lakesmelt.tables import Lake
 
@@ -54,13 +54,13 @@ def _lookup(rows: DataFrame, step: Settings, context: StepContext) -> DataFrame:
     require(step, "A lookup step", "table", "keys", "columns")
     keys, table = as_list(step["keys"]), rows.sparkSession.table(context.sql_name(step["table"]))
     wanted, order = [*keys, *as_list(step["columns"])], as_list(step.get("order_by"))
-    needed = table.selectExpr(*map(quoted, dict.fromkeys(wanted + order)))
+    needed = table.select(*map(quoted, dict.fromkeys(wanted + order)))
     entries = columns.select_columns(deduplicate(needed, keys, order or step["columns"]), wanted)
-    return lookup(rows, entries, keys, row_count=context.row_count)
+    return lookup(rows, entries, keys, max_key_rows=context.row_count)
 
 
 def _running_columns(rows: DataFrame, section: Settings, context: StepContext) -> DataFrame:
-    return add_running_columns(rows, **section, row_count=context.row_count)
+    return add_running_columns(rows, **section, max_key_rows=context.row_count)
 
 
 def _with_value(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesmelt.functions.sql import literal
+from lakesmelt.functions.basics import all_of
 from lakesmelt.sources.listing import look_back_start
 
 LOADED, FAILED, QUARANTINED = "SUCCESS", "FAILED", "QUARANTINED"
@@ -19,56 +19,64 @@ TRACKER_COLUMNS = """tracker_id string, lob string, category string, subcategory
 DEFAULT_LOOK_BACK_DAYS = 7
 
 
-def modified_between(first_day: date | None, last_day: date | None) -> str:
-    """SQL for whether a file's `modified_ts` falls within the days; either end may be open."""
-    bounds = f"{literal(first_day or date.min)} AND {literal(last_day or date.max)}"
-    return f"(DATE(modified_ts) BETWEEN {bounds})"
+def modified_between(first_day: date | None, last_day: date | None) -> Column:
+    """Whether a file's `modified_ts` falls within the days; either end may be open."""
+    day, bounds = F.to_date("modified_ts"), []
+    if first_day:
+        bounds.append(day >= first_day.isoformat())
+    if last_day:
+        bounds.append(day <= last_day.isoformat())
+    return all_of(bounds)
 
 
-def in_default_window(today: date) -> str:
-    """SQL for whether a run without dates would consider a file."""
+def in_default_window(today: date) -> Column:
+    """Whether a run without dates would consider a file."""
     return modified_between(look_back_start(today, DEFAULT_LOOK_BACK_DAYS), today)
 
 
+def _is_success() -> Column:
+    return F.col("load_status") == LOADED
+
+
+def _attempt_order() -> Column:
+    return F.struct("load_timestamp", "tracker_id")
+
+
 def not_yet_loaded(pairs: DataFrame, tracker: DataFrame) -> DataFrame:
     """The rows of `file_path` and `dest_table` for which the tracker has no success."""
-    loaded = tracker.where(f"load_status = '{LOADED}'")
-    done = loaded.selectExpr("source_path AS file_path", "dest_table").distinct()
-    return pairs.join(done, ["file_path", "dest_table"], "anti")
+    load = ["file_path", "dest_table"]
+    done = tracker.where(_is_success()).select("source_path", "dest_table").toDF(*load)
+    return pairs.join(done.distinct(), load, "anti")
 
 
 def backlog(files: DataFrame, tracker: DataFrame, today: date) -> DataFrame:
     """The files that were never loaded anywhere, with their attempts and the last one's status."""
-    attempts = tracker.groupBy(F.expr("source_path AS file_path")).agg(
-        F.expr("count(1) AS attempts"),
-        F.expr(f"bool_or(load_status = '{LOADED}') AS was_loaded"),
-        F.expr("max_by(load_status, struct(load_timestamp, tracker_id)) AS last_status"),
+    attempts = tracker.groupBy(F.col("source_path").alias("file_path")).agg(
+        F.count("*").alias("attempts"),
+        F.bool_or(_is_success()).alias("was_loaded"),
+        F.max_by("load_status", _attempt_order()).alias("last_status"),
     )
+    is_recent = in_default_window(today).alias("in_default_window")
     return (
         files.join(attempts, "file_path", "left")
         .where("was_loaded IS NOT TRUE")
-        .selectExpr(
-            "file_path",
-            "coalesce(attempts, 0) AS attempts",
-            "last_status",
-            f"{in_default_window(today)} AS in_default_window",
-        )
+        .select("file_path", "attempts", "last_status", is_recent)
+        .fillna({"attempts": 0})
     )
 
 
 def double_loads(tracker: DataFrame) -> DataFrame:
     """The files loaded into a table more than once, and the rows that the later loads added."""
-    load = ["source_path", "dest_table"]
-    first_count = "min_by(coalesce(row_count, 0), struct(load_timestamp, tracker_id))"
+    load, rows = ["source_path", "dest_table"], F.zeroifnull("row_count")
     return (
-        tracker.where(f"load_status = '{LOADED}'")
+        tracker.where(_is_success())
         .dropna(subset=load)
         .groupBy(*load)
         .agg(
-            F.expr("count(1) AS loads"),
-            F.expr("min(load_timestamp) AS first_loaded"),
-            F.expr("max(load_timestamp) AS last_loaded"),
-            F.expr(f"coalesce(sum(row_count), 0) - {first_count} AS surplus_rows"),
+            F.count("*").alias("loads"),
+            F.min("load_timestamp").alias("first_loaded"),
+            F.max("load_timestamp").alias("last_loaded"),
+            (F.sum(rows) - F.min_by(rows, _attempt_order())).alias("surplus_rows"),
         )
         .where("loads > 1")
     )

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, TimestampNTZType
 
+from lakesmelt.functions.basics import constant, named, none_null, quoted
 from lakesmelt.functions.parsing import formatted_time, well_formed
-from lakesmelt.functions.sql import literal, literal_list, quoted
 from lakesmelt.operators.columns import Names
 from lakesmelt.operators.duplicates import repeated_keys
 from lakesmelt.run import utc_now
@@ -20,18 +21,21 @@ from lakesmelt.settings import as_list
 
 @dataclass(frozen=True)
 class Check:
-    """`failed` is SQL that is true for a failing row.
+    """`failed` is true for a failing row.
 
     A check that looks beyond the row also has `evidence`: one row per value of `keys`, which is
     joined to the checked rows before `failed` is evaluated.
     """
 
-    failed: str
+    failed: Column
     message: str
     evidence: DataFrame | None = None
     keys: Sequence[str] = ()
     nulls_match: bool = False
 
+    def __or__(self, other: Check) -> Check:
+        return Check(self.failed | other.failed, f"{self.message} or {other.message}")
+
 
 @dataclass(frozen=True)
 class Checks:
@@ -45,42 +49,42 @@ class Checks:
     evidence_column: str
 
     def is_not_null(self, column: str) -> Check:
-        return Check(f"{self._value(column)} IS NULL", f"{column} is null")
+        return Check(self._value(column).isNull(), f"{column} is null")
 
     def is_not_empty(self, column: str, trim_strings: bool = False) -> Check:
-        text = f"CAST({self._value(column)} AS STRING)"
-        return Check(f"{f'trim({text})' if trim_strings else text} = ''", f"{column} is empty")
+        text = self._value(column).cast("string")
+        return Check((F.trim(text) if trim_strings else text) == "", f"{column} is empty")
 
     def is_not_null_and_not_empty(self, column: str, trim_strings: bool = False) -> Check:
-        return _either(self.is_not_null(column), self.is_not_empty(column, trim_strings))
+        return self.is_not_null(column) | self.is_not_empty(column, trim_strings)
 
     def is_in_list(self, column: str, allowed: Sequence[Any]) -> Check:
+        values = [constant(value) for value in allowed if value is not None]
         message = f"{column} is none of {', '.join(map(str, allowed))}"
-        values = literal_list(value for value in allowed if value is not None)
-        return Check(f"{self._value(column)} NOT IN ({values})", message)
+        return Check(~self._value(column).isin(values), message)
 
     def is_not_null_and_is_in_list(self, column: str, allowed: Sequence[Any]) -> Check:
-        return _either(self.is_not_null(column), self.is_in_list(column, allowed))
+        return self.is_not_null(column) | self.is_in_list(column, allowed)
 
     def is_not_less_than(self, column: str, limit: Any) -> Check:
-        return Check(f"{self._value(column)} < {literal(limit)}", f"{column} is below {limit}")
+        return Check(self._value(column) < constant(limit), f"{column} is below {limit}")
 
     def is_not_greater_than(self, column: str, limit: Any) -> Check:
-        return Check(f"{self._value(column)} > {literal(limit)}", f"{column} is above {limit}")
+        return Check(self._value(column) > constant(limit), f"{column} is above {limit}")
 
     def is_in_range(self, column: str, min_limit: Any, max_limit: Any) -> Check:
         too_small = self.is_not_less_than(column, min_limit)
-        return _either(too_small, self.is_not_greater_than(column, max_limit))
+        return too_small | self.is_not_greater_than(column, max_limit)
 
     def is_not_in_range(self, column: str, min_limit: Any, max_limit: Any) -> Check:
-        inside = f"{self._value(column)} BETWEEN {literal(min_limit)} AND {literal(max_limit)}"
+        inside = self._value(column).between(constant(min_limit), constant(max_limit))
         return Check(inside, f"{column} is between {min_limit} and {max_limit}")
 
     def regex_match(self, column: str, regex: str, negate: bool = False) -> Check:
-        found = f"{self._value(column)} RLIKE {literal(regex)}"
+        found = self._value(column).rlike(regex)
         if negate:
             return Check(found, f"{column} matches {regex}")
-        return Check(f"NOT ({found})", f"{column} does not match {regex}")
+        return Check(~found, f"{column} does not match {regex}")
 
     def is_valid_date(self, column: str, date_format: str | None = None) -> Check:
         return self._parses(column, DateType(), date_format, "date")
@@ -89,47 +93,44 @@ class Checks:
         return self._parses(column, TimestampNTZType(), timestamp_format, "time")
 
     def is_not_in_future(self, column: str, offset: int = 0) -> Check:
-        latest = f"{literal(utc_now())} + {int(offset)} * INTERVAL '1' SECOND"
-        return Check(f"{self._value(column)} > {latest}", f"{column} lies in the future")
+        """The time may lie at most `offset` seconds ahead."""
+        latest = constant(utc_now() + timedelta(seconds=offset))
+        return Check(self._value(column) > latest, f"{column} lies in the future")
 
     def sql_expression(self, expression: str, msg: str = "", negate: bool = False) -> Check:
         """The expression must not be false; with `negate` it must not be true."""
-        failed = f"({expression})" if negate else f"NOT ({expression})"
+        failed = F.expr(expression) if negate else ~F.expr(expression)
         return Check(failed, msg or f"{expression} is {str(negate).lower()}")
 
     def is_unique(self, columns: Names) -> Check:
         """No other row may have the same key. All rows of a repeated key fail, the first too."""
         keys, found = as_list(columns), self.evidence_column
         repeated = repeated_keys(self.rows, keys).withColumnRenamed("key_rows", found)
-        return Check(f"{found} IS NOT NULL", f"{', '.join(keys)} is not unique", repeated, keys)
+        return Check(F.isnotnull(found), f"{', '.join(keys)} is not unique", repeated, keys)
 
     def foreign_key(self, columns: Names, ref_table: str, ref_columns: Names = None) -> Check:
         """The key must occur in another table, under the same names unless others are given."""
         keys, found = as_list(columns), self.evidence_column
-        parents = self.read_table(ref_table).selectExpr(*map(quoted, as_list(ref_columns) or keys))
-        known = parents.toDF(*keys).distinct().selectExpr("*", f"true AS {found}")
-        failed = " AND ".join([f"{found} IS NULL", *(f"{quoted(key)} IS NOT NULL" for key in keys)])
+        parents = self.read_table(ref_table).select(*map(quoted, as_list(ref_columns) or keys))
+        known = parents.toDF(*keys).distinct().withColumn(found, F.lit(True))
+        failed = F.isnull(found) & none_null(keys)
         return Check(failed, f"{', '.join(keys)} is not in {ref_table}", known, keys)
 
     def is_in_stored_range(self, column: str, limits_table: str, group_by: Names) -> Check:
         """The value must lie within its group's limits, as `limits.learn_limits` gives them."""
-        keys, found, value = as_list(group_by), self.evidence_column, self._value(column)
-        bounds = f"struct(min(lower_limit) AS least, max(upper_limit) AS greatest) AS {found}"
-        limits = self.read_table(limits_table).groupBy(*map(quoted, keys)).agg(F.expr(bounds))
-        failed = f"{value} < {found}.least OR {value} > {found}.greatest"
+        keys, found = as_list(group_by), self.evidence_column
+        bounds = F.array(F.min("lower_limit"), F.max("upper_limit")).alias(found)
+        limits = self.read_table(limits_table).groupBy(*map(quoted, keys)).agg(bounds)
+        failed = ~self._value(column).between(F.get(found, 0), F.get(found, 1))
         return Check(failed, f"{column} is outside its limits", limits, keys, nulls_match=True)
 
-    def _value(self, column: str) -> str:
-        return quoted(column) if column in self.rows.columns else f"({column})"
+    def _value(self, column: str) -> Column:
+        return named(column) if column in self.rows.columns else F.expr(column)
 
     def _parses(self, column: str, to_type: DataType, pattern: str | None, kind: str) -> Check:
-        text = f"CAST({self._value(column)} AS STRING)"
+        text = self._value(column).cast("string")
         value = formatted_time(text, pattern, to_type) if pattern else well_formed(text, to_type)
-        return Check(f"{text} IS NOT NULL AND {value} IS NULL", f"{column} is not a valid {kind}")
-
-
-def _either(first: Check, second: Check) -> Check:
-    return Check(f"({first.failed}) OR ({second.failed})", f"{first.message} or {second.message}")
+        return Check(text.isNotNull() & value.isNull(), f"{column} is not a valid {kind}")
 
 
 CHECK_FUNCTIONS = tuple(name for name in vars(Checks) if not name.startswith("_"))

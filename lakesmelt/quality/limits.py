@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesmelt.functions.sql import quoted
+from lakesmelt.functions.basics import quoted
 
 # The rank of a limit is off by at most one in this many rows.
 _ACCURACY = 2_000
@@ -21,14 +21,9 @@ def learn_limits(
     A group with fewer than `min_rows` values gets null limits, which flag nothing. Store the
     result as a table and name it in an `is_in_stored_range` rule.
     """
-    value, keys = quoted(column), [quoted(key) for key in group_by]
-    groups = rows.groupBy(*keys).agg(
-        F.expr(f"count({value}) AS train_rows"),
-        F.expr(f"percentile_approx({value}, array({tail}, {1 - tail}), {_ACCURACY}) AS _limits"),
-    )
-    return groups.selectExpr(
-        *keys,
-        "train_rows",
-        f"IF(train_rows >= {min_rows}, _limits[0], NULL) AS lower_limit",
-        f"IF(train_rows >= {min_rows}, _limits[1], NULL) AS upper_limit",
+    size = F.count(quoted(column))
+    tails = F.percentile_approx(quoted(column), [tail, 1 - tail], _ACCURACY)
+    limits = F.when(size >= min_rows, tails)
+    return rows.groupBy(*map(quoted, group_by)).agg(
+        size.alias("train_rows"), limits[0].alias("lower_limit"), limits[1].alias("upper_limit")
     )

@@ -4,34 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from lakesmelt.functions.sql import literal, quoted
+from lakesmelt.functions.basics import named
 
 # A sketch of 2^14 registers has a standard error below one percent.
 _SKETCH_BITS = 14
 
 
-def approx_distinct(value: str) -> str:
-    """An aggregate for the number of distinct integers or non-empty texts, in fixed memory."""
-    return f"hll_sketch_estimate(hll_sketch_agg({value}, {_SKETCH_BITS}))"
-
-
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A row per column: its nulls, blanks, padded values, greatest length and distinct values.
 
     All columns are profiled in one pass, and each task hands on a single row.
     """
-
-    def measures(name: str) -> str:
-        text = f"CAST({quoted(name)} AS STRING)"
-        return f"""struct(
-            {literal(name)} AS column_name,
-            count_if({text} IS NULL) AS null_count,
-            count_if(trim({text}) = '') AS blank_count,
-            count_if(trim({text}) NOT IN ('', {text})) AS padded_count,
-            max(length({text})) AS max_length,
-            {approx_distinct(text)} + least(count_if({text} = ''), 1) AS approx_distinct)"""
-
-    profiles = rows.selectExpr(f"array({', '.join(map(measures, columns))}) AS profiles")
-    return profiles.selectExpr("inline(profiles)")
+    return rows.select(F.array(*map(_measures, columns)).alias("all")).select(F.inline("all"))
+
+
+def _measures(name: str) -> Column:
+    text = named(name).cast("string")
+    is_blank = F.trim(text) == ""
+    # The sketch passes over empty text, which is a value too.
+    has_empty = F.least(F.count_if(text == ""), F.lit(1))
+    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(text, _SKETCH_BITS)) + has_empty
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.count_if(F.isnull(text)).alias("null_count"),
+        F.count_if(is_blank).alias("blank_count"),
+        F.count_if(~is_blank & (F.trim(text) != text)).alias("padded_count"),
+        F.max(F.length(text)).alias("max_length"),
+        distinct.alias("approx_distinct"),
+    )

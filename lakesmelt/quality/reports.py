@@ -6,10 +6,10 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesmelt.functions.sql import literal, name_list, typed
+from lakesmelt.functions.basics import constant, struct_of, text_constant
 from lakesmelt.quality.rules import FAILURE_COLUMNS, FAILURES_TYPE, flagged_rows
 from lakesmelt.run import Run, utc_now
 from lakesmelt.session import no_rows
@@ -19,13 +19,14 @@ from lakesmelt.tables import Lake, Write
 
 def failure_counts(annotated: DataFrame) -> DataFrame:
     """The failing rows per `correlation_id` and rule, for errors and warnings in one pass."""
-    lists = ", ".join(f"'{level}', {column}" for level, column in FAILURE_COLUMNS.items())
     return (
         flagged_rows(annotated)
-        .selectExpr("correlation_id", f"stack(2, {lists}) AS (quality_check_type, failures)")
-        .selectExpr("correlation_id", "quality_check_type", "inline(failures)")
+        .select("correlation_id", *FAILURE_COLUMNS.values())
+        .toDF("correlation_id", *FAILURE_COLUMNS)
+        .unpivot("correlation_id", list(FAILURE_COLUMNS), "quality_check_type", "failures")
+        .select("correlation_id", "quality_check_type", F.inline("failures"))
         .groupBy("correlation_id", "quality_check_type", "name", "message")
-        .agg(F.expr("count(1) AS `count`"))
+        .count()
     )
 
 
@@ -34,13 +35,13 @@ def stored_exceptions(lake: Lake, table_name: str, columns: str) -> DataFrame:
 
     Their `dq_errors` and `dq_warnings` follow.
     """
-    failures = ", ".join(f"{column} {FAILURES_TYPE}" for column in FAILURE_COLUMNS.values())
+    schema = ", ".join([columns, *(f"{name} {FAILURES_TYPE}" for name in FAILURE_COLUMNS.values())])
     if not lake.exists(lake.system.quality_exceptions):
-        return no_rows(lake.spark, f"{columns}, {failures}")
+        return no_rows(lake.spark, schema)
     return (
         lake.read(lake.system.quality_exceptions)
-        .where(f"source_table_path = {literal(table_name)}")
-        .selectExpr(f"CAST(exception_record AS STRUCT<{columns}, {failures}>) AS record")
+        .where(F.col("source_table_path") == table_name)
+        .select(F.col("exception_record").cast(f"struct<{schema}>").alias("record"))
         .select("record.*")
     )
 
@@ -59,47 +60,42 @@ class QualityReport:
         exceptions = self.store_exceptions(annotated, write_id)
         if exceptions is not None:
             failures = (
-                f"variant_get(exception_record, '$.{column}', '{FAILURES_TYPE}') AS {column}"
+                F.variant_get("exception_record", f"$.{column}", FAILURES_TYPE).alias(column)
                 for column in FAILURE_COLUMNS.values()
             )
-            load = "record_correlation_id AS correlation_id"
-            self.store_summary(exceptions.read_back().selectExpr(load, *failures), write_id)
+            load = F.col("record_correlation_id").alias("correlation_id")
+            self.store_summary(exceptions.read_back().select(load, *failures), write_id)
 
     def store_exceptions(self, annotated: DataFrame, write_id: str | None = None) -> Write | None:
         """Append each flagged row, with its failures, as one variant that fits any schema."""
-        packed = name_list(name for name in annotated.columns if name != "correlation_id")
-        exceptions = flagged_rows(annotated).selectExpr(
-            f"{literal(self.table_name)} AS source_table_path",
-            f"{typed(self.run.correlation_id, 'string')} AS correlation_id",
+        record = struct_of(name for name in annotated.columns if name != "correlation_id")
+        exceptions = flagged_rows(annotated).select(
+            text_constant(self.run.correlation_id).alias("correlation_id"),
             *self._run_columns(),
-            f"to_variant_object(struct({packed})) AS exception_record",
-            f"{self._load_of(annotated)} AS record_correlation_id",
+            F.to_variant_object(record).alias("exception_record"),
+            self._load_of(annotated).alias("record_correlation_id"),
         )
         table = self.lake.table(self.lake.system.quality_exceptions)
         return table.append(exceptions, write_id, skip_empty=True)
 
     def store_summary(self, annotated: DataFrame, write_id: str | None = None) -> Write | None:
         """Append the failure counts per load and rule, with the rules as they were configured."""
-        load = f"{self._load_of(annotated)} AS correlation_id"
-        definitions = json.dumps(list(self.rules), default=str)
-        summary = failure_counts(annotated.selectExpr(load, *FAILURE_COLUMNS.values())).selectExpr(
-            "*",
-            f"{literal(self.table_name)} AS source_table_path",
-            *self._run_columns(),
-            f"parse_json({literal(definitions)}) AS rule_definitions",
-        )
+        counts = failure_counts(annotated.withColumn("correlation_id", self._load_of(annotated)))
+        definitions = F.parse_json(F.lit(json.dumps(list(self.rules), default=str)))
+        summary = counts.select("*", *self._run_columns(), definitions.alias("rule_definitions"))
         table = self.lake.table(self.lake.system.quality_summary)
         return table.append(summary, write_id, skip_empty=True)
 
-    def _load_of(self, rows: DataFrame) -> str:
+    def _load_of(self, rows: DataFrame) -> Column:
         """The load that brought a row: its own correlation id, or this run's if it has none."""
         if "correlation_id" in rows.columns:
-            return "CAST(correlation_id AS STRING)"
-        return typed(self.run.correlation_id, "string")
+            return F.col("correlation_id").cast("string")
+        return text_constant(self.run.correlation_id)
 
-    def _run_columns(self) -> list[str]:
+    def _run_columns(self) -> list[Column]:
         return [
-            f"{typed(self.run.job_id, 'string')} AS job_id",
-            f"{typed(self.run.run_id, 'string')} AS run_id",
-            f"{literal(utc_now())} AS processed_time",
+            F.lit(self.table_name).alias("source_table_path"),
+            text_constant(self.run.job_id).alias("job_id"),
+            text_constant(self.run.run_id).alias("run_id"),
+            constant(utc_now()).alias("processed_time"),
         ]

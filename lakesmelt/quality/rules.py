@@ -15,11 +15,11 @@ from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.errors import AnalysisException, IllegalArgumentException, PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lakesmelt.errors import ConfigError
-from lakesmelt.functions.sql import literal
-from lakesmelt.operators.columns import with_expressions
+from lakesmelt.functions.basics import any_of
 from lakesmelt.operators.skew import lookup
 from lakesmelt.quality.checks import CHECK_FUNCTIONS, Check, Checks
 from lakesmelt.settings import Settings, as_list, choose, require
@@ -69,23 +69,25 @@ def _fitted(entry: Settings, checks: Checks) -> Rule:
     arguments = entry["check"].get("arguments") or {}
     check = getattr(checks, function)(**arguments)
     if entry.get("filter"):
-        check = replace(check, failed=f"({entry['filter']}) AND ({check.failed})")
+        check = replace(check, failed=F.expr(entry["filter"]) & check.failed)
     if "regex" in arguments:
         _compile_pattern(checks.rows, arguments["regex"])
-
-    checked = checks.rows
-    if check.evidence is not None:
-        checked = checked.join(check.evidence, list(check.keys), "left")
-    checked.where(check.failed)
-
+    _analyze(checks.rows, check)
     subject = as_list(arguments.get("column") or arguments.get("columns"))
     return Rule(entry.get("name") or "_".join([*subject, function]), criticality, check)
 
 
+def _analyze(rows: DataFrame, check: Check) -> None:
+    """Building a plan with the check makes Spark resolve its names and types."""
+    if check.evidence is not None:
+        rows = rows.join(check.evidence, list(check.keys), "left")
+    rows.where(check.failed)
+
+
 def _compile_pattern(rows: DataFrame, pattern: str) -> None:
     """Spark compiles a pattern only when it runs, so it is tried on a constant here."""
     try:
-        rows.sparkSession.sql(f"VALUES ('' RLIKE {literal(pattern)})").collect()
+        rows.sparkSession.sql("VALUES ('' RLIKE ?)", [pattern]).collect()
     except PySparkException as error:
         raise ConfigError(f"{pattern!r} is not a regular expression.") from error
 
@@ -108,26 +110,24 @@ def annotate(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     for check in (each.check for each in rules if each.check.evidence is not None):
         checked = lookup(checked, check.evidence, check.keys, nulls_match=check.nulls_match)
     flagged = {f"_failed_{position}": each for position, each in enumerate(rules)}
-    flags = {flag: f"coalesce({each.check.failed}, false)" for flag, each in flagged.items()}
-    checked = with_expressions(checked, flags)
+    checked = checked.withColumns({flag: each.check.failed for flag, each in flagged.items()})
     failures = {
         column: _failure_list({f: each for f, each in flagged.items() if each.criticality == level})
         for level, column in FAILURE_COLUMNS.items()
     }
     helpers = [name for name in checked.columns if name not in rows.columns]
-    return with_expressions(checked, failures).drop(*helpers)
+    return checked.withColumns(failures).drop(*helpers)
 
 
-def _failure_list(flagged: dict[str, Rule]) -> str:
+def _failure_list(flagged: dict[str, Rule]) -> Column:
     """Concatenating, unlike filtering an array, stays within whole-stage code generation."""
     if not flagged:
-        return f"CAST(NULL AS {FAILURES_TYPE})"
-    parts = (
-        f"IF({flag}, array(struct({literal(each.name)} AS name, "
-        f"{literal(each.check.message)} AS message)), array())"
-        for flag, each in flagged.items()
-    )
-    return f"IF({' OR '.join(flagged)}, concat({', '.join(parts)}), NULL)"
+        return F.lit(None).cast(FAILURES_TYPE)
+    flags, parts = [F.col(flag) for flag in flagged], []
+    for flag, each in zip(flags, flagged.values()):
+        entry = F.struct(F.lit(each.name).alias("name"), F.lit(each.check.message).alias("message"))
+        parts.append(F.when(flag, F.array(entry)).otherwise(F.array()))
+    return F.when(any_of(flags), F.concat(*parts))
 
 
 def passed_rows(annotated: DataFrame) -> DataFrame:

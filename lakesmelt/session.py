@@ -1,24 +1,17 @@
-"""Spark session settings, the shared scratch folder and small DataFrame utilities."""
+"""Spark session settings, and small utilities that need a session."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from pyspark.util import inheritable_thread_target
 
-from lakesmelt.errors import ConfigError
-from lakesmelt.functions.sql import type_name
-from lakesmelt.storage import Location
-
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -29,6 +22,7 @@ def build_session(
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
@@ -37,23 +31,34 @@ def build_session(
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the speed settings that the session leaves open. No result depends on them."""
+    slots = str(task_slots(spark))
     defaults = {
         # Split a skewed join even when the next step then needs a shuffle of its own.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+        # Landed files are often tiny. By default a task reads at most 32 of them, and then
+        # writes a tiny file of its own.
+        "spark.sql.files.openCostInBytes": "256KB",
         # Spark would otherwise start one listing task per path.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark)),
-        # The state of a stream may outgrow the heap.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": slots,
+        # The state of a stream may outgrow the heap. Counting its rows costs a lookup per write.
         "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
+    if is_single_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = slots
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at a time."""
     return spark.sparkContext.defaultParallelism
@@ -61,55 +66,11 @@ def task_slots(spark: SparkSession) -> int:
 
 def run_concurrently(
     spark: SparkSession, calls: Iterable[Callable[[], Any]], limit: int = 8
-) -> None:
+) -> list[Any]:
     """Let independent jobs share the cluster. All of them finish before a failure is raised."""
     with ThreadPoolExecutor(limit) as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
-    for outcome in outcomes:
-        outcome.result()
-
-
-def _checkpoint_root(spark: SparkSession) -> str:
-    """This application's part of the shared folder named by `spark.checkpoint.dir`."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and not context.master.startswith("local"):
-            raise ConfigError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="lakesmelt-"))
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession, label: str) -> Location:
-    """A new folder on shared storage, so that what it holds outlives any executor."""
-    return Location.of(spark, _checkpoint_root(spark)) / f"{label}-{uuid.uuid4().hex}"
-
-
-def checkpointed(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Compute narrow rows once into a reliable checkpoint, and return them with their number."""
-    _checkpoint_root(rows.sparkSession)
-    seen = Observation()
-    return rows.observe(seen, F.expr("count(1) AS rows")).checkpoint(), seen.get["rows"]
-
-
-def write_parquet(rows: DataFrame, folder: Location, partition_by: str | None = None) -> int:
-    """Write rows to a new folder and return their number, counted in the same pass."""
-    seen = Observation()
-    writer = rows.observe(seen, F.expr("count(1) AS rows")).write
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.parquet(folder.uri, partitionBy=partition_by)
-    return seen.get["rows"]
-
-
-def materialized(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Compute rows once into scratch Parquet, and return them with their number.
-
-    Unlike a checkpoint, later passes read only the columns they need, and Spark plans joins by
-    the true size.
-    """
-    folder = scratch_folder(rows.sparkSession, "rows")
-    count = write_parquet(rows, folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.literal_uri), count
+    return [outcome.result() for outcome in outcomes]
 
 
 def local_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
@@ -121,5 +82,5 @@ def local_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: s
 
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty DataFrame with the given columns."""
-    row_type = type_name(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS {row_type}) AS row) WHERE false")
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).select().limit(0).to(struct)

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lakesmelt.functions.sql import quoted
+from lakesmelt.functions.basics import named
 from lakesmelt.functions.times import epoch_micros
 from lakesmelt.storage import Location
 
@@ -47,9 +47,9 @@ def unpack_files(archive: DataFrame, content: str, root: Location) -> None:
             yield batch.select(["file_path"])
 
     root.make_folder()
-    files = archive.selectExpr(
+    files = archive.select(
         "file_path",
-        f"{epoch_micros('modified_ts')} AS micros",
-        f"CAST({quoted(content)} AS BINARY) AS data",
+        epoch_micros(named("modified_ts")).alias("micros"),
+        named(content).cast("binary").alias("data"),
     )
     files.mapInArrow(write_all, "file_path string").write.format("noop").mode("append").save()

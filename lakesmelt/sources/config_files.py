@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakesmelt.errors import ConfigError
-from lakesmelt.functions.sql import quoted
-from lakesmelt.operators.running import RunningColumn, add_running_columns
+from lakesmelt.functions.basics import named
 from lakesmelt.storage import Location
 
+_FIRST_DATA_ROW = 2
+
 
 def read_config_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The named columns as text, and `row_no`, by which the header is row 1.
@@ -19,15 +21,14 @@ def read_config_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> D
     refused.
     """
     file = Location.of(spark, path)
-    if not file.exists():
+    if not file.is_file():
         raise ConfigError(f"Config file {path} does not exist.")
-    rows = spark.read.csv(file.literal_uri, header=True, escape='"')
-    found = {name.lstrip("﻿").strip().lower(): name for name in reversed(rows.columns)}
+    rows = spark.read.csv(file.literal_uri, header=True, escape='"', multiLine=True)
+    found = {name.strip('\N{BOM}" \t').lower(): name for name in reversed(rows.columns)}
     missing = [name for name in columns if name.lower() not in found]
     if missing:
         raise ConfigError(f"Config file {path} has no column {', '.join(missing)}.")
 
-    chosen = (f"{quoted(found[name.lower()])} AS {quoted(name)}" for name in columns)
-    ordered = rows.selectExpr("monotonically_increasing_id() AS _position", *chosen)
-    ranked = add_running_columns(ordered, None, "_position", [RunningColumn("_rank", "rank")])
-    return ranked.selectExpr("_rank + 1 AS row_no", *map(quoted, columns))
+    # A file whose fields may span lines is one partition, so its ids run from 0 without gaps.
+    row_no = (F.monotonically_increasing_id() + _FIRST_DATA_ROW).alias("row_no")
+    return rows.select(row_no, *(named(found[name.lower()]).alias(name) for name in columns))

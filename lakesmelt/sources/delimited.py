@@ -11,19 +11,18 @@ from dataclasses import dataclass
 from itertools import batched, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakesmelt.errors import ConfigError
 from lakesmelt.functions import paths
+from lakesmelt.functions.basics import named
 from lakesmelt.functions.delimited import split_fields
 from lakesmelt.functions.names import clean_names
-from lakesmelt.functions.sql import type_name
-from lakesmelt.operators.casts import apply_casts
-from lakesmelt.operators.columns import with_expressions
+from lakesmelt.functions.parsing import formatted_time, well_formed
 from lakesmelt.operators.inference import apply_inferred_types
-from lakesmelt.session import checkpointed
+from lakesmelt.scratch import checkpointed
 from lakesmelt.settings import Settings, as_list, is_on
 from lakesmelt.sources.discovery import FileSet
 from lakesmelt.sources.headers import detect_headers, first_records, is_first_split, python_codec
@@ -60,8 +59,9 @@ class Dialect:
         """The options for a scan that reads every field as text."""
         return {**self.options, "header": str(header), "inferschema": "false"}
 
-    def fields(self, record: str) -> str:
-        return split_fields(record, self.options["sep"], self.options["quote"] or "\0")
+    def fields(self, record: Column) -> Column:
+        quote, escape = (self.options[name] or "\0" for name in ("quote", "escape"))
+        return split_fields(record, self.options["sep"], quote, escape)
 
 
 def read_delimited(files: FileSet, properties: Settings) -> DataFrame:
@@ -79,15 +79,17 @@ def read_delimited(files: FileSet, properties: Settings) -> DataFrame:
     mode = split_mode or ("all_header" if dialect.is_on("header") else "no_header")
     extension = extension_of(properties)
     if mode == "one_header" and files.count > 1:
-        if files.listing.where(is_first_split("file_path", extension)).isEmpty():
+        if files.listing.where(is_first_split(extension)).isEmpty():
             raise ConfigError("Header mode one_header needs a file named *_1.<extension>.")
 
     starts = _file_starts(files, dialect, mode, extension)
     declared, fallback = declared_schema(properties), as_list(properties.get("columns"))
     if declared:
         names = declared.names
+    elif fallback and mode == "no_header":
+        names = fallback
     else:
-        names = fallback if fallback and mode == "no_header" else _column_names(starts, fallback)
+        names = _column_names(starts, fallback)
     layout = text_schema(f"field_{position}" for position in range(len(names)))
     if dialect.is_on("multiLine"):
         rows = _read_multiline(files, starts, dialect, layout)
@@ -101,7 +103,7 @@ def read_delimited(files: FileSet, properties: Settings) -> DataFrame:
         rows = apply_declared_types(rows, declared, dialect)
     elif dialect.is_on("inferSchema"):
         rows = apply_inferred_types(rows, names)
-    return with_expressions(rows, {"file_name": paths.file_name("file_path")} if split_mode else {})
+    return rows.withColumn("file_name", paths.file_name("file_path")) if split_mode else rows
 
 
 def text_schema(names: Iterable[str]) -> T.StructType:
@@ -115,17 +117,14 @@ def apply_declared_types(rows: DataFrame, schema: T.StructType, dialect: Dialect
         T.TimestampType(): dialect.options.get("timestampformat"),
         T.TimestampNTZType(): dialect.options.get("timestampformat"),
     }
-    casts = [
-        {
-            "column": field.name,
-            "to_type": type_name(field.dataType),
-            "mode": "well_formed",
-            "format": formats.get(field.dataType),
-        }
-        for field in schema
-        if not isinstance(field.dataType, T.StringType)
-    ]
-    return apply_casts(rows, casts)
+
+    def converted(field: T.StructField) -> Column:
+        if pattern := formats.get(field.dataType):
+            return formatted_time(named(field.name), pattern, field.dataType)
+        return well_formed(named(field.name), field.dataType)
+
+    typed = (field for field in schema if not isinstance(field.dataType, T.StringType))
+    return rows.withColumns({field.name: converted(field) for field in typed})
 
 
 def _split_mode(files: FileSet, properties: Settings) -> str | None:
@@ -139,8 +138,8 @@ def _split_mode(files: FileSet, properties: Settings) -> str | None:
         return None
     named = setting.get("header") if isinstance(setting, dict) else None
     if not named:
-        per_folder = files.listing.groupBy(F.expr(paths.folder_prefix("file_path"))).count()
-        return None if per_folder.where("`count` > 1").isEmpty() else "auto"
+        per_folder = files.listing.groupBy(paths.folder_of("file_path")).count()
+        return None if per_folder.where(F.col("count") > 1).isEmpty() else "auto"
     if named.strip().lower() in HEADER_MODES:
         return named.strip().lower()
     logger.warning("Unknown header mode %r; detecting headers instead.", named)
@@ -150,25 +149,25 @@ def _split_mode(files: FileSet, properties: Settings) -> str | None:
 def _file_starts(files: FileSet, dialect: Dialect, mode: str, extension: str) -> DataFrame:
     """Each file's first `record`, its `fields` and `has_header`."""
     records = first_records(files.root, files.spread(files.listing), dialect.options["encoding"])
-    starts = with_expressions(records, {"fields": dialect.fields("record")})
+    starts = records.withColumn("fields", dialect.fields(F.col("record")))
     if mode == "auto":
         starts, count = checkpointed(starts)
         return detect_headers(starts, extension, count)
-    by_name = is_first_split("file_path", extension)
-    has_header = {"all_header": "true", "no_header": "false", "one_header": by_name}[mode]
-    return with_expressions(starts, {"has_header": has_header})
+    has_header = is_first_split(extension) if mode == "one_header" else F.lit(mode == "all_header")
+    return starts.withColumn("has_header", has_header)
 
 
 def _column_names(starts: DataFrame, fallback: Sequence[str]) -> list[str]:
     """The most common header, so that one odd file does not rename the table's columns."""
     commonest = (
-        starts.groupBy(F.expr("IF(has_header, fields, NULL) AS header"))
-        .agg(F.expr("count(1) AS files"), F.expr("coalesce(max(array_size(fields)), 1) AS width"))
-        .sort(F.expr("header IS NULL"), F.expr("-files"), F.expr("-width"), "header")
+        starts.groupBy(F.when(F.col("has_header"), F.col("fields")).alias("header"))
+        .agg(F.count("*").alias("files"), F.max(F.array_size("fields")).alias("width"))
+        .sort(F.isnull("header"), F.desc("files"), F.desc("width"), "header")
         .first()
     )
     header = commonest.header or []
-    names = [*header, *fallback[len(header) :]] or [f"c{at}" for at in range(commonest.width)]
+    by_position = [f"c{at}" for at in range(commonest.width or 1)]
+    names = [*header, *fallback[len(header) :]] or by_position
     # Spark, unlike a header, takes names that differ only in case for the same.
     return clean_names(names, identity=str.lower)
 
@@ -187,11 +186,11 @@ def _read_lines(
         return files.scan("csv", dialect.scan_options(header), layout)
 
     if mode == "one_header":
-        by_name = is_first_split("file_path", extension)
-        return scan(True).where(by_name).unionByName(scan(False).where(f"NOT {by_name}"))
+        by_name = is_first_split(extension)
+        return scan(True).where(by_name).unionByName(scan(False).where(~by_name))
     if mode == "auto":
         # Skip the first record of every file, and put it back where it was no header.
-        parsed = F.from_csv("record", type_name(layout), dialect.scan_options(False))
+        parsed = F.from_csv("record", layout.simpleString(), dialect.scan_options(False))
         skipped = starts.where("NOT has_header AND record IS NOT NULL")
         restored = skipped.select(parsed.alias("row"), "file_path").select("row.*", "file_path")
         return scan(True).unionByName(restored)

@@ -8,15 +8,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakesmelt.functions.paths import fits_pattern
-from lakesmelt.functions.sql import literal
 from lakesmelt.functions.times import epoch_micros
-from lakesmelt.operators.columns import rename_columns, with_expressions
-from lakesmelt.session import checkpointed, local_rows, task_slots
+from lakesmelt.operators.columns import rename_columns
+from lakesmelt.scratch import checkpointed
+from lakesmelt.session import local_rows, task_slots
 from lakesmelt.settings import Settings, as_date, choose, is_on, require
 from lakesmelt.sources import listing
 from lakesmelt.sources.properties import extension_of
@@ -41,7 +41,7 @@ class FileSet:
     count: int
     paths: Sequence[str]
     scan_options: Settings = field(default_factory=dict)
-    scan_filter: str = "true"
+    scan_filter: Column | None = None
     size_bytes: int = 0
 
     @classmethod
@@ -52,10 +52,7 @@ class FileSet:
 
     def spread(self, pieces: DataFrame, reads_content: bool = False) -> DataFrame:
         """Rows that stand for these files, or parts of them, over as many tasks as they merit."""
-        work = self.count * _OPEN_BYTES + (self.size_bytes if reads_content else 0)
-        share = min(max(work / task_slots(pieces.sparkSession), _MIN_TASK_BYTES), _MAX_TASK_BYTES)
-        tasks = math.ceil(work / share)
-        return pieces.repartition(tasks) if tasks > 1 else pieces.coalesce(1)
+        return spread_files(pieces, self.count, self.size_bytes if reads_content else 0)
 
     def scan(
         self, spark_format: str, options: Settings | None = None, schema: StructType | None = None
@@ -64,17 +61,27 @@ class FileSet:
         reader = self.listing.sparkSession.read.options(**{**(options or {}), **self.scan_options})
         uris = [(self.root / path).literal_uri for path in self.paths]
         rows = reader.load(uris, spark_format, schema)
-        return with_file_path(rows.where(self.scan_filter), self.root)
+        if self.scan_filter is not None:
+            rows = rows.where(self.scan_filter)
+        return with_file_path(rows, self.root)
+
+
+def spread_files(pieces: DataFrame, file_count: int, size_bytes: int = 0) -> DataFrame:
+    """Spread rows over as many tasks as it merits to open and read so many files and bytes."""
+    work = file_count * _OPEN_BYTES + size_bytes
+    share = min(max(work / task_slots(pieces.sparkSession), _MIN_TASK_BYTES), _MAX_TASK_BYTES)
+    tasks = math.ceil(work / share)
+    return pieces.repartition(tasks) if tasks > 1 else pieces.coalesce(1)
 
 
 def with_file_path(scan: DataFrame, root: Location) -> DataFrame:
     """Add each row's file, relative to `root`. Data of that name becomes `source_file_path`."""
-    uri = "_metadata.file_path"
-    decoded = f"IF(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})"
+    uri = F.col("_metadata.file_path")
+    unescaped = F.url_decode(F.regexp_replace(uri, "[+]", "%2B"))
+    path = F.when(uri.contains("%"), unescaped).otherwise(uri)
     top = f"{root.host}/{root.key}".rstrip("/") + "/"
-    relative = f"substr({decoded}, instr({decoded}, {literal(top)}) + {len(top)})"
-    scan = rename_columns(scan, {"file_path": "source_file_path"})
-    return with_expressions(scan, {"file_path": f"trim(LEADING '/' FROM {relative})"})
+    relative = F.ltrim(F.substr(path, F.instr(path, top) + len(top)), F.lit("/"))
+    return rename_columns(scan, {"file_path": "source_file_path"}).withColumn("file_path", relative)
 
 
 def locate(spark: SparkSession, landing: Location, source: Settings) -> tuple[Location, str, str]:
@@ -133,14 +140,13 @@ def discover(spark: SparkSession, landing: Location, properties: Settings, today
             folders = [f"{folder}/{day}" for day in days]
 
     files = listing.list_files(root, listing.source_folders(spark, folders), is_recursive)
-    picked = files.where(fits_pattern("file_name", literal(pattern)))
+    picked = files.where(fits_pattern("file_name", F.lit(pattern)))
     seen = Observation()
-    newest = F.expr(f"coalesce(max({epoch_micros('modified_ts')}), 0) AS newest")
-    size = F.expr("coalesce(sum(size_bytes), 0) AS size")
-    picked, count = checkpointed(picked.observe(seen, newest, size))
+    newest = epoch_micros(F.max("modified_ts")).alias("newest")
+    picked, count = checkpointed(picked.observe(seen, newest, F.sum("size_bytes").alias("size")))
 
     # A file that lands between this listing and the scan is left for the next run.
-    cutoff = f"timestamp_micros({seen.get['newest'] + 10**6})"
-    was_listed = f"_metadata.file_modification_time < {cutoff}"
+    next_second = F.timestamp_micros(F.lit((seen.get["newest"] or 0) + 10**6))
+    was_listed = F.col("_metadata.file_modification_time") < next_second
     options = {"pathGlobFilter": name_glob(pattern), "recursiveFileLookup": is_recursive}
-    return FileSet(root, picked, count, folders, options, was_listed, seen.get["size"])
+    return FileSet(root, picked, count, folders, options, was_listed, seen.get["size"] or 0)

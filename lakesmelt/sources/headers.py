@@ -6,12 +6,10 @@ import io
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesmelt.functions import names, paths
-from lakesmelt.functions.sql import literal
-from lakesmelt.operators.columns import with_expressions
 from lakesmelt.operators.skew import lookup
 from lakesmelt.storage import Location
 
@@ -45,11 +43,11 @@ def first_records(root: Location, files: DataFrame, encoding: str = "UTF-8") ->
     return files.select("file_path").mapInArrow(read, "file_path string, record string")
 
 
-def is_first_split(path: str, extension: str) -> str:
-    """SQL for whether a file is named `*_1.<extension>`, in any case; any extension if empty."""
+def is_first_split(extension: str) -> Column:
+    """Whether `file_path` names a `*_1.<extension>`, in any case; any extension if it is empty."""
     if extension:
-        return f"endswith(lower({path}), {literal('_1.' + extension.lstrip('.').lower())})"
-    return f"({paths.file_name(path)} LIKE '%!_1._%' ESCAPE '!')"
+        return F.lower("file_path").endswith(f"_1.{extension.lstrip('.').lower()}")
+    return paths.file_name("file_path").rlike(r"_1\..")
 
 
 def detect_headers(files: DataFrame, extension: str, file_count: int | None = None) -> DataFrame:
@@ -61,39 +59,34 @@ def detect_headers(files: DataFrame, extension: str, file_count: int | None = No
     first record could be column names.
     """
 
-    def could_be_names(fields: str) -> str:
-        return f"NOT exists({fields}, name -> {names.is_invalid_name('name')})"
+    def could_be_names(fields: Column) -> Column:
+        return ~F.exists(fields, names.is_invalid_name)
 
-    marked = with_expressions(
-        files,
-        {
-            "_folder": paths.folder_prefix("file_path"),
-            "_first": is_first_split("file_path", extension),
-        },
+    fields, model, is_first = F.col("fields"), F.col("_model"), is_first_split(extension)
+    located = files.withColumn("_folder", paths.folder_of("file_path"))
+    candidate = F.when(is_first & fields.isNotNull(), F.col("file_path"))
+    folders = located.groupBy("_folder").agg(
+        F.count("*").alias("folder_files"), F.min_by(fields, candidate).alias("_model")
     )
-    folders = marked.groupBy("_folder").agg(
-        F.expr("count(1) AS folder_files"),
-        F.expr("min_by(fields, file_path) FILTER (WHERE _first AND fields IS NOT NULL) AS _model"),
+    verdict = (
+        F.when(fields.isNull(), False)
+        .when(model.isNull(), could_be_names(fields))
+        .otherwise(could_be_names(model) & (is_first | (fields == model)))
     )
-    verdict = f"""CASE
-        WHEN fields IS NULL THEN false
-        WHEN _model IS NULL THEN {could_be_names("fields")}
-        ELSE {could_be_names("_model")} AND (_first OR fields = _model) END"""
-    judged = lookup(marked, folders, ["_folder"], "inner", row_count=file_count)
-    return with_expressions(judged, {"has_header": verdict}).drop("_folder", "_first", "_model")
+    judged = lookup(located, folders, ["_folder"], "inner", max_key_rows=file_count)
+    return judged.withColumn("has_header", verdict).drop("_folder", "_model")
 
 
 def header_names(files: DataFrame) -> DataFrame:
     """A row per `file_path` and header field: its name, whether it is invalid, and its new name."""
-    pairs = f"arrays_zip(fields, {names.cleaned_name_array('fields')})"
-    numbered = files.selectExpr(
-        "file_path",
-        f"posexplode(CAST({pairs} AS ARRAY<STRUCT<raw: STRING, clean: STRING>>)) AS (at, name)",
-    )
-    return numbered.selectExpr(
-        "file_path",
-        "at + 1 AS column_no",
-        "name.raw AS raw_name",
-        f"{names.is_invalid_name('name.raw')} AS is_invalid",
-        "name.clean AS clean_name",
+    return (
+        files.withColumn("cleaned", names.cleaned_name_array(F.col("fields")))
+        .select("file_path", F.posexplode(F.arrays_zip("fields", "cleaned")).alias("at", "name"))
+        .select(
+            "file_path",
+            (F.col("at") + 1).alias("column_no"),
+            F.col("name.fields").alias("raw_name"),
+            names.is_invalid_name(F.col("name.fields")).alias("is_invalid"),
+            F.col("name.cleaned").alias("clean_name"),
+        )
     )

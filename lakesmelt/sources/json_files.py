@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from lakesmelt.functions import json_values
-from lakesmelt.functions.sql import literal, quoted, type_name
 from lakesmelt.settings import Settings, is_on
 from lakesmelt.sources.discovery import FileSet
 from lakesmelt.sources.properties import declared_schema, reader_options
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def read_json(files: FileSet, properties: Settings) -> DataFrame:
     """Read against the declared `schema`; without one, Spark infers it from a pass of its own.
@@ -31,46 +33,49 @@ def is_multiline(properties: Settings) -> bool:
 
 def parse_json_text(texts: DataFrame, schema: StructType, properties: Settings) -> DataFrame:
     """Turn rows of `value` and `file_path` into the schema's columns and the corrupt text."""
-    options = reader_options(properties)
-    cleaned = "trim(LEADING '\\uFEFF' FROM value)" if is_multiline(properties) else "value"
+    options, text = reader_options(properties), F.col("value")
+    if is_multiline(properties):
+        text = F.ltrim(text, F.lit("\N{BOM}"))
     if is_on(options.get("allowcomments")):
-        cleaned = json_values.without_comments(cleaned)
+        text = json_values.without_comments(text)
     if is_on(options.get("primitivesasstring")):
-        cleaned = json_values.numbers_as_strings(cleaned)
+        text = json_values.numbers_as_strings(text)
     parse = _parse_documents if is_multiline(properties) else _parse_lines
-    records = parse(texts.selectExpr("value", "file_path", f"{cleaned} AS json"), schema)
-    corrupt = quoted(options.get("columnnameofcorruptrecord", "_corrupt_record"))
-    damaged_text = f"IF(record IS NULL, value, NULL) AS {corrupt}"
-    return records.selectExpr("record.*", damaged_text, "file_path")
+    records = parse(texts.withColumn("json", text), schema)
+    damaged_text = F.when(F.isnull("record"), F.col("value"))
+    corrupt_column = options.get("columnnameofcorruptrecord", "_corrupt_record")
+    return records.select("record.*", damaged_text.alias(corrupt_column), "file_path")
 
 
 def _parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """A `record` per non-blank line; null unless it is one object with the declared types."""
-    envelope = f"try_parse_json({json_values.enveloped('json')}) AS envelope"
-    is_sound = f"{json_values.is_object('body')} AND {json_values.conforms('body', schema)}"
-    record = f"IF({is_sound}, {json_values.typed_value('body', schema)}, NULL)"
+    body = F.col("body")
+    is_sound = json_values.is_object(body) & json_values.conforms(body, schema)
     return (
         lines.where("trim(json) <> ''")
-        .selectExpr("value", "file_path", envelope)
-        .selectExpr("value", "file_path", f"{json_values.envelope_body('envelope')} AS body")
-        .selectExpr("value", "file_path", f"{record} AS record")
+        .withColumn("envelope", json_values.parse_envelope(F.col("json")))
+        .withColumn("body", json_values.envelope_body(F.col("envelope")))
+        .withColumn("record", F.when(is_sound, json_values.typed_value(body, schema)))
     )
 
 
 def _parse_documents(documents: DataFrame, schema: StructType) -> DataFrame:
     """A `record` per object of a file that is an object or an array of them; else one null."""
-    envelope_type = f"body array<{type_name(schema)}>, `end` boolean, damage string"
-    as_array = "IF(startswith(json, '['), json, '[' || json || ']')"
-    strict = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
-    options = f"map({strict}, 'columnNameOfCorruptRecord', 'damage')"
-    envelope = f"from_json({json_values.enveloped(as_array)}, {literal(envelope_type)}, {options})"
-    is_sound = """envelope.`end` AND envelope.damage IS NULL
-        AND forall(envelope.body, item -> item IS NOT NULL)
-        AND (is_array OR array_size(envelope.body) <= 1)"""
+    text, items = F.col("json"), F.col("envelope.body")
+    is_array = text.startswith("[")
+    as_array = F.when(is_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    envelope = F.from_json(
+        json_values.enveloped(as_array),
+        StructType().add("body", ArrayType(schema)).add("end", "boolean").add("damage", "string"),
+        {**_STRICT, "columnNameOfCorruptRecord": "damage"},
+    )
+    is_whole = F.col("envelope.end") & F.isnull("envelope.damage")
+    is_sound = is_whole & F.forall(items, F.isnotnull) & (is_array | (F.array_size(items) <= 1))
     return (
-        documents.selectExpr("value", "file_path", "trim(BOTH ' \\t\\r\\n' FROM json) AS json")
-        .selectExpr("*", "startswith(json, '[') AS is_array", f"{envelope} AS envelope")
-        .selectExpr("value", "file_path", f"IF({is_sound}, envelope.body, NULL) AS records")
-        .selectExpr("IF(records IS NULL, value, NULL) AS value", "file_path", "records")
-        .selectExpr("value", "file_path", "explode(coalesce(records, array(NULL))) AS record")
+        documents.withColumn("json", F.trim(text, F.lit(" \t\r\n")))
+        .withColumn("envelope", envelope)
+        .withColumn("records", F.when(is_sound, items))
+        # A sound file's text must not be copied to each of its rows.
+        .withColumn("value", F.when(F.isnull("records"), F.col("value")))
+        .withColumn("record", F.explode(F.coalesce("records", F.array(F.lit(None)))))
     )

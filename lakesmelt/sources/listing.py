@@ -11,8 +11,11 @@ from datetime import date, timedelta
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakesmelt.functions import paths
+from lakesmelt.functions.basics import null_if_empty
+from lakesmelt.functions.times import from_epoch_micros
 from lakesmelt.session import local_rows, task_slots
 from lakesmelt.storage import Location
 
@@ -78,12 +81,12 @@ def list_files(root: Location, folders: DataFrame, recursive: bool = False) -> D
     if recursive:
         for level in range(1, _SPREAD_LEVELS + 1):
             entries = _opened(root, _spread(entries), recursive=level == _SPREAD_LEVELS)
-    return entries.where("NOT is_folder").selectExpr(
+    return entries.where("NOT is_folder").select(
         "source",
-        "path AS file_path",
-        f"{paths.file_name('path')} AS file_name",
+        F.col("path").alias("file_path"),
+        paths.file_name("path").alias("file_name"),
         "size_bytes",
-        "TIMESTAMP_NTZ '1970-01-01 00:00:00' + seconds * INTERVAL '1' SECOND AS modified_ts",
+        from_epoch_micros(F.col("seconds") * 10**6).alias("modified_ts"),
     )
 
 
@@ -152,7 +155,6 @@ def dated_folders(
 
 def list_dated_files(root: Location, folders: DataFrame) -> DataFrame:
     """`list_files` for the result of `dated_folders`, with each file's `folder_day`."""
-    below_source = "substr(file_path, length(source) + 1)"
-    day = f"nullif(trim(BOTH '/' FROM {paths.folder_prefix(below_source)}), '')"
+    below_source = F.substr(paths.folder_of("file_path"), F.length("source") + 2)
     spread = folders.repartition(task_slots(folders.sparkSession), "folder")
-    return list_files(root, spread).selectExpr("*", f"{day} AS folder_day")
+    return list_files(root, spread).withColumn("folder_day", null_if_empty(below_source))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lakesmelt.errors import ConfigError
 from lakesmelt.functions import ebcdic
-from lakesmelt.functions.sql import quoted
 from lakesmelt.settings import Settings, choose, is_on, require
 from lakesmelt.sources.discovery import FileSet
 
@@ -34,10 +34,10 @@ def read_ebcdic(files: FileSet, properties: Settings) -> DataFrame:
     code_page = properties.get("code_page", "cp037")
     columns = [_decoded(field, record_length, code_page) for field in properties["fields"]]
     slice_bytes = int(properties.get("slice_bytes", _DEFAULT_SLICE_BYTES))
-    return fixed_records(files, record_length, slice_bytes).selectExpr(*columns, "file_path")
+    return fixed_records(files, record_length, slice_bytes).select(*columns, "file_path")
 
 
-def _decoded(field: Settings, record_length: int, code_page: str) -> str:
+def _decoded(field: Settings, record_length: int, code_page: str) -> Column:
     require(field, "A record field", "name", "start", "length", "kind")
     start, length = int(field["start"]), int(field["length"])
     kind = choose(field["kind"], ["text", *_NUMBER_DECODERS], "field kind")
@@ -45,13 +45,13 @@ def _decoded(field: Settings, record_length: int, code_page: str) -> str:
         raise ConfigError(f"Field {field['name']} does not lie within the record.")
     if kind == "binary" and length > 8:
         raise ConfigError(f"Binary field {field['name']} is longer than eight bytes.")
-    data = f"substr(record, {start}, {length})"
+    data = F.substring("record", start, length)
     if kind == "text":
         value = ebcdic.text(data, code_page)
     else:
         scale, signed = int(field.get("scale", 0)), is_on(field.get("signed", True))
         value = _NUMBER_DECODERS[kind](data, length, scale, signed)
-    return f"{value} AS {quoted(field['name'])}"
+    return value.alias(field["name"])
 
 
 def fixed_records(files: FileSet, record_length: int, slice_bytes: int) -> DataFrame:
@@ -73,10 +73,8 @@ def fixed_records(files: FileSet, record_length: int, slice_bytes: int) -> DataF
             columns = [records.cast(pa.binary()), pa.repeat(piece["file_path"], count)]
             yield pa.record_batch(columns, ["record", "file_path"])
 
-    slices = files.listing.where(f"size_bytes >= {record_length}").selectExpr(
-        "file_path",
-        "size_bytes",
-        f"explode(sequence(0L, size_bytes - {record_length}, {stride}L)) AS offset",
-    )
+    last_start = F.col("size_bytes") - record_length
+    offsets = F.explode(F.sequence(F.lit(0), last_start, F.lit(stride))).alias("offset")
+    slices = files.listing.where(last_start >= 0).select("file_path", "size_bytes", offsets)
     spread = files.spread(slices, reads_content=True)
     return spread.mapInArrow(read, "record binary, file_path string")

@@ -6,14 +6,13 @@ import threading
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from lakesmelt.errors import ConfigError
+from lakesmelt.functions.basics import quoted
 from lakesmelt.functions.masks import masked_columns
-from lakesmelt.functions.sql import literal, quoted, type_name
 from lakesmelt.storage import Location
-from lakesmelt.tables.versions import WHOLE_TABLE, Version, Versions
-
-NULL_PARTITION = "null"
+from lakesmelt.tables.versions import NULL_PARTITION, WHOLE_TABLE, Version, Versions
 
 # The last version that changed the entry. An append that brings no new column changes none.
 _VERSION_PROPERTY = "lakesmelt.version"
@@ -60,7 +59,7 @@ class CatalogEntry:
     def attach(self, files: Location, columns: str | None) -> None:
         """Register Parquet files that someone else maintains under this name."""
         self._create_database()
-        declared, location = f"({columns})" if columns else "", literal(files.uri)
+        declared, location = f"({columns})" if columns else "", _string(files.uri)
         self._spark.sql(f"CREATE TABLE {self.name} {declared} USING parquet LOCATION {location}")
 
     def is_listed(self) -> bool:
@@ -118,7 +117,7 @@ class CatalogEntry:
                 raise
 
     def _create_database(self) -> None:
-        location = literal(self._database_folder.uri)
+        location = _string(self._database_folder.uri)
         database = quoted(self._database)
         self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
 
@@ -132,10 +131,9 @@ class CatalogEntry:
             shown = unmasked if version.masks else version
             location = self._location(version.folders[WHOLE_TABLE])
             layout = f"OPTIONS (recursiveFileLookup true) {location}"
-        columns = ", ".join(f"{quoted(f.name)} {type_name(f.dataType)}" for f in version.schema)
         self._create_database()
         self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {layout} "
+            f"CREATE TABLE IF NOT EXISTS {table} ({version.schema.toDDL()}) USING parquet {layout} "
             + _property_list({**properties, _VERSION_PROPERTY: shown.number})
         )
         return shown
@@ -154,22 +152,19 @@ class CatalogEntry:
 
     def _add_columns(self, table: str, version: Version) -> bool:
         """Add new top-level columns. False if a stored one changed, which ALTER cannot express."""
-        stored, wanted = (
-            {field.name: type_name(field.dataType) for field in schema}
-            for schema in (self._spark.table(table).schema, version.schema)
-        )
+        stored = dict(self._spark.table(table).dtypes)
+        wanted = {field.name: field.dataType.simpleString() for field in version.schema}
         if not stored.items() <= wanted.items():
             return False
-        added = ", ".join(f"{quoted(name)} {wanted[name]}" for name in wanted if name not in stored)
-        if added:
-            self._spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added})")
+        if added := [field for field in version.schema if field.name not in stored]:
+            self._spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(added).toDDL()})")
         return True
 
     def _point_at_folders(self, table: str, version: Version, before: Mapping[str, str]) -> None:
         def partition(value: str) -> str:
             if value == WHOLE_TABLE:
                 return ""
-            spelled = literal(None if value == NULL_PARTITION else value)
+            spelled = "NULL" if value == NULL_PARTITION else _string(value)
             return f"PARTITION ({quoted(version.partition_by)} = {spelled})"
 
         after = version.folders
@@ -186,9 +181,15 @@ class CatalogEntry:
             self._spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {dropped}")
 
     def _location(self, folder: str) -> str:
-        return f"LOCATION {literal((self.folder / folder).uri)}"
+        return f"LOCATION {_string((self.folder / folder).uri)}"
 
 
 def _property_list(values: Mapping[str, object]) -> str:
-    pairs = (f"{literal(key)} = {literal(str(value))}" for key, value in values.items())
+    pairs = (f"{_string(key)} = {_string(str(value))}" for key, value in values.items())
     return f"TBLPROPERTIES ({', '.join(pairs)})"
+
+
+def _string(text: str) -> str:
+    """A SQL string. Spark would read a bare `${` in it as the start of a session variable."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+    return f"'{escaped}'"

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakesmelt.errors import ConfigError
 from lakesmelt.storage import Location
 from lakesmelt.tables.catalog import CatalogEntry
+from lakesmelt.tables.properties import DEFAULT_PROPERTIES
 from lakesmelt.tables.table import Table
 
 Place = str | os.PathLike | Location
@@ -64,9 +65,9 @@ class Lake:
         properties: Mapping[str, str] | None = None,
         partition_by: str | None = None,
     ) -> Table:
-        """A handle on a table, which need not exist yet."""
-        entry = self._entry(name)
-        return Table(self.spark, name, entry, masks or {}, properties or {}, partition_by)
+        """A handle on a table, which need not exist yet. `properties` add to the default ones."""
+        required = {**DEFAULT_PROPERTIES, **(properties or {})}
+        return Table(self.spark, name, self._entry(name), masks or {}, required, partition_by)
 
     def attach(self, name: str, parquet_files: Place, columns: str | None = None) -> None:
         """Make existing Parquet files readable under a table name. They are never written to."""

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, MapType, NullType, StringType, StructType
 
-from lakesmelt.functions.sql import type_name
-
 
 def widened(stored: DataType | None, incoming: DataType) -> DataType:
     """The stored type with the incoming fields that it lacks added last, at any depth.
@@ -32,7 +30,7 @@ def widened(stored: DataType | None, incoming: DataType) -> DataType:
 
 def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows in a table's schema. As in an INSERT, a type that cannot be stored is refused."""
-    return rows if type_name(rows.schema) == type_name(schema) else rows.to(schema)
+    return rows if rows.schema.simpleString() == schema.simpleString() else rows.to(schema)
 
 
 def agrees_with(files: DataType, table: DataType) -> bool:

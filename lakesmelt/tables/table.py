@@ -12,27 +12,28 @@ import time
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import cache, partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from lakesmelt.errors import AmbiguousMergeError, ConfigError, MergeError, WriteConflict
+from lakesmelt.functions.basics import named
 from lakesmelt.functions.masks import masked_columns
-from lakesmelt.functions.sql import literal, quoted, type_name
-from lakesmelt.operators.columns import union_by_name, with_expressions
-from lakesmelt.operators.merge import Merge, MergeJoin, new_rows
-from lakesmelt.session import materialized, no_rows, write_parquet
-from lakesmelt.tables.catalog import NULL_PARTITION, CatalogEntry
-from lakesmelt.tables.properties import DEFAULT_PROPERTIES, differing
+from lakesmelt.operators.columns import union_by_name
+from lakesmelt.operators.merge import Merge, MergeJoin
+from lakesmelt.scratch import Counted, materialized, scratch_scope, write_parquet
+from lakesmelt.session import no_rows
+from lakesmelt.storage import Location
+from lakesmelt.tables.catalog import CatalogEntry
+from lakesmelt.tables.partitions import partitions_of, touched_partitions, write_partitions
+from lakesmelt.tables.properties import differing
 from lakesmelt.tables.schema import agrees_with, conformed, widened
 from lakesmelt.tables.versions import WHOLE_TABLE, Version
 
 logger = logging.getLogger(__name__)
 
-# Files are sorted into folders by a copy of the partition column, so each keeps the column itself.
-_PARTITION_KEY = "partition__key"
-
 
 @dataclass(frozen=True)
 class Retry:
@@ -47,15 +48,15 @@ class Retry:
 class Write:
     """The outcome of a write.
 
-    `row_count` was counted on the way in, and `read_back` reads those rows from storage.
-    `is_replay` means that an earlier call with the same write id did the work. A merge also gives
-    its computed `source`.
+    It was given `source_count` rows, and wrote `row_count`, which includes any stored rows that it
+    had to rewrite. Both were counted on the way in; `read_back` reads the latter from storage.
+    `is_replay` means that an earlier call with the same write id did the work.
     """
 
+    source_count: int
     row_count: int
     read_back: Callable[[], DataFrame]
     is_replay: bool = False
-    source: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -73,15 +74,12 @@ class Table:
     name: str
     entry: CatalogEntry
     masks: Mapping[str, str] = field(default_factory=dict)
-    extra_properties: Mapping[str, str] = field(default_factory=dict)
+    required_properties: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
 
     def exists(self) -> bool:
         return self.entry.current().number > 0 or self.entry.is_listed()
 
-    def is_partitioned(self) -> bool:
-        return self._partition_column(self.entry.current()) is not None
-
     def read(self) -> DataFrame:
         """The rows as readers see them, with the masks applied."""
         self.entry.current()
@@ -92,6 +90,19 @@ class Table:
         version = self.entry.current()
         return self._stored(version) if version.masks else self.read()
 
+    def append_folder(self) -> Location | None:
+        """The folder that gains the files of every append; None if the lake does not write here.
+
+        An overwrite, a merge that updates and a compaction each start a new one.
+        """
+        version = self.entry.current()
+        if version.partition_by:
+            raise ConfigError(f"An append to {self.name} has its partitions rewritten.")
+        return self.entry.folder / version.folders[WHOLE_TABLE] if version.number else None
+
+    def stored_masks(self) -> dict[str, str]:
+        return self.entry.current().masks
+
     def find_write(self, write_id: str | None) -> Write | None:
         """The write that was made under an id, if there was one."""
         if write_id is None:
@@ -113,7 +124,7 @@ class Table:
         return self.entry.properties()
 
     def sync_properties(self) -> dict[str, str]:
-        """Set the default and extra properties that are missing or differ, and return those."""
+        """Set the required properties that are missing or differ, and return those."""
         return self._set_properties(self.properties())
 
     def apply_masks(self) -> None:
@@ -134,21 +145,25 @@ class Table:
         Appends never conflict, except on a partitioned table, where the partitions that gain rows
         are rewritten. With `skip_empty`, having no rows changes nothing and gives None.
         """
+        base = self.entry.current()
         if replayed := self.find_write(write_id):
             return replayed
-        base = self.entry.current()
-        if self._partition_column(base):
-            return self._append_to_partitions(base, rows, write_id, skip_empty)
-        staged = self._stage(base, rows, write_id)
-        if skip_empty and not staged.written_rows:
+        stage = self._stage_with_own_partitions if base.partition_by else self._stage
+        staged = stage(base, rows, write_id)
+        if skip_empty and not staged.source_rows:
             return None
-        while not self.entry.commit(version := self._with_added(base, staged)):
+        if staged.partition_by:
+            return self._commit(_replacing(base, staged, staged.folders))
+        while not self.entry.commit(version := self._adding(base, staged)):
             base = self.entry.current()
         return self._finished(version)
 
     def overwrite(self, rows: DataFrame, write_id: str | None = None) -> Write:
         """Replace all rows. Stored columns that the rows lack stay, as nulls."""
-        return self.find_write(write_id) or self._replace(self.entry.current(), rows, write_id)
+        base = self.entry.current()
+        if replayed := self.find_write(write_id):
+            return replayed
+        return self._commit(_replacing(base, self._stage(base, rows, write_id)))
 
     def merge(
         self, source: DataFrame, merge: Merge, write_id: str | None = None, retry: Retry = Retry()
@@ -158,32 +173,27 @@ class Table:
         If another writer gets in first, the merge is computed again from that writer's result.
         Any other failure is raised at once as a `MergeError`.
         """
-        if replayed := self.find_write(write_id):
-            return replayed
-        source, source_count = materialized(source)
-        if not source_count:
-            logger.info("Nothing to merge into %s.", self.name)
-            return None
-        for attempt in range(1, retry.tries + 1):
-            try:
-                write = self._merge_once(source, source_count, merge, write_id, attempt)
-                return replace(write, source=source)
-            except MergeError:
-                raise
-            except Exception as error:
-                if not isinstance(error, WriteConflict) or attempt == retry.tries:
-                    raise MergeError(self.name, attempt, error) from error
-            wait = random.uniform(retry.min_wait, retry.max_wait)
-            logger.warning("Another writer changed %s; merging again in %.1f s.", self.name, wait)
-            time.sleep(wait)
-        raise ConfigError("A merge needs at least one try.")
+        source = merge.latest_rows(source)
+        stored_source = cache(partial(materialized, source))
+
+        def merge_once(attempt: int) -> Write | None:
+            base = self.entry.current()
+            if replayed := self.find_write(write_id):
+                return replayed
+            if not base.number:
+                return self._create_by_merge(base, source, merge, write_id)
+            return self._merge_into(base, stored_source(), merge, write_id, attempt)
+
+        with scratch_scope():
+            return self._with_retries(merge_once, retry)
 
     def compact(self) -> Write:
         """Rewrite the rows in files of a good size, as a table needs after many small appends."""
         base = self.entry.current()
         if not base.number:
             raise ConfigError(f"Table {self.name} does not exist.")
-        return self._replace(base, self._stored(base).hint("rebalance"), None)
+        staged = self._stage(base, self._stored(base).hint("rebalance"), None)
+        return self._commit(_replacing(base, staged))
 
     def unused_folders(self) -> list[str]:
         """The data folders of replaced rows and failed writes, and of writes still under way.
@@ -194,55 +204,43 @@ class Table:
         data = self.entry.folder / "data"
         return [(data / name).uri for name in data.names() if name not in used]
 
-    def _merge_once(
-        self, source: DataFrame, source_count: int, merge: Merge, write_id: str | None, attempt: int
-    ) -> Write:
-        base = self.entry.current()
-        if replayed := self.find_write(write_id):
-            return replayed
-        if not base.number:
-            if not merge.insert:
-                raise ConfigError(f"Table {self.name} does not exist.")
-            return self._replace(base, new_rows(source, merge), write_id)
-
-        def join_with(partitions: Collection[str] | None) -> MergeJoin:
-            stored = self._stored(base, partitions)
-            return MergeJoin(stored, source, merge, base.max_rows, source_count)
-
-        touched = _receiving_partitions(base, source, merge)
-        if touched is not None and base.partition_by not in merge.equal_columns:
-            touched |= _matching_partitions(base, join_with(None))
-        join = join_with(touched)
-        if not merge.update and not base.partition_by:
-            staged = self._stage(base, join.inserted(), write_id)
-            return self._commit(self._with_added(base, staged))
-        if (ambiguous := join.ambiguous_matches()) is not None:
-            raise AmbiguousMergeError(self.name, attempt, ambiguous)
-        return self._replace(base, join.merged(), write_id, touched)
+    def _with_retries(self, write: Callable[[int], Write | None], retry: Retry) -> Write | None:
+        for attempt in count(1):
+            try:
+                return write(attempt)
+            except MergeError:
+                raise
+            except Exception as error:
+                if not isinstance(error, WriteConflict) or attempt >= retry.tries:
+                    raise MergeError(self.name, attempt, error) from error
+            wait = random.uniform(retry.min_wait, retry.max_wait)
+            logger.warning("Another writer changed %s; merging again in %.1f s.", self.name, wait)
+            time.sleep(wait)
 
-    def _append_to_partitions(
-        self, base: Version, rows: DataFrame, write_id: str | None, skip_empty: bool
+    def _create_by_merge(
+        self, base: Version, source: DataFrame, merge: Merge, write_id: str | None
     ) -> Write | None:
-        rows, count = materialized(conformed(rows, widened(base.schema, rows.schema)))
-        if skip_empty and not count:
+        if not merge.insert:
+            raise ConfigError(f"Table {self.name} does not exist.")
+        staged = self._stage(base, merge.new_rows(source), write_id)
+        return self._commit(_replacing(base, staged)) if staged.source_rows else None
+
+    def _merge_into(
+        self, base: Version, source: Counted, merge: Merge, write_id: str | None, attempt: int
+    ) -> Write | None:
+        if not source.row_count:
+            logger.info("Nothing to merge into %s.", self.name)
             return None
-        touched = _partitions_of(rows, quoted(self._partition_column(base)))
-        combined = union_by_name(self._stored(base, touched), rows) if base.number else rows
-        return replace(self._replace(base, combined, write_id, touched), source=rows)
-
-    def _replace(
-        self,
-        base: Version,
-        rows: DataFrame,
-        write_id: str | None,
-        partitions: Collection[str] | None = None,
-    ) -> Write:
-        """Put the rows in place of the given partitions, or of the whole table."""
-        staged = self._stage(base, rows, write_id)
-        replaced = base.folders if partitions is None else partitions
-        kept = {value: folder for value, folder in base.folders.items() if value not in replaced}
-        max_rows = staged.written_rows + (base.max_rows if kept else 0)
-        return self._commit(replace(staged, folders={**kept, **staged.folders}, max_rows=max_rows))
+        join = MergeJoin(self._stored(base), source.rows, merge, base.max_rows, source.row_count)
+        if (touched := touched_partitions(base, join)) is not None:
+            join = replace(join, target=self._stored(base, touched))
+        if (ambiguous := join.ambiguous_matches()) is not None:
+            raise AmbiguousMergeError(self.name, attempt, ambiguous)
+        if merge.update or base.partition_by:
+            version = _replacing(base, self._stage(base, join.merged(), write_id), touched)
+        else:
+            version = self._adding(base, self._stage(base, join.inserted(), write_id))
+        return self._commit(replace(version, source_rows=source.row_count))
 
     def _stage(self, base: Version, rows: DataFrame, write_id: str | None) -> Version:
         """Write rows where no reader looks, as a version that holds them alone."""
@@ -250,41 +248,48 @@ class Table:
         rows, staged = conformed(rows, version.schema), f"data/{uuid.uuid4().hex}"
         location = self.entry.folder / staged
         if version.partition_by:
-            key = _partition_value(quoted(version.partition_by))
-            rows = with_expressions(rows, {_PARTITION_KEY: key})
-            count = write_parquet(rows.hint("rebalance", _PARTITION_KEY), location, _PARTITION_KEY)
-            names = [name for name in location.names() if name.startswith(f"{_PARTITION_KEY}=")]
-            folders = {name.partition("=")[2]: f"{staged}/{name}" for name in names}
+            row_count, subfolders = write_partitions(rows, version.partition_by, location)
+            folders = {value: f"{staged}/{name}" for value, name in subfolders.items()}
         else:
-            count, folders = write_parquet(rows, location), {WHOLE_TABLE: staged}
-        facts = {"write_id": write_id, "staged": staged, "written": staged, "written_rows": count}
-        return replace(version, folders=folders, **facts)
+            row_count, folders = write_parquet(rows, location), {WHOLE_TABLE: staged}
+        version = replace(version, folders=folders, staged=staged, written=staged)
+        return replace(version, write_id=write_id, source_rows=row_count, written_rows=row_count)
+
+    def _stage_with_own_partitions(
+        self, base: Version, rows: DataFrame, write_id: str | None
+    ) -> Version:
+        """Stage rows together with the stored rows of the partitions that they fall into."""
+        with scratch_scope():
+            rows, row_count = materialized(conformed(rows, widened(base.schema, rows.schema)))
+            stored = self._stored(base, partitions_of(rows, named(base.partition_by)))
+            staged = self._stage(base, union_by_name(stored, rows), write_id)
+        return replace(staged, source_rows=row_count)
 
     def _next_version(self, base: Version, incoming: StructType) -> Version:
         schema, masks = widened(base.schema, incoming), {**base.masks, **self.masks}
         masked_columns(schema.names, masks)
-        column = self._partition_column(base)
+        column = base.partition_by if base.number else self.partition_by
         usable = [f.name for f in schema if isinstance(f.dataType, DateType | IntegralType)]
         if column and column not in usable:
             raise ConfigError(f"Partition column {column} of {self.name} is no date or integer.")
         number = base.number + 1
         return Version(number, schema.jsonValue(), column, base.folders, masks, base.max_rows)
 
-    def _with_added(self, base: Version, staged: Version) -> Version:
+    def _adding(self, base: Version, staged: Version) -> Version:
         """The version after `base` in which staged files have joined the stored ones."""
         if staged.write_id and self.holds(staged.write_id):
             raise WriteConflict(f"Another writer has made write {staged.write_id} to {self.name}.")
         version = self._next_version(base, staged.schema)
-        if not agrees_with(staged.schema, version.schema):
-            raise WriteConflict(f"Another writer gave a new column of {self.name} another type.")
+        if version.partition_by or not agrees_with(staged.schema, version.schema):
+            raise WriteConflict(f"Another writer gave {self.name} other types or partitions.")
         return replace(
-            version,
+            staged,
+            number=version.number,
+            columns=version.columns,
+            masks=version.masks,
             max_rows=base.max_rows + staged.written_rows,
             folders=base.folders or staged.folders,
-            write_id=staged.write_id,
-            staged=staged.staged,
             written=staged.staged.replace("data", base.folders.get(WHOLE_TABLE, "data"), 1),
-            written_rows=staged.written_rows,
         )
 
     def _commit(self, version: Version) -> Write:
@@ -297,18 +302,16 @@ class Table:
         return self._outcome(version)
 
     def _set_properties(self, current: Mapping[str, str]) -> dict[str, str]:
-        changes = differing(current, {**DEFAULT_PROPERTIES, **self.extra_properties})
+        changes = differing(current, self.required_properties)
         if changes:
             self.entry.set_properties(changes)
         return changes
 
     def _outcome(self, version: Version) -> Write:
         # Later appends lie in subfolders of an unpartitioned write, and are not part of it.
-        folders, nested = filter(None, [version.written]), version.partition_by is not None
-        return Write(version.written_rows, partial(self._scan, version, list(folders), nested))
-
-    def _partition_column(self, base: Version) -> str | None:
-        return base.partition_by if base.number else self.partition_by
+        folders, nested = [version.written] if version.written else [], bool(version.partition_by)
+        read_back = partial(self._scan, version, folders, nested)
+        return Write(version.source_rows, version.written_rows, read_back)
 
     def _stored(self, version: Version, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of a version, which later writes do not disturb."""
@@ -322,28 +325,11 @@ class Table:
         return self.spark.read.schema(version.schema).parquet(*paths, recursiveFileLookup=nested)
 
 
-def _partition_value(value: str) -> str:
-    return f"coalesce(CAST({value} AS STRING), {literal(NULL_PARTITION)})"
-
-
-def _partitions_of(rows: DataFrame, value: str) -> set[str]:
-    """The partitions that rows fall into; no more than the catalog has to list anyway."""
-    return {row[0] for row in rows.selectExpr(_partition_value(value)).distinct().collect()}
-
-
-def _receiving_partitions(base: Version, source: DataFrame, merge: Merge) -> set[str] | None:
-    """The partitions that source rows name; None if a merge could put a row into any of them."""
-    column = base.partition_by
-    if not column or merge.values_for(column, source) - {f"src.{column}"}:
-        return None
-    if column.lower() not in map(str.lower, source.columns):
-        return set()
-    stored_type = type_name(base.schema[column].dataType)
-    return _partitions_of(source, f"try_cast({quoted(column)} AS {stored_type})")
-
-
-def _matching_partitions(base: Version, join: MergeJoin) -> set[str]:
-    """The partitions in which a source row may find a match."""
-    if join.key_filter is None:
-        return set(base.folders)
-    return _partitions_of(join.candidates, quoted(base.partition_by))
+def _replacing(
+    base: Version, staged: Version, partitions: Collection[str] | None = None
+) -> Version:
+    """The version in which staged files stand for the given partitions, or for the whole table."""
+    replaced = base.folders if partitions is None else partitions
+    kept = {value: folder for value, folder in base.folders.items() if value not in replaced}
+    max_rows = staged.written_rows + (base.max_rows if kept else 0)
+    return replace(staged, folders={**kept, **staged.folders}, max_rows=max_rows)
