@@ -92,8 +92,11 @@ def test_learned_limits_cut_off_the_tails(spark, tables):
 
 
 def test_predicted_durations_are_as_good_as_a_line_on_later_loads(spark, tables):
+    def duration(row):
+        return (row["end_dtm"] - row["start_dtm"]).total_seconds()
+
     loads = [
-        (row["start_dtm"], row["records_total"], (row["end_dtm"] - row["start_dtm"]).total_seconds())
+        (row["start_dtm"], row["records_total"], duration(row))
         for row in table_rows(tables, "run_history")
         if row["load_status"] == "Success"
         and row["load_stage_name"] in ("BronzeToSilver", "SilverToGold")

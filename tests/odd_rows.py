@@ -189,7 +189,7 @@ def _mainframe_files() -> list[dict]:
         "mainframe/odd.DAT": records[0],
         "mainframe/old/odd.dat": records[0],
     }
-    return [{"file_path": p, "modified_ts": SKIPPED_TIME, "file_bytes": b} for p, b in files.items()]
+    return [{"file_path": p, "modified_ts": SKIPPED_TIME, "file_bytes": files[p]} for p in files]
 
 
 def _load_tracker() -> list[dict]:

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakesmelt import build_session
+from lakesmelt.session import local_rows
 
 
 def local_session(scratch: Path) -> SparkSession:
@@ -46,6 +50,45 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def frame(spark: SparkSession, schema: str, *rows: object) -> DataFrame:
+    """A DataFrame of tuples, or of plain values if it has one column."""
+    names = StructType.fromDDL(schema).names
+    records = (dict(zip(names, row if len(names) > 1 else [row])) for row in rows)
+    return local_rows(spark, records, schema)
+
+
+def evaluated(
+    spark: SparkSession, build: Callable[[Column], Column], values: Iterable, kind: str = "string"
+) -> list:
+    """What an expression makes of each value."""
+    results = frame(spark, f"value {kind}", *values).select(build(F.col("value")))
+    return [row[0] for row in results.collect()]
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The part of the rows that the fullest task of their last stage produces."""
+    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
+class Stopped(BaseException):
+    """Stands for a process that is killed: no `except Exception` gets to clean up after it."""
+
+
+@contextmanager
+def stopped_at(owner: type, method: str, when: Callable[..., bool]) -> Iterator[None]:
+    """Expect the block to be stopped at the first call of a method whose arguments meet `when`."""
+    original = getattr(owner, method)
+
+    def guarded(*args: object, **kwargs: object) -> object:
+        if when(*args):
+            raise Stopped
+        return original(*args, **kwargs)
+
+    with patch.object(owner, method, guarded), pytest.raises(Stopped):
+        yield
+
+
 def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
