@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakesmelt.audit.reports import duration_seconds, table_loads
 from lakesmelt.operators.skew import lookup
-from lakesmelt.scratch import materialized
+from lakesmelt.scratch import Counted, materialized
 
 _KIND = ["load_stage_name", "operation_type"]
 
@@ -34,7 +34,7 @@ class DurationModel:
 
     intercept: float
     slope: float
-    corrections: DataFrame
+    corrections: Counted
 
     @classmethod
     def fit(cls, loads: DataFrame) -> DurationModel:
@@ -61,7 +61,7 @@ class DurationModel:
             F.max(size).alias("greatest_size"),
         )
         trusted = F.when(F.count("*") >= _MIN_LOADS, correction).alias("_correction")
-        return cls(intercept, slope, materialized(loads.groupBy(*_KIND).agg(trusted)).rows)
+        return cls(intercept, slope, materialized(loads.groupBy(*_KIND).agg(trusted)))
 
     def predict(self, loads: DataFrame) -> DataFrame:
         """Add `predicted_seconds`. An unseen kind of load is put on the common line."""
@@ -70,7 +70,8 @@ class DurationModel:
         correction = F.zeroifnull(own["shift"] + own["tilt"] * (seen_size - own["mean_size"]))
         log_seconds = self.intercept + self.slope * size + correction
         predicted = F.expm1(_clamped(log_seconds, F.lit(0), F.lit(_MAX_LOG_SECONDS)))
-        corrected = lookup(loads, self.corrections, _KIND, nulls_match=True)
+        kinds, count = self.corrections
+        corrected = lookup(loads, kinds, _KIND, nulls_match=True, entry_count=count)
         return corrected.withColumn("predicted_seconds", predicted).drop("_correction")
 
 

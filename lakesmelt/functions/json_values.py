@@ -17,6 +17,12 @@ _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _COMMENT = r"//[^\r\n]*+|/\*.*?\*/"
 
+_STRICT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
+
 
 def without_comments(text: Column) -> Column:
     """The text with a space for every comment outside a string."""
@@ -29,19 +35,19 @@ def numbers_as_strings(text: Column) -> Column:
     return F.regexp_replace(text, up_to_number, '$1"$2"')
 
 
-def enveloped(text: Column) -> Column:
-    """The text as the `body` of an object whose `end` is reached only after exactly one value."""
-    return F.concat(F.lit('{"body":'), text, F.lit('\n,"end":true}'))
-
+def parse_envelope(text: Column, body_type: T.DataType = T.VariantType()) -> Column:
+    """Parse the text as the `body` of an object whose `end` comes only after exactly one value.
 
-def parse_envelope(text: Column) -> Column:
-    """The `enveloped` text as a variant. Give it a column of its own to have it parsed once."""
-    return F.try_parse_json(enveloped(text))
+    Give the result a column of its own, so that the text is parsed once.
+    """
+    enveloped = F.concat(F.lit('{"body":'), text, F.lit('\n,"end":true}'))
+    schema = T.StructType().add("body", body_type).add("end", "boolean").add("damage", "string")
+    return F.from_json(enveloped, schema, _STRICT_OPTIONS)
 
 
 def envelope_body(envelope: Column) -> Column:
-    """The body of a parsed envelope, or null if the text was not exactly one JSON value."""
-    return F.when(F.try_variant_get(envelope, "$.end", "boolean"), _member(envelope, "body"))
+    """The body of a parsed envelope, or null if the text was not exactly one value of its type."""
+    return F.when(envelope["end"] & F.isnull(envelope["damage"]), envelope["body"])
 
 
 def _member(value: Column, name: str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,8 +12,10 @@ from lakesmelt.functions.basics import any_of, null_if_empty
 # Configured source paths that start like this need no root in front.
 ABSOLUTE_PREFIXES = ("/", "abfss://")
 
-_WHITE = r"\p{IsWhite_Space}"
-_OUTER_WHITE_SPACE = rf"\A{_WHITE}++|(?<!{_WHITE}){_WHITE}++\z"
+# Unicode's white space: the separator categories, and the controls from tab to CR, and NEL.
+_WHITE_SPACE = "\t\n\v\f\r\x85" + "".join(
+    character for character in map(chr, range(0x3001)) if unicodedata.category(character)[0] == "Z"
+)
 
 
 def file_name(path: Column | str) -> Column:
@@ -47,7 +51,7 @@ def normalized(path: Column | str) -> Column:
 
     Outer white space, slash direction, case and trailing slashes make no difference.
     """
-    stripped = null_if_empty(F.regexp_replace(path, _OUTER_WHITE_SPACE, ""))
+    stripped = null_if_empty(F.trim(path, F.lit(_WHITE_SPACE)))
     return F.rtrim(F.lower(F.replace(stripped, F.lit("\\"), F.lit("/"))), F.lit("/"))
 
 

@@ -153,17 +153,13 @@ RUNNING_COLUMNS_SQL = """
 
 def nested_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the device, the JSON properties and the tags of web events into plain columns."""
-    numbered_tags = "transform(tags, (tag, at) -> struct(at + 1 AS number, tag AS text))"
+    per_event = expressions(
+        device_kind="device.kind", dwell_ms="props.dwell_ms", offer_code="props.offer.code"
+    )
+    per_tag = {"name": ["tag_index", "tag"], "expr": "posexplode_outer(tags)", "required": True}
     steps = {
         "parse_json": {"column": "props", "schema": "dwell_ms bigint, offer struct<code: string>"},
-        "with_columns": expressions(
-            device_kind="device.kind",
-            dwell_ms="props.dwell_ms",
-            offer_code="props.offer.code",
-            numbered=f"explode_outer({numbered_tags})",
-            tag_no="numbered.number",
-            tag="numbered.text",
-        ),
+        "with_columns": [*per_event, per_tag, *expressions(tag_no="tag_index + 1")],
         "select_columns": ["event_id", "tag_no", "tag", "device_kind", "dwell_ms", "offer_code"],
     }
     return apply_steps(read_source(spark, data_dir, "web_events"), steps)
@@ -226,17 +222,15 @@ def filter_by_other_table(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     work.attach("cardholders", "lake.silver.cardholders")
     work.attach("cardholder_updates", "lake.bronze.cardholder_updates")
-    # Changes collapse per day before the shuffle. Collapsing them per account would tie the join
-    # to that aggregation's partitions, and Spark could no longer split it for a busy account.
     filters = [
         """account_id IN (
             SELECT account_id FROM ${lake.silver.cardholders}
             WHERE segment IN ('premium', 'business', 'private'))""",
         """NOT EXISTS (
             SELECT 1 FROM (
-                SELECT DISTINCT account_id AS changed_id, batch_date
-                FROM ${lake.bronze.cardholder_updates})
-            WHERE changed_id = account_id AND batch_date >= DATE '2024-12-25')""",
+                SELECT DISTINCT account_id AS changed_id FROM ${lake.bronze.cardholder_updates}
+                WHERE batch_date >= DATE '2024-12-25')
+            WHERE changed_id = account_id)""",
     ]
     steps = {"filters": filters, "select_columns": ["txn_id", "account_id", "txn_ts", "amount"]}
     return apply_steps(work.source("card_txns"), steps, StepContext(work.lake))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakesmelt.errors import AmbiguousMergeError
 from lakesmelt.jobs import duck
 from lakesmelt.jobs.workspace import LOADED_EARLY, LOADED_LATE, Workspace
+from lakesmelt.operators.changes import changed_rows
 from lakesmelt.operators.lineage import add_row_hash
 from lakesmelt.operators.merge import Merge
 from lakesmelt.plans.catch_up import merge_deliveries
@@ -143,6 +144,33 @@ CHANGED_ROWS_BY_HASH_SQL = f"""
         FROM changed)"""
 
 
+def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the latest changes, and list the accounts and columns that this really changed."""
+    work = Workspace(spark, data_dir)
+    table = _table_of(work, _CARDHOLDERS, work.source("cardholders").select(*_ACCOUNT, *_HASHED))
+    before = table.read()
+    values = {name: f"src.{name}" for name in before.columns}
+    merge = Merge(_ACCOUNT, update=values, insert=values, latest_by=_SENDING_ORDER)
+    table.merge(_changes(work, *_HASHED), merge)
+    return changed_rows(before, table.read(), _ACCOUNT).select(
+        "account_id",
+        "change_type",
+        "changed_columns",
+        F.col("old.credit_limit").alias("old_credit_limit"),
+        F.col("new.credit_limit").alias("new_credit_limit"),
+    )
+
+
+_DUCK_CHANGED = " || ".join(f"if(s.{c} IS DISTINCT FROM t.{c}, ['{c}'], [])" for c in _HASHED)
+
+CHANGE_FEED_SQL = f"""
+    SELECT s.account_id, if(t.account_id IS NULL, 'insert', 'update') AS change_type,
+        {_DUCK_CHANGED} AS changed_columns,
+        t.credit_limit AS old_credit_limit, s.credit_limit AS new_credit_limit
+    FROM {duck.LATEST_CHANGES} s LEFT JOIN cardholders t ON t.account_id = s.account_id
+    WHERE change_type = 'insert' OR len(changed_columns) > 0"""
+
+
 def range_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate the region of an account's transactions from the time at which it changed."""
     work = Workspace(spark, data_dir)

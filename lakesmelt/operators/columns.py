@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesmelt.errors import ConfigError
@@ -72,6 +72,8 @@ def sanitize_names(rows: DataFrame) -> DataFrame:
 def add_columns(rows: DataFrame, entries: Iterable[Settings]) -> DataFrame:
     """Add `{name, expr}` entries in order; an entry may use the ones before it.
 
+    A generator with several outputs, such as `posexplode`, takes a list of new names.
+
     An entry that is incomplete or does not fit the rows is skipped with a warning, so that one
     config can serve feeds that differ a little. With `required: true` it stops the run instead.
     """
@@ -80,7 +82,7 @@ def add_columns(rows: DataFrame, entries: Iterable[Settings]) -> DataFrame:
         problem = "it needs a name and an expression"
         if name and expression:
             try:
-                rows = rows.withColumn(name, F.expr(expression))
+                rows = _with_entry(rows, name, F.expr(expression))
                 continue
             except AnalysisException as error:
                 problem = error.getMessage()
@@ -90,6 +92,12 @@ def add_columns(rows: DataFrame, entries: Iterable[Settings]) -> DataFrame:
     return rows
 
 
+def _with_entry(rows: DataFrame, name: str | Iterable[str], value: Column) -> DataFrame:
+    if isinstance(name, str):
+        return rows.withColumn(name, value)
+    return rows.select("*", value.alias(*name))
+
+
 def fill_nulls(rows: DataFrame, values: Mapping[str, Any]) -> DataFrame:
     """Replace nulls by a value for each column, keeping its type; absent names are ignored."""
     known = {quoted(name): values[name] for name in present(rows, values)}

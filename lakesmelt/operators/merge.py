@@ -188,10 +188,11 @@ class MergeJoin:
 
     def inserted(self) -> DataFrame:
         """The rows that the insert clause makes of the unmatched source rows."""
-        # If the update clause has found both sides harmless, collapsing would only add a shuffle.
-        is_harmless = self.merge.update and self._has_unique_source and not self._hot_stored_keys
-        stored = self.candidates if is_harmless else self._stored_values
-        hot, aliases = self._hot_keys(self.source, self.source_count), (_SOURCE, _TARGET)
+        # What the update clause had to find out about both sides saves passes here.
+        is_unique = self.merge.update and self._has_unique_source
+        stored = self.candidates if is_unique and not self._hot_stored_keys else self._stored_values
+        max_key_rows = 1 if is_unique and self.merge.nulls_match else self.source_count
+        hot, aliases = self._hot_keys(self.source, max_key_rows), (_SOURCE, _TARGET)
         unmatched = salted_join(self.source, stored, hot, self.merge.match, "anti", aliases)
         return self.merge.new_rows(select_columns(unmatched, self.source.columns))
 
@@ -230,9 +231,9 @@ class MergeJoin:
     def _hot_stored_keys(self) -> HotKeys:
         return self._hot_keys(self.candidates, self.target_count)
 
-    def _hot_keys(self, rows: DataFrame, row_count: int | None) -> HotKeys:
+    def _hot_keys(self, rows: DataFrame, max_key_rows: int | None) -> HotKeys:
         keys = self.merge.equal_columns
-        return find_hot_keys(rows, keys, row_count) if keys else HotKeys((), {})
+        return find_hot_keys(rows, keys, max_key_rows) if keys else HotKeys((), {})
 
     def _collapsed(self, rows: DataFrame) -> DataFrame:
         """One row for each combination of match values."""

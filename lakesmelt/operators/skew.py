@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -10,12 +11,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakesmelt.functions.basics import all_of, quoted
+from lakesmelt.functions.basics import all_of, names_in, quoted
+from lakesmelt.scratch import materialized
 from lakesmelt.session import task_slots
 
 # Session setting: a key with no more rows than this is never worth splitting.
 MIN_ROWS_SETTING = "spark.lakesmelt.hotKeys.minRows"
-_DEFAULT_MIN_ROWS = 100_000
+_DEFAULT_MIN_ROWS = 20_000
 
 # Keys are counted in this many hash buckets, which bounds the result however many keys there are.
 _BUCKETS = 65_536
@@ -23,6 +25,9 @@ _BUCKETS = 65_536
 # A bucket that is not this many times the average one holds many ordinary keys and no hot one.
 _MIN_BUCKET_RATIO = 8
 
+# A counted table of settings, such as feeds or limits, is broadcast up to this many rows.
+MAX_BROADCAST_ENTRIES = 20_000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -121,10 +126,38 @@ def lookup(
     how: str = "left",
     nulls_match: bool = False,
     max_key_rows: int | None = None,
+    entry_count: int | None = None,
 ) -> DataFrame:
-    """Add the other columns of `entries`, which has one row per key, to the rows with that key."""
-    hot = find_hot_keys(rows, keys, max_key_rows)
+    """Add the other columns of `entries`, which has one row per key, to the rows with that key.
+
+    If an `entry_count` shows the entries to be few, they are broadcast. Otherwise the rows are
+    searched for hot keys, and those are salted.
+    """
+    if entry_count is not None and entry_count <= MAX_BROADCAST_ENTRIES:
+        entries, hot = F.broadcast(entries), HotKeys(keys, {})
+    else:
+        hot = find_hot_keys(rows, keys, max_key_rows)
     joined = salted_join(rows, entries, hot, equal_keys(keys, nulls_match), how)
     added = [name for name in entries.columns if name not in keys]
     own = (f"l.{quoted(name)}" for name in rows.columns if name not in added)
     return joined.select(*own, *(f"r.{quoted(name)}" for name in added))
+
+
+def filter_by_subqueries(
+    rows: DataFrame, predicates: Sequence[str], max_key_rows: int | None = None
+) -> DataFrame:
+    """Keep the rows that pass predicates which look into other tables.
+
+    Spark runs these as joins, which cannot be salted from outside. So if the columns that they
+    name have a hot value, they are decided once per distinct value, and the verdicts joined back.
+    """
+    passes = all_of(map(F.expr, predicates))
+    keys = names_in(" ".join(predicates), rows.columns)
+    is_groupable = not any(re.search("map<|variant", dict(rows.dtypes)[key]) for key in keys)
+    hot = keys and is_groupable and find_hot_keys(rows, keys, max_key_rows)
+    if not hot:
+        return rows.where(passes)
+    # Unless the values are stored, Spark pushes the predicates back down to the rows.
+    passing = materialized(rows.select(*map(quoted, keys)).distinct()).rows.where(passes)
+    kept = salted_join(rows, passing, hot, equal_keys(keys, nulls_match=True), "semi")
+    return kept.select(*map(quoted, rows.columns))

@@ -13,6 +13,7 @@ from lakesmelt.functions import paths
 from lakesmelt.functions.basics import all_of, constant, none_null
 from lakesmelt.operators.casts import apply_casts
 from lakesmelt.operators.merge import Merge
+from lakesmelt.operators.skew import MAX_BROADCAST_ENTRIES
 from lakesmelt.run import utc_now
 from lakesmelt.session import no_rows
 from lakesmelt.sources.config_files import read_config_csv
@@ -100,8 +101,10 @@ def covered_files(files: DataFrame, feeds: DataFrame) -> DataFrame:
     """Each file with each feed that covers it: below its folder, and fitting its name pattern.
 
     A file meets only the feeds of the `source` folder that it was listed under, or else of the few
-    folders above it. So this is an equality join, however many feeds there are.
+    folders above it. So this is an equality join, even if the feeds are too many to broadcast.
     """
+    if feeds.count() <= MAX_BROADCAST_ENTRIES:
+        feeds = F.broadcast(feeds)
     if "source" not in files.columns:
         files = files.withColumn("source", F.explode(paths.folders_above("file_path")))
     fits = paths.fits_pattern(paths.file_name("file_path"), "file_pattern")

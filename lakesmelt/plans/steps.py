@@ -16,7 +16,7 @@ from lakesmelt.operators.duplicates import deduplicate
 from lakesmelt.operators.fixed_width import cut_fields
 from lakesmelt.operators.lineage import add_row_hash
 from lakesmelt.operators.running import add_running_columns
-from lakesmelt.operators.skew import lookup
+from lakesmelt.operators.skew import filter_by_subqueries, lookup
 from lakesmelt.operators.standardize import standardize
 from lakesmelt.operators.tally import Tally
 from lakesmelt.scratch import materialized
@@ -42,11 +42,12 @@ class StepContext:
 
 def _filters(rows: DataFrame, predicates: Any, context: StepContext) -> DataFrame:
     """A predicate names another table of the lake as `${catalog.schema.table}`."""
-    resolved = [
-        _TABLE_PLACEHOLDER.sub(lambda found: context.sql_name(found[1]), predicate)
-        for predicate in as_list(predicates)
-    ]
-    return columns.apply_filters(rows, resolved)
+    own, subqueries = [], []
+    for predicate in as_list(predicates):
+        resolved, tables = _TABLE_PLACEHOLDER.subn(lambda at: context.sql_name(at[1]), predicate)
+        (subqueries if tables and not rows.isStreaming else own).append(resolved)
+    rows = columns.apply_filters(rows, own)
+    return filter_by_subqueries(rows, subqueries, context.row_count) if subqueries else rows
 
 
 def _lookup(rows: DataFrame, step: Settings, context: StepContext) -> DataFrame:

@@ -15,6 +15,7 @@ from lakesmelt.functions.basics import constant, named, none_null, quoted
 from lakesmelt.functions.parsing import formatted_time, well_formed
 from lakesmelt.operators.columns import Names
 from lakesmelt.operators.duplicates import repeated_keys
+from lakesmelt.operators.skew import lookup
 from lakesmelt.run import utc_now
 from lakesmelt.settings import as_list
 
@@ -24,7 +25,8 @@ class Check:
     """`failed` is true for a failing row.
 
     A check that looks beyond the row also has `evidence`: one row per value of `keys`, which is
-    joined to the checked rows before `failed` is evaluated.
+    joined to the checked rows before `failed` is evaluated. If it `is_expected_small`, it is
+    counted first, to see whether it can be broadcast.
     """
 
     failed: Column
@@ -32,6 +34,13 @@ class Check:
     evidence: DataFrame | None = None
     keys: Sequence[str] = ()
     nulls_match: bool = False
+    is_expected_small: bool = False
+
+    def with_evidence(self, rows: DataFrame) -> DataFrame:
+        if self.evidence is None:
+            return rows
+        size = self.evidence.count() if self.is_expected_small else None
+        return lookup(rows, self.evidence, self.keys, "left", self.nulls_match, entry_count=size)
 
     def __or__(self, other: Check) -> Check:
         return Check(self.failed | other.failed, f"{self.message} or {other.message}")
@@ -122,7 +131,8 @@ class Checks:
         bounds = F.array(F.min("lower_limit"), F.max("upper_limit")).alias(found)
         limits = self.read_table(limits_table).groupBy(*map(quoted, keys)).agg(bounds)
         failed = ~self._value(column).between(F.get(found, 0), F.get(found, 1))
-        return Check(failed, f"{column} is outside its limits", limits, keys, nulls_match=True)
+        message = f"{column} is outside its limits"
+        return Check(failed, message, limits, keys, nulls_match=True, is_expected_small=True)
 
     def _value(self, column: str) -> Column:
         return named(column) if column in self.rows.columns else F.expr(column)

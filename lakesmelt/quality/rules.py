@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from lakesmelt.errors import ConfigError
 from lakesmelt.functions.basics import any_of
-from lakesmelt.operators.skew import lookup
 from lakesmelt.quality.checks import CHECK_FUNCTIONS, Check, Checks
 from lakesmelt.settings import Settings, as_list, choose, require
 
@@ -107,8 +106,8 @@ def annotate(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     if not rules:
         return rows
     checked = rows
-    for check in (each.check for each in rules if each.check.evidence is not None):
-        checked = lookup(checked, check.evidence, check.keys, nulls_match=check.nulls_match)
+    for each in rules:
+        checked = each.check.with_evidence(checked)
     flagged = {f"_failed_{position}": each for position, each in enumerate(rules)}
     checked = checked.withColumns({flag: each.check.failed for flag, each in flagged.items()})
     failures = {

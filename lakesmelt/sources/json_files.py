@@ -11,8 +11,6 @@ from lakesmelt.settings import Settings, is_on
 from lakesmelt.sources.discovery import FileSet
 from lakesmelt.sources.properties import declared_schema, reader_options
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 def read_json(files: FileSet, properties: Settings) -> DataFrame:
     """Read against the declared `schema`; without one, Spark infers it from a pass of its own.
@@ -61,19 +59,13 @@ def _parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def _parse_documents(documents: DataFrame, schema: StructType) -> DataFrame:
     """A `record` per object of a file that is an object or an array of them; else one null."""
-    text, items = F.col("json"), F.col("envelope.body")
+    text, items = F.col("json"), json_values.envelope_body(F.col("envelope"))
     is_array = text.startswith("[")
     as_array = F.when(is_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-    envelope = F.from_json(
-        json_values.enveloped(as_array),
-        StructType().add("body", ArrayType(schema)).add("end", "boolean").add("damage", "string"),
-        {**_STRICT, "columnNameOfCorruptRecord": "damage"},
-    )
-    is_whole = F.col("envelope.end") & F.isnull("envelope.damage")
-    is_sound = is_whole & F.forall(items, F.isnotnull) & (is_array | (F.array_size(items) <= 1))
+    is_sound = F.forall(items, F.isnotnull) & (is_array | (F.array_size(items) <= 1))
     return (
         documents.withColumn("json", F.trim(text, F.lit(" \t\r\n")))
-        .withColumn("envelope", envelope)
+        .withColumn("envelope", json_values.parse_envelope(as_array, ArrayType(schema)))
         .withColumn("records", F.when(is_sound, items))
         # A sound file's text must not be copied to each of its rows.
         .withColumn("value", F.when(F.isnull("records"), F.col("value")))

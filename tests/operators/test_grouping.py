@@ -1,4 +1,4 @@
-"""Duplicate removal, aggregation and reachability."""
+"""Duplicate removal, changes, aggregation and reachability."""
 
 import random
 
@@ -7,6 +7,7 @@ import pytest
 
 from lakesmelt import ConfigError
 from lakesmelt.operators.aggregate import aggregate
+from lakesmelt.operators.changes import changed_rows
 from lakesmelt.operators.duplicates import DUPLICATES_REMOVED, deduplicate
 from lakesmelt.operators.graph import reachable_from, transitive_closure
 from lakesmelt.operators.key_filter import MAX_KEYS_SETTING
@@ -31,6 +32,13 @@ def test_without_an_order_the_same_row_is_kept_whatever_comes_first(spark):
     assert_rows(*kept)
 
 
+def test_changes_between_two_states_with_different_columns(spark):
+    before = frame(spark, "k int, v int", (1, None), (2, 2), (None, 3))
+    after = frame(spark, "k int, v int, w int", (1, None, None), (None, None, 1), (4, None, None))
+    expected = [(2, "delete", ["v"]), (None, "update", ["v", "w"]), (4, "insert", [])]
+    assert_rows(changed_rows(before, after, ["k"]).drop("old", "new"), expected)
+
+
 def test_rows_pass_through_without_groups_or_metrics(spark):
     rows = frame(spark, "k int, v int")
     assert aggregate(rows, [], TOTAL) is rows and aggregate(rows, "k", []) is rows

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakesmelt.operators.key_filter import MAX_KEYS_SETTING, KeyFilter
 from lakesmelt.operators.running import RunningColumn, add_running_columns
-from lakesmelt.operators.skew import find_hot_keys, lookup
+from lakesmelt.operators.skew import filter_by_subqueries, find_hot_keys, lookup
 from tests.odd_rows import SKIPPED_TIME
 from tests.support import assert_rows, frame, largest_task_share, session_settings
 
@@ -51,6 +51,16 @@ def test_a_lookup_matches_keys_of_another_type(spark):
     assert lookup(skewed(spark, 1), entries, ["k"], "inner").count() == 2000
 
 
+@pytest.mark.parametrize("hot_key", [1, None])
+def test_a_subquery_filter_spreads_its_hot_key(spark, hot_key):
+    rows = skewed(spark, hot_key)
+    predicate = "NOT EXISTS (SELECT 1 FROM range(2, 99) AS other(n) WHERE n = k)"
+    kept = filter_by_subqueries(rows, [predicate])
+    assert_rows(kept, rows.where(predicate))
+    assert largest_task_share(kept) < 0.3 < largest_task_share(rows.where(predicate))
+    assert spark.read.parquet(*kept.inputFiles()).count() == rows.select("k").distinct().count()
+
+
 @pytest.mark.parametrize("order", ["id", "7", "BIGINT(NULL)"])
 def test_a_hot_group_is_ranked_by_many_tasks_even_if_all_tied(spark, order):
     rows = skewed(spark, 1).withColumn("at", F.expr(order))

@@ -44,6 +44,12 @@ def test_a_damaged_file_stops_no_other_and_alone_is_tried_again(lake, landing):
     assert lake.read(lake.system.error_logs).count() == 2
 
 
+@pytest.mark.parametrize("fault", [{"dest_table": "no name"}, {"file_format": "excel"}])
+def test_a_faulty_feed_fails_its_files_and_not_the_run(lake, landing, fault):
+    write_files(landing, {"in/a.csv": "k\n1"})
+    assert_rows(load(lake, feed=FEED | fault), [("a.csv", "FAILED", None)])
+
+
 def test_a_date_range_loads_a_named_file_again(lake, landing):
     write_files(landing, {"in/a.csv": "k\n1", "in/b.csv": "k\n2"})
     load(lake)
