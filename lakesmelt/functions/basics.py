@@ -28,6 +28,12 @@ def struct_of(names: Iterable[str]) -> Column:
     return F.struct(*map(quoted, names))
 
 
+def exact_text(names: Iterable[str]) -> Column:
+    """The columns as one JSON text, which differs wherever one of their values does."""
+    formats = dict.fromkeys(["timestampFormat", "timestampNTZFormat"], "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return F.to_json(struct_of(names), {"timeZone": "UTC", **formats})
+
+
 def constant(value: Any) -> Column:
     """Like `F.lit`, except that a time without a zone stays without one."""
     if isinstance(value, datetime) and value.tzinfo is None:

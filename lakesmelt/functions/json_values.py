@@ -50,16 +50,17 @@ def envelope_body(envelope: Column) -> Column:
     return F.when(envelope["end"] & F.isnull(envelope["damage"]), envelope["body"])
 
 
-def _member(value: Column, name: str) -> Column:
-    return F.try_variant_get(value, f"$['{name}']" if '"' in name else f'$["{name}"]', "variant")
+def loosely_typed(schema: T.StructType) -> T.StructType:
+    """A body type that takes any object, and keeps the schema's members as they are written."""
+    return T.StructType([T.StructField(name, T.VariantType()) for name in schema.names])
 
 
-def _elements(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "array<variant>")
+def _members(value: Column, schema: T.StructType) -> Column:
+    return value.try_cast(loosely_typed(schema))
 
 
-def is_object(value: Column) -> Column:
-    return F.isnotnull(F.try_variant_get(value, "$", "struct<_: variant>"))
+def _elements(value: Column) -> Column:
+    return value.try_cast("array<variant>")
 
 
 def _kinds(data_type: T.DataType) -> list[str]:
@@ -71,28 +72,35 @@ def _kinds(data_type: T.DataType) -> list[str]:
     return ["BOOLEAN" if isinstance(data_type, T.BooleanType) else "STRING"]
 
 
-def typed_value(value: Column, data_type: T.DataType) -> Column:
-    """A variant as the given type. Any part that is another kind of JSON value becomes null."""
+def typed_record(members: Column, schema: T.StructType) -> Column:
+    """A `loosely_typed` object in the schema. A part that is another kind of value becomes null."""
+    values = (_typed(members[field.name], field.dataType).alias(field.name) for field in schema)
+    return F.when(F.isnotnull(members), F.struct(*values))
+
+
+def record_conforms(members: Column, schema: T.StructType) -> Column:
+    """Whether `typed_record` loses nothing: every part is missing, null or of the declared type."""
+    parts_fit = all_of(_conforms(members[field.name], field.dataType) for field in schema)
+    return F.isnotnull(members) & parts_fit
+
+
+def _typed(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StructType):
-        members = (typed_value(_member(value, f.name), f.dataType).alias(f.name) for f in data_type)
-        return F.when(is_object(value), F.struct(*members))
+        return typed_record(_members(value, data_type), data_type)
     if isinstance(data_type, T.ArrayType):
-        return F.transform(_elements(value), lambda item: typed_value(item, data_type.elementType))
-    converted = F.try_variant_get(value, "$", data_type.simpleString())
+        return F.transform(_elements(value), lambda item: _typed(item, data_type.elementType))
     if isinstance(data_type, T.MapType | T.VariantType):
-        return converted
+        return value.try_cast(data_type)
     kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin(_kinds(data_type)), converted)
+    return F.when(kind.isin(_kinds(data_type)), value.try_cast(data_type))
 
 
-def conforms(value: Column, data_type: T.DataType) -> Column:
-    """Whether `typed_value` loses nothing: every part is missing, null or of the declared type."""
+def _conforms(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StructType):
-        members = (conforms(_member(value, field.name), field.dataType) for field in data_type)
-        fits = is_object(value) & all_of(members)
+        fits = record_conforms(_members(value, data_type), data_type)
     elif isinstance(data_type, T.ArrayType):
-        items_fit = F.forall(_elements(value), lambda item: conforms(item, data_type.elementType))
+        items_fit = F.forall(_elements(value), lambda item: _conforms(item, data_type.elementType))
         fits = items_fit.eqNullSafe(True)
     else:
-        fits = F.isnotnull(typed_value(value, data_type))
+        fits = F.isnotnull(_typed(value, data_type))
     return F.isnull(value) | F.is_variant_null(value) | fits

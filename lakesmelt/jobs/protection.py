@@ -6,17 +6,15 @@ import logging
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakesmelt.jobs import duck
 from lakesmelt.jobs.workspace import Workspace
-from lakesmelt.operators.protection import ColumnCipher
+from lakesmelt.operators.protection import SECRET_SETTING, ColumnCipher
 from lakesmelt.plans.config import masks_of
 
 logger = logging.getLogger(__name__)
 
-# Session setting. Spark hides settings with "secret" in their name from its logs.
-SECRET_SETTING = "spark.lakesmelt.columnSecret"
-
 
 def mask_sensitive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the cardholder table under masks, and return it as its readers see it."""
@@ -46,10 +44,10 @@ def encrypt_tokenize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     The result is the stored table, with a flag per column that tells whether a holder of the
     secret gets the original value from it.
     """
-    secret = spark.conf.get(SECRET_SETTING, None)
-    if secret is None:
+    cipher = ColumnCipher.of_session(spark)
+    if cipher is None:
         logger.warning("%s is not set, so only this run can read the values back.", SECRET_SETTING)
-    cipher = ColumnCipher(secret.encode() if secret else secrets.token_bytes(32))
+        cipher = ColumnCipher(secrets.token_bytes(32))
 
     work = Workspace(spark, data_dir)
     plain = work.source("cardholders").select("account_id", "segment", "card_number", "ssn")
@@ -58,11 +56,9 @@ def encrypt_tokenize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     stored = table.read().selectExpr("*", "card_number AS card_token", "ssn AS ssn_encrypted")
     revealed = cipher.reveal(stored, ["card_number", "ssn"]).alias("revealed")
-    return revealed.join(plain.alias("plain"), "account_id").selectExpr(
-        "account_id",
-        "revealed.segment",
-        "card_token",
-        "ssn_encrypted",
-        "revealed.card_number <=> plain.card_number AS card_number_restored",
-        "revealed.ssn <=> plain.ssn AS ssn_restored",
+    verdicts = (
+        F.col(f"revealed.{name}").eqNullSafe(F.col(f"plain.{name}")).alias(f"{name}_restored")
+        for name in ("card_number", "ssn")
     )
+    paired = revealed.join(plain.alias("plain"), "account_id")
+    return paired.select("account_id", "revealed.segment", "card_token", "ssn_encrypted", *verdicts)

@@ -202,10 +202,10 @@ def accumulate_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def summary(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*key).agg(
-            F.expr("count(1) AS txn_count"),
-            F.expr("coalesce(sum(amount), 0) AS total_amount"),
-            F.expr("max(txn_ts) AS last_txn_ts"),
-            F.expr("1 AS increments"),
+            F.count("*").alias("txn_count"),
+            F.zeroifnull(F.sum("amount")).alias("total_amount"),
+            F.max("txn_ts").alias("last_txn_ts"),
+            F.lit(1).alias("increments"),
         )
 
     table = _table_of(work, "lake.gold.account_totals", summary(txns.where(LOADED_EARLY)))
@@ -238,8 +238,8 @@ def ambiguous_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     except AmbiguousMergeError as refusal:
         at_fault = refusal.matches
     details = changes.groupBy("account_id").agg(
-        F.expr("count(DISTINCT change_id) AS distinct_changes"),
-        F.expr("max(change_id) AS last_change_id"),
+        F.count_distinct("change_id").alias("distinct_changes"),
+        F.max("change_id").alias("last_change_id"),
     )
     return at_fault.join(details, "account_id")
 

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from lakesmelt.functions import json_values
 from lakesmelt.functions.basics import named, quoted
@@ -58,10 +58,14 @@ def cast_all_to_string(rows: DataFrame) -> DataFrame:
 
 
 def parse_json_column(rows: DataFrame, column: str, schema: str) -> DataFrame:
-    """Replace JSON text by a typed value. Broken text gives null, and so does a mistyped part."""
-    parsed = rows.withColumn(column, json_values.parse_envelope(named(column)))
-    body = json_values.envelope_body(named(column))
-    return parsed.withColumn(column, json_values.typed_value(body, DataType.fromDDL(schema)))
+    """Replace a JSON object by a struct. Broken text gives null, and so does a mistyped part."""
+    value, fields = named(column), StructType.fromDDL(schema)
+    body_type = json_values.loosely_typed(fields)
+    return (
+        rows.withColumn(column, json_values.parse_envelope(value, body_type))
+        .withColumn(column, json_values.envelope_body(value))
+        .withColumn(column, json_values.typed_record(value, fields))
+    )
 
 
 def count_cast_failures(

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesmelt.functions.basics import none_null, quoted, struct_of
+from lakesmelt.functions.basics import exact_text, none_null, quoted, struct_of
 from lakesmelt.operators.columns import Names
 from lakesmelt.operators.tally import Tally
 from lakesmelt.settings import as_list
@@ -33,19 +33,26 @@ def deduplicate(
     `keep_null_keys` lets all such rows stay. A `tally` counts the rows removed.
     """
     keys, order_by = as_list(keys) or rows.columns, as_list(order_by)
-    if keep_null_keys:
-        kept = deduplicate(rows.where(none_null(keys)), keys, order_by, tally=tally)
-        return kept.unionByName(rows.where(~none_null(keys)))
     others = [name for name in rows.columns if name not in keys]
     aggregates = [F.count("*").alias("_copies")]
     if others:
-        rank = struct_of(order_by) if order_by else F.to_json(struct_of(others))
-        aggregates.append(F.max_by(struct_of(others), rank).alias("_kept"))
-    kept = rows.groupBy(*map(quoted, keys)).agg(*aggregates)
+        rank = struct_of(order_by) if order_by else exact_text(others)
+        aggregates.append(F.max_by(struct_of(others), rank).alias("_row"))
+
+    if keep_null_keys:
+        # Such a row is grouped only with its exact copies from one task, and repeated afterwards.
+        copy = F.concat_ws(":", F.spark_partition_id(), exact_text(rows.columns))
+        marked = rows.withColumn("_copy", F.when(~none_null(keys), copy))
+        groups = marked.groupBy(*map(quoted, keys), "_copy").agg(*aggregates)
+        staying = F.when(F.isnull("_copy"), 1).otherwise(F.col("_copies"))
+    else:
+        groups, staying = rows.groupBy(*map(quoted, keys)).agg(*aggregates), F.lit(1)
     if tally is not None:
-        kept = tally.watch(kept, DUPLICATES_REMOVED, F.sum("_copies") - F.count("*"))
-    return kept.select(
-        *(quoted(name) if name in keys else f"_kept.{quoted(name)}" for name in rows.columns)
+        groups = tally.watch(groups, DUPLICATES_REMOVED, F.sum(F.col("_copies") - staying))
+    if keep_null_keys:
+        groups = groups.withColumn("_number", F.explode(F.sequence(F.lit(1), staying)))
+    return groups.select(
+        *(quoted(name) if name in keys else f"_row.{quoted(name)}" for name in rows.columns)
     )
 
 

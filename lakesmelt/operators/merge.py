@@ -1,8 +1,10 @@
 """MERGE as joins.
 
 A full outer join can be neither broadcast nor split when it is skewed. So stored rows take a left
-join to the source and new rows an anti join against the stored keys, and both can. When the source
-is small beside the table, the rows that it cannot match bypass both joins and are never shuffled.
+join to the source and new rows an anti join against the stored keys, and both can.
+
+A small source is broadcast. Of a larger one only the key hashes are, so that the stored rows which
+it cannot match bypass the joins. Beyond that both sides are shuffled, with hot keys salted.
 """
 
 from __future__ import annotations
@@ -131,6 +133,7 @@ class MergeJoin:
     """A merge into `target`, as DataFrames. `source` is what `Merge.latest_rows` gives.
 
     The counts are upper bounds on their rows. They are optional, and save work where known.
+    Set `broadcasts_source` only after checking the source's size.
     """
 
     target: DataFrame
@@ -138,14 +141,15 @@ class MergeJoin:
     merge: Merge
     target_count: int | None = None
     source_count: int | None = None
+    broadcasts_source: bool = False
 
     @cached_property
     def key_filter(self) -> KeyFilter | None:
         """The source's keys, if they are few enough to pick the stored rows that matter."""
-        keys, floor = self.merge.equal_columns, min_hot_rows(self.source.sparkSession)
+        keys = self.merge.equal_columns
         if not keys or self.target_count is None or self.source_count is None:
             return None
-        if self.target_count <= max(floor, _BYPASS_RATIO * self.source_count):
+        if self._has_tiny_target or self.target_count <= _BYPASS_RATIO * self.source_count:
             return None
         if not hash_alike(self.target, self.source, keys):
             return None
@@ -178,31 +182,35 @@ class MergeJoin:
         """The target after the merge. There must be no `ambiguous_matches`."""
         if not self.merge.update:
             parts = [self.target]
-        elif self.key_filter:
-            parts = [self.key_filter.others(self.target), self._updated()]
+        elif self.broadcasts_source or not self.key_filter:
+            parts = [self._updated(self.target)]
         else:
-            parts = [self._updated()]
+            parts = [self.key_filter.others(self.target), self._updated(self.candidates)]
         if self.merge.insert:
             parts.append(self.inserted())
         return union_by_name(*parts)
 
     def inserted(self) -> DataFrame:
         """The rows that the insert clause makes of the unmatched source rows."""
-        # What the update clause had to find out about both sides saves passes here.
+        stored = self.target if self._has_tiny_target else self._stored_values
+        # In a source that the update clause has found unique, only null keys can be frequent.
         is_unique = self.merge.update and self._has_unique_source
-        stored = self.candidates if is_unique and not self._hot_stored_keys else self._stored_values
-        max_key_rows = 1 if is_unique and self.merge.nulls_match else self.source_count
-        hot, aliases = self._hot_keys(self.source, max_key_rows), (_SOURCE, _TARGET)
+        is_even = is_unique and (self.merge.nulls_match or self.broadcasts_source)
+        hot = self._hot_keys(self.source, 1 if is_even else self.source_count)
+        aliases = (_SOURCE, _TARGET)
         unmatched = salted_join(self.source, stored, hot, self.merge.match, "anti", aliases)
         return self.merge.new_rows(select_columns(unmatched, self.source.columns))
 
-    def _updated(self) -> DataFrame:
-        """Every candidate after the update clause."""
+    def _updated(self, stored: DataFrame) -> DataFrame:
+        """Stored rows after the update clause."""
         # Source rows with equal match values match nothing here, so one can stand for all.
         source = self.source if self._has_unique_source else self._collapsed(self.source)
         marked = source.withColumn("_matched", F.lit(True))
-        hot, aliases = self._hot_stored_keys, (_TARGET, _SOURCE)
-        joined = salted_join(self.candidates, marked, hot, self.merge.match, "left", aliases)
+        if self.broadcasts_source:
+            marked, hot = F.broadcast(marked), HotKeys(())
+        else:
+            hot = self._hot_keys(stored, self.target_count)
+        joined = salted_join(stored, marked, hot, self.merge.match, "left", (_TARGET, _SOURCE))
 
         applies = F.col("_matched") & F.expr(self.merge.update_condition or "true")
         stored_names = {name.lower(): name for name in self.target.columns}
@@ -228,12 +236,13 @@ class MergeJoin:
         return self._collapsed(select_columns(self.candidates, columns))
 
     @cached_property
-    def _hot_stored_keys(self) -> HotKeys:
-        return self._hot_keys(self.candidates, self.target_count)
+    def _has_tiny_target(self) -> bool:
+        floor = min_hot_rows(self.target.sparkSession)
+        return self.target_count is not None and self.target_count <= floor
 
     def _hot_keys(self, rows: DataFrame, max_key_rows: int | None) -> HotKeys:
         keys = self.merge.equal_columns
-        return find_hot_keys(rows, keys, max_key_rows) if keys else HotKeys((), {})
+        return find_hot_keys(rows, keys, max_key_rows) if keys else HotKeys(keys)
 
     def _collapsed(self, rows: DataFrame) -> DataFrame:
         """One row for each combination of match values."""

@@ -6,7 +6,7 @@ import hmac
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmelt.errors import ConfigError
@@ -15,6 +15,9 @@ from lakesmelt.functions.masks import masked_columns
 from lakesmelt.operators.columns import Names
 from lakesmelt.settings import as_list
 
+# Session setting. Spark hides settings with "secret" in their name from its logs.
+SECRET_SETTING = "spark.lakesmelt.columnSecret"
+
 _REDACTION_SETTING = "spark.sql.redaction.string.regex"
 
 # How binary constants of key length appear in a printed plan.
@@ -40,6 +43,12 @@ class ColumnCipher:
         if len(self.secret) < 16:
             raise ConfigError("The secret for column protection needs at least 16 bytes.")
 
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> ColumnCipher | None:
+        """The cipher for the secret in the session's settings; None if there is no secret."""
+        secret = spark.conf.get(SECRET_SETTING, None)
+        return cls(secret.encode()) if secret else None
+
     def encrypt(self, rows: DataFrame, columns: Names) -> DataFrame:
         """Encrypt with a random nonce, so that not even equal values can be told."""
         return _replaced(rows, columns, self._sealed)

@@ -27,6 +27,10 @@ _AGGREGATES = {
     "max": (F.max, F.max),
 }
 
+# As in Spark's own range partitioning, the cuts are estimated from this many values per range.
+# They decide only which task gets a row, never a result.
+_VALUES_PER_RANGE = 200
+
 
 @dataclass(frozen=True)
 class RunningColumn:
@@ -112,7 +116,8 @@ def _assign_ranges(rows: DataFrame, hot: HotKeys, order_by: str) -> DataFrame:
     can be spread over `_salts` tasks.
     """
     order, parts = named(order_by), sum(hot.tasks.values())
-    cuts = _quantiles(rows.where(hot.is_hot), order_by, parts)
+    fraction = min(1.0, _VALUES_PER_RANGE * parts / hot.row_count)
+    cuts = _quantiles(rows.where(hot.is_hot).select(order).sample(fraction, seed=0), parts)
     strides = F.lit([1 << bit for bit in reversed(range(parts.bit_length()))])
     binary_search = F.aggregate(
         strides,
@@ -130,15 +135,15 @@ def _assign_ranges(rows: DataFrame, hot: HotKeys, order_by: str) -> DataFrame:
     )
 
 
-def _quantiles(rows: DataFrame, column: str, parts: int) -> Column:
-    """A constant array of the distinct values that cut a column into about equal parts.
+def _quantiles(values: DataFrame, parts: int) -> Column:
+    """A constant array of the distinct values that cut a single column into about equal parts.
 
     They are fetched as text, which unlike a Python value can hold any date or time.
     """
     fractions = F.lit([part / parts for part in range(1, parts)])
-    found = F.array_distinct(F.percentile_approx(quoted(column), fractions, max(10 * parts, 1000)))
-    as_text = rows.select(found.cast("array<string>")).first()[0] or []
-    return F.sort_array(F.lit(as_text).cast(ArrayType(rows.schema[column].dataType)))
+    found = F.array_distinct(F.percentile_approx(values[0], fractions, max(10 * parts, 1000)))
+    as_text = values.select(found.cast("array<string>")).first()[0] or []
+    return F.sort_array(F.lit(as_text).cast(ArrayType(values.schema[0].dataType)))
 
 
 def _range_offsets(ranged: DataFrame, columns: Sequence[RunningColumn]) -> DataFrame:

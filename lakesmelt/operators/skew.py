@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -31,10 +30,11 @@ MAX_BROADCAST_ENTRIES = 20_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hash buckets that hold more than one task's share, and how many tasks each needs."""
+    """The hash buckets that hold more than one task's share: the tasks for each, and their rows."""
 
     keys: Sequence[str]
-    tasks: Mapping[int, int]
+    tasks: Mapping[int, int] = field(default_factory=dict)
+    row_count: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.tasks)
@@ -67,18 +67,19 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], max_key_rows: int | None
     spark = rows.sparkSession
     floor = min_hot_rows(spark)
     if max_key_rows is not None and max_key_rows <= floor:
-        return HotKeys(keys, {})
+        return HotKeys(keys)
     buckets = rows.select(_bucket(keys).alias("bucket")).groupBy("bucket").count()
     seen = Observation()
     counted = buckets.observe(seen, F.sum("count").alias("total"))
     large = counted.where(F.col("count") > floor).collect()
     if not large:
-        return HotKeys(keys, {})
+        return HotKeys(keys)
     total = seen.get["total"]
     share = total / max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_slots(spark))
     limit = max(share, _MIN_BUCKET_RATIO * total / _BUCKETS)
-    hot = {bucket: math.ceil(2 * size / share) for bucket, size in large if size > limit}
-    return HotKeys(keys, hot)
+    sizes = {bucket: size for bucket, size in large if size > limit}
+    tasks = {bucket: math.ceil(2 * size / share) for bucket, size in sizes.items()}
+    return HotKeys(keys, tasks, sum(sizes.values()))
 
 
 def salted_join(
@@ -134,7 +135,7 @@ def lookup(
     searched for hot keys, and those are salted.
     """
     if entry_count is not None and entry_count <= MAX_BROADCAST_ENTRIES:
-        entries, hot = F.broadcast(entries), HotKeys(keys, {})
+        entries, hot = F.broadcast(entries), HotKeys(keys)
     else:
         hot = find_hot_keys(rows, keys, max_key_rows)
     joined = salted_join(rows, entries, hot, equal_keys(keys, nulls_match), how)
@@ -153,11 +154,15 @@ def filter_by_subqueries(
     """
     passes = all_of(map(F.expr, predicates))
     keys = names_in(" ".join(predicates), rows.columns)
-    is_groupable = not any(re.search("map<|variant", dict(rows.dtypes)[key]) for key in keys)
-    hot = keys and is_groupable and find_hot_keys(rows, keys, max_key_rows)
+    hot = find_hot_keys(rows, keys, max_key_rows) if _can_group_by(rows, keys) else None
     if not hot:
         return rows.where(passes)
     # Unless the values are stored, Spark pushes the predicates back down to the rows.
     passing = materialized(rows.select(*map(quoted, keys)).distinct()).rows.where(passes)
     kept = salted_join(rows, passing, hot, equal_keys(keys, nulls_match=True), "semi")
     return kept.select(*map(quoted, rows.columns))
+
+
+def _can_group_by(rows: DataFrame, keys: Sequence[str]) -> bool:
+    types = [data_type for name, data_type in rows.dtypes if name in keys]
+    return bool(types) and not any("map<" in each or "variant" in each for each in types)

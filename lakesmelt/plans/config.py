@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,21 @@ try:
 except ImportError:
     yaml = None
 
+logger = logging.getLogger(__name__)
+
+SECTIONS = (
+    "pipeline",
+    "pipeline_metadata",
+    "source",
+    "transform",
+    "data_quality",
+    "destination",
+    "target",
+    "security",
+    "row_hash",
+    "audit",
+    "stream",
+)
 SOURCE_TYPES = ("file", "table", "delta_table")
 WRITE_MODES = ("append", "overwrite", "merge")
 AUDIT_SCOPES = ("table", "write")
@@ -52,13 +68,15 @@ def masks_of(entries: Sequence[Settings] | None) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class LayerConfig:
-    """A view of a config mapping, as loaded from YAML. The README lists its sections."""
+    """A view of a config mapping, as loaded from YAML. See `docs/configs.md` for its sections."""
 
     sections: Settings
 
     def validate(self) -> None:
         """Refuse whatever can be seen to be wrong before any data is touched."""
         require(self.sections, "The config", "source")
+        for name in self.sections.keys() - set(SECTIONS):
+            logger.warning("The config section %r is unknown and has no effect.", name)
         choose(self._section("source").get("type"), SOURCE_TYPES, "source type")
         if self.reads_files:
             require(self.source, "A file source", "source_path", "format")
@@ -102,8 +120,12 @@ class LayerConfig:
         return {name for name, _ in ordered_steps(self.transform)}
 
     @property
-    def row_hash(self) -> Settings:
-        return self._section("row_hash")
+    def row_hash(self) -> Settings | None:
+        """The arguments of a bronze run's row hash; None if it is switched off."""
+        section = self.sections.get("row_hash", True)
+        if isinstance(section, Mapping):
+            return section
+        return {} if is_on(section) else None
 
     @property
     def stream(self) -> Settings:
@@ -144,3 +166,11 @@ class LayerConfig:
 
     def masks(self) -> dict[str, str]:
         return masks_of(self._section("security").get("masking"))
+
+    @property
+    def tokenized_columns(self) -> list[str]:
+        return as_list(self._section("security").get("tokenize"))
+
+    @property
+    def encrypted_columns(self) -> list[str]:
+        return as_list(self._section("security").get("encrypt"))

@@ -25,7 +25,7 @@ from lakesmelt.audit.history import (
 from lakesmelt.errors import ConfigError
 from lakesmelt.operators import lineage
 from lakesmelt.operators.columns import move_to_end, select_columns
-from lakesmelt.operators.protection import mask_columns
+from lakesmelt.operators.protection import SECRET_SETTING, ColumnCipher, mask_columns
 from lakesmelt.operators.tally import Tally
 from lakesmelt.plans.config import LayerConfig
 from lakesmelt.plans.steps import SHUFFLING_STEPS, StepContext, apply_steps
@@ -119,7 +119,7 @@ class LayerLoad:
             write = None
         else:
             rows = self._checked(self._transformed(rows))
-            write = self._store(rows)
+            write = self._store(self._protected(rows))
         if write is None:
             self._table.apply_masks()
             if not self._is_audited_by_file:
@@ -150,8 +150,9 @@ class LayerLoad:
             return apply_steps(rows, self.config.transform, context)
         if self.config.reads_files:
             rows = lineage.keep_namesakes(rows)
-        as_landed = {"columns": [name for name in rows.columns if name != "file_path"]}
-        rows = lineage.add_row_hash(rows, **{**as_landed, **self.config.row_hash})
+        if self.config.row_hash is not None:
+            as_landed = {"columns": [name for name in rows.columns if name != "file_path"]}
+            rows = lineage.add_row_hash(rows, **{**as_landed, **self.config.row_hash})
         rows = apply_steps(rows, self.config.transform, context)
         if self.config.reads_files and "file_path" not in rows.columns:
             raise ConfigError("The steps of a bronze run must keep file_path for its audit.")
@@ -177,11 +178,21 @@ class LayerLoad:
 
         masks = {name: mask for name, mask in self.config.masks().items() if name in rows.columns}
         report = QualityReport(self.lake, self.run, self.config.target, entries)
-        report.store(mask_columns(annotated, masks), self._write_id)
+        report.store(mask_columns(self._protected(annotated), masks), self._write_id)
         if not self.config.quarantines:
             return rows
         return passed_rows(self._tally.watch(annotated, "records_rejected", F.count("dq_errors")))
 
+    def _protected(self, rows: DataFrame) -> DataFrame:
+        """Tokenize and encrypt on the way to storage, so that steps and rules see plain values."""
+        tokenized, encrypted = self.config.tokenized_columns, self.config.encrypted_columns
+        if not tokenized and not encrypted:
+            return rows
+        cipher = ColumnCipher.of_session(self.lake.spark)
+        if cipher is None:
+            raise ConfigError(f"Set {SECRET_SETTING} to tokenize or encrypt columns.")
+        return cipher.encrypt(cipher.tokenize(rows, tokenized), encrypted)
+
     def _store(self, rows: DataFrame) -> Write | None:
         if self.config.mode == "append":
             return self._table.append(rows, self._write_id)

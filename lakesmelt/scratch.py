@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,12 @@ from lakesmelt.errors import ConfigError
 from lakesmelt.session import is_single_machine
 from lakesmelt.storage import Location
 
+# Session setting: the most bytes of Parquet that are broadcast. As Parquet can pack very many rows
+# into few bytes, their number is bounded too.
+MAX_BROADCAST_SETTING = "spark.lakesmelt.broadcast.maxBytes"
+_DEFAULT_MAX_BROADCAST_BYTES = 10 * 1024**2
+_MAX_BROADCAST_ROWS = 500_000
+
 # The folders that `materialized` has made within the innermost `scratch_scope`.
 _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
 
@@ -76,6 +83,15 @@ def materialized(rows: DataFrame) -> Counted:
     return Counted(rows.sparkSession.read.schema(rows.schema).parquet(folder.literal_uri), count)
 
 
+def fits_broadcast(stored: Counted) -> bool:
+    """Whether `materialized` rows are small enough to be sent to every executor."""
+    if stored.row_count > _MAX_BROADCAST_ROWS:
+        return False
+    spark = stored.rows.sparkSession
+    size = sum(Location.of(spark, unquote(uri)).size() for uri in stored.rows.inputFiles())
+    return size <= int(spark.conf.get(MAX_BROADCAST_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES)))
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove what `materialized` writes within the block, once the block has succeeded.

@@ -47,13 +47,13 @@ def parse_json_text(texts: DataFrame, schema: StructType, properties: Settings)
 
 def _parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """A `record` per non-blank line; null unless it is one object with the declared types."""
-    body = F.col("body")
-    is_sound = json_values.is_object(body) & json_values.conforms(body, schema)
+    body, body_type = F.col("body"), json_values.loosely_typed(schema)
+    is_sound = json_values.record_conforms(body, schema)
     return (
         lines.where("trim(json) <> ''")
-        .withColumn("envelope", json_values.parse_envelope(F.col("json")))
+        .withColumn("envelope", json_values.parse_envelope(F.col("json"), body_type))
         .withColumn("body", json_values.envelope_body(F.col("envelope")))
-        .withColumn("record", F.when(is_sound, json_values.typed_value(body, schema)))
+        .withColumn("record", F.when(is_sound, json_values.typed_record(body, schema)))
     )
 
 

@@ -15,6 +15,9 @@ _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<host>[^/]*))?(?P<path
 # Hadoop scheme names that Arrow spells differently.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# The schemes of object stores, where a folder cannot be renamed in one step.
+_OBJECT_STORES = ("s3", "s3a", "s3n", "gs")
+
 
 def is_absolute(location: str) -> bool:
     """Whether a location stands on its own, without a root folder in front."""
@@ -83,12 +86,19 @@ class Location:
         """The top of the bucket or file system that holds this location."""
         return self._at("")
 
+    @property
+    def renames_folders(self) -> bool:
+        return self.scheme not in _OBJECT_STORES
+
     def exists(self) -> bool:
         return self.fs.get_file_info(self.path).type != arrow_fs.FileType.NotFound
 
     def is_file(self) -> bool:
         return self.fs.get_file_info(self.path).is_file
 
+    def size(self) -> int:
+        return self.fs.get_file_info(self.path).size
+
     def names(self) -> list[str]:
         """The names in a bookkeeping folder. Data folders are listed by `sources.listing`."""
         selector = arrow_fs.FileSelector(self.path, allow_not_found=True)

@@ -53,6 +53,8 @@ class Lake:
     ):
         self.spark = spark
         self.root = Location.of(spark, root)
+        if not self.root.renames_folders:
+            raise ConfigError(f"Tables need atomic folder renames, which {self.root.uri} lacks.")
         self.landing = Location.of(spark, landing) if landing else self.root / "landing"
         self.prefix = prefix
         self.system = system

@@ -23,7 +23,7 @@ from lakesmelt.functions.basics import named
 from lakesmelt.functions.masks import masked_columns
 from lakesmelt.operators.columns import union_by_name
 from lakesmelt.operators.merge import Merge, MergeJoin
-from lakesmelt.scratch import Counted, materialized, scratch_scope, write_parquet
+from lakesmelt.scratch import Counted, fits_broadcast, materialized, scratch_scope, write_parquet
 from lakesmelt.session import no_rows
 from lakesmelt.storage import Location
 from lakesmelt.tables.catalog import CatalogEntry
@@ -231,7 +231,8 @@ class Table:
         if not source.row_count:
             logger.info("Nothing to merge into %s.", self.name)
             return None
-        join = MergeJoin(self._stored(base), source.rows, merge, base.max_rows, source.row_count)
+        sizes = base.max_rows, source.row_count
+        join = MergeJoin(self._stored(base), source.rows, merge, *sizes, fits_broadcast(source))
         if (touched := touched_partitions(base, join)) is not None:
             join = replace(join, target=self._stored(base, touched))
         if (ambiguous := join.ambiguous_matches()) is not None:

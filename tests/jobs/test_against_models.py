@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from lakesmelt.jobs import audits, protection, quality, transforms, writes
-from lakesmelt.operators.protection import ColumnCipher
+from lakesmelt.operators.protection import SECRET_SETTING, ColumnCipher
 from tests.support import assert_rows, duck_query, session_settings, table_rows
 
 
@@ -53,7 +53,7 @@ def test_flattened_events(spark, data_dir):
 def test_protected_values_come_back_with_the_secret(spark, data_dir):
     # This secret is made up for the test.
     secret = "not a real secret, only a test's"
-    with session_settings(spark, {protection.SECRET_SETTING: secret}):
+    with session_settings(spark, {SECRET_SETTING: secret}):
         stored = protection.encrypt_tokenize_columns(spark, data_dir)
     plain = [
         (row["account_id"], row["card_number"], row["ssn"])

@@ -104,9 +104,9 @@ def test_json_lines(spark, data_dir):
             raise ValueError(body)
         amount = of_kind(body.get("amount"), int, Decimal)
         if amount is not None:
-            amount = Decimal(amount).quantize(Decimal("0.01"), ROUND_HALF_UP)
-            if abs(amount) >= 10**10:
+            if abs(amount) >= Decimal("9999999999.995"):
                 raise ValueError(amount)
+            amount = Decimal(amount).quantize(Decimal("0.01"), ROUND_HALF_UP)
         evidence = of_kind(body.get("evidence"), list)
         dispute_id = of_kind(body.get("dispute_id"), int)
         if not -(2**63) <= (dispute_id or 0) < 2**63:

@@ -117,6 +117,7 @@ def _landing_files() -> list[dict]:
         '{"amount": -1e2, "reason": "\\"\\u00e9", "contact": null, "Reason": 5}',
         "  ",
         "{}",
+        '{"reason": "first", "reason": "last", "more": {"a": 1, "a": 2}}',
         '{"dispute_id": "1"}',
         '{"dispute_id": 1.0}',
         '{"dispute_id": 9223372036854775808}',

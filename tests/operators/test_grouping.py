@@ -1,6 +1,7 @@
 """Duplicate removal, changes, aggregation and reachability."""
 
 import random
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -26,6 +27,13 @@ def test_the_latest_row_is_kept_whole_and_the_rest_counted(spark, keep_null_keys
     assert tally.totals()[DUPLICATES_REMOVED] == 4 - null_rows
 
 
+def test_rows_without_a_key_all_stay_as_they_are(spark):
+    times = [datetime(2024, 1, 1, microsecond=micros) for micros in (1, 1, 2)]
+    keyless = [(1, None, time, text) for time in times for text in ("", None)]
+    rows = frame(spark, "a int, b int, at timestamp_ntz, v string", *keyless).coalesce(1)
+    assert_rows(deduplicate(rows, ["a", "b"], "at", keep_null_keys=True), keyless)
+
+
 def test_without_an_order_the_same_row_is_kept_whatever_comes_first(spark):
     rows = [(1, "a"), (1, "c"), (1, None), (1, "b")]
     kept = [deduplicate(frame(spark, "k int, v string", *r), "k") for r in (rows, rows[::-1])]

@@ -48,9 +48,10 @@ def merged_by_loop(offered, merge, matches, updated):
 
 
 @pytest.mark.parametrize("case", CASES)
-@pytest.mark.parametrize("sizes_known", [False, True])
-def test_a_merge_equals_the_loop(spark, large_cluster, case, sizes_known):
-    sizes = (len(STORED), len(OFFERED)) if sizes_known else ()
+@pytest.mark.parametrize("known", ["nothing", "counts", "fits a broadcast"])
+def test_a_merge_equals_the_loop(spark, large_cluster, case, known):
+    sizes_known = known != "nothing"
+    sizes = (len(STORED), len(OFFERED), known == "fits a broadcast") if sizes_known else ()
     sides = frame(spark, COLUMNS, *STORED), frame(spark, COLUMNS, *OFFERED)
     join = MergeJoin(*sides, CASES[case][0], *sizes)
     assert join.ambiguous_matches() is None

@@ -1,4 +1,7 @@
-"""Layer runs and their chain: what they store, and what they record when things go wrong."""
+"""Layer runs and their chain: what they store, and what they record when things go wrong.
+
+The card numbers and the secret are made up for the tests.
+"""
 
 import json
 from unittest.mock import patch
@@ -7,10 +10,11 @@ import pytest
 
 from lakesmelt import ConfigError, Run, Table, load_config, run_bronze, run_chain, run_layer
 from lakesmelt.operators.lineage import LINEAGE_COLUMNS
+from lakesmelt.operators.protection import SECRET_SETTING, ColumnCipher
 from lakesmelt.plans.config import LayerConfig
 from lakesmelt.quality.reports import stored_exceptions
 from lakesmelt.quality.rules import rule
-from tests.support import assert_rows, frame, stopped_at, write_files
+from tests.support import assert_rows, frame, session_settings, stopped_at, write_files
 
 FILES = {"source_path": "in", "format": "csv", "multi_split": False, "options": {"header": True}}
 BRONZE = {"source": {"type": "file", "properties": FILES}, "destination": {"table": "bronze.t"}}
@@ -50,6 +54,11 @@ def test_a_faulty_config_is_refused(change, message):
         LayerConfig(BRONZE | change).validate()
 
 
+def test_a_misspelled_section_is_pointed_out(caplog):
+    LayerConfig(BRONZE | {"securty": {}}).validate()
+    assert "'securty' is unknown" in caplog.text
+
+
 def test_a_config_file_takes_variables_and_either_section_name(tmp_path):
     text = json.dumps({"pipeline": {"name": "n"}, "target": {"table": "${env}.t"}})
     write_files(tmp_path, {"c.json": text})
@@ -118,6 +127,20 @@ def test_silver_counts_what_it_drops_and_masks_its_exceptions(spark, lake):
     assert_rows(history(lake, *dropped, *COUNTS), [(1, 1, 1, 1, "Success")])
 
 
+def test_rules_see_plain_values_that_are_stored_only_protected(spark, lake):
+    lake.table("bronze.t").append(frame(spark, "card string, pin string", ("1111", "x")))
+    rules = [rule("pin_is_hex", "regex_match", "warn", column="pin", regex="^[0-9A-F]+$")]
+    config = SILVER | {"data_quality": rules, "security": {"tokenize": "card", "encrypt": "pin"}}
+    with pytest.raises(ConfigError, match=SECRET_SETTING):
+        run_layer(lake, "silver", config, Run())
+    with session_settings(spark, {SECRET_SETTING: "a made-up secret for a test"}):
+        run_layer(lake, "silver", config, Run())
+        cipher = ColumnCipher.of_session(spark)
+    flagged = stored_exceptions(lake, "silver.t", "card string, pin string").select("card", "pin")
+    for stored in (lake.read("silver.t"), flagged):
+        assert_rows(cipher.reveal(stored, ["card", "pin"]), [("1111", "x")])
+
+
 @pytest.mark.parametrize("mode", ["overwrite", "merge"])
 def test_a_run_whose_steps_leave_no_row_still_ends(spark, lake, mode):
     lake.table("bronze.t").append(frame(spark, "k int", 1))

@@ -7,7 +7,14 @@ from urllib.parse import urlparse
 import pytest
 
 from lakesmelt import ConfigError
-from lakesmelt.scratch import materialized, scratch_folder, scratch_scope
+from lakesmelt.scratch import (
+    MAX_BROADCAST_SETTING,
+    fits_broadcast,
+    materialized,
+    scratch_folder,
+    scratch_scope,
+)
+from tests.support import session_settings
 
 
 def folder_of(counted):
@@ -22,6 +29,14 @@ def test_a_scope_removes_only_what_was_made_in_it(spark):
     assert before.exists() and not within.exists()
 
 
+def test_a_broadcast_is_bounded_in_bytes_and_in_rows(spark):
+    few = materialized(spark.range(3))
+    assert fits_broadcast(few)
+    assert not fits_broadcast(materialized(spark.range(10**6).selectExpr("1 AS same")))
+    with session_settings(spark, {MAX_BROADCAST_SETTING: "100"}):
+        assert not fits_broadcast(few)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = MagicMock()
     session.sparkContext.master = "yarn"

@@ -1,5 +1,6 @@
 """Writes to tables: evolving, stopped, replayed, concurrent, masked and partitioned."""
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 from unittest.mock import patch
@@ -194,6 +195,11 @@ def test_attached_files_are_never_written_to(lake, pairs, tmp_path):
     assert_rows(lake.read("lake.bronze.theirs"), [(1, 1)])
 
 
+def test_a_lake_on_an_object_store_is_refused_before_any_write(spark, lake):
+    with pytest.raises(ConfigError, match="atomic folder renames"):
+        Lake(spark, replace(lake.root, scheme="s3a"))
+
+
 @pytest.mark.parametrize("name", ["../escape", "a.b.c.d", "a b", ""])
 def test_a_name_that_is_no_table_name_is_refused(lake, name):
     with pytest.raises(ConfigError):
