@@ -40,10 +40,14 @@ def credit_source(**days: Any) -> Settings:
     )
 
 
+def _split_source(folder: str, header_mode: str, extension: str = ".csv") -> Settings:
+    """Payment fields in an extract that is split over many files."""
+    split = {"header": header_mode}
+    return file_source(folder, "csv", extension, multi_split=split, schema=PAYMENT_SCHEMA)
+
+
 def settlement_source() -> Settings:
-    """Settlement splits, which have no header."""
-    split = {"header": "no_header"}
-    return file_source("settle", "csv", ".csv", multi_split=split, columns=PAYMENT_FIELDS)
+    return _split_source("settle", "no_header")
 
 
 def _partner_config(**options: Any) -> Settings:
@@ -96,9 +100,8 @@ CSV_DAILY_LOAD_SQL = f"""
 
 def split_auto_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the refund splits, finding out for each whether it starts with a header."""
-    split = {"header": "auto"}
     config = {
-        "source": file_source("refund", "csv", ".csv", multi_split=split, columns=PAYMENT_FIELDS),
+        "source": _split_source("refund", "auto"),
         "destination": {"table": "lake.bronze.refunds"},
     }
     return _loaded(spark, data_dir, config, text_columns(*PAYMENT_FIELDS, "file_name", "row_hash"))
@@ -113,9 +116,8 @@ SPLIT_AUTO_LOAD_SQL = f"""
 
 def split_one_header_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the debit extracts, in which only the first split of each has the header."""
-    split = {"header": "one_header"}
     config = {
-        "source": file_source("debit", "csv", "", multi_split=split, columns=PAYMENT_FIELDS),
+        "source": _split_source("debit", "one_header", extension=""),
         "destination": {"table": "lake.bronze.debit_extracts"},
     }
     return _loaded(spark, data_dir, config, text_columns(*PAYMENT_FIELDS, "file_name", "row_hash"))

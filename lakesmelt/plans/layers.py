@@ -99,10 +99,8 @@ class LayerLoad:
         source = self.config.source
         if self.config.reads_files:
             files = discover(self.lake.spark, self.lake.landing, source, self.run.today)
-            if not files.count:
-                return None
             self.files = files.listing
-            return read_files(files, source)
+            return read_files(files, source) if files.count else None
         if is_on(source.get("optional")) and not self.lake.exists(source["table"]):
             return None
         if is_on(source.get("unmasked")):

@@ -25,8 +25,6 @@ def local_session(scratch: Path) -> SparkSession:
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
-        # Tests end long before the JVM's optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),

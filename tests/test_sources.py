@@ -96,6 +96,11 @@ def test_no_split_has_a_header_if_the_first_could_not_be_one(lake, landing):
     assert_rows(read(lake).select("c0", "c1"), [("a b", "c"), ("id", "v")])
 
 
+def test_configured_names_stand_in_where_no_header_gives_one(lake, landing):
+    write_files(landing, {"in/f_1.csv": "id\n1,a", "in/f_2.csv": "2,b"})
+    assert_rows(read(lake, columns=["k", "v"]).select("id", "v"), [("1", "a"), ("2", "b")])
+
+
 def test_one_header_mode_needs_a_first_split(lake, landing):
     write_files(landing, {"in/f_2.csv": "1", "in/f_11.csv": "2"})
     with pytest.raises(ConfigError, match="one_header"):
