@@ -58,17 +58,24 @@ def min_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], max_key_rows: int | None = None) -> HotKeys:
+def find_hot_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    max_key_rows: int | None = None,
+    weight: str | None = None,
+) -> HotKeys:
     """Count rows by hashed key, in one pass that reads only the key columns.
 
     `max_key_rows` is any known bound on the rows of one key, such as the number of all rows. The
-    pass is skipped when that is too small for a key to be hot.
+    pass is skipped when that is too small for a key to be hot. If the rows are counts already,
+    `weight` names the column that says for how many rows each one stands.
     """
     spark = rows.sparkSession
     floor = min_hot_rows(spark)
     if max_key_rows is not None and max_key_rows <= floor:
         return HotKeys(keys)
-    buckets = rows.select(_bucket(keys).alias("bucket")).groupBy("bucket").count()
+    size = F.count("*") if weight is None else F.sum(weight)
+    buckets = rows.groupBy(_bucket(keys).alias("bucket")).agg(size.alias("count"))
     seen = Observation()
     counted = buckets.observe(seen, F.sum("count").alias("total"))
     large = counted.where(F.col("count") > floor).collect()
@@ -128,15 +135,16 @@ def lookup(
     nulls_match: bool = False,
     max_key_rows: int | None = None,
     entry_count: int | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add the other columns of `entries`, which has one row per key, to the rows with that key.
 
-    If an `entry_count` shows the entries to be few, they are broadcast. Otherwise the rows are
-    searched for hot keys, and those are salted.
+    If an `entry_count` shows the entries to be few, they are broadcast. Otherwise hot keys are
+    salted; the rows are searched for them unless they are given as `hot`.
     """
     if entry_count is not None and entry_count <= MAX_BROADCAST_ENTRIES:
         entries, hot = F.broadcast(entries), HotKeys(keys)
-    else:
+    elif hot is None:
         hot = find_hot_keys(rows, keys, max_key_rows)
     joined = salted_join(rows, entries, hot, equal_keys(keys, nulls_match), how)
     added = [name for name in entries.columns if name not in keys]

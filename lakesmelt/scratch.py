@@ -70,15 +70,15 @@ def write_parquet(rows: DataFrame, folder: Location, partition_by: str | None =
     return seen.get["rows"]
 
 
-def materialized(rows: DataFrame) -> Counted:
+def materialized(rows: DataFrame, lasting: bool = False) -> Counted:
     """Compute rows once, into scratch Parquet.
 
     Unlike with a checkpoint, later passes read only the columns they need, and Spark plans joins
-    by the true size.
+    by the true size. `lasting` rows are a result, and outlive the `scratch_scope` around them.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
     count = write_parquet(rows, folder)
-    if (made := _made_in_scope.get()) is not None:
+    if not lasting and (made := _made_in_scope.get()) is not None:
         made.append(folder)
     return Counted(rows.sparkSession.read.schema(rows.schema).parquet(folder.literal_uri), count)
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -29,7 +30,7 @@ def build_session(
     return apply_defaults(builder.getOrCreate())
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
+def apply_defaults(spark: SparkSession, more: Mapping[str, str] | None = None) -> SparkSession:
     """Fill in the speed settings that the session leaves open. No result depends on them."""
     slots = str(task_slots(spark))
     defaults = {
@@ -46,6 +47,7 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        **(more or {}),
     }
     if is_single_machine(spark):
         defaults["spark.sql.shuffle.partitions"] = slots
@@ -55,6 +57,22 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

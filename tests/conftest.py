@@ -11,8 +11,9 @@ from pyspark.sql import SparkSession
 
 from lakesmelt import Lake
 from lakesmelt.operators.skew import MIN_ROWS_SETTING
+from lakesmelt.session import session_settings
 from tests.odd_rows import write_odd_sample
-from tests.support import local_session, session_settings
+from tests.support import local_session
 
 
 @pytest.fixture(scope="session")

@@ -7,7 +7,8 @@ import pytest
 
 from lakesmelt.jobs import audits, protection, quality, transforms, writes
 from lakesmelt.operators.protection import SECRET_SETTING, ColumnCipher
-from tests.support import assert_rows, duck_query, session_settings, table_rows
+from lakesmelt.session import session_settings
+from tests.support import assert_rows, duck_query, table_rows
 
 
 def test_standardized_text_follows_unicode(spark, data_dir):

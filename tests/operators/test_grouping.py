@@ -13,7 +13,8 @@ from lakesmelt.operators.duplicates import DUPLICATES_REMOVED, deduplicate
 from lakesmelt.operators.graph import reachable_from, transitive_closure
 from lakesmelt.operators.key_filter import MAX_KEYS_SETTING
 from lakesmelt.operators.tally import Tally
-from tests.support import assert_rows, frame, session_settings
+from lakesmelt.session import session_settings
+from tests.support import assert_rows, frame
 
 TOTAL = [{"name": "total", "expr": "sum(v)"}]
 

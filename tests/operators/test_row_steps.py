@@ -12,7 +12,8 @@ from lakesmelt.operators import columns, lineage
 from lakesmelt.operators.casts import apply_casts
 from lakesmelt.operators.inference import infer_types
 from lakesmelt.operators.standardize import standardize
-from tests.support import assert_rows, frame, session_settings
+from lakesmelt.session import session_settings
+from tests.support import assert_rows, frame
 
 
 def sha256(text):

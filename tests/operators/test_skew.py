@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from lakesmelt.operators.key_filter import MAX_KEYS_SETTING, KeyFilter
 from lakesmelt.operators.running import RunningColumn, add_running_columns
 from lakesmelt.operators.skew import filter_by_subqueries, find_hot_keys, lookup
+from lakesmelt.session import session_settings
 from tests.odd_rows import SKIPPED_TIME
-from tests.support import assert_rows, frame, largest_task_share, session_settings
+from tests.support import assert_rows, frame, largest_task_share
 
 pytestmark = pytest.mark.usefixtures("large_cluster")
 

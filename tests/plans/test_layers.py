@@ -14,7 +14,8 @@ from lakesmelt.operators.protection import SECRET_SETTING, ColumnCipher
 from lakesmelt.plans.config import LayerConfig
 from lakesmelt.quality.reports import stored_exceptions
 from lakesmelt.quality.rules import rule
-from tests.support import assert_rows, frame, session_settings, stopped_at, write_files
+from lakesmelt.session import session_settings
+from tests.support import assert_rows, frame, stopped_at, write_files
 
 FILES = {"source_path": "in", "format": "csv", "multi_split": False, "options": {"header": True}}
 BRONZE = {"source": {"type": "file", "properties": FILES}, "destination": {"table": "bronze.t"}}

@@ -14,6 +14,7 @@ from lakesmelt.scratch import (
     scratch_folder,
     scratch_scope,
 )
+from lakesmelt.session import session_settings
 from tests.support import session_settings
 
 

@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import PySparkException
 
 from lakesmelt import ConfigError
+from lakesmelt.session import session_settings
 from lakesmelt.sources.archive import unpack_files
 from lakesmelt.sources.config_files import read_config_csv
 from lakesmelt.sources.discovery import discover
 from lakesmelt.sources.headers import first_records
 from lakesmelt.sources.readers import read_files
-from tests.support import assert_rows, frame, session_settings, write_files
+from tests.support import assert_rows, frame, write_files
 
 TODAY = date(2025, 1, 2)
 DATED = ["2024/12/30", "2024/12/31", "2025/01/02", "2026/01/01"]

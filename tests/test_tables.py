@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from lakesmelt import AmbiguousMergeError, ConfigError, Lake, Merge, MergeError, Retry
 from lakesmelt.operators.skew import MIN_ROWS_SETTING
 from lakesmelt.session import run_concurrently
+from lakesmelt.session import session_settings
 from lakesmelt.tables.catalog import CatalogEntry
 from lakesmelt.tables.versions import Versions
-from tests.support import assert_rows, frame, session_settings, stopped_at
+from tests.support import assert_rows, frame, stopped_at
 
 UPSERT, ADD_UP = Merge(["k"]), Merge(["k"], update={"v": "tgt.v + src.v"})
 NO_WAIT = Retry(tries=3, min_wait=0, max_wait=0)
