@@ -12,6 +12,13 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Options under which JSON keeps times to the microsecond.
+EXACT_JSON = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def quoted(name: str) -> str:
     """A column or table name as Spark must be given it, whatever characters it holds."""
@@ -30,8 +37,7 @@ def struct_of(names: Iterable[str]) -> Column:
 
 def exact_text(names: Iterable[str]) -> Column:
     """The columns as one JSON text, which differs wherever one of their values does."""
-    formats = dict.fromkeys(["timestampFormat", "timestampNTZFormat"], "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return F.to_json(struct_of(names), {"timeZone": "UTC", **formats})
+    return F.to_json(struct_of(names), EXACT_JSON)
 
 
 def constant(value: Any) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesmelt.operators.columns import union_by_name
-from lakesmelt.operators.skew import find_hot_keys, salted_join
+from lakesmelt.operators.skew import HotKeys, find_hot_keys
 from lakesmelt.scratch import Counted, materialized
 
 # A search from given nodes takes this many steps between two writes of its state.
@@ -21,11 +21,12 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     takes few passes. Cycles end the search because a known pair is never found anew.
     """
     known, size = _steps(edges)
-    newest, reach = known, 1
+    newest, reach, total = known, 1, size
     while size:
-        longer = _extended(newest.where(F.col("hops") == reach), known, size)
+        longest = newest.where(F.col("hops") == reach)
+        longer = _extended(longest, known, _hubs(longest, known, size * total))
         newest, size = materialized(_shortest(known, longer).where(F.col("hops") > reach))
-        known, reach = known.unionByName(newest), 2 * reach
+        known, reach, total = known.unionByName(newest), 2 * reach, total + size
     return known
 
 
@@ -35,14 +36,20 @@ def reachable_from(origins: DataFrame, edges: DataFrame) -> DataFrame:
     Only paths from the given origins are followed, so the work is that of the answer and not
     that of the whole closure.
     """
-    steps, _ = _steps(edges)
+    steps, step_count = _steps(edges)
     start = origins.select("origin").distinct()
     known, size = materialized(start.selectExpr("origin", "origin AS target", "0 AS hops"))
-    newest, reach = known, 0
+    # At worst every origin arrives at a node, and goes on by each of its steps.
+    loads = steps.select(F.col("origin").alias("via"), F.lit(size).alias("paths"))
+    hubs = find_hot_keys(loads, ["via"], size * step_count, weight="paths")
+    newest, reach, origin_count = known, 0, size
     while size:
         levels = [newest.where(F.col("hops") == reach)]
         for _ in range(_STEPS_PER_PASS):
-            levels.append(_shortest(_extended(levels[-1], steps, size)))
+            arrivals = levels[-1].select(F.col("target").alias("via"))
+            crowded = find_hot_keys(arrivals, ["via"], origin_count)
+            hot = HotKeys(["via"], {**crowded.tasks, **hubs.tasks})
+            levels.append(_shortest(_extended(levels[-1], steps, hot)))
         newest, size = materialized(_shortest(known, *levels[1:]).where(F.col("hops") > reach))
         known, reach = known.unionByName(newest), reach + _STEPS_PER_PASS
     return known
@@ -53,13 +60,28 @@ def _steps(edges: DataFrame) -> Counted:
     return materialized(distinct.withColumn("hops", F.lit(1)))
 
 
-def _extended(paths: DataFrame, onward: DataFrame, path_count: int) -> DataFrame:
+def _hubs(paths: DataFrame, onward: DataFrame, max_pairs: int) -> HotKeys:
+    """The nodes at which the paths that arrive, times those that leave, are too many for a task."""
+    ends = paths.selectExpr("target AS via", "true AS arrives")
+    ends = ends.union(onward.selectExpr("origin", "false"))
+    pairs = F.count_if("arrives") * F.count_if(~F.col("arrives"))
+    return find_hot_keys(ends.groupBy("via").agg(pairs.alias("pairs")), ["via"], max_pairs, "pairs")
+
+
+def _extended(paths: DataFrame, onward: DataFrame, hubs: HotKeys) -> DataFrame:
     """Each path followed by each onward path that starts where it ends."""
-    heads = paths.withColumnRenamed("target", "via")
-    tails = onward.withColumnRenamed("origin", "via")
-    continues = F.expr("l.via = r.via AND l.origin <> r.target")
-    joined = salted_join(heads, tails, find_hot_keys(heads, ["via"], path_count), continues)
-    return joined.selectExpr("l.origin", "r.target", "l.hops + r.hops AS hops")
+    heads = paths.selectExpr("origin", "target AS via", "hops")
+    tails, keys = onward.selectExpr("origin AS via", "target", "hops AS more"), ["via"]
+    if hubs:
+        keys.append("salt")
+        heads = heads.withColumn("salt", F.pmod(F.xxhash64("origin"), hubs.task_count))
+        tails = tails.withColumn("salt", F.explode(F.sequence(F.lit(0), hubs.task_count - 1)))
+        # Spark sizes tasks by what they read, and would put a hub's few input rows together again.
+        tasks = int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        heads = heads.repartition(tasks, *keys)
+        tails = tails.hint("shuffle_hash")
+    joined = heads.join(tails, keys).where("origin <> target")
+    return joined.selectExpr("origin", "target", "hops + more AS hops")
 
 
 def _shortest(*paths: DataFrame) -> DataFrame:

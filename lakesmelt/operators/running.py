@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lakesmelt.functions.basics import named, quoted, struct_of
+from lakesmelt.functions.basics import EXACT_JSON, named, quoted, struct_of
 from lakesmelt.operators.columns import Names, select_columns
 from lakesmelt.operators.skew import HotKeys, find_hot_keys
 from lakesmelt.settings import Settings, as_list, choose
@@ -84,7 +84,7 @@ def add_running_columns(
     columns: Iterable[RunningColumn | Settings],
     max_key_rows: int | None = None,
 ) -> DataFrame:
-    """Add running columns per group, ordered by a number, date or time with nulls first.
+    """Add running columns per group, ordered by a column with nulls first.
 
     The results equal those of plain windows. Tied rows get equal values.
     """
@@ -138,12 +138,15 @@ def _assign_ranges(rows: DataFrame, hot: HotKeys, order_by: str) -> DataFrame:
 def _quantiles(values: DataFrame, parts: int) -> Column:
     """A constant array of the distinct values that cut a single column into about equal parts.
 
-    They are fetched as text, which unlike a Python value can hold any date or time.
+    The values are a bounded sample. Sorting it works for any type that has an order, and the cuts
+    are fetched as JSON, which unlike a Python value can hold any date or time.
     """
-    fractions = F.lit([part / parts for part in range(1, parts)])
-    found = F.array_distinct(F.percentile_approx(values[0], fractions, max(10 * parts, 1000)))
-    as_text = values.select(found.cast("array<string>")).first()[0] or []
-    return F.sort_array(F.lit(as_text).cast(ArrayType(values.schema[0].dataType)))
+    ordered = values.select(F.sort_array(F.collect_list(values[0])).alias("sample"))
+    steps = F.sequence(F.lit(1).cast("long"), F.lit(parts))
+    picked = F.transform(steps, lambda n: F.get("sample", (n * F.size("sample") / parts).cast("int")))
+    as_text = ordered.select(F.to_json(picked, EXACT_JSON)).first()[0]
+    cuts = F.from_json(F.lit(as_text), ArrayType(values.schema[0].dataType), EXACT_JSON)
+    return F.sort_array(F.array_distinct(F.array_compact(cuts)))
 
 
 def _range_offsets(ranged: DataFrame, columns: Sequence[RunningColumn]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -96,26 +96,34 @@ def salted_join(
     condition: Column,
     how: str = "inner",
     aliases: tuple[str, str] = ("l", "r"),
+    right_keys: Sequence[str] | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the left side's hot keys over many tasks.
 
-    `condition` refers to the two `aliases` and must require `hot.keys` to be equal. Right rows
-    are repeated only for hot keys. A left row is salted by the partition it arrives in, which
-    spreads even exact copies and gives the same salt again when a lost task is recomputed.
+    `condition` refers to the two `aliases` and must require `hot.keys` to be equal to the
+    `right_keys`, which by default have the same names. Right rows are repeated only for hot keys.
+    A left row is salted by the partition it arrives in, which spreads even exact copies and gives
+    the same salt again when a lost task is recomputed.
     """
-    if hot and hash_alike(left, right, hot.keys):
+    mirrored = replace(hot, keys=right_keys or hot.keys)
+    if hot and hash_alike(left, right, hot.keys, mirrored.keys):
         left = left.withColumn("_salt", F.pmod(F.spark_partition_id(), hot.task_count))
-        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.task_count - 1)))
+        right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), mirrored.task_count - 1)))
         condition = condition & equal_keys(["_salt"], aliases=aliases)
     return left.alias(aliases[0]).join(right.alias(aliases[1]), condition, how)
 
 
-def hash_alike(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
+def hash_alike(
+    left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str]
+) -> bool:
     """Whether equal keys have equal hashes: their types are the same, and have no collation."""
     left_types, right_types = (
         {name.lower(): data_type for name, data_type in side.dtypes} for side in (left, right)
     )
-    pairs = ((left_types.get(key.lower(), ""), right_types.get(key.lower())) for key in keys)
+    pairs = (
+        (left_types.get(one.lower(), ""), right_types.get(other.lower()))
+        for one, other in zip(left_keys, right_keys)
+    )
     return all(one == other and "collate" not in one for one, other in pairs)
 
 
@@ -166,7 +174,9 @@ def filter_by_subqueries(
     if not hot:
         return rows.where(passes)
     # Unless the values are stored, Spark pushes the predicates back down to the rows.
-    passing = materialized(rows.select(*map(quoted, keys)).distinct()).rows.where(passes)
+    values = materialized(rows.select(*map(quoted, keys)).distinct()).rows
+    # A union takes the names of its first side, and with them the tables that qualify them.
+    passing = rows.select(*map(quoted, keys)).limit(0).union(values).where(passes)
     kept = salted_join(rows, passing, hot, equal_keys(keys, nulls_match=True), "semi")
     return kept.select(*map(quoted, rows.columns))
 

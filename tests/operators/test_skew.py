@@ -7,9 +7,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from lakesmelt.operators import graph
 from lakesmelt.operators.key_filter import MAX_KEYS_SETTING, KeyFilter
 from lakesmelt.operators.running import RunningColumn, add_running_columns
-from lakesmelt.operators.skew import filter_by_subqueries, find_hot_keys, lookup
+from lakesmelt.operators.skew import MIN_ROWS_SETTING, filter_by_subqueries, find_hot_keys, lookup
 from lakesmelt.session import session_settings
 from tests.odd_rows import SKIPPED_TIME
 from tests.support import assert_rows, frame, largest_task_share
@@ -94,6 +95,28 @@ def test_running_columns_equal_their_definition(spark, keys):
     assert dict(result.dtypes)["so_far"] == "decimal(22,2)"
 
 
+@pytest.mark.parametrize("order", ["concat('n', id % 700)", "struct(id % 7, string(id))"])
+def test_a_hot_group_may_be_ordered_by_any_type(spark, order):
+    rows = skewed(spark, 1).withColumn("at", F.expr(order))
+    ranked = add_running_columns(rows, "k", "at", [RunningColumn("place", "rank")])
+    assert_rows(ranked, rows.selectExpr("*", "rank() OVER (PARTITION BY k ORDER BY at)"))
+    assert largest_task_share(ranked) < 0.3
+
+
+def test_a_subquery_filter_may_name_its_own_table(spark):
+    rows = skewed(spark, 1).alias("txns")
+    predicate = "EXISTS (SELECT 1 FROM range(1, 99) AS r(k) WHERE r.k = txns.k)"
+    assert_rows(filter_by_subqueries(rows, [predicate]), rows.where(predicate))
+
+
+def test_the_paths_through_a_hub_are_joined_by_many_tasks(spark):
+    edges = spark.range(1, 151).selectExpr("stack(2, id, 0L, 0L, -id) AS (origin, target)", "1 hops")
+    settings = {MIN_ROWS_SETTING: "20000", "spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    with session_settings(spark, settings):
+        paths = graph._extended(edges, edges, graph._hubs(edges, edges, 300**2))
+        assert paths.count() == 150**2 and largest_task_share(paths) < 0.25
+
+
 def test_keys_are_not_broadcast_beyond_the_limit(spark):
     with session_settings(spark, {MAX_KEYS_SETTING: "2"}):
         assert KeyFilter.of(frame(spark, "k int", 1, 1, 2), ["k"])
