@@ -9,15 +9,24 @@ from pyspark.sql import functions as F
 
 from lakesmelt.functions.basics import quoted, struct_of
 from lakesmelt.operators.columns import union_by_name
+from lakesmelt.operators.key_filter import KeyFilter
+from lakesmelt.operators.skew import hash_alike
 
 
-def changed_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+def changed_rows(
+    before: DataFrame, after: DataFrame, keys: Sequence[str], source: DataFrame | None = None
+) -> DataFrame:
     """A row per key that differs: its `change_type`, `changed_columns`, and row `old` and `new`.
 
     The type is `insert`, `update` or `delete`. A column that one state lacks counts as null in
     it, and of several rows with one key the greatest counts. Both states go through one
     aggregation, which matches null keys and needs no outer join.
+
+    If only keys of a `source` can have changed, other rows are set aside before the shuffle.
     """
+    if source is not None and all(hash_alike(each, source, keys, keys) for each in (before, after)):
+        if offered := KeyFilter.of(source, keys):
+            before, after = offered.candidates(before), offered.candidates(after)
     both = union_by_name(before, after.withColumn("_is_new", F.lit(True)))
     columns = [name for name in both.columns if name != "_is_new"]
     row, old, new = struct_of(columns), F.col("old"), F.col("new")

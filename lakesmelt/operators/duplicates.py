@@ -23,14 +23,15 @@ def deduplicate(
     rows: DataFrame,
     keys: Names = None,
     order_by: Names = None,
-    keep_null_keys: bool = False,
+    keep_null_keys: bool | list[str] = False,
     tally: Tally | None = None,
 ) -> DataFrame:
     """Keep one whole row per key, or one of each set of exact copies if there are no keys.
 
     The row kept is the greatest by the `order_by` columns, with nulls least; without them the
     choice is arbitrary but repeatable. Null is a key value like any other, unless
-    `keep_null_keys` lets all such rows stay. A `tally` counts the rows removed.
+    `keep_null_keys` lets all such rows stay; it may list the keys for which that holds. A `tally`
+    counts the rows removed.
     """
     keys, order_by = as_list(keys) or rows.columns, as_list(order_by)
     others = [name for name in rows.columns if name not in keys]
@@ -42,7 +43,8 @@ def deduplicate(
     if keep_null_keys:
         # Such a row is grouped only with its exact copies from one task, and repeated afterwards.
         copy = F.concat_ws(":", F.spark_partition_id(), exact_text(rows.columns))
-        marked = rows.withColumn("_copy", F.when(~none_null(keys), copy))
+        required = keep_null_keys if isinstance(keep_null_keys, list) else keys
+        marked = rows.withColumn("_copy", F.when(~none_null(required), copy))
         groups = marked.groupBy(*map(quoted, keys), "_copy").agg(*aggregates)
         staying = F.when(F.isnull("_copy"), 1).otherwise(F.col("_copies"))
     else:

@@ -5,23 +5,26 @@ join to the source and new rows an anti join against the stored keys, and both c
 
 A small source is broadcast. Of a larger one only the key hashes are, so that the stored rows which
 it cannot match bypass the joins. Beyond that both sides are shuffled, with hot keys salted.
+
+A condition without any equality must be tried on all pairs. That is done once, on the distinct match
+values of the two sides, and the target is never broadcast for it.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesmelt.errors import ConfigError
-from lakesmelt.functions.basics import names_in, none_null, quoted
+from lakesmelt.functions.basics import names_in, none_null, quoted, struct_of
 from lakesmelt.operators.columns import select_columns, union_by_name
 from lakesmelt.operators.duplicates import deduplicate
 from lakesmelt.operators.key_filter import KeyFilter
+from lakesmelt.operators.match_terms import KeyPair, key_pairs, requires_equality
 from lakesmelt.operators.skew import (
     HotKeys,
     equal_keys,
@@ -30,6 +33,7 @@ from lakesmelt.operators.skew import (
     min_hot_rows,
     salted_join,
 )
+from lakesmelt.scratch import materialized
 
 # A clause that takes every column from the source.
 ALL = "all"
@@ -41,9 +45,6 @@ _TARGET, _SOURCE = "tgt", "src"
 # Bypassing costs a second scan of the table, which pays once it is this many times the source.
 _BYPASS_RATIO = 4
 
-_SAME_COLUMN = re.compile(r"\s*(tgt|src)\.(\w+)\s*=\s*(?!\1)(?:tgt|src)\.\2\s*", re.IGNORECASE)
-_MORE_THAN_AND = re.compile(r"""[()'"`]|--|/\*|\b(OR|CASE|BETWEEN)\b""", re.IGNORECASE)
-
 
 @dataclass(frozen=True)
 class Merge:
@@ -87,17 +88,50 @@ class Merge:
         """Whether every source row ends up in the table as it is."""
         return self.update == self.insert == ALL and not self.update_condition
 
-    @property
-    def equal_columns(self) -> list[str]:
+    @cached_property
+    def equal_columns(self) -> list[KeyPair]:
         """Columns in which matching rows agree, by which a merge is salted and narrowed.
 
-        These are the keys, or else those of a plain condition such as `tgt.id = src.id AND ...`.
-        Any other condition leaves skew to adaptive execution.
+        These are the keys, or else those that the condition requires to be equal.
         """
-        if self.keys or _MORE_THAN_AND.search(self.condition):
-            return list(self.keys)
-        terms = re.split(r"\bAND\b", self.condition, flags=re.IGNORECASE)
-        return [found[2] for found in map(_SAME_COLUMN.fullmatch, terms) if found]
+        given = [KeyPair(key, key, self.nulls_match) for key in self.keys]
+        return given or key_pairs(self.condition)
+
+    @property
+    def target_keys(self) -> list[str]:
+        return [pair.target for pair in self.equal_columns]
+
+    @property
+    def source_keys(self) -> list[str]:
+        return [pair.source for pair in self.equal_columns]
+
+    @property
+    def required_keys(self) -> list[str]:
+        """The source keys in which a null matches nothing."""
+        return [pair.source for pair in self.equal_columns if not pair.nulls_match]
+
+    @property
+    def has_equality(self) -> bool:
+        return bool(self.equal_columns) or requires_equality(self.condition)
+
+    def requires_equal(self, column: str) -> bool:
+        """Whether rows match only if they agree in the column of this name."""
+        names = ((pair.target.lower(), pair.source.lower()) for pair in self.equal_columns)
+        return (column.lower(), column.lower()) in names
+
+    def statement(self, table: str, view: str, source: DataFrame) -> str:
+        """The merge as SQL, for a format that has `MERGE INTO`. `view` holds the source."""
+        equals = "<=>" if self.nulls_match else "="
+        terms = [f"tgt.{key} {equals} src.{key}" for key in map(quoted, self.keys)]
+        terms += [f"({self.condition})"] if self.condition else []
+        sql = f"MERGE INTO {table} tgt USING {view} src ON {' AND '.join(terms)}"
+        if changes := _assignments(self.update, source):
+            listed = ", ".join(f"{quoted(name)} = {value}" for name, value in changes.items())
+            sql += f" WHEN MATCHED AND ({self.update_condition or 'true'}) THEN UPDATE SET {listed}"
+        if values := _assignments(self.insert, source):
+            names, listed = ", ".join(map(quoted, values)), ", ".join(values.values())
+            sql += f" WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({listed})"
+        return sql
 
     def match_columns(self, rows: DataFrame) -> list[str]:
         """The columns of either side on which a match may depend."""
@@ -119,8 +153,7 @@ class Merge:
         """The source rows that count; see `latest_by`. Rows that can match nothing all stay."""
         if not self.latest_by:
             return source
-        keys = self.equal_columns
-        return deduplicate(source, keys, self.latest_by, keep_null_keys=not self.nulls_match)
+        return deduplicate(source, self.source_keys, self.latest_by, self.required_keys)
 
     def new_rows(self, source: DataFrame) -> DataFrame:
         """What the insert clause makes of source rows."""
@@ -146,14 +179,15 @@ class MergeJoin:
     @cached_property
     def key_filter(self) -> KeyFilter | None:
         """The source's keys, if they are few enough to pick the stored rows that matter."""
-        keys = self.merge.equal_columns
+        keys, source_keys = self.merge.target_keys, self.merge.source_keys
         if not keys or self.target_count is None or self.source_count is None:
             return None
         if self._has_tiny_target or self.target_count <= _BYPASS_RATIO * self.source_count:
             return None
-        if not hash_alike(self.target, self.source, keys):
+        if not hash_alike(self.target, self.source, keys, source_keys):
             return None
-        return KeyFilter.of(self.source, keys, self.source_count)
+        found = KeyFilter.of(self.source, source_keys, self.source_count)
+        return found and replace(found, keys=keys)
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -168,14 +202,12 @@ class MergeJoin:
         """
         if not self.merge.update or self._has_unique_source:
             return None
-        offered = self.source.groupBy(*map(quoted, self.merge.match_columns(self.source)))
-        matches = (
-            self._stored_values.alias(_TARGET)
-            .join(offered.agg(F.count("*").alias("_offers")).alias(_SOURCE), self.merge.match)
-            .groupBy(*(f"{_TARGET}.{quoted(name)}" for name in self._stored_values.columns))
-            .agg(F.sum("_offers").alias("source_rows"))
-            .where("source_rows > 1")
-        )
+        if self.merge.has_equality:
+            pairs = self._match_pairs(self._offered_values)
+        else:
+            pairs = self._compared_pairs
+        counts = pairs.groupBy("_stored").agg(F.sum("_offers").alias("source_rows"))
+        matches = counts.where("source_rows > 1").select("_stored.*", "source_rows")
         return None if matches.isEmpty() else matches
 
     def merged(self) -> DataFrame:
@@ -192,13 +224,17 @@ class MergeJoin:
 
     def inserted(self) -> DataFrame:
         """The rows that the insert clause makes of the unmatched source rows."""
+        if not self.merge.has_equality:
+            is_matched = struct_of(self.merge.match_columns(self.source)) == F.col("_offered")
+            unmatched = self.source.join(self._compared_pairs.select("_offered"), is_matched, "anti")
+            return self.merge.new_rows(unmatched)
         stored = self.target if self._has_tiny_target else self._stored_values
         # In a source that the update clause has found unique, only null keys can be frequent.
         is_unique = self.merge.update and self._has_unique_source
-        is_even = is_unique and (self.merge.nulls_match or self.broadcasts_source)
-        hot = self._hot_keys(self.source, 1 if is_even else self.source_count)
-        aliases = (_SOURCE, _TARGET)
-        unmatched = salted_join(self.source, stored, hot, self.merge.match, "anti", aliases)
+        is_even = is_unique and (not self.merge.required_keys or self.broadcasts_source)
+        hot = _hot_keys(self.source, self.merge.source_keys, 1 if is_even else self.source_count)
+        sides, keys = (_SOURCE, _TARGET), self.merge.target_keys
+        unmatched = salted_join(self.source, stored, hot, self.merge.match, "anti", sides, keys)
         return self.merge.new_rows(select_columns(unmatched, self.source.columns))
 
     def _updated(self, stored: DataFrame) -> DataFrame:
@@ -206,11 +242,17 @@ class MergeJoin:
         # Source rows with equal match values match nothing here, so one can stand for all.
         source = self.source if self._has_unique_source else self._collapsed(self.source)
         marked = source.withColumn("_matched", F.lit(True))
-        if self.broadcasts_source:
-            marked, hot = F.broadcast(marked), HotKeys(())
+        match, hot = self.merge.match, HotKeys(())
+        if not self.merge.has_equality:
+            offered = struct_of(self.merge.match_columns(source))
+            marked = marked.join(self._compared_pairs, offered == F.col("_offered"))
+            match = self._match_values(_TARGET, self.target) == F.col("_stored")
+        elif self.broadcasts_source:
+            marked = F.broadcast(marked)
         else:
-            hot = self._hot_keys(stored, self.target_count)
-        joined = salted_join(stored, marked, hot, self.merge.match, "left", (_TARGET, _SOURCE))
+            hot = _hot_keys(stored, self.merge.target_keys, self.target_count)
+        sides, keys = (_TARGET, _SOURCE), self.merge.source_keys
+        joined = salted_join(stored, marked, hot, match, "left", sides, keys)
 
         applies = F.col("_matched") & F.expr(self.merge.update_condition or "true")
         stored_names = {name.lower(): name for name in self.target.columns}
@@ -223,10 +265,10 @@ class MergeJoin:
     @cached_property
     def _has_unique_source(self) -> bool:
         """Whether the source alone shows that no match can be ambiguous."""
-        keys = self.merge.equal_columns
+        keys = self.merge.source_keys
         if self.merge.latest_by or not keys:
             return bool(keys)
-        keyed = self.source if self.merge.nulls_match else self.source.where(none_null(keys))
+        keyed = self.source.where(none_null(self.merge.required_keys))
         copies = keyed.groupBy(*map(quoted, keys)).agg(F.count("*").alias("_copies"))
         return copies.where("_copies > 1").isEmpty()
 
@@ -240,9 +282,29 @@ class MergeJoin:
         floor = min_hot_rows(self.target.sparkSession)
         return self.target_count is not None and self.target_count <= floor
 
-    def _hot_keys(self, rows: DataFrame, max_key_rows: int | None) -> HotKeys:
-        keys = self.merge.equal_columns
-        return find_hot_keys(rows, keys, max_key_rows) if keys else HotKeys(keys)
+    @cached_property
+    def _offered_values(self) -> DataFrame:
+        columns = map(quoted, self.merge.match_columns(self.source))
+        return self.source.groupBy(*columns).agg(F.count("*").alias("_offers"))
+
+    def _match_values(self, side: str, rows: DataFrame) -> Column:
+        return F.struct(*(f"{side}.{quoted(name)}" for name in self.merge.match_columns(rows)))
+
+    def _match_pairs(self, offered: DataFrame) -> DataFrame:
+        """The `_stored` and `_offered` values that match, and how many source rows offer them."""
+        pairs = self._stored_values.alias(_TARGET).join(offered.alias(_SOURCE), self.merge.match)
+        return pairs.select(
+            self._match_values(_TARGET, self.target).alias("_stored"),
+            self._match_values(_SOURCE, self.source).alias("_offered"),
+            "_offers",
+        )
+
+    @cached_property
+    def _compared_pairs(self) -> DataFrame:
+        """`_match_pairs` without an equality. A large source is compared partition by partition."""
+        strategy = "broadcast" if self.broadcasts_source else "shuffle_replicate_nl"
+        pairs = self._match_pairs(self._offered_values.hint(strategy))
+        return materialized(pairs if self.merge.update else pairs.select("_offered").distinct()).rows
 
     def _collapsed(self, rows: DataFrame) -> DataFrame:
         """One row for each combination of match values."""
@@ -255,6 +317,10 @@ class MergeJoin:
         return hashed.dropDuplicates([*columns, "_hash"]).drop("_hash")
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str], max_key_rows: int | None) -> HotKeys:
+    return find_hot_keys(rows, keys, max_key_rows) if keys else HotKeys(keys)
+
+
 def _assignments(clause: Clause, source: DataFrame) -> Mapping[str, str]:
     """A clause as SQL for each column."""
     if clause == ALL:

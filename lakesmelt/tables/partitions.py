@@ -45,6 +45,6 @@ def touched_partitions(table: Version, join: MergeJoin) -> set[str] | None:
     touched = set()
     if column.lower() in map(str.lower, source.columns):
         touched = partitions_of(source, named(column).try_cast(table.schema[column].dataType))
-    if column in join.merge.equal_columns:
+    if join.merge.requires_equal(column):
         return touched
     return touched | partitions_of(join.candidates, named(column)) if join.key_filter else None

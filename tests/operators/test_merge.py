@@ -1,9 +1,13 @@
 """Merges against a nested loop over both sides."""
 
+from unittest.mock import patch
+
 import pytest
 
 from lakesmelt import ConfigError, Merge
+from lakesmelt.operators.changes import changed_rows
 from lakesmelt.operators.merge import MergeJoin
+from lakesmelt.scratch import materialized
 from tests.support import assert_rows, frame
 
 COLUMNS = "k int, v int"
@@ -80,15 +84,46 @@ def test_latest_rows_keep_those_that_can_match_nothing(spark):
 @pytest.mark.parametrize(
     ("condition", "columns"),
     [
-        ("tgt.a = src.a and src.b=tgt.b AND tgt.c > src.c", ["a", "b"]),
+        ("tgt.a = src.a and src.b=tgt.b AND tgt.c > src.c", [("a", "a", False), ("b", "b", False)]),
+        ("((tgt.id = src.id))", [("id", "id", False)]),
+        ("tgt.id <=> src.id", [("id", "id", True)]),
+        ("src.`cust id` = tgt.id", [("id", "cust id", False)]),
+        ("(tgt.id = src.id) AND (src.op = 'U) OR' OR false) -- or", [("id", "id", False)]),
+        ("tgt.t BETWEEN src.start AND src.end AND tgt.a = src.a", [("a", "a", False)]),
         ("tgt.a = src.a AND tgt.b = src.b OR true", []),
-        ("tgt.a = tgt.a AND tgt.b = src.c AND NOT tgt.d = src.d", []),
+        ("tgt.a = tgt.a AND NOT tgt.d = src.d AND NOT (true AND tgt.e = src.e)", []),
+        ("CASE WHEN true AND tgt.a = src.a AND true THEN false ELSE true END", []),
     ],
 )
 def test_only_certain_equalities_count_as_keys(condition, columns):
     assert Merge(condition=condition).equal_columns == columns
 
 
+def test_keys_of_different_names_are_salted_and_filtered(spark, large_cluster):
+    values = {"k": "src.id", "v": "src.v"}
+    merge = Merge(condition="(tgt.k <=> src.id)", update=values, insert=values)
+    sides = frame(spark, COLUMNS, *STORED), frame(spark, "id int, v int", *OFFERED)
+    join = MergeJoin(*sides, merge, len(STORED), len(OFFERED))
+    assert join.key_filter and join.ambiguous_matches() is None
+    assert_rows(join.merged(), merged_by_loop(OFFERED, *CASES["nulls match"]))
+
+
+@pytest.mark.parametrize("is_small", [False, True])
+def test_a_merge_without_an_equality_never_broadcasts_the_target(
+    spark, large_cluster, capsys, is_small
+):
+    def explained(rows):
+        rows.explain()
+        return materialized(rows)
+
+    target, source = frame(spark, COLUMNS, *STORED), frame(spark, COLUMNS, *OFFERED)
+    merge = Merge(condition="tgt.k = src.k OR tgt.v = src.v", update=None)
+    with patch("lakesmelt.operators.merge.materialized", explained):
+        MergeJoin(target, source, merge, broadcasts_source=is_small).merged().explain()
+    plans = capsys.readouterr().out
+    assert plans.count("BroadcastExchange") == plans.count("BuildRight, Inner") == is_small
+
+
 @pytest.mark.parametrize(
     "arguments",
     [
@@ -101,3 +136,9 @@ def test_only_certain_equalities_count_as_keys(condition, columns):
 def test_a_senseless_merge_is_refused(arguments):
     with pytest.raises(ConfigError):
         Merge(**arguments)
+
+
+def test_a_change_feed_looks_only_at_the_keys_of_its_source(spark):
+    before, after = frame(spark, COLUMNS, (1, 1), (2, 1)), frame(spark, COLUMNS, (1, 2), (2, 2))
+    changes = changed_rows(before, after, ["k"], frame(spark, "k int", 1))
+    assert_rows(changes.select("k", "change_type"), [(1, "update")])
