@@ -60,7 +60,17 @@ class CatalogEntry:
         """Register Parquet files that someone else maintains under this name."""
         self._create_database()
         declared, location = f"({columns})" if columns else "", _string(files.uri)
-        self._spark.sql(f"CREATE TABLE {self.name} {declared} USING parquet LOCATION {location}")
+        self._spark.sql(
+            f"CREATE TABLE {self.name} {declared} USING parquet LOCATION {location} "
+            + property_list({_VERSION_PROPERTY: 0})
+        )
+
+    def is_foreign(self) -> bool:
+        """Whether the catalog has a table of this name that no lake has created or attached."""
+        if self.versions.latest().number or not self.is_listed():
+            return False
+        _, stored_as = self._found_in_catalog()
+        return _VERSION_PROPERTY not in self._properties_of(stored_as)
 
     def is_listed(self) -> bool:
         return self._spark.catalog.tableExists(self.name)
@@ -77,7 +87,7 @@ class CatalogEntry:
         return dict(self._spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
 
     def _set_properties_of(self, table: str, values: Mapping[str, object]) -> None:
-        self._spark.sql(f"ALTER TABLE {table} SET {_property_list(values)}")
+        self._spark.sql(f"ALTER TABLE {table} SET {property_list(values)}")
 
     def _stored_name(self, version: Version) -> str:
         return self._unmasked_name if version.masks else self.name
@@ -107,14 +117,18 @@ class CatalogEntry:
         self._shown = version
 
     def _move_files(self, version: Version) -> None:
-        """An append joins the table as one subfolder, so readers see all of it or none."""
-        if version.staged == version.written or (self.folder / version.written).exists():
+        """An append joins the table as one subfolder, or its stored partitions file by file."""
+        if version.staged == version.written:
             return
-        try:
-            (self.folder / version.staged).move_to(self.folder / version.written)
-        except OSError:
-            if not (self.folder / version.written).exists():
-                raise
+        staged, prefix = self.folder / version.staged, version.file_prefix
+        if not prefix:
+            _move_once(staged, self.folder / version.written)
+            return
+        for subfolder in staged.names():
+            if home := version.folders.get(subfolder.partition("=")[2]):
+                for name in (staged / subfolder).names():
+                    if name.startswith("part-"):
+                        _move_once(staged / subfolder / name, self.folder / home / (prefix + name))
 
     def _create_database(self) -> None:
         location = _string(self._database_folder.uri)
@@ -134,7 +148,7 @@ class CatalogEntry:
         self._create_database()
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({version.schema.toDDL()}) USING parquet {layout} "
-            + _property_list({**properties, _VERSION_PROPERTY: shown.number})
+            + property_list({**properties, _VERSION_PROPERTY: shown.number})
         )
         return shown
 
@@ -184,7 +198,17 @@ class CatalogEntry:
         return f"LOCATION {_string((self.folder / folder).uri)}"
 
 
-def _property_list(values: Mapping[str, object]) -> str:
+def _move_once(source: Location, destination: Location) -> None:
+    """Move, unless this or another writer has done so already."""
+    try:
+        if not destination.exists():
+            source.move_to(destination)
+    except OSError:
+        if not destination.exists():
+            raise
+
+
+def property_list(values: Mapping[str, object]) -> str:
     pairs = (f"{_string(key)} = {_string(str(value))}" for key, value in values.items())
     return f"TBLPROPERTIES ({', '.join(pairs)})"
 

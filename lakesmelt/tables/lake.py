@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from lakesmelt.errors import ConfigError
 from lakesmelt.storage import Location
 from lakesmelt.tables.catalog import CatalogEntry
+from lakesmelt.tables.foreign import ForeignTable
 from lakesmelt.tables.properties import DEFAULT_PROPERTIES
 from lakesmelt.tables.table import Table
 
 Place = str | os.PathLike | Location
 
 _TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}", re.ASCII)
+_SESSION_CATALOG = "spark_catalog"
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,7 @@ class SystemTables:
     load_plans: str = "control.load_plans"
     load_tracker: str = "control.load_tracker"
     quarantined_lines: str = "control.quarantined_lines"
+    deliveries: str = "control.deliveries"
 
 
 class Lake:
@@ -41,6 +44,9 @@ class Lake:
 
     The table `lake.silver.txns` is `<prefix>lake__silver.txns` in Spark's catalog, so any Spark
     job can query it. The `prefix` keeps environments that share a metastore apart.
+
+    A name whose first of three parts is one of the session's catalogs is taken as it stands. Such a
+    table, like any that another tool has created, is written through that catalog.
     """
 
     def __init__(
@@ -53,8 +59,6 @@ class Lake:
     ):
         self.spark = spark
         self.root = Location.of(spark, root)
-        if not self.root.renames_folders:
-            raise ConfigError(f"Tables need atomic folder renames, which {self.root.uri} lacks.")
         self.landing = Location.of(spark, landing) if landing else self.root / "landing"
         self.prefix = prefix
         self.system = system
@@ -66,10 +70,14 @@ class Lake:
         masks: Mapping[str, str] | None = None,
         properties: Mapping[str, str] | None = None,
         partition_by: str | None = None,
-    ) -> Table:
+    ) -> Table | ForeignTable:
         """A handle on a table, which need not exist yet. `properties` add to the default ones."""
-        required = {**DEFAULT_PROPERTIES, **(properties or {})}
-        return Table(self.spark, name, self._entry(name), masks or {}, required, partition_by)
+        required, entry = {**DEFAULT_PROPERTIES, **(properties or {})}, self._entry(name)
+        if not self._names_a_catalog(name) and not entry.is_foreign():
+            return Table(self.spark, name, entry, masks or {}, required, partition_by)
+        if masks:
+            raise ConfigError(f"The lake does not own {name}, and cannot mask it.")
+        return ForeignTable(self.spark, self._spelled(name), required, partition_by)
 
     def attach(self, name: str, parquet_files: Place, columns: str | None = None) -> None:
         """Make existing Parquet files readable under a table name. They are never written to."""
@@ -77,7 +85,7 @@ class Lake:
 
     def sql_name(self, name: str) -> str:
         """What a table is called in SQL. A name that the lake lacks is left for Spark to find."""
-        return self._entry(name).name if self._has(name) else name
+        return self._spelled(name) if self._has(name) else name
 
     def exists(self, name: str) -> bool:
         return self._has(name) or self._is_known_to_spark(name)
@@ -90,6 +98,14 @@ class Lake:
             raise ConfigError(f"Table {name} does not exist.")
         return self.spark.table(name)
 
+    def _names_a_catalog(self, name: str) -> bool:
+        catalog, *rest = name.split(".")
+        is_configured = self.spark.conf.get(f"spark.sql.catalog.{catalog}", None) is not None
+        return len(rest) == 2 and (is_configured or catalog.lower() == _SESSION_CATALOG)
+
+    def _spelled(self, name: str) -> str:
+        return name if self._names_a_catalog(name) else self._entry(name).name
+
     def _has(self, name: str) -> bool:
         return _TABLE_NAME.fullmatch(name) is not None and self.table(name).exists()
 

@@ -2,8 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DataType, MapType, NullType, StringType, StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DateType,
+    MapType,
+    NullType,
+    NumericType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
+
+from lakesmelt.functions.basics import any_of, named
 
 
 def widened(stored: DataType | None, incoming: DataType) -> DataType:
@@ -29,8 +43,49 @@ def widened(stored: DataType | None, incoming: DataType) -> DataType:
 
 
 def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The rows in a table's schema. As in an INSERT, a type that cannot be stored is refused."""
-    return rows if rows.schema.simpleString() == schema.simpleString() else rows.to(schema)
+    """The rows in a table's schema.
+
+    As in an INSERT, a type that cannot be stored is refused. Unlike there, so is a value that the
+    stored type would round or cut, such as 19.99 in a column of integers.
+    """
+    if rows.schema.simpleString() == schema.simpleString():
+        return rows
+    stored = {field.name.lower(): field.dataType for field in schema}
+    for field in rows.schema:
+        value, kind = named(field.name), stored[field.name.lower()]
+        if (is_changed := _would_change(value, field.dataType, kind)) is not None:
+            refusal = f"A value of {field.name} does not fit the stored type {kind.simpleString()}."
+            checked = F.when(is_changed, F.raise_error(refusal)).otherwise(value)
+            rows = rows.withColumn(field.name, checked)
+    return rows.to(schema)
+
+
+def _would_change(value: Column, given: DataType, stored: DataType) -> Column | None:
+    """Whether storing would alter a value, at any depth; None if its type rules that out."""
+    if given.simpleString() == stored.simpleString():
+        return None
+    if isinstance(given, StructType) and isinstance(stored, StructType):
+        kinds = {field.name.lower(): field.dataType for field in stored}
+        tests = (_would_change(value[f.name], f.dataType, kinds[f.name.lower()]) for f in given)
+        return any_of(test for test in tests if test is not None)
+    if isinstance(given, ArrayType) and isinstance(stored, ArrayType):
+        return _any_would_change(value, given.elementType, stored.elementType)
+    if isinstance(given, MapType) and isinstance(stored, MapType):
+        in_keys = _any_would_change(F.map_keys(value), given.keyType, stored.keyType)
+        return in_keys | _any_would_change(F.map_values(value), given.valueType, stored.valueType)
+    are_numbers = isinstance(given, NumericType) and isinstance(stored, NumericType)
+    loses_time = isinstance(given, TimestampType | TimestampNTZType) and stored == DateType()
+    if are_numbers or loses_time:
+        return ~value.try_cast(stored).try_cast(given).eqNullSafe(value)
+    return None
+
+
+def _any_would_change(values: Column, given: DataType, stored: DataType) -> Column:
+    def test(value: Column) -> Column:
+        is_changed = _would_change(value, given, stored)
+        return F.lit(False) if is_changed is None else is_changed
+
+    return F.exists(values, test)
 
 
 def agrees_with(files: DataType, table: DataType) -> bool:

@@ -16,18 +16,17 @@ from functools import cache, partial
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from lakesmelt.errors import AmbiguousMergeError, ConfigError, MergeError, WriteConflict
-from lakesmelt.functions.basics import named
 from lakesmelt.functions.masks import masked_columns
-from lakesmelt.operators.columns import union_by_name
 from lakesmelt.operators.merge import Merge, MergeJoin
 from lakesmelt.scratch import Counted, fits_broadcast, materialized, scratch_scope, write_parquet
 from lakesmelt.session import no_rows
 from lakesmelt.storage import Location
 from lakesmelt.tables.catalog import CatalogEntry
-from lakesmelt.tables.partitions import partitions_of, touched_partitions, write_partitions
+from lakesmelt.tables.partitions import touched_partitions, write_partitions
 from lakesmelt.tables.properties import differing
 from lakesmelt.tables.schema import agrees_with, conformed, widened
 from lakesmelt.tables.versions import WHOLE_TABLE, Version
@@ -97,7 +96,7 @@ class Table:
         """
         version = self.entry.current()
         if version.partition_by:
-            raise ConfigError(f"An append to {self.name} has its partitions rewritten.")
+            raise ConfigError(f"The partitions of {self.name} lie in many folders.")
         return self.entry.folder / version.folders[WHOLE_TABLE] if version.number else None
 
     def stored_masks(self) -> dict[str, str]:
@@ -114,10 +113,6 @@ class Table:
     def holds(self, write_id: str) -> bool:
         return self.find_write(write_id) is not None
 
-    def write_ids(self) -> list[str]:
-        self.entry.current()
-        return self.entry.versions.write_ids()
-
     def properties(self) -> dict[str, str]:
         if not self.exists():
             raise ConfigError(f"Table {self.name} does not exist.")
@@ -142,18 +137,15 @@ class Table:
     ) -> Write | None:
         """Add rows, creating the table or widening its schema as needed.
 
-        Appends never conflict, except on a partitioned table, where the partitions that gain rows
-        are rewritten. With `skip_empty`, having no rows changes nothing and gives None.
+        An append only adds files, and never conflicts with another write. With `skip_empty`,
+        having no rows changes nothing and gives None.
         """
         base = self.entry.current()
         if replayed := self.find_write(write_id):
             return replayed
-        stage = self._stage_with_own_partitions if base.partition_by else self._stage
-        staged = stage(base, rows, write_id)
+        staged = self._stage(base, rows, write_id)
         if skip_empty and not staged.source_rows:
             return None
-        if staged.partition_by:
-            return self._commit(_replacing(base, staged, staged.folders))
         while not self.entry.commit(version := self._adding(base, staged)):
             base = self.entry.current()
         return self._finished(version)
@@ -237,7 +229,7 @@ class Table:
             join = replace(join, target=self._stored(base, touched))
         if (ambiguous := join.ambiguous_matches()) is not None:
             raise AmbiguousMergeError(self.name, attempt, ambiguous)
-        if merge.update or base.partition_by:
+        if merge.update:
             version = _replacing(base, self._stage(base, join.merged(), write_id), touched)
         else:
             version = self._adding(base, self._stage(base, join.inserted(), write_id))
@@ -245,6 +237,8 @@ class Table:
 
     def _stage(self, base: Version, rows: DataFrame, write_id: str | None) -> Version:
         """Write rows where no reader looks, as a version that holds them alone."""
+        if not self.entry.folder.renames_folders:
+            raise ConfigError(f"Only a catalog can hold {self.name} without atomic folder renames.")
         version = self._next_version(base, rows.schema)
         rows, staged = conformed(rows, version.schema), f"data/{uuid.uuid4().hex}"
         location = self.entry.folder / staged
@@ -256,16 +250,6 @@ class Table:
         version = replace(version, folders=folders, staged=staged, written=staged)
         return replace(version, write_id=write_id, source_rows=row_count, written_rows=row_count)
 
-    def _stage_with_own_partitions(
-        self, base: Version, rows: DataFrame, write_id: str | None
-    ) -> Version:
-        """Stage rows together with the stored rows of the partitions that they fall into."""
-        with scratch_scope():
-            rows, row_count = materialized(conformed(rows, widened(base.schema, rows.schema)))
-            stored = self._stored(base, partitions_of(rows, named(base.partition_by)))
-            staged = self._stage(base, union_by_name(stored, rows), write_id)
-        return replace(staged, source_rows=row_count)
-
     def _next_version(self, base: Version, incoming: StructType) -> Version:
         schema, masks = widened(base.schema, incoming), {**base.masks, **self.masks}
         masked_columns(schema.names, masks)
@@ -281,16 +265,18 @@ class Table:
         if staged.write_id and self.holds(staged.write_id):
             raise WriteConflict(f"Another writer has made write {staged.write_id} to {self.name}.")
         version = self._next_version(base, staged.schema)
-        if version.partition_by or not agrees_with(staged.schema, version.schema):
+        is_laid_out_alike = version.partition_by == staged.partition_by
+        if not is_laid_out_alike or not agrees_with(staged.schema, version.schema):
             raise WriteConflict(f"Another writer gave {self.name} other types or partitions.")
+        nested = staged.staged.replace("data", base.folders.get(WHOLE_TABLE, "data"), 1)
         return replace(
             staged,
             number=version.number,
             columns=version.columns,
             masks=version.masks,
             max_rows=base.max_rows + staged.written_rows,
-            folders=base.folders or staged.folders,
-            written=staged.staged.replace("data", base.folders.get(WHOLE_TABLE, "data"), 1),
+            folders={**staged.folders, **base.folders},
+            written=None if version.partition_by and base.folders else nested,
         )
 
     def _commit(self, version: Version) -> Write:
@@ -309,9 +295,14 @@ class Table:
         return changes
 
     def _outcome(self, version: Version) -> Write:
-        # Later appends lie in subfolders of an unpartitioned write, and are not part of it.
-        folders, nested = [version.written] if version.written else [], bool(version.partition_by)
-        read_back = partial(self._scan, version, folders, nested)
+        def read_back() -> DataFrame:
+            if version.file_prefix:
+                is_own = F.col("_metadata.file_name").startswith(version.file_prefix)
+                return self._stored(version).where(is_own)
+            # What later appends have added lies in subfolders, or in files with a prefix.
+            folders = [version.written] if version.written else []
+            return self._scan(version, folders, bool(version.partition_by), "part-*")
+
         return Write(version.source_rows, version.written_rows, read_back)
 
     def _stored(self, version: Version, partitions: Collection[str] | None = None) -> DataFrame:
@@ -319,11 +310,14 @@ class Table:
         wanted = version.folders if partitions is None else partitions
         return self._scan(version, (version.folders[v] for v in wanted if v in version.folders))
 
-    def _scan(self, version: Version, folders: Iterable[str], nested: bool = True) -> DataFrame:
+    def _scan(
+        self, version: Version, folders: Iterable[str], nested: bool = True, names: str = "*"
+    ) -> DataFrame:
         paths = [(self.entry.folder / folder).literal_uri for folder in folders]
         if not paths:
             return no_rows(self.spark, version.schema)
-        return self.spark.read.schema(version.schema).parquet(*paths, recursiveFileLookup=nested)
+        reader = self.spark.read.schema(version.schema)
+        return reader.parquet(*paths, recursiveFileLookup=nested, pathGlobFilter=names)
 
 
 def _replacing(

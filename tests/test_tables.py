@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from lakesmelt import AmbiguousMergeError, ConfigError, Lake, Merge, MergeError, Retry
 from lakesmelt.operators.skew import MIN_ROWS_SETTING
-from lakesmelt.session import run_concurrently
-from lakesmelt.session import session_settings
+from lakesmelt.session import run_concurrently, session_settings
 from lakesmelt.tables.catalog import CatalogEntry
 from lakesmelt.tables.versions import Versions
 from tests.support import assert_rows, frame, stopped_at
@@ -66,6 +65,20 @@ def test_a_type_that_cannot_be_stored_is_refused(spark, table):
         table.append(frame(spark, "k string", "one"))
 
 
+@pytest.mark.parametrize("kind", WRITES)
+def test_a_value_that_would_be_rounded_is_refused(spark, table, kind):
+    with pytest.raises((PySparkException, MergeError), match="does not fit the stored type"):
+        WRITES[kind][0](table, frame(spark, "k int, v double", (1, 19.99)))
+    WRITES[kind][0](table, frame(spark, "k int, v double", (1, 2.0)))
+    assert_rows(table.read(), WRITES[kind][1])
+
+
+def test_a_nested_value_that_would_be_rounded_is_refused(spark, lake):
+    lake.table("t").append(spark.sql("SELECT array(named_struct('m', map('a', 1))) AS v"))
+    with pytest.raises(PySparkException, match="does not fit the stored type"):
+        lake.table("t").append(spark.sql("SELECT array(named_struct('m', map('a', 1.5))) AS v"))
+
+
 @pytest.mark.parametrize("kind", WRITES)
 def test_a_failing_task_leaves_the_old_rows(spark, table, kind):
     rows = spark.range(8).selectExpr("INT(id) AS k", "IF(id < 7, 0, raise_error('lost')) AS v")
@@ -154,8 +167,10 @@ def test_only_touched_partitions_are_rewritten(spark, lake):
     table.append(days((1, 1, one), (2, 1, two), (3, 1, None)))
     untouched = {file for file in table.read().inputFiles() if str(one) in file}
     table.merge(days((2, 5, two), (3, 5, None)), Merge(["day", "k"], nulls_match=True))
+    before = set(table.read().inputFiles())
     write = table.append(days((4, 1, two), (5, 1, three)))
-    assert (write.source_count, write.row_count) == (2, 3)
+    assert_rows(write.read_back(), [(4, 1, two), (5, 1, three)])
+    assert before < set(table.read().inputFiles())
     assert untouched and untouched < set(table.read().inputFiles())
     assert_rows(table.read(), [(1, 1, one), (2, 5, two), (3, 5, None), (4, 1, two), (5, 1, three)])
     table.overwrite(table.read().where(F.col("day") == two))
@@ -196,9 +211,9 @@ def test_attached_files_are_never_written_to(lake, pairs, tmp_path):
     assert_rows(lake.read("lake.bronze.theirs"), [(1, 1)])
 
 
-def test_a_lake_on_an_object_store_is_refused_before_any_write(spark, lake):
+def test_an_own_table_on_an_object_store_is_refused_before_any_write(spark, lake, pairs):
     with pytest.raises(ConfigError, match="atomic folder renames"):
-        Lake(spark, replace(lake.root, scheme="s3a"))
+        Lake(spark, replace(lake.root, scheme="s3a")).table("t").append(pairs((1, 1)))
 
 
 @pytest.mark.parametrize("name", ["../escape", "a.b.c.d", "a b", ""])
