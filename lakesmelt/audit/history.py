@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import traceback
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -11,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakesmelt.functions.basics import constant, quoted
+from lakesmelt.functions.basics import constant, quoted, text_constant
+from lakesmelt.operators.columns import union_by_name
+from lakesmelt.operators.tally import Removal
 from lakesmelt.run import Run, utc_now
 from lakesmelt.session import local_rows
 from lakesmelt.tables import Lake
@@ -53,6 +56,20 @@ def reconcile_files(source: DataFrame, stored: DataFrame, file_column: str) -> D
     )
 
 
+def account_for_files(
+    read: DataFrame, removals: Sequence[Removal], offered: DataFrame, stored: DataFrame
+) -> DataFrame:
+    """Per `file_path`: the rows read, removed and stored. It succeeded if all offered are stored."""
+    entries = [("records_total", read, 1), ("offered", offered, 1), ("records_succeeded", stored, 1)]
+    for counter, before, after in removals:
+        entries += [(counter, before, 1), (counter, after, -1)]
+    signed = (rows.select("file_path", F.lit(sign).alias(name)) for name, rows, sign in entries)
+    ledger = union_by_name(*signed).withColumnRenamed("file_path", "source_name")
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ledger.columns[1:])
+    is_complete = F.col("offered") == F.col("records_succeeded")
+    return ledger.groupBy("source_name").agg(*sums).withColumn("load_status", _status(is_complete))
+
+
 def complete_files(stored: DataFrame, file_column: str) -> DataFrame:
     """What `reconcile_files` gives when every row read is known to be stored."""
     counts = _rows_per_file(stored, file_column, "records_succeeded")
@@ -129,6 +146,15 @@ class Auditor:
         except Exception:
             logger.exception("Could not write to the error log.")
 
+    def record_faults(self, messages: DataFrame, error_type: str, write_id: str) -> None:
+        """Append one row to the error log for each message, as found by tasks and not raised."""
+        texts = {**self._run_ids, "layer": self.layer, "entry_point": self.run.entry_point}
+        added = {name: text_constant(value) for name, value in texts.items()}
+        added |= {"error_type": F.lit(error_type), "created_dtm": constant(utc_now())}
+        rows = messages.toDF("error_message").withColumns(added)
+        log = self.lake.table(self.lake.system.error_logs)
+        log.append(rows.to(StructType.fromDDL(ERROR_COLUMNS)), write_id, skip_empty=True)
+
     def record_failure(self, error: BaseException, context: str, files: DataFrame | None) -> None:
         """Log the error, and mark each `file_path`, or else the run, as failed. Never raises."""
         logger.error("%s failed: %s", context, type(error).__name__)

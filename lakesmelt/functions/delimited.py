@@ -45,6 +45,14 @@ def split_fields(
     return F.transform(_raw_fields(record, delimiter, quote, escape), unquoted)
 
 
+def split_records(text: Column, delimiter: str, quote: str, escape: str) -> Column:
+    """The non-blank records of a file's text. Line breaks within quoted fields stay as they are."""
+    field_start = rf"(?<=\A|[\r\n]|{_verbatim(delimiter)})"
+    record = rf"(?:{field_start}{_quoted_field(quote, escape)}|[^\r\n])++"
+    records = F.regexp_extract_all(F.regexp_replace(text, r"\A\x{FEFF}", ""), F.lit(record), 0)
+    return F.filter(records, lambda each: F.trim(each) != "")
+
+
 def first_record(text: Column) -> Column:
     """The first non-blank line of a file's text, without a byte-order mark; null if it has none."""
     return null_if_empty(F.regexp_extract(text, r"\A\x{FEFF}?+(?: *+[\r\n])*+( *+[^\r\n]++)", 1))

@@ -42,7 +42,9 @@ def parse_envelope(text: Column, body_type: T.DataType = T.VariantType()) -> Col
     """
     enveloped = F.concat(F.lit('{"body":'), text, F.lit('\n,"end":true}'))
     schema = T.StructType().add("body", body_type).add("end", "boolean").add("damage", "string")
-    return F.from_json(enveloped, schema, _STRICT_OPTIONS)
+    # Text such as `1,"more":2` would add members to the envelope, but cannot stand in an array.
+    is_single = F.json_array_length(F.concat(F.lit("["), text, F.lit("\n]"))) == 1
+    return F.from_json(F.when(is_single, enveloped), schema, _STRICT_OPTIONS)
 
 
 def envelope_body(envelope: Column) -> Column:

@@ -34,12 +34,6 @@ def folders_above(path: Column | str) -> Column:
     return F.transform(parts, lambda _, depth: F.array_join(F.slice(parts, 1, depth), "/"))
 
 
-def below(path: Column, root: str) -> Column:
-    """The path without the folder `root` in front; a path that lies elsewhere stays as it is."""
-    prefix = root.rstrip("/") + "/"
-    return F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1))).otherwise(path)
-
-
 def fits_pattern(name: Column | str, pattern: Column | str) -> Column:
     """Whether a whole name fits a pattern in which only `*` and `?` are special."""
     escaped = F.regexp_replace(pattern, "([!%_])", "!$1")

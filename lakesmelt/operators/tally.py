@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 from collections import Counter
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
+class Removal(NamedTuple):
+    """The rows before and after a step that takes some away, and the counter for those."""
+
+    counter: str
+    before: DataFrame
+    after: DataFrame
+
+
 class Tally:
     """Named counts over the steps of one plan."""
 

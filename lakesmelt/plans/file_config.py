@@ -97,13 +97,13 @@ def with_source_folder(feeds: DataFrame) -> DataFrame:
     return feeds.withColumn("source", paths.folder_of("source_path"))
 
 
-def covered_files(files: DataFrame, feeds: DataFrame) -> DataFrame:
+def covered_files(files: DataFrame, feeds: DataFrame, feed_count: int | None = None) -> DataFrame:
     """Each file with each feed that covers it: below its folder, and fitting its name pattern.
 
     A file meets only the feeds of the `source` folder that it was listed under, or else of the few
     folders above it. So this is an equality join, even if the feeds are too many to broadcast.
     """
-    if feeds.count() <= MAX_BROADCAST_ENTRIES:
+    if (feed_count or feeds.count()) <= MAX_BROADCAST_ENTRIES:
         feeds = F.broadcast(feeds)
     if "source" not in files.columns:
         files = files.withColumn("source", F.explode(paths.folders_above("file_path")))

@@ -43,10 +43,8 @@ def _attempt_order() -> Column:
 
 
 def not_yet_loaded(pairs: DataFrame, tracker: DataFrame) -> DataFrame:
-    """The rows of `file_path` and `dest_table` for which the tracker has no success."""
-    load = ["file_path", "dest_table"]
-    done = tracker.where(_is_success()).select("source_path", "dest_table").toDF(*load)
-    return pairs.join(done.distinct(), load, "anti")
+    """The rows of `source_path` and `dest_table` for which the tracker has no success."""
+    return pairs.join(tracker.where(_is_success()), ["source_path", "dest_table"], "anti")
 
 
 def backlog(files: DataFrame, tracker: DataFrame, today: date) -> DataFrame:

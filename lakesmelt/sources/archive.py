@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import os
 import uuid
 from collections.abc import Iterator
@@ -10,22 +9,19 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lakesmelt.errors import ConfigError
 from lakesmelt.functions.basics import named
 from lakesmelt.functions.times import epoch_micros
 from lakesmelt.storage import Location
 
-logger = logging.getLogger(__name__)
-
 
 def unpack_files(archive: DataFrame, content: str, root: Location) -> None:
     """Have executor tasks write each row's `content` to its `file_path` under `root`.
 
-    Text is written as UTF-8. On a mounted file system the file gets its `modified_ts` back and
-    appears in one step, so a repeated task does no harm. Object stores set the time themselves.
+    Text is written as UTF-8, and the file gets its `modified_ts` back. A store that cannot keep
+    that time is refused, as loads choose files by it. A repeated task does no harm.
     """
     fs, base, is_mounted = root.fs, root.prefix, root.scheme == "file"
-    if not is_mounted:
-        logger.warning("Files unpacked to %s do not keep their modification times.", root.uri)
 
     def write(path: str, micros: int, data: bytes) -> None:
         if ".." in path.split("/"):
@@ -53,3 +49,17 @@ def unpack_files(archive: DataFrame, content: str, root: Location) -> None:
         named(content).cast("binary").alias("data"),
     )
     files.mapInArrow(write_all, "file_path string").write.format("noop").mode("append").save()
+    if not is_mounted:
+        _set_times(files.select("file_path", "micros"), root)
+
+
+def _set_times(files: DataFrame, root: Location) -> None:
+    """Only Hadoop's client can do this, and tasks in Python lack it, so names are streamed here."""
+    spark = files.sparkSession
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = hadoop_path(root.uri).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    for number, (name, micros) in enumerate(files.toLocalIterator()):
+        path = hadoop_path((root / name).uri)
+        fs.setTimes(path, micros // 1000, -1)
+        if not number and fs.getFileStatus(path).getModificationTime() // 1000 != micros // 10**6:
+            raise ConfigError(f"{root.uri} cannot keep the modification times of files.")

@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-import csv
-import io
 import logging
-import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import batched, islice
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,14 +13,15 @@ from pyspark.sql import types as T
 from lakesmelt.errors import ConfigError
 from lakesmelt.functions import paths
 from lakesmelt.functions.basics import named
-from lakesmelt.functions.delimited import split_fields
-from lakesmelt.functions.names import clean_names
+from lakesmelt.functions.delimited import split_fields, split_records
 from lakesmelt.functions.parsing import formatted_time, well_formed
 from lakesmelt.operators.inference import apply_inferred_types
+from lakesmelt.operators.skew import MAX_BROADCAST_ENTRIES, lookup
 from lakesmelt.scratch import checkpointed
 from lakesmelt.settings import Settings, as_list, is_on
 from lakesmelt.sources.discovery import FileSet
-from lakesmelt.sources.headers import detect_headers, first_records, is_first_split, python_codec
+from lakesmelt.sources.headers import detect_headers, first_records, is_first_split
+from lakesmelt.sources.layouts import MAX_HEADERS, ColumnLayout, header_census
 from lakesmelt.sources.properties import declared_schema, extension_of, reader_options
 
 logger = logging.getLogger(__name__)
@@ -52,6 +48,10 @@ class Dialect:
         options = {**defaults, **given}
         return cls({**options, "sep": options["sep"].replace("\\t", "\t")})
 
+    @classmethod
+    def split_by(cls, delimiter: str | None) -> Dialect:
+        return cls.of({"options": {"sep": delimiter or ","}})
+
     def is_on(self, option: str) -> bool:
         return is_on(self.options.get(option.lower()))
 
@@ -60,16 +60,22 @@ class Dialect:
         return {**self.options, "header": str(header), "inferschema": "false"}
 
     def fields(self, record: Column) -> Column:
-        quote, escape = (self.options[name] or "\0" for name in ("quote", "escape"))
-        return split_fields(record, self.options["sep"], quote, escape)
+        return split_fields(record, *self._syntax)
+
+    def records(self, text: Column) -> Column:
+        return split_records(text, *self._syntax)
+
+    @property
+    def _syntax(self) -> tuple[str, str, str]:
+        return self.options["sep"], self.options["quote"] or "\0", self.options["escape"] or "\0"
 
 
 def read_delimited(files: FileSet, properties: Settings) -> DataFrame:
-    """Read fields by position, under valid column names.
+    """Read fields under valid column names.
 
-    Names and types come from `schema` if it is declared. Otherwise the header gives the names,
-    `columns` names whatever no header does, and all is text unless `options.inferSchema` is on.
-    A value that does not fit its declared type becomes null and harms no other field.
+    A declared `schema` names and types the fields by position; a value that does not fit becomes
+    null and harms no other field. Otherwise each file's own header gives the names, `columns`
+    names whatever no header does, and all is text unless `options.inferSchema` is on.
 
     `multi_split.header` says which files start with a header; see `HEADER_MODES`. Rows of a split
     extract carry `file_name` as data, because a split is part of a record's identity.
@@ -85,27 +91,56 @@ def read_delimited(files: FileSet, properties: Settings) -> DataFrame:
     starts = _file_starts(files, dialect, mode, extension)
     declared, fallback = declared_schema(properties), as_list(properties.get("columns"))
     if declared:
-        names = declared.names
+        layout = ColumnLayout(declared.names)
     elif fallback and mode == "no_header":
-        names = fallback
-    else:
-        names = _column_names(starts, fallback)
-    layout = text_schema(f"field_{position}" for position in range(len(names)))
-    if dialect.is_on("multiLine"):
-        rows = _read_multiline(files, starts, dialect, layout)
+        layout = ColumnLayout(fallback)
     else:
-        rows = _read_lines(files, starts, dialect, layout, mode, extension)
-
-    taken = {"file_path", "file_name"} if split_mode else {"file_path"}
-    names = [f"source_{name}" if name in taken else name for name in names]
-    rows = rows.toDF(*names, "file_path")
+        layout = ColumnLayout.of(header_census(starts).head(MAX_HEADERS + 1), fallback)
+    rows = read_fields(files, starts, dialect, layout, mode, extension)
+    if split_mode:
+        rows = rows.withColumnRenamed("file_name", "source_file_name")
     if declared:
         rows = apply_declared_types(rows, declared, dialect)
     elif dialect.is_on("inferSchema"):
-        rows = apply_inferred_types(rows, names)
+        rows = apply_inferred_types(rows, rows.columns[:-1])
     return rows.withColumn("file_name", paths.file_name("file_path")) if split_mode else rows
 
 
+def read_fields(
+    files: FileSet,
+    starts: DataFrame,
+    dialect: Dialect,
+    layout: ColumnLayout,
+    mode: str,
+    extension: str = "",
+) -> DataFrame:
+    """The layout's columns as text, and `file_path`.
+
+    `starts` has each file's `file_path`, the `fields` of its first record, and `has_header`.
+    """
+    width = max(map(len, layout.variants))
+    positions = text_schema(f"field_{position}" for position in range(width))
+
+    def scan(header: bool) -> DataFrame:
+        if dialect.is_on("multiLine"):
+            return _scan_multiline(files, dialect, positions, header)
+        return files.scan("csv", dialect.scan_options(header), positions)
+
+    if mode == "one_header":
+        by_name = is_first_split(extension)
+        rows = scan(True).where(by_name).union(scan(False).where(~by_name))
+    elif mode == "auto":
+        rows = _by_verdict(scan(True), scan(False), starts)
+    else:
+        rows = scan(mode == "all_header")
+    if len(layout.variants) > 1:
+        variants = starts.select("file_path", layout.variant_of_file().alias("variant"))
+        rows = lookup(rows, variants, ["file_path"], "inner", entry_count=files.count)
+    columns = layout.columns(positions.names, F.col("variant"))
+    names = ("source_file_path" if name == "file_path" else name for name in columns)
+    return rows.select(*columns.values(), "file_path").toDF(*names, "file_path")
+
+
 def text_schema(names: Iterable[str]) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in names])
 
@@ -148,7 +183,8 @@ def _split_mode(files: FileSet, properties: Settings) -> str | None:
 
 def _file_starts(files: FileSet, dialect: Dialect, mode: str, extension: str) -> DataFrame:
     """Each file's first `record`, its `fields` and `has_header`."""
-    records = first_records(files.root, files.spread(files.listing), dialect.options["encoding"])
+    encoding, comment = dialect.options["encoding"], dialect.options.get("comment")
+    records = first_records(files.root, files.spread(files.listing), encoding, comment)
     starts = records.withColumn("fields", dialect.fields(F.col("record")))
     if mode == "auto":
         starts, count = checkpointed(starts)
@@ -157,82 +193,38 @@ def _file_starts(files: FileSet, dialect: Dialect, mode: str, extension: str) ->
     return starts.withColumn("has_header", has_header)
 
 
-def _column_names(starts: DataFrame, fallback: Sequence[str]) -> list[str]:
-    """The most common header, so that one odd file does not rename the table's columns."""
-    commonest = (
-        starts.groupBy(F.when(F.col("has_header"), F.col("fields")).alias("header"))
-        .agg(F.count("*").alias("files"), F.max(F.array_size("fields")).alias("width"))
-        .sort(F.isnull("header"), F.desc("files"), F.desc("width"), "header")
-        .first()
-    )
-    header = commonest.header or []
-    by_position = [f"c{at}" for at in range(commonest.width or 1)]
-    names = [*header, *fallback[len(header) :]] or by_position
-    # Spark, unlike a header, takes names that differ only in case for the same.
-    return clean_names(names, identity=str.lower)
-
-
-def _read_lines(
-    files: FileSet,
-    starts: DataFrame,
-    dialect: Dialect,
-    layout: T.StructType,
-    mode: str,
-    extension: str,
-) -> DataFrame:
-    """Scan files of one record to a line. Spark splits large files, and each is read once."""
-
-    def scan(header: bool) -> DataFrame:
-        return files.scan("csv", dialect.scan_options(header), layout)
-
-    if mode == "one_header":
-        by_name = is_first_split(extension)
-        return scan(True).where(by_name).unionByName(scan(False).where(~by_name))
-    if mode == "auto":
-        # Skip the first record of every file, and put it back where it was no header.
-        parsed = F.from_csv("record", layout.simpleString(), dialect.scan_options(False))
-        skipped = starts.where("NOT has_header AND record IS NOT NULL")
-        restored = skipped.select(parsed.alias("row"), "file_path").select("row.*", "file_path")
-        return scan(True).unionByName(restored)
-    return scan(mode == "all_header")
-
+def _by_verdict(with_header: DataFrame, without: DataFrame, starts: DataFrame) -> DataFrame:
+    """Take each file's rows from the scan that suits it.
 
-def _read_multiline(
-    files: FileSet, starts: DataFrame, dialect: Dialect, layout: T.StructType
+    A few files are named in a filter, so that each scan opens only its own. Many are joined.
+    """
+    headed = starts.where("has_header").select("file_path")
+    few = headed.select(F.md5("file_path")).head(MAX_BROADCAST_ENTRIES + 1)
+    if len(few) > MAX_BROADCAST_ENTRIES:
+        skipped = with_header.join(headed, "file_path", "semi")
+        return skipped.union(without.join(headed, "file_path", "anti"))
+    digests = "', '".join(digest for (digest,) in few)
+    is_headed = F.expr(f"md5(file_path) IN ('{digests}')")
+    return with_header.where(is_headed).union(without.where(~is_headed))
+
+
+def _scan_multiline(
+    files: FileSet, dialect: Dialect, positions: T.StructType, header: bool
 ) -> DataFrame:
-    """Stream files whose quoted fields span lines; such a file cannot be split between tasks.
+    """Read files whose quoted fields span lines; such a file is one value, and has one task.
 
     Spark's own multi-line reader rewrites the line breaks inside quotes, and misreads a file that
     mixes line endings.
     """
-    fs, base, width = files.root.fs, files.root.prefix, len(layout)
-    options = dialect.options
-    codec, nulls = python_codec(options["encoding"]), ("", options.get("nullvalue", ""))
-    syntax = {
-        "delimiter": options["sep"],
-        "quotechar": options["quote"],
-        "escapechar": options["escape"] if options["escape"] != options["quote"] else None,
-    }
-
-    def records(path: str) -> Iterator[list[str]]:
-        with io.TextIOWrapper(fs.open_input_stream(base + path), codec, "replace", "") as lines:
-            line = ""
-            for fields in csv.reader(((line := text) for text in lines), **syntax):
-                if line.strip(" \r\n") or len(fields) > 1:
-                    yield fields
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(sys.maxsize)
-        for file in (file for batch in batches for file in batch.to_pylist()):
-            data = islice(records(file["file_path"]), int(file["has_header"]), None)
-            for chunk in batched(data, 2_000):
-                columns = [
-                    [None if at >= len(row) or row[at] in nulls else row[at] for row in chunk]
-                    for at in range(width)
-                ]
-                columns.append([file["file_path"]] * len(chunk))
-                arrays = [pa.array(column, pa.string()) for column in columns]
-                yield pa.record_batch(arrays, [*layout.names, "file_path"])
-
-    spread = files.spread(starts.select("file_path", "has_header"), reads_content=True)
-    return spread.mapInArrow(read, text_schema([*layout.names, "file_path"]))
+    encoding, nulls = dialect.options["encoding"], ["", dialect.options.get("nullvalue", "")]
+    is_utf8 = encoding.lower().replace("-", "") == "utf8"
+    raw = F.col("value")
+    text = F.make_valid_utf8(raw) if is_utf8 else F.decode(raw.cast("binary"), encoding)
+    each_record = F.posexplode(dialect.records(text)).alias("number", "record")
+    records = files.scan("text", {"wholetext": True}).select("file_path", each_record)
+    split = records.where(F.col("number") >= int(header)).select(
+        "file_path", dialect.fields(F.col("record")).alias("fields")
+    )
+    fields = (F.get("fields", position) for position in range(len(positions)))
+    values = (F.when(~field.isin(nulls), field) for field in fields)
+    return split.select(*values, "file_path").toDF(*positions.names, "file_path")

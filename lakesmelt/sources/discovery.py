@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakesmelt.functions.paths import fits_pattern
+from lakesmelt.errors import ConfigError
+from lakesmelt.functions.paths import fits_pattern, folder_of
 from lakesmelt.functions.times import epoch_micros
 from lakesmelt.operators.columns import rename_columns
 from lakesmelt.scratch import checkpointed
-from lakesmelt.session import local_rows, task_slots
+from lakesmelt.session import task_slots
 from lakesmelt.settings import Settings, as_date, choose, is_on, require
 from lakesmelt.sources import listing
 from lakesmelt.sources.properties import extension_of
@@ -43,12 +44,7 @@ class FileSet:
     scan_options: Settings = field(default_factory=dict)
     scan_filter: Column | None = None
     size_bytes: int = 0
-
-    @classmethod
-    def of_paths(cls, spark: SparkSession, root: Location, paths: Sequence[str]) -> FileSet:
-        """A set of files named one by one, relative to `root`."""
-        rows = local_rows(spark, ({"file_path": path} for path in paths), "file_path string")
-        return cls(root, rows, len(paths), paths)
+    is_flat: bool = False
 
     def spread(self, pieces: DataFrame, reads_content: bool = False) -> DataFrame:
         """Rows that stand for these files, or parts of them, over as many tasks as they merit."""
@@ -63,7 +59,8 @@ class FileSet:
         rows = reader.load(uris, spark_format, schema)
         if self.scan_filter is not None:
             rows = rows.where(self.scan_filter)
-        return with_file_path(rows, self.root)
+        rows = with_file_path(rows, self.root)
+        return directly_in(rows, self.paths) if self.is_flat else rows
 
 
 def spread_files(pieces: DataFrame, file_count: int, size_bytes: int = 0) -> DataFrame:
@@ -84,6 +81,15 @@ def with_file_path(scan: DataFrame, root: Location) -> DataFrame:
     return rename_columns(scan, {"file_path": "source_file_path"}).withColumn("file_path", relative)
 
 
+def directly_in(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Narrow a recursive scan to the folders' own files; Spark then opens no others.
+
+    A scan that is not recursive would take a subfolder such as `day=1` for a partition, and read
+    it in place of the files beside it.
+    """
+    return rows.where(folder_of("file_path").isin([folder.strip("/") for folder in folders]))
+
+
 def locate(spark: SparkSession, landing: Location, source: Settings) -> tuple[Location, str, str]:
     """A `source_path` as a root, a folder in it, and a pattern for the names of its files.
 
@@ -91,10 +97,13 @@ def locate(spark: SparkSession, landing: Location, source: Settings) -> tuple[Lo
     pattern with `*` and `?`; that then takes the place of the `extension`.
     """
     source_path = source["source_path"]
-    root, path = landing, source_path.strip("/")
+    root, path = landing, source_path
     if is_absolute(source_path):
         location = Location.of(spark, source_path)
         root, path = location.volume, location.key
+    path = "/".join(part for part in path.split("/") if part not in ("", "."))
+    if ".." in path.split("/"):
+        raise ConfigError(f"Write the source path {source_path} without `..`.")
     folder, _, name = path.rpartition("/")
     if re.search("[*?]", name) or (root / path).is_file():
         return root, folder, name
@@ -148,5 +157,6 @@ def discover(spark: SparkSession, landing: Location, properties: Settings, today
     # A file that lands between this listing and the scan is left for the next run.
     next_second = F.timestamp_micros(F.lit((seen.get["newest"] or 0) + 10**6))
     was_listed = F.col("_metadata.file_modification_time") < next_second
-    options = {"pathGlobFilter": name_glob(pattern), "recursiveFileLookup": is_recursive}
-    return FileSet(root, picked, count, folders, options, was_listed, seen.get["size"] or 0)
+    options = {"pathGlobFilter": name_glob(pattern), "recursiveFileLookup": True}
+    size = seen.get["size"] or 0
+    return FileSet(root, picked, count, folders, options, was_listed, size, not is_recursive)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,20 +19,34 @@ def python_codec(encoding: str) -> str:
     return "utf-8-sig" if encoding.lower().replace("-", "") == "utf8" else encoding
 
 
-def first_records(root: Location, files: DataFrame, encoding: str = "UTF-8") -> DataFrame:
-    """Each `file_path` with its first non-blank line as `record`; null if none can be read.
+def first_line_reader(
+    root: Location, encoding: str = "UTF-8", comment: str | None = None
+) -> Callable[[str], str | None]:
+    """A function from a path to the file's first record, which reads no further than that."""
+    fs, base, codec = root.fs, root.prefix, python_codec(encoding)
+
+    def first_line(path: str) -> str | None:
+        with io.TextIOWrapper(fs.open_input_stream(base + path), codec, "replace") as lines:
+            # Like Spark's CSV reader, count a line without a visible character as blank.
+            records = (line for line in lines if max(line) > " " and line[0] != comment)
+            return next((record.rstrip("\n") for record in records), None)
+
+    return first_line
 
-    Tasks stop reading a file at that line, so the cost goes with the number of files and not with
-    their size.
+
+def first_records(
+    root: Location, files: DataFrame, encoding: str = "UTF-8", comment: str | None = None
+) -> DataFrame:
+    """Each `file_path` with its first `record`; null if it has none or is gone.
+
+    The cost goes with the number of files and not with their size.
     """
-    fs, base, codec = root.fs, root.prefix, python_codec(encoding)
+    read_first = first_line_reader(root, encoding, comment)
 
     def first_line(path: str) -> str | None:
         try:
-            with io.TextIOWrapper(fs.open_input_stream(base + path), codec, "replace") as lines:
-                # Like Spark's CSV reader, count a line without a visible character as blank.
-                return next((line.rstrip("\n") for line in lines if max(line) > " "), None)
-        except OSError:
+            return read_first(path)
+        except FileNotFoundError:
             return None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,6 +24,9 @@ _ENTRY_COLUMNS = "source string, path string, is_folder boolean, size_bytes bigi
 # A recursive listing spreads over the cluster for this many levels: year, month and day.
 _SPREAD_LEVELS = 3
 
+# A folder that is missing or closed to the job is empty. Any other error may pass, and is raised.
+_OUT_OF_REACH = (FileNotFoundError, NotADirectoryError, PermissionError)
+
 
 def source_folders(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
     """The input of a listing: folders, relative to its root, as the column `source`."""
@@ -31,25 +34,26 @@ def source_folders(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
 
 
 def _opened(root: Location, entries: DataFrame, recursive: bool = False) -> DataFrame:
-    """Replace each folder by what it holds; files stay. A folder that cannot be read is empty."""
+    """Replace each folder by what it holds; files stay."""
     fs, base = root.fs, root.prefix
 
     def children(source: str, folder: str) -> Iterator[dict]:
         try:
-            found = fs.get_file_info(arrow_fs.FileSelector(base + folder, recursive=recursive))
-        except OSError:
+            found = fs.get_file_info(arrow_fs.FileSelector(base + folder))
+        except _OUT_OF_REACH:
             return
-        for entry in found:
-            path = entry.path[len(base) :]
-            # Spark's readers pass over names that start like this.
-            if not any(part.startswith(("_", ".")) for part in path[len(folder) :].split("/")):
-                yield {
-                    "source": source,
-                    "path": path,
-                    "is_folder": entry.type == arrow_fs.FileType.Directory,
-                    "size_bytes": entry.size,
-                    "seconds": (entry.mtime_ns or 0) // 10**9,
-                }
+        # Spark's readers pass over names that start like this.
+        for entry in (each for each in found if not each.base_name.startswith(("_", "."))):
+            path, is_folder = entry.path[len(base) :], entry.type == arrow_fs.FileType.Directory
+            yield {
+                "source": source,
+                "path": path,
+                "is_folder": is_folder,
+                "size_bytes": entry.size,
+                "seconds": (entry.mtime_ns or 0) // 10**9,
+            }
+            if is_folder and recursive:
+                yield from children(source, path)
 
     def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,7 +120,7 @@ def day_finder(
     def numbered_folders(folder: str, digits: int) -> list[str]:
         try:
             found = fs.get_file_info(arrow_fs.FileSelector(base + folder.strip("/")))
-        except OSError:
+        except _OUT_OF_REACH:
             return []
         names = (entry.base_name for entry in found if entry.type == arrow_fs.FileType.Directory)
         return [name for name in names if len(name) == digits and name.isascii() and name.isdigit()]

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from lakesmelt.settings import Settings, choose, require
+from lakesmelt.errors import ConfigError
+from lakesmelt.settings import Settings, choose, is_on, require
 from lakesmelt.sources.delimited import read_delimited
 from lakesmelt.sources.discovery import FileSet
 from lakesmelt.sources.json_files import read_json
@@ -37,12 +41,20 @@ _OTHER_NAMES = {"delimited": "csv", "txt": "text", "cobol": "ebcdic"}
 
 
 def file_format(properties: Settings) -> str:
-    """A source's format, as a key of `READERS`. An unknown one is refused."""
+    """A source's format. One that is no key of `READERS` is refused, unless `any_format` is on."""
     require(properties, "A file source", "format")
-    name = choose(properties["format"].lower(), [*READERS, *_OTHER_NAMES], "format")
-    return _OTHER_NAMES.get(name, name)
+    name, known = properties["format"].lower(), [*READERS, *_OTHER_NAMES]
+    if name not in known and is_on(properties.get("any_format")):
+        return properties["format"]
+    return _OTHER_NAMES.get(choose(name, known, "format"), name)
 
 
 def read_files(files: FileSet, properties: Settings) -> DataFrame:
-    """Read discovered files by a source's `format` and `options`."""
-    return READERS[file_format(properties)](files, properties)
+    """Read discovered files by a source's `format`, `schema` and `options`."""
+    name = file_format(properties)
+    try:
+        return READERS.get(name, _spark_reader(name))(files, properties)
+    except (Py4JJavaError, PySparkException) as error:
+        if re.search("DATA_SOURCE_NOT_FOUND|Failed to find (the )?data source", str(error)):
+            raise ConfigError(f"This session cannot read the format {name!r}.") from error
+        raise

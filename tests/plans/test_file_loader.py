@@ -1,9 +1,14 @@
 """The loader that works from the file config. The damaged files are made up for the tests."""
 
+import gzip
+import random
+from unittest.mock import patch
+
 import pytest
 
 from lakesmelt import FileLoader, Layout, LoadRequest, Run, Table
 from lakesmelt.plans.file_config import CONFIG_COLUMNS, upsert_file_config
+from lakesmelt.plans.portions import Portion
 from lakesmelt.session import local_rows
 from tests.support import assert_rows, frame, stopped_at, write_files
 
@@ -75,6 +80,44 @@ def test_a_stopped_run_is_finished_without_loading_a_file_twice(lake, landing, n
     assert stored_keys(lake) == list("0123456")
 
 
+@pytest.mark.parametrize("files_per_load", [1, 2, 5_000])
+def test_mixed_headers_store_the_same_rows_in_any_portions(lake, landing, files_per_load):
+    write_files(landing, {f"in/{n}.csv": f"id,amt\n{n},{n}0" for n in (1, 2, 3)})
+    write_files(landing, {"in/4.csv": "id,amt,fee\n4,40,1", "in/5.csv": "amt,id\n50,5"})
+    load(lake, files_per_load=files_per_load)
+    has_its_hash = "row_hash = sha2(concat_ws('||', id, amt, fee), 256)"
+    assert_rows(
+        lake.read("lake.bronze.t").selectExpr("id", "amt", "fee", has_its_hash),
+        [(str(n), f"{n}0", "1" if n == 4 else None, True) for n in range(1, 6)],
+    )
+
+
+def test_an_absolute_path_loads_once_inside_or_outside_the_landing_folder(lake, landing, tmp_path):
+    write_files(tmp_path, {"landing/in/a.csv": "k\n1", "else/a.csv": "k\n2"})
+    for path in (f"{landing}/in/", f"{tmp_path}/else/"):
+        assert_rows(load(lake, feed=FEED | {"source_path": path}), [("a.csv", "SUCCESS", 1)])
+    for path in ("in/", f"{tmp_path.as_uri()}/else/"):
+        assert load(lake, feed=FEED | {"source_path": path}).isEmpty()
+    assert stored_keys(lake) == ["1", "2"]
+
+
+def test_a_restart_tells_an_empty_file_from_one_that_broke_off(lake, landing):
+    cut_off = gzip.compress(b"k\n" + random.Random(0).randbytes(400_000).hex("\n").encode())[:-999]
+    write_files(landing, {"in/a.csv": "k\n1", "in/b.csv": "k", "in/c.csv.gz": cut_off})
+    with stopped_at(Table, "append", lambda table, *args: "tracker" in table.name and args[1:]):
+        load(lake)
+    expected = [("a.csv", "SUCCESS", 1), ("b.csv", "SUCCESS", 0), ("c.csv.gz", "FAILED", None)]
+    assert_rows(load(lake), expected)
+
+
+def test_an_error_that_names_no_file_fails_the_run_and_blames_none(lake, landing):
+    write_files(landing, {"in/a.csv": "k\n1"})
+    with patch.object(Portion, "_rows", side_effect=OSError("disk full")), pytest.raises(OSError):
+        load(lake)
+    assert lake.read(lake.system.load_tracker).isEmpty()
+    assert_rows(load(lake), [("a.csv", "SUCCESS", 1)])
+
+
 def test_the_lines_of_a_misshapen_file_are_kept_apart(lake, landing):
     files = {"in/a.csv": 'k,v\n1,"x,y"', "in/b.csv": "k,v\n2,x\n3", "in/c.csv": "v,k"}
     write_files(landing, files | {"in/d.csv": ""})

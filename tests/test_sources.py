@@ -3,7 +3,9 @@
 import gzip
 import os
 import time
+from dataclasses import replace
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -14,6 +16,7 @@ from lakesmelt.sources.archive import unpack_files
 from lakesmelt.sources.config_files import read_config_csv
 from lakesmelt.sources.discovery import discover
 from lakesmelt.sources.headers import first_records
+from lakesmelt.sources.listing import list_files, source_folders
 from lakesmelt.sources.readers import read_files
 from tests.support import assert_rows, frame, write_files
 
@@ -125,10 +128,85 @@ def test_encoding_compression_and_quoting_are_honoured(lake, landing, multiline)
     assert_rows(rows, [("l'é\t", "1", "in/a.csv.gz")])
 
 
-def test_one_odd_header_does_not_name_the_columns(lake, landing):
-    write_files(landing / "in", {"a.csv": "x,y,z", "b.csv": "file_path,v", "c.csv": "file_path,v"})
+def test_each_header_names_its_own_columns(lake, landing):
+    files = {"a.csv": "file_path,v\np,1", "b.csv": "file_path,v\nq,2", "c.csv": "w,V\nx,3"}
+    write_files(landing / "in", files | {"d.csv": "7,a\n8,b", "e.csv": "9,c"})
+    rows = read(lake, multi_split=False, options={"header": "true"}).drop("file_path")
+    assert rows.columns == ["source_file_path", "v", "w", "c0", "c1"]
+    assert_rows(
+        rows,
+        [
+            ("p", "1", None, None, None),
+            ("q", "2", None, None, None),
+            (None, "3", "x", None, None),
+            (None, None, None, "8", "b"),
+        ],
+    )
+
+
+def test_a_header_of_years_counts_if_all_files_agree_on_it(lake, landing):
+    write_files(landing / "in", {"a.csv": "region,2024\nn,1", "b.csv": "region,2024\ns,2"})
     rows = read(lake, multi_split=False, options={"header": "true"})
-    assert rows.columns == ["source_file_path", "v", "file_path"]
+    assert rows.columns == ["region", "2024", "file_path"]
+
+
+@pytest.mark.parametrize("file_format", ["text", "csv"])
+def test_a_subfolder_named_like_a_partition_changes_no_flat_load(lake, landing, file_format):
+    write_files(landing, {"in/a.txt": "new", "in/dt=1/old.txt": "old"})
+    assert_rows(read(lake, format=file_format), [("new", "in/a.txt")])
+
+
+@pytest.mark.parametrize("named_files", [0, 100])
+def test_a_split_that_starts_with_a_comment_keeps_every_record(lake, landing, named_files):
+    splits = {"in/f_1.csv": "# part 1\nk,v\n1,2", "in/f_2.csv": "# part 2\n3,4\n5,6"}
+    write_files(landing, splits)
+    with patch("lakesmelt.sources.delimited.MAX_BROADCAST_ENTRIES", named_files):
+        rows = read(lake, options={"comment": "#"})
+    assert_rows(rows.select("k", "v"), [("1", "2"), ("3", "4"), ("5", "6")])
+
+
+def test_a_folder_that_fails_to_list_fails_the_run(lake, landing):
+    (landing / "in").symlink_to("in")
+    with pytest.raises((OSError, PySparkException), match="symbolic links"):
+        list_files(lake.landing, source_folders(lake.spark, ["in"])).collect()
+
+
+def test_text_that_breaks_out_of_its_value_is_corrupt_json(lake, landing):
+    broken = ['{"k":1},"v":"x"', '{"k":4},"body":{"k":5}', '{"k":6},"end":true}']
+    write_files(landing, {"in/a.json": "\n".join([*broken, '{"k":7}'])})
+    write_files(landing, {"whole/a.json": '[{"k":1}],"x":1'})
+    rows = read(lake, format="json", schema="k int").drop("file_path")
+    assert_rows(rows, [*((None, line) for line in broken), (7, None)])
+    rows = read(lake, source_path="whole", format="json", schema="k int", options={"multiLine": 1})
+    assert_rows(rows.drop("file_path"), [(None, '[{"k":1}],"x":1')])
+
+
+def test_a_config_can_opt_in_to_any_format_of_the_session(lake, landing):
+    write_files(landing, {"in/a.svm": "1 1:0.5"})
+    rows = read(lake, format="libsvm", any_format=True, options={"numFeatures": 1})
+    assert_rows(rows.select("label", "file_path"), [(1.0, "in/a.svm")])
+    for properties in ({"format": "libsvm"}, {"format": "nonesuch", "any_format": True}):
+        with pytest.raises(ConfigError):
+            read(lake, **properties)
+
+
+@pytest.mark.parametrize("file_format", ["orc", "xml"])
+def test_nested_rows_come_back_from_orc_and_xml(spark, lake, landing, file_format):
+    schema, options = "k int, s struct<a: string>, tags array<string>", {"rowTag": "r"}
+    rows = frame(spark, schema, (1, {"a": "<é&>"}, ["b", "a", "b"]), (2, None, None))
+    rows.write.save(str(landing / "in"), file_format, **options)
+    assert_rows(read(lake, format=file_format, schema=schema, options=options).drop("file_path"), rows)
+
+
+def test_files_keep_their_times_on_a_store_that_is_not_mounted(spark, lake, landing):
+    columns = "file_path string, modified_ts timestamp_ntz, text string"
+    archive = frame(spark, columns, ("in/a b.csv", datetime(2024, 1, 1), "x"))
+    remote = replace(lake.landing, scheme="viewfs", host="store", key="drop", fs_root=str(landing))
+    link = {"fs.viewfs.mounttable.store.link./drop": (landing / "drop").as_uri()}
+    with session_settings(spark, link):
+        unpack_files(archive, "text", remote)
+    listing = found(lake, source_path="drop/in").listing
+    assert_rows(listing.select("modified_ts"), [(datetime(2024, 1, 1),)])
 
 
 def test_a_file_that_cannot_be_read_has_no_first_record(spark, lake):
