@@ -55,16 +55,31 @@ def daily_health(history: DataFrame) -> DataFrame:
 def chain_progress(history: DataFrame) -> DataFrame:
     """Per correlation id: its time span, the rows that each layer loaded, and where it is stuck.
 
-    `stuck_at` is the first layer in which a failure has no later success; null if there is none.
+    `stuck_at` is the first layer with a source and target whose failure has no later success; null
+    if there is none. Reruns are not added up: each file counts with its last successful load, and
+    so does each silver or gold table, whose history rows give the size of the whole table.
     """
+    succeeded, failed = has_status(SUCCESS), has_status(FAILED)
+    stage, chain = F.col("load_stage_name"), ["correlation_id", "load_stage_name", "target_name"]
+    loads = (
+        history.where("correlation_id IS NOT NULL")
+        .groupBy(*chain, "source_name")
+        .agg(
+            F.min("start_dtm").alias("started"),
+            F.max("end_dtm").alias("ended"),
+            F.max(F.when(succeeded, F.struct("start_dtm", "records_succeeded"))).alias("last"),
+            (last_start(failed) == last_start(succeeded | failed)).alias("is_stuck"),
+        )
+    )
+    span = F.min("started").alias("started"), F.max("ended").alias("ended")
+    counted = loads.groupBy(*chain, F.when(stage == STAGE_NAMES["bronze"], F.col("source_name")))
+    counted = counted.agg(*span, F.max("last").alias("last"), F.max("is_stuck").alias("is_stuck"))
     loaded, stuck = [], []
-    for layer, stage in STAGE_NAMES.items():
-        in_stage = F.col("load_stage_name") == stage
-        succeeded, failed = in_stage & has_status(SUCCESS), in_stage & has_status(FAILED)
-        loaded.append(F.sum(F.when(succeeded, F.col("records_succeeded"))).alias(f"{layer}_rows"))
-        stuck.append(F.when(last_start(failed) == last_start(succeeded | failed), layer))
-    span = F.min("start_dtm").alias("started"), F.max("end_dtm").alias("ended")
-    chains = history.where("correlation_id IS NOT NULL").distinct().groupBy("correlation_id")
+    for layer, name in STAGE_NAMES.items():
+        rows = F.when(stage == name, F.col("last.records_succeeded"))
+        loaded.append(F.sum(rows).alias(f"{layer}_rows"))
+        stuck.append(F.when(F.bool_or((stage == name) & F.col("is_stuck")), layer))
+    chains = counted.groupBy("correlation_id")
     return chains.agg(*span, *loaded, F.coalesce(*stuck).alias("stuck_at"))
 
 

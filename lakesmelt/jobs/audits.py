@@ -103,18 +103,27 @@ def chain_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHAIN_PROGRESS_SQL = """
-    WITH stages AS (
-        SELECT correlation_id, min(start_dtm) AS started, max(end_dtm) AS ended,
+    WITH loads AS (
+        SELECT *,
             list_position(['RawToBronze', 'BronzeToSilver', 'SilverToGold'], load_stage_name) AS n,
-            sum(records_succeeded) FILTER (load_status = 'Success')::BIGINT AS loaded,
-            first(load_status ORDER BY start_dtm DESC, load_status)
-                FILTER (load_status IN ('Failed', 'Success')) AS last_status
-        FROM (SELECT DISTINCT * FROM run_history) WHERE correlation_id IS NOT NULL GROUP BY ALL)
-    SELECT correlation_id, min(started) AS started, max(ended) AS ended,
-        max(loaded) FILTER (n = 1) AS bronze_rows, max(loaded) FILTER (n = 2) AS silver_rows,
-        max(loaded) FILTER (n = 3) AS gold_rows,
-        ['bronze', 'silver', 'gold'][min(n) FILTER (last_status = 'Failed')] AS stuck_at
-    FROM stages GROUP BY correlation_id"""
+            load_status = 'Success' AND row_number() OVER (
+                PARTITION BY correlation_id, load_stage_name, load_status, target_name,
+                    if(load_stage_name = 'RawToBronze', source_name, NULL)
+                ORDER BY start_dtm DESC, records_succeeded DESC) = 1 AS counts,
+            load_status = 'Failed' AND NOT EXISTS (
+                FROM run_history later
+                WHERE later.load_status = 'Success' AND later.start_dtm > h.start_dtm
+                    AND later.correlation_id = h.correlation_id
+                    AND later.load_stage_name = h.load_stage_name
+                    AND later.source_name IS NOT DISTINCT FROM h.source_name
+                    AND later.target_name IS NOT DISTINCT FROM h.target_name) AS is_open
+        FROM run_history h WHERE correlation_id IS NOT NULL)
+    SELECT correlation_id, min(start_dtm) AS started, max(end_dtm) AS ended,
+        sum(records_succeeded) FILTER (counts AND n = 1)::BIGINT AS bronze_rows,
+        sum(records_succeeded) FILTER (counts AND n = 2)::BIGINT AS silver_rows,
+        sum(records_succeeded) FILTER (counts AND n = 3)::BIGINT AS gold_rows,
+        ['bronze', 'silver', 'gold'][min(n) FILTER (is_open)] AS stuck_at
+    FROM loads GROUP BY correlation_id"""
 
 
 def unrecovered_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pathlib import Path
 from lakesmelt.errors import ConfigError
 from lakesmelt.functions.masks import MASKS
 from lakesmelt.operators.merge import Merge
+from lakesmelt.operators.versions import Versioning
 from lakesmelt.plans.steps import Transform, ordered_steps
 from lakesmelt.settings import Settings, as_list, choose, is_on, require
 from lakesmelt.sources.readers import file_format
@@ -37,7 +38,7 @@ SECTIONS = (
     "stream",
 )
 SOURCE_TYPES = ("file", "table", "delta_table")
-WRITE_MODES = ("append", "overwrite", "merge")
+WRITE_MODES = ("append", "overwrite", "merge", "history")
 AUDIT_SCOPES = ("table", "write")
 
 _MERGE_CLAUSES = ("update", "update_condition", "insert", "nulls_match")
@@ -87,6 +88,8 @@ class LayerConfig:
             raise ConfigError("No target table configured: destination.table is missing.")
         if choose(self.mode, WRITE_MODES, "write mode") == "merge":
             self.merge()
+        elif self.mode == "history":
+            self.versioning()
         choose(self.audit_scope, AUDIT_SCOPES, "audit scope")
         ordered_steps(self.transform)
         self.masks()
@@ -156,7 +159,8 @@ class LayerConfig:
     @property
     def audit_scope(self) -> str:
         """Whether the rows written are compared with the whole `table` or with their `write`."""
-        return self._section("audit").get("scope", "write" if self.mode == "merge" else "table")
+        default = "write" if self.mode in ("merge", "history") else "table"
+        return self._section("audit").get("scope", default)
 
     def merge(self) -> Merge:
         destination = self.destination
@@ -164,6 +168,14 @@ class LayerConfig:
         keys, latest_by = (as_list(destination.get(name)) for name in ("merge_keys", "latest_by"))
         return Merge(keys, destination.get("merge_condition"), latest_by=latest_by, **clauses)
 
+    def versioning(self) -> Versioning:
+        destination = self.destination
+        require(destination, "A history destination", "merge_keys", "tracked", "effective")
+        keys, tracked, latest_by = (
+            as_list(destination.get(name)) for name in ("merge_keys", "tracked", "latest_by")
+        )
+        return Versioning(keys, tracked, destination["effective"], latest_by)
+
     def masks(self) -> dict[str, str]:
         return masks_of(self._section("security").get("masking"))
 

@@ -18,17 +18,18 @@ from pyspark.sql import functions as F
 from lakesmelt.audit.history import (
     SUCCESS,
     Auditor,
+    account_for_files,
     complete_files,
-    reconcile_files,
     reconcile_table,
 )
 from lakesmelt.errors import ConfigError
 from lakesmelt.operators import lineage
 from lakesmelt.operators.columns import move_to_end, select_columns
+from lakesmelt.operators.duplicates import DUPLICATES_REMOVED
 from lakesmelt.operators.protection import SECRET_SETTING, ColumnCipher, mask_columns
-from lakesmelt.operators.tally import Tally
+from lakesmelt.operators.tally import Removal, Tally
 from lakesmelt.plans.config import LayerConfig
-from lakesmelt.plans.steps import SHUFFLING_STEPS, StepContext, apply_steps
+from lakesmelt.plans.steps import SHUFFLING_STEPS, StepContext, apply_steps, keeps_row_count
 from lakesmelt.quality.reports import QualityReport
 from lakesmelt.quality.rules import annotate, passed_rows, validate_rules
 from lakesmelt.run import Run
@@ -38,6 +39,7 @@ from lakesmelt.sources.discovery import discover
 from lakesmelt.sources.readers import read_files
 from lakesmelt.storage import Location
 from lakesmelt.tables import Lake, Retry, Table, Write
+from lakesmelt.tables.foreign import ForeignTable
 from lakesmelt.tables.properties import LAYER_PROPERTIES
 
 logger = logging.getLogger(__name__)
@@ -82,6 +84,7 @@ class LayerLoad:
         self._write_id = write_id
         self._auditor = Auditor(lake, run, layer, config.source_name, config.target, config.mode)
         self._tally = Tally()
+        self._removals: list[Removal] = []
         # The `file_path` of every file that a failure would leave unloaded, once that is known.
         self.files: DataFrame | None = None
 
@@ -116,8 +119,8 @@ class LayerLoad:
             logger.warning("%s found no input in %s.", self.config.name, self.config.source_name)
             write = None
         else:
-            rows = self._checked(self._transformed(rows))
-            write = self._store(self._protected(rows))
+            offered = self._checked(self._transformed(rows))
+            write = self._store(self._protected(offered))
         if write is None:
             self._table.apply_masks()
             if not self._is_audited_by_file:
@@ -126,7 +129,7 @@ class LayerLoad:
         logger.info("%s wrote %d rows.", self.config.name, write.row_count)
         self._export()
         if self._is_audited_by_file:
-            self._audit_files(rows, write)
+            self._audit_files(rows, offered, write)
         else:
             self._audit_run(write)
         return write
@@ -136,14 +139,15 @@ class LayerLoad:
         return self.layer == "bronze" and self.config.reads_files
 
     @property
-    def _table(self) -> Table:
+    def _table(self) -> Table | ForeignTable:
         destination = self.config.destination
         properties = {**LAYER_PROPERTIES.get(self.layer, {}), **destination.get("properties", {})}
         masks, partition_by = self.config.masks(), destination.get("partition_by")
         return self.lake.table(self.config.target, masks, properties, partition_by)
 
     def _transformed(self, rows: DataFrame) -> DataFrame:
-        context = StepContext(self.lake, self._tally)
+        removals = self._removals if self._is_audited_by_file else None
+        context = StepContext(self.lake, self._tally, removals=removals)
         if self.layer != "bronze":
             return apply_steps(rows, self.config.transform, context)
         if self.config.reads_files:
@@ -174,11 +178,14 @@ class LayerLoad:
             annotated, _ = materialized(annotated)
             rows = select_columns(annotated, rows.columns)
 
-        masks = {name: mask for name, mask in self.config.masks().items() if name in rows.columns}
+        masks = {**self._table.stored_masks(), **self.config.masks()}
+        masks = {name.lower(): mask for name, mask in masks.items()}
+        masks = {name: masks[name.lower()] for name in rows.columns if name.lower() in masks}
         report = QualityReport(self.lake, self.run, self.config.target, entries)
         report.store(mask_columns(self._protected(annotated), masks), self._write_id)
         if not self.config.quarantines:
             return rows
+        self._removals.append(Removal("records_rejected", annotated, passed_rows(annotated)))
         return passed_rows(self._tally.watch(annotated, "records_rejected", F.count("dq_errors")))
 
     def _protected(self, rows: DataFrame) -> DataFrame:
@@ -197,6 +204,10 @@ class LayerLoad:
         if self.config.mode == "overwrite":
             return self._table.overwrite(rows, self._write_id)
         retry = Retry(**self.config.destination.get("retry", {}))
+        if self.config.mode == "history":
+            table, versioning = self._table, self.config.versioning()
+            rows = versioning.new_versions(rows, table.read_unmasked() if table.exists() else None)
+            return table.merge(rows, versioning.merge, self._write_id, retry)
         return self._table.merge(rows, self.config.merge(), self._write_id, retry)
 
     def _export(self) -> None:
@@ -211,20 +222,25 @@ class LayerLoad:
         writer = self._table.read().write.options(**export.get("options", {}))
         writer.save(folder.uri, export.get("format", "parquet"), "errorifexists")
 
-    def _audit_files(self, rows: DataFrame, write: Write) -> None:
-        """Compare each file's rows in the source with those that this run stored.
+    def _audit_files(self, read: DataFrame, offered: DataFrame, write: Write) -> None:
+        """Compare each file's rows in the source with those that this run removed and stored.
 
-        Most writes are meant to store every row. If just as many are read back as were counted on
+        Most runs are meant to store every row. If just as many are read back as were counted on
         the way in, every file is complete, and the raw files need not be read a second time.
         """
-        is_merge, stored = self.config.mode == "merge", write.read_back()
-        if is_merge or write.row_count != write.source_count:
+        merge = self.config.merge() if self.config.mode == "merge" else None
+        stored, removals = write.read_back(), self._removals
+        if merge or write.row_count != write.source_count:
             stored = stored.where(F.col("run_id") == self.run.run_id)
-        keeps_every_row = not is_merge or self.config.merge().is_upsert
+        if merge and merge.latest_by:
+            removals = [*removals, Removal(DUPLICATES_REMOVED, offered, merge.latest_rows(offered))]
+            offered = removals[-1].after
+        is_one_to_one = not removals and keeps_row_count(self.config.transform)
+        keeps_every_row = is_one_to_one and (merge is None or merge.is_upsert)
         if keeps_every_row and stored.count() == write.source_count:
             outcomes = complete_files(stored, "file_path")
         else:
-            outcomes = reconcile_files(rows, stored, "file_path")
+            outcomes = account_for_files(read, removals, offered, stored)
         self._auditor.record(outcomes, self._write_id)
 
     def _audit_run(self, write: Write) -> None:

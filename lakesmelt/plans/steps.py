@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from lakesmelt.functions.basics import quoted
 from lakesmelt.operators import casts, columns
 from lakesmelt.operators.aggregate import aggregate
-from lakesmelt.operators.duplicates import deduplicate
+from lakesmelt.operators.duplicates import DUPLICATES_REMOVED, deduplicate
 from lakesmelt.operators.fixed_width import cut_fields
 from lakesmelt.operators.lineage import add_row_hash
 from lakesmelt.operators.running import add_running_columns
 from lakesmelt.operators.skew import filter_by_subqueries, lookup
 from lakesmelt.operators.standardize import standardize
-from lakesmelt.operators.tally import Tally
+from lakesmelt.operators.tally import Removal, Tally
 from lakesmelt.scratch import materialized
 from lakesmelt.settings import Settings, as_list, choose, is_on, require
 from lakesmelt.tables import Lake
@@ -30,11 +30,15 @@ _TABLE_PLACEHOLDER = re.compile(r"\$\{([\w.]+)\}")
 
 @dataclass(frozen=True)
 class StepContext:
-    """What a step may use: other tables, a tally for its counts, and its input's size if known."""
+    """What a step may use: other tables, a tally for its counts, and its input's size if known.
+
+    If a list of `removals` is given, each step that removes duplicates is entered in it.
+    """
 
     lake: Lake | None = None
     tally: Tally | None = None
     row_count: int | None = None
+    removals: list[Removal] | None = None
 
     def sql_name(self, table: str) -> str:
         return self.lake.sql_name(table) if self.lake else table
@@ -77,7 +81,11 @@ def _if_on(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 
 def _deduplicate(rows: DataFrame, section: Any, context: StepContext) -> DataFrame:
-    return deduplicate(rows, **_keywords(section), tally=context.tally)
+    kept = deduplicate(rows, **_keywords(section), tally=context.tally)
+    if context.removals is not None:
+        kept = materialized(kept).rows
+        context.removals.append(Removal(DUPLICATES_REMOVED, rows, kept))
+    return kept
 
 
 def _keywords(section: Settings | bool) -> Settings:
@@ -113,6 +121,9 @@ SHUFFLING_STEPS = frozenset({"lookup", "deduplicate", "running_columns", "aggreg
 # The steps that look for hot keys in a pass of their own.
 _PROBING_STEPS = frozenset({"lookup", "running_columns"})
 
+_ROW_DROPPING_STEPS = frozenset({"filters", "deduplicate", "aggregations"})
+_GENERATOR = re.compile("explode|inline|stack", re.IGNORECASE)
+
 
 def ordered_steps(transform: Transform) -> list[tuple[str, Any]]:
     """The steps of a config as (name, value). Unknown steps are refused, empty ones left out.
@@ -127,6 +138,14 @@ def ordered_steps(transform: Transform) -> list[tuple[str, Any]]:
     return steps
 
 
+def keeps_row_count(transform: Transform) -> bool:
+    """Whether the steps surely give one row for each row."""
+    return not any(
+        name in _ROW_DROPPING_STEPS or (name == "with_columns" and _GENERATOR.search(str(value)))
+        for name, value in ordered_steps(transform)
+    )
+
+
 def apply_steps(
     rows: DataFrame, transform: Transform, context: StepContext = StepContext()
 ) -> DataFrame:

@@ -86,6 +86,43 @@ def test_the_audit_names_the_files_whose_rows_did_not_arrive(spark, lake, landed
     assert_rows(history(lake, "source_name", *COUNTS), expected)
 
 
+def test_the_audit_accounts_for_every_record_of_a_file(lake, landing):
+    write_files(landing, {"in/a.csv": "k,v\n1,x\n1,x\n,y", "in/b.csv": "k,v\n,z"})
+    quality = {"rules": [rule("has_k", "is_not_null", column="k")], "quarantine": True}
+    run_bronze(lake, BRONZE | {"transform": {"deduplicate": True}, "data_quality": quality}, Run())
+    assert_rows(
+        history(lake, "source_name", "records_duplicate", "records_rejected", *COUNTS),
+        [("in/a.csv", 1, 1, 3, 1, "Success"), ("in/b.csv", 0, 1, 1, 0, "Success")],
+    )
+
+
+def test_exceptions_are_masked_as_the_stored_table_is(spark, lake):
+    lake.table("bronze.t").append(frame(spark, "k int, ssn string", (None, "111-11-2222")))
+    lake.table("silver.t", {"ssn": "last_four"}).append(frame(spark, "k int, ssn string"))
+    rules = [rule("has_k", "is_not_null", column="k")]
+    run_layer(lake, "silver", SILVER | {"data_quality": rules}, Run())
+    assert_rows(stored_exceptions(lake, "silver.t", "ssn string").select("ssn"), [("***-**-2222",)])
+
+
+def test_history_opens_a_version_for_each_change_and_a_repeat_changes_nothing(spark, lake):
+    versioned = {"mode": "history", "merge_keys": "k", "tracked": "v", "effective": "day"}
+    config = SILVER | {"destination": {"table": "silver.t", "latest_by": "v", **versioned}}
+    first = [(1, "a", 1), (1, "a", 2), (1, "a", 3), (1, "b", 3), (2, None, 1), (None, "x", 1)]
+    for changes in (first, [(1, "a", 4), (2, None, 4)], first):
+        lake.table("bronze.t").overwrite(frame(spark, "k int, v string, day int", *changes))
+        run_layer(lake, "silver", config, Run())
+    assert_rows(
+        lake.read("silver.t"),
+        [
+            (1, 1, "a", 1, 3, False),
+            (1, 2, "b", 3, 4, False),
+            (1, 3, "a", 4, None, True),
+            (2, 1, None, 1, None, True),
+        ],
+    )
+    assert_rows(history(lake, "load_status"), [("Success",)] * 3)
+
+
 def test_bronze_without_files_writes_nothing(lake):
     assert run_bronze(lake, BRONZE, Run()) is None
     assert not lake.exists("bronze.t") and not lake.exists(lake.system.run_history)
