@@ -18,10 +18,12 @@ from lakesmelt.plans.file_config import read_uploads
 from lakesmelt.plans.file_loader import FileLoader, LoadRequest
 from lakesmelt.plans.layers import run_layer
 from lakesmelt.plans.path_checks import release_gate_of_files
+from lakesmelt.plans.tracker import FAILED
 from lakesmelt.run import Run
 from lakesmelt.session import build_session
 from lakesmelt.settings import choose
 from lakesmelt.streaming import run_stream
+from lakesmelt.streaming.deliveries import deliver_new_rows
 from lakesmelt.tables import Lake
 
 _LAYERS = ("bronze", "silver", "gold")
@@ -55,15 +57,23 @@ def _chain(args: argparse.Namespace) -> None:
         run_chain(lake, tasks, run)
 
 
-def _load_files(args: argparse.Namespace) -> None:
-    """Load a category's landed files into the tables that the file config names for them."""
+def _load_files(args: argparse.Namespace) -> int:
+    """Load a category's landed files by the file config; the status is 1 if any file fails."""
     request = LoadRequest(**{each.name: getattr(args, each.name) for each in fields(LoadRequest)})
     with _opened(args) as (lake, run):
         uploads = None
         if args.config_csv:
             uploads = read_uploads(lake.spark, args.config_csv, dict(args.var))
         tracked = FileLoader(lake, run).load(request, uploads)
-        tracked.groupBy("load_status").count().show()
+        counts = dict(tracked.groupBy("load_status").count().collect())
+    print(counts)
+    return 1 if FAILED in counts else 0
+
+
+def _deliver(args: argparse.Namespace) -> None:
+    """Deliver the rows that a table has gained since the last delivery, as files."""
+    with _opened(args) as (lake, run):
+        deliver_new_rows(lake, load_config(args.config, dict(args.var)), run, args.checkpoint)
 
 
 def _compact(args: argparse.Namespace) -> None:
@@ -162,6 +172,10 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("subcategory", "file-name", "begin-date", "end-date"):
         loader.add_argument(f"--{name}", default="")
 
+    delivery = add("deliver", _deliver, running)
+    delivery.add_argument("config")
+    delivery.add_argument("--checkpoint", required=True, help="this job's folder for its progress")
+
     add("compact", _compact, running).add_argument("table")
     add("validate", _validate, variables).add_argument("config", nargs="+")
     add("release-gate", _release_gate).add_argument(
