@@ -18,6 +18,7 @@ from lakesmelt.jobs.workspace import (
     expressions,
     file_source,
     job_run,
+    key_bucket,
     text_columns,
 )
 from lakesmelt.plans.layers import run_bronze
@@ -200,8 +201,16 @@ def merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for run_id, days in (("r1", {"end_date": "2024-12-27"}), ("r2", {"begin_date": "2024-12-28"})):
         config = {
             "source": credit_source(**days),
-            "transform": {"deduplicate": latest},
-            "destination": {"table": table, "mode": "merge", "merge_keys": "txn_id"},
+            "transform": [
+                {"deduplicate": latest},
+                {"with_columns": expressions(bucket=key_bucket("txn_id"))},
+            ],
+            "destination": {
+                "table": table,
+                "mode": "merge",
+                "merge_keys": ["txn_id", "bucket"],
+                "partition_by": "bucket",
+            },
         }
         run_bronze(work.lake, config, job_run(run_id))
     columns = text_columns("txn_id", "txn_time", "amount", "currency", "file_path", "run_id")

@@ -11,7 +11,7 @@ LOADED_EARLY = "load_create_dtm < TIMESTAMP '2024-12-20'"
 DATED_CREDIT_FILE = r"credit/\d{4}/\d\d/\d\d/[^/]*[.]csv"
 
 LINES = r"string_split_regex(regexp_replace(file_text, '^\x{FEFF}', ''), '\r\n|\r|\n')"
-RECORDS = f"list_filter({LINES}, lambda line: trim(line, ' ') <> '')"
+RECORDS = rf"list_filter({LINES}, lambda line: regexp_matches(line, '[^\x00-\x20]'))"
 
 LATEST_CHANGES = """(
     SELECT * FROM cardholder_updates WHERE account_id IS NOT NULL

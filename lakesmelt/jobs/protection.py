@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-import secrets
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesmelt.errors import ConfigError
 from lakesmelt.jobs import duck
 from lakesmelt.jobs.workspace import Workspace
 from lakesmelt.operators.protection import SECRET_SETTING, ColumnCipher
 from lakesmelt.plans.config import masks_of
 
-logger = logging.getLogger(__name__)
-
 
 def mask_sensitive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the cardholder table under masks, and return it as its readers see it."""
@@ -46,8 +42,7 @@ def encrypt_tokenize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cipher = ColumnCipher.of_session(spark)
     if cipher is None:
-        logger.warning("%s is not set, so only this run can read the values back.", SECRET_SETTING)
-        cipher = ColumnCipher(secrets.token_bytes(32))
+        raise ConfigError(f"Set {SECRET_SETTING}, or nobody could read the values back.")
 
     work = Workspace(spark, data_dir)
     plain = work.source("cardholders").select("account_id", "segment", "card_number", "ssn")

@@ -169,3 +169,48 @@ MERGE_CARDHOLDERS_SQL = f"""
         UNION ALL BY NAME
         SELECT * REPLACE (lower(trim(email, ' ')) AS email, lower(trim(segment, ' ')) AS segment)
         FROM {duck.LATEST_CHANGES})"""
+
+
+def cardholder_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every version of each account's terms: the master first, then deliveries in two runs."""
+    work = Workspace(spark, data_dir)
+    destination = {
+        "table": "lake.silver.cardholder_history",
+        "mode": "history",
+        "merge_keys": "account_id",
+        "tracked": ["segment", "region_name", "credit_limit"],
+        "effective": "batch_date",
+    }
+    first_versions = {
+        "source": table_source(work.attach("cardholders", "lake.bronze.cardholders")),
+        "transform": {"with_columns": expressions(batch_date="DATE(NULL)")},
+        "destination": destination,
+    }
+    run_silver(work.lake, first_versions, job_run("r1"))
+    changes = table_source(work.attach("cardholder_updates", "lake.bronze.cardholder_updates"))
+    for run_id, comparison in (("r2", "<"), ("r3", ">=")):
+        config = {
+            "source": changes,
+            "transform": {"filters": f"batch_date {comparison} DATE '2024-12-10'"},
+            "destination": destination | {"latest_by": "change_id"},
+        }
+        run_silver(work.lake, config, job_run(run_id))
+    columns = f"""account_id bigint, version_no int, segment string, region_name string,
+        credit_limit {MONEY}, valid_from date, valid_to date, is_current boolean"""
+    return work.result(destination["table"], columns)
+
+
+CARDHOLDER_HISTORY_SQL = """
+    WITH states AS (
+        SELECT account_id, segment, region_name, credit_limit, batch_date AS valid_from
+        FROM (FROM cardholders UNION ALL BY NAME FROM cardholder_updates)
+        WHERE account_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY account_id, batch_date ORDER BY change_id DESC) = 1),
+    versions AS (
+        FROM states WINDOW w AS (PARTITION BY account_id ORDER BY valid_from NULLS FIRST)
+        QUALIFY row_number() OVER w = 1 OR segment IS DISTINCT FROM lag(segment) OVER w
+            OR region_name IS DISTINCT FROM lag(region_name) OVER w
+            OR credit_limit IS DISTINCT FROM lag(credit_limit) OVER w)
+    SELECT account_id, (row_number() OVER w)::INT AS version_no, segment, region_name, credit_limit,
+        valid_from, lead(valid_from) OVER w AS valid_to, valid_to IS NULL AS is_current
+    FROM versions WINDOW w AS (PARTITION BY account_id ORDER BY valid_from NULLS FIRST)"""

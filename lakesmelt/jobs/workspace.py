@@ -24,6 +24,8 @@ TODAY = date(2025, 1, 3)
 CUTOFF = "TIMESTAMP_NTZ '2024-12-20 00:00:00'"
 LOADED_EARLY, LOADED_LATE = f"load_create_dtm < {CUTOFF}", f"load_create_dtm >= {CUTOFF}"
 
+_KEY_BUCKETS = 8
+
 PAYMENT_FIELDS = ("txn_id", "card_number", "txn_time", "amount", "currency", "memo")
 
 
@@ -52,6 +54,11 @@ def expressions(**named: str) -> list[Settings]:
     return [{"name": name, "expr": text, "required": True} for name, text in named.items()]
 
 
+def key_bucket(key: str) -> str:
+    """SQL for a partition column by which a merge rewrites only the buckets of its keys."""
+    return f"pmod(hash({key}), {_KEY_BUCKETS})"
+
+
 def well_formed_casts(**types: str) -> list[Settings]:
     return [{"column": name, "to_type": to, "mode": "well_formed"} for name, to in types.items()]
 

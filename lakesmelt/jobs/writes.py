@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakesmelt.errors import AmbiguousMergeError
 from lakesmelt.jobs import duck
-from lakesmelt.jobs.workspace import LOADED_EARLY, LOADED_LATE, Workspace
+from lakesmelt.jobs.workspace import LOADED_EARLY, LOADED_LATE, Workspace, key_bucket
 from lakesmelt.operators.changes import changed_rows
 from lakesmelt.operators.lineage import add_row_hash
 from lakesmelt.operators.merge import Merge
@@ -23,11 +23,15 @@ _CARDHOLDERS, _TRANSACTIONS = "lake.silver.cardholders", "lake.silver.card_txns"
 
 
 def _table_of(work: Workspace, name: str, rows: DataFrame) -> Table:
-    table = work.lake.table(name)
+    table = work.lake.table(name, partition_by="bucket" if "bucket" in rows.columns else None)
     table.append(rows)
     return table
 
 
+def _bucketed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", F.expr(key_bucket("account_id")))
+
+
 def _changes(work: Workspace, *columns: str) -> DataFrame:
     """The given columns of the changes that name an account."""
     changes = work.source("cardholder_updates").where("account_id IS NOT NULL")
@@ -151,8 +155,9 @@ def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     before = table.read()
     values = {name: f"src.{name}" for name in before.columns}
     merge = Merge(_ACCOUNT, update=values, insert=values, latest_by=_SENDING_ORDER)
-    table.merge(_changes(work, *_HASHED), merge)
-    return changed_rows(before, table.read(), _ACCOUNT).select(
+    changes = _changes(work, *_HASHED)
+    table.merge(changes, merge)
+    return changed_rows(before, table.read(), _ACCOUNT, changes).select(
         "account_id",
         "change_type",
         "changed_columns",
@@ -175,16 +180,16 @@ def range_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate the region of an account's transactions from the time at which it changed."""
     work = Workspace(spark, data_dir)
     columns = ("txn_id", "account_id", "txn_ts", "region_name", "false AS restated")
-    table = _table_of(work, _TRANSACTIONS, work.source("card_txns").selectExpr(*columns))
+    table = _table_of(work, _TRANSACTIONS, _bucketed(work.source("card_txns").selectExpr(*columns)))
     merge = Merge(
-        _ACCOUNT,
+        [*_ACCOUNT, "bucket"],
         condition="tgt.txn_ts >= src.updated_ts",
         update={"region_name": "src.region_name", "restated": "true"},
         insert=None,
         latest_by=_SENDING_ORDER,
     )
-    table.merge(_changes(work, "region_name", "updated_ts"), merge)
-    return table.read()
+    table.merge(_bucketed(_changes(work, "region_name", "updated_ts")), merge)
+    return table.read().drop("bucket")
 
 
 RANGE_CONDITION_SQL = f"""
@@ -278,21 +283,25 @@ def batches_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ("email", "credit_limit", "updated_ts")
     progress = ("0 AS changes_applied", "DATE(NULL) AS last_batch")
     master = work.source("cardholders").selectExpr(*_ACCOUNT, *columns, *progress)
-    table = _table_of(work, _CARDHOLDERS, master)
+    table = _table_of(work, _CARDHOLDERS, _bucketed(master))
 
     values = {name: f"src.{name}" for name in columns} | {"last_batch": "src.batch_date"}
     merge = Merge(
-        _ACCOUNT,
+        [*_ACCOUNT, "bucket"],
         update_condition="coalesce(tgt.updated_ts < src.updated_ts, src.updated_ts IS NOT NULL)",
         update={
             **values,
             "credit_limit": "coalesce(src.credit_limit, tgt.credit_limit)",
             "changes_applied": "tgt.changes_applied + 1",
         },
-        insert={**values, "account_id": "src.account_id", "changes_applied": "1"},
+        insert={
+            **values,
+            **{key: f"src.{key}" for key in (*_ACCOUNT, "bucket")},
+            "changes_applied": "1",
+        },
         latest_by=_SENDING_ORDER,
     )
-    deliveries = _changes(work, *columns, "batch_date")
+    deliveries = _bucketed(_changes(work, *columns, "batch_date"))
     merge_deliveries(table, deliveries, "batch_date", merge, stop_after=1)
     merge_deliveries(table, deliveries, "batch_date", merge)
-    return table.read()
+    return table.read().drop("bucket")

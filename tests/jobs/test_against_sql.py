@@ -19,3 +19,25 @@ JOBS_WITH_SQL = {name: job for name, job in all_jobs().items() if statement_of(j
 def test_job_matches_its_sql(spark, data_dir, name):
     job = JOBS_WITH_SQL[name]
     assert_matches_sql(job(spark, data_dir), data_dir, statement_of(job))
+
+
+# The jobs whose plans change when keys get hot and nothing is broadcast.
+SKEW_SENSITIVE = (
+    "audits.overlapping_runs",
+    "audits.unrecovered_failures",
+    "bronze.split_auto_load",
+    "gold.amount_statistics",
+    "gold.segment_enrichment",
+    "gold.top_merchants",
+    "quality.foreign_key",
+    "quality.unique_key",
+    "transforms.filter_by_other_table",
+    "transforms.running_columns",
+    "writes.insert_only",
+    "writes.range_condition",
+)
+
+
+@pytest.mark.parametrize("name", SKEW_SENSITIVE)
+def test_job_matches_its_sql_on_a_large_cluster(spark, data_dir, large_cluster, name):
+    test_job_matches_its_sql(spark, data_dir, name)
