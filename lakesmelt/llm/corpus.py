@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from lakesmelt.functions.basics import quoted
 from lakesmelt.llm.arrays import run_starts
 from lakesmelt.operators.skew import equal_keys, find_hot_keys, lookup
+from lakesmelt.operators.tally import Tally
 from lakesmelt.scratch import Counted, fits_broadcast, materialized
 from lakesmelt.session import session_settings
 
@@ -99,18 +100,20 @@ def stored(rows: DataFrame, lasting: bool = False) -> Counted:
         return materialized(rows, lasting)
 
 
-def keys_where(rows: DataFrame, key: str, condition: Column) -> DataFrame:
-    """Store the keys whose rows together meet a condition, with their `occurrences`."""
-    tally = rows.groupBy(key).agg(condition.alias("wanted"), F.count("*").alias("occurrences"))
-    return stored(tally.where("wanted").drop("wanted")).rows
-
-
 def join_tally(rows: DataFrame, tally: DataFrame, key: str) -> DataFrame:
-    """Join rows to a stored summary of them, whose `occurrences` show which keys need salt."""
-    hot = find_hot_keys(tally, [key], weight="occurrences")
+    """Store a summary of rows by key and join it back. Its `occurrences` show what needs salt."""
+    seen = Tally()
+    tally = stored(seen.watch(tally, "most", F.max("occurrences"))).rows
+    hot = find_hot_keys(tally, [key], seen.totals()["most"], weight="occurrences")
     return lookup(rows, tally.drop("occurrences"), [key], "inner", hot=hot)
 
 
+def in_groups_where(rows: DataFrame, key: str, condition: Column) -> DataFrame:
+    """The rows of those keys whose rows together meet a condition, without gathering any key."""
+    tally = rows.groupBy(key).agg(condition.alias("wanted"), F.count("*").alias("occurrences"))
+    return join_tally(rows, tally.where("wanted").drop("wanted"), key)
+
+
 def with_findings(
     docs: DataFrame, findings: Counted, keys: Sequence[str] = DOCUMENT_KEY, how: str = "left"
 ) -> DataFrame:

@@ -60,7 +60,7 @@ def _without_lines(text: Column, positions: Column) -> Column:
 def _dropped_lines(docs: DataFrame, min_documents: int, min_chars: int) -> Counted:
     with scratch_scope():
         lines = stored(_line_digests(docs, min_chars)).rows
-        common = stored(_common_lines(lines, min_documents)).rows
+        common = _common_lines(lines, min_documents)
         copies = join_tally(lines, common, "digest").where("NOT doc_id <=> keeper")
         positions = F.sort_array(F.collect_set("position")).alias("dropped_lines")
         return stored(copies.groupBy(*DOCUMENT_KEY).agg(positions), lasting=True)

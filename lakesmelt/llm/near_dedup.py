@@ -24,9 +24,9 @@ from lakesmelt.llm.components import connected_components, relabelled
 from lakesmelt.llm.corpus import (
     DOCUMENT_KEY,
     Columns,
+    in_groups_where,
     join_tally,
     keyed_texts,
-    keys_where,
     map_batches,
     stored,
     whole_text,
@@ -236,7 +236,7 @@ def _remaining_links(members: DataFrame, candidates: DataFrame, similarity: Simi
 
 def _in_mixed_buckets(members: DataFrame) -> Counted:
     is_mixed = F.min("component") < F.max("component")
-    return stored(join_tally(members, keys_where(members, "bucket", is_mixed), "bucket"))
+    return stored(in_groups_where(members, "bucket", is_mixed))
 
 
 def _able_to_link(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -257,8 +257,8 @@ def _able_to_link(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
     schema = "node long, component long, shingle long, share double"
     held = map_batches(stored(nodes).rows, weigh_shingles, schema)
-    common = keys_where(held, "shingle", F.min("component") < F.max("component"))
-    shares = join_tally(held, common, "shingle").groupBy("node").agg(F.sum("share").alias("share"))
+    common = in_groups_where(held, "shingle", F.min("component") < F.max("component"))
+    shares = common.groupBy("node").agg(F.sum("share").alias("share"))
     able = shares.where(F.col("share") >= similarity.threshold - _ROUNDING)
     return stored(able.select("node")).rows
 

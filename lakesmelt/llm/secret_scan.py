@@ -116,7 +116,7 @@ def scan_secrets(
     holders = repository.cast("string").alias("repository"), owner.cast("string").alias("owner")
     with scratch_scope():
         candidates = stored(_candidates(keyed_texts(docs, *holders), rules)).rows
-        ownership = stored(_ownership(candidates)).rows
+        ownership = _ownership(candidates)
         judged = join_tally(candidates, ownership, "value_hash").withColumn("verdict", verdict)
         reported = judged.where(is_certain | F.col("verdict").isin("live", "shared"))
         found = stored(reported.groupBy(*DOCUMENT_KEY).agg(spans.alias("secrets")), lasting=True)

@@ -22,9 +22,9 @@ from lakesmelt.llm.arrays import Words, joined, offsets_of, ranges, run_starts,
 from lakesmelt.llm.corpus import (
     DOCUMENT_KEY,
     Columns,
+    in_groups_where,
     join_tally,
     keyed_texts,
-    keys_where,
     let,
     map_batches,
     or_empty,
@@ -101,18 +101,18 @@ def _minimizers(texts: DataFrame, width: int) -> DataFrame:
 
 def _candidate_stretches(texts: DataFrame, width: int) -> DataFrame:
     """The longest runs of edges that pass the sieve, each with its words and a number."""
-    runs = _minimizers(texts, width)
     is_shared = F.min("doc_id") < F.max("doc_id")
-    shared = keys_where(runs, "minimizer", is_shared)
-    passed = F.collect_list(F.struct("start", "edges")).alias("runs")
-    per_document = stored(join_tally(runs, shared, "minimizer").groupBy("doc_id").agg(passed))
+    runs = in_groups_where(_minimizers(texts, width), "minimizer", is_shared)
+    # As one number, a run's start and end are cheap to gather and to sort.
+    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("start") + F.col("edges")
+    gathered = runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(packed)).alias("runs"))
+    per_document = stored(gathered.select("doc_id", *_merged_runs(F.col("runs"))))
 
     def cut_stretches(batch: pa.RecordBatch) -> Columns:
-        words, found = Words.of(batch["text"]), batch["runs"].flatten()
-        owners = batch["runs"].value_parent_indices().to_numpy()
-        starts, lengths = found.field("start").to_numpy(), found.field("edges").to_numpy()
+        words, owners = Words.of(batch["text"]), batch["starts"].value_parent_indices().to_numpy()
+        starts, ends = (batch[name].flatten().to_numpy() for name in ("starts", "ends"))
         # A run may stem from a longer text under the same id.
-        lengths = np.clip(words.counts[owners] - width + 1 - starts, 0, lengths)
+        lengths = np.maximum(np.minimum(ends, words.counts[owners] - width + 1) - starts, 0)
         is_edge = np.zeros(len(words.codes) + 1, bool)
         is_edge[ranges(words.offsets[owners] + starts, lengths)] = True
         firsts, ends = np.flatnonzero(np.diff(is_edge, prepend=False)).reshape(-1, 2).T
@@ -130,6 +130,20 @@ def _candidate_stretches(texts: DataFrame, width: int) -> DataFrame:
     return stretches.withColumn("stretch", F.monotonically_increasing_id())
 
 
+def _merged_runs(runs: Column) -> tuple[Column, Column]:
+    """The `starts` and `ends` of sorted runs, with those that touch put together."""
+
+    def start(run: Column) -> Column:
+        return F.shiftright(run, 32).cast("int")
+
+    def end(run: Column) -> Column:
+        return run.bitwiseAND(0x7FFFFFFF).cast("int")
+
+    opening = F.filter(runs, lambda run, at: ~start(run).eqNullSafe(end(F.get(runs, at - 1))))
+    closing = F.filter(runs, lambda run, at: ~end(run).eqNullSafe(start(F.get(runs, at + 1))))
+    return F.transform(opening, start).alias("starts"), F.transform(closing, end).alias("ends")
+
+
 def _nodes(stretches: DataFrame, width: int) -> DataFrame:
     """Every occurrence of a node, with one hash for the edges by which it is entered and left."""
 
@@ -157,11 +171,10 @@ def _nonbranching_paths(stretches: DataFrame, width: int) -> DataFrame:
 
     Nodes whose hashes collide look like a junction. That shortens paths and changes no result.
     """
-    nodes = _nodes(stretches, width)
     branches = (F.min("edges") != F.max("edges")) | (F.min("edges") == _LOOSE_END)
-    junctions = keys_where(nodes, "node", branches)
-    cuts = join_tally(nodes.drop("edges"), junctions, "node").groupBy("stretch")
-    cuts = stored(cuts.agg(F.sort_array(F.collect_list("offset")).alias("cuts"))).rows
+    junctions = in_groups_where(_nodes(stretches, width), "node", branches)
+    cuts = junctions.groupBy("stretch").agg(F.sort_array(F.collect_list("offset")).alias("cuts"))
+    cuts = stored(cuts).rows
 
     def pieces(words: Column) -> Column:
         def piece(first: Column, last: Column) -> Column:
@@ -186,7 +199,7 @@ def _verified_repeats(paths: DataFrame) -> DataFrame:
         F.max("doc_id").alias("last_doc_id"),
         F.count("*").alias("occurrences"),
     )
-    sources = stored(tally.where("source.doc_id < last_doc_id").drop("last_doc_id")).rows
+    sources = tally.where("source.doc_id < last_doc_id").drop("last_doc_id")
     repeats = join_tally(paths, sources, "path")
     verified = repeats.where("doc_id > source.doc_id AND words = source.words")
     span = F.struct(
