@@ -22,6 +22,7 @@ from lakesmelt.llm.corpus import (
     stored,
     whole_text,
     with_findings,
+    words_in,
 )
 from lakesmelt.operators.columns import union_by_name
 from lakesmelt.scratch import Counted, scratch_scope
@@ -41,10 +42,14 @@ class Search:
     it into a passage of the document. Unedited copies are always found, and those with the most
     edits allowed at `target_recall`. The benchmark is indexed in blocks of about `block_bytes`,
     each of which is sent to the executors and takes one scan of the documents.
+
+    Each line of an item that has `min_line_words` words is also searched for alone, because a
+    document may quote a question without its answers, or have lost lines in an earlier cleaning.
     """
 
     max_edit_rate: float = 0.2
     target_recall: float = 0.95
+    min_line_words: int = 13
     block_bytes: int = 16 * 1024**2
 
     def __post_init__(self) -> None:
@@ -111,8 +116,9 @@ def find_contamination(
     """Add `contaminated`, and the `benchmark_matches` with the closest first.
 
     `benchmark` has an integer `item_id` and a `text`. Words are compared in lower case and without
-    punctuation. A match gives the `item_id`, `item_words`, the exact `edit_distance`, and the
-    passage's `start` and `end` in such words. Only matches are shuffled.
+    punctuation. A match gives the `item_id`, the `item_words` of the whole item or else of its
+    longest matching line, the exact `edit_distance`, and the passage's `start` and `end` in such
+    words. Only matches are shuffled.
 
     A null or wordless text or item matches nothing, and no text is too long. Of equally close
     passages the first one found counts. Repeated rows are each returned, repeated items count
@@ -135,19 +141,25 @@ def drop_contaminated(
 
 def _matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> Counted:
     texts = keyed_texts(docs)
-    matches = F.sort_array(F.collect_set(F.struct(*_MATCH_FIELDS))).alias("benchmark_matches")
+    rank = F.struct(-F.col("item_words"), "edit_distance", "start", "end")
+    best = F.min_by(F.struct(*_MATCH_FIELDS), rank).alias("match")
+    matches = F.sort_array(F.collect_list("match")).alias("benchmark_matches")
     with scratch_scope():
         per_block = [
             stored(map_batches(texts, ItemMatcher(items, search).match_items, _MATCHES)).rows
-            for items in _blocks(benchmark, search.block_bytes)
+            for items in _blocks(benchmark, search)
         ]
-        return stored(union_by_name(*per_block).groupBy(*DOCUMENT_KEY).agg(matches), lasting=True)
+        per_item = union_by_name(*per_block).groupBy(*DOCUMENT_KEY, "item_id").agg(best)
+        return stored(per_item.groupBy(*DOCUMENT_KEY).agg(matches), lasting=True)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
+def _blocks(benchmark: DataFrame, search: Search) -> Iterator[pa.Table]:
+    lines = F.split(whole_text(), "\n")
+    long_lines = F.filter(lines, lambda line: F.size(words_in(line)) >= search.min_line_words)
+    each_text = F.explode(F.array_append(long_lines, whole_text())).alias("text")
+    items = benchmark.select(F.col("item_id").cast("long"), each_text).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    count = math.ceil(size / block_bytes)
+    count = math.ceil(size / search.block_bytes)
     for block in range(count):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block)
         yield chosen.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])

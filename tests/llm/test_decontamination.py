@@ -50,7 +50,7 @@ def test_recall_at_the_most_edits_and_no_match_beyond_them(spark):
         for match in matches
     }
     truth = {(n, n % 100, least_distance(items[n % 100], text)[0]) for n, text in enumerate(texts)}
-    truth = {(n, item, distance) for n, item, distance in truth if distance <= len(items[item]) // 5}
+    truth = {(n, item, edits) for n, item, edits in truth if edits <= len(items[item]) // 5}
     assert found <= truth
     assert len(found) >= 0.92 * len(truth)
 
@@ -65,6 +65,14 @@ def test_unedited_items_of_any_length_are_found_in_blocks(spark):
     assert found == [[(0, size, size, 2, 2 + size)] for size in sizes]
 
 
+def test_a_long_line_of_an_item_is_found_alone_and_a_short_one_is_not(spark):
+    lines = [prose(1, 20), prose(2, 30), prose(3, 5)]
+    docs = documents(spark, ["\n".join(lines), f"zz {lines[0]} zz", lines[2]])
+    result = find_contamination(docs, frame(spark, ITEMS, (7, "\n".join(lines))))
+    found = [list(map(tuple, matches)) for matches in in_id_order(result, "benchmark_matches")]
+    assert found == [[(0, 7, 55, 0, 55)], [(0, 7, 20, 1, 21)], []]
+
+
 def test_an_item_split_over_two_documents_and_an_empty_benchmark_match_nothing(spark):
     words = made_up_words(3, 40)
     docs = documents(spark, [" ".join(words[:20]), " ".join(words[20:]), *ODD_TEXTS]).coalesce(1)
