@@ -18,8 +18,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "\n\n",
     "one",
-    "no break and\u0085other　spaces \x00 nul \x1c",
-    "émoji 😀👩‍👩‍👧 İstanbul ǅ ß 漢字 ▁mark �",
+    "no\u00a0break\u2028and\u0085other\u3000spaces \x00 nul \x1c",
+    "émoji 😀👩\u200d👩\u200d👧 İstanbul ǅ ß 漢字 ▁mark \ufffd",
     "x" * 5_000,
     "12345 !!! ???",
 ]

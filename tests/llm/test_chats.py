@@ -37,7 +37,8 @@ def test_every_layout_gives_the_same_turns(spark):
 
 
 def test_a_fingerprint_depends_on_paths_alone(spark):
-    records = [{"a": [{"b": 1}], "c": 2}, {"c": None, "a": [{"b": "x"}] * 3}, {"a": {"b": 1}, "c": 2}]
+    records = [{"a": [{"b": 1}], "c": 2}, {"c": None, "a": [{"b": "x"}] * 3}]
+    records.append({"a": {"b": 1}, "c": 2})
     first, second, third = (row.fingerprint for row in converted(spark, records))
     assert first == second != third
 
@@ -61,7 +62,8 @@ def test_optional_parts_nulls_and_unknown_records(spark):
 
 def test_turn_rows_are_ordered_whatever_their_ties_and_nulls(spark):
     rows = [(1, None, "a", "last"), (1, 2, "b", None), (1, 2, None, "x"), (1, 2, None, "x")]
-    turns = frame(spark, "conv_id long, turn int, role string, text string", *rows, (None, 0, "c", "y"))
+    rows.append((None, 0, "c", "y"))
+    turns = frame(spark, "conv_id long, turn int, role string, text string", *rows)
     assert_rows(
         gather_turns(turns),
         [(1, [("", "x"), ("", "x"), ("b", ""), ("a", "last")]), (None, [("c", "y")])],

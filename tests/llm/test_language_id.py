@@ -12,7 +12,7 @@ COLUMNS = "doc_id long, lang string, text string"
 
 
 def labelled(spark, languages):
-    rows = [(seed, lang, prose(seed, 30, LETTERS[lang])) for lang in languages for seed in range(40)]
+    rows = [(n, lang, prose(n, 30, LETTERS[lang])) for lang in languages for n in range(40)]
     return frame(spark, COLUMNS, *rows, (None, None, "unlabelled"), (1, "zz", None), (2, "zz", "1"))
 
 

@@ -14,7 +14,7 @@ from tests.llm.support import ODD_TEXTS, documents, sha256
 from tests.support import assert_rows, frame, sample_dir, table_rows
 
 MODEL_PATH = Path(os.environ["TOKENIZER_DIR"]) / PIECE_MODEL_FILE
-FRAGMENTS = [*"  \t\nab.é▁ﬁ①Ａ漢😀​ \x00\x01", "é", "ｶﾞ", "the", "<s>", "<0x41>"]
+FRAGMENTS = [*"  \t\nab.é▁ﬁ①Ａ漢😀\u200b\u00a0\x00\x01", "e\u0301", "ｶﾞ", "the", "<s>", "<0x41>"]
 
 
 def variant(folder, rules=None, squeezes=False, prefix=True, byte_fallback=True):

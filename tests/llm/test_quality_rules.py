@@ -21,7 +21,7 @@ def measures(text):
     lines = [line for line in text.split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     counts = Counter(windows)
-    repeated = len({i + shift for i, w in enumerate(windows) if counts[w] > 1 for shift in range(5)})
+    repeated = len({i + step for i, w in enumerate(windows) if counts[w] > 1 for step in range(5)})
     return (
         len(words),
         sum(map(len, words)),
@@ -42,7 +42,8 @@ def test_measures_match_brute_force(spark):
     on_the_limit = f"a b c d e {prose(1, 40)} a b c d e"
     texts = [*ODD_TEXTS, *tangled, on_the_limit, "a " * 6, "x\n x\nx\r\n \n \nx"]
     result = assess_quality(grouped(spark, [(text, None, None) for text in texts]))
-    assert_rows(result.select("doc_id", *MEASURES), [(i, *measures(t)) for i, t in enumerate(texts)])
+    expected = [(number, *measures(text)) for number, text in enumerate(texts)]
+    assert_rows(result.select("doc_id", *MEASURES), expected)
 
 
 def test_limits_follow_the_source_and_small_groups_borrow_them(spark, large_cluster):
@@ -60,6 +61,7 @@ def test_the_query_tells_junk_from_prose(spark):
     result = queries.quality_verdicts(spark, folder)
     expected = [(row["doc_id"], *measures(row["text"])) for row in table_rows(folder, "documents")]
     assert_rows(result.select("doc_id", *MEASURES), expected)
-    judged = result.where("NOT base_failed").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    judged = result.where("NOT base_failed").join(labels, "doc_id")
     kept_share = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept_share[1] > 0.99 and kept_share[0] < 0.1

@@ -18,7 +18,8 @@ def brute_force(rows, width):
         for window in windows(text) if doc_id is not None else []:
             first[window] = min(first.get(window, doc_id), doc_id)
     for doc_id, text in rows:
-        starts = [i for i, w in enumerate(windows(text)) if doc_id is not None and first[w] < doc_id]
+        own = windows(text) if doc_id is not None else []
+        starts = [start for start, window in enumerate(own) if first[window] < doc_id]
         gone = {start + shift for start in starts for shift in range(width)}
         yield doc_id, [word for i, word in enumerate(words_of(text)) if i not in gone], len(gone)
 

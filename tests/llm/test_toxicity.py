@@ -62,7 +62,8 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
 def test_a_disguised_insult_is_caught_even_at_the_end_of_a_long_text(spark, model):
     harmless = "you see a good book, " * 30_000
     toxic = ["you 1d10t", "l o s e r", f"{harmless} stuuuup1d"]
-    scores = in_id_order(score_toxicity(documents(spark, [*toxic, harmless, *ODD_TEXTS]), model), "toxicity")
+    docs = documents(spark, [*toxic, harmless, *ODD_TEXTS])
+    scores = in_id_order(score_toxicity(docs, model), "toxicity")
     assert all(0.5 <= score <= 1 for score in scores[:3])
     assert all(0 <= score < 0.5 for score in scores[3:])
 
