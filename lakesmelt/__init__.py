@@ -11,6 +11,7 @@ from lakesmelt.plans.steps import apply_steps
 from lakesmelt.run import Run
 from lakesmelt.session import build_session
 from lakesmelt.streaming import run_stream
+from lakesmelt.streaming.deliveries import deliver_new_rows
 from lakesmelt.tables import Lake, Retry, SystemTables, Table
 
 __all__ = [
@@ -29,6 +30,7 @@ __all__ = [
     "WriteConflict",
     "apply_steps",
     "build_session",
+    "deliver_new_rows",
     "load_config",
     "run_bronze",
     "run_chain",

@@ -59,8 +59,9 @@ def reconcile_files(source: DataFrame, stored: DataFrame, file_column: str) -> D
 def account_for_files(
     read: DataFrame, removals: Sequence[Removal], offered: DataFrame, stored: DataFrame
 ) -> DataFrame:
-    """Per `file_path`: the rows read, removed and stored. It succeeded if all offered are stored."""
-    entries = [("records_total", read, 1), ("offered", offered, 1), ("records_succeeded", stored, 1)]
+    """Per `file_path`: the rows read, removed and stored, and whether all offered arrived."""
+    stages = {"records_total": read, "offered": offered, "records_succeeded": stored}
+    entries = [(name, rows, 1) for name, rows in stages.items()]
     for counter, before, after in removals:
         entries += [(counter, before, 1), (counter, after, -1)]
     signed = (rows.select("file_path", F.lit(sign).alias(name)) for name, rows, sign in entries)

@@ -205,7 +205,8 @@ CARDHOLDER_HISTORY_SQL = """
         SELECT account_id, segment, region_name, credit_limit, batch_date AS valid_from
         FROM (FROM cardholders UNION ALL BY NAME FROM cardholder_updates)
         WHERE account_id IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY account_id, batch_date ORDER BY change_id DESC) = 1),
+        QUALIFY row_number()
+            OVER (PARTITION BY account_id, batch_date ORDER BY change_id DESC) = 1),
     versions AS (
         FROM states WINDOW w AS (PARTITION BY account_id ORDER BY valid_from NULLS FIRST)
         QUALIFY row_number() OVER w = 1 OR segment IS DISTINCT FROM lag(segment) OVER w

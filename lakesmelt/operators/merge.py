@@ -6,8 +6,8 @@ join to the source and new rows an anti join against the stored keys, and both c
 A small source is broadcast. Of a larger one only the key hashes are, so that the stored rows which
 it cannot match bypass the joins. Beyond that both sides are shuffled, with hot keys salted.
 
-A condition without any equality must be tried on all pairs. That is done once, on the distinct match
-values of the two sides, and the target is never broadcast for it.
+A condition without any equality must be tried on all pairs. That is done once, on the distinct
+match values of the two sides, and the target is never broadcast for it.
 """
 
 from __future__ import annotations
@@ -226,8 +226,7 @@ class MergeJoin:
         """The rows that the insert clause makes of the unmatched source rows."""
         if not self.merge.has_equality:
             is_matched = struct_of(self.merge.match_columns(self.source)) == F.col("_offered")
-            unmatched = self.source.join(self._compared_pairs.select("_offered"), is_matched, "anti")
-            return self.merge.new_rows(unmatched)
+            return self.merge.new_rows(self.source.join(self._compared_pairs, is_matched, "anti"))
         stored = self.target if self._has_tiny_target else self._stored_values
         # In a source that the update clause has found unique, only null keys can be frequent.
         is_unique = self.merge.update and self._has_unique_source
@@ -304,7 +303,8 @@ class MergeJoin:
         """`_match_pairs` without an equality. A large source is compared partition by partition."""
         strategy = "broadcast" if self.broadcasts_source else "shuffle_replicate_nl"
         pairs = self._match_pairs(self._offered_values.hint(strategy))
-        return materialized(pairs if self.merge.update else pairs.select("_offered").distinct()).rows
+        needed = pairs if self.merge.update else pairs.select("_offered").distinct()
+        return materialized(needed).rows
 
     def _collapsed(self, rows: DataFrame) -> DataFrame:
         """One row for each combination of match values."""

@@ -142,8 +142,8 @@ def _quantiles(values: DataFrame, parts: int) -> Column:
     are fetched as JSON, which unlike a Python value can hold any date or time.
     """
     ordered = values.select(F.sort_array(F.collect_list(values[0])).alias("sample"))
-    steps = F.sequence(F.lit(1).cast("long"), F.lit(parts))
-    picked = F.transform(steps, lambda n: F.get("sample", (n * F.size("sample") / parts).cast("int")))
+    steps, stride = F.sequence(F.lit(1), F.lit(parts)), F.size("sample") / parts
+    picked = F.transform(steps, lambda step: F.get("sample", (step * stride).cast("int")))
     as_text = ordered.select(F.to_json(picked, EXACT_JSON)).first()[0]
     cuts = F.from_json(F.lit(as_text), ArrayType(values.schema[0].dataType), EXACT_JSON)
     return F.sort_array(F.array_distinct(F.array_compact(cuts)))

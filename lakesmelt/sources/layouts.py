@@ -14,13 +14,14 @@ from lakesmelt.functions.names import clean_names
 # More different headers than this in one load mean that these are no headers at all.
 MAX_HEADERS = 200
 
-# A first record is a header of `names`, is `doubtful` because one of its fields starts like a
-# number or a date, or is `data`.
+# A first record is a header of `names`, is `doubtful` because it holds a number or a date, or is
+# `data`. A digit that follows a word, as in `line_2` or `line 2`, is part of a name.
 _NAMES, _DOUBTFUL, _DATA = "names", "doubtful", "data"
+_NUMBER = r"(?<![\p{L}\p{N}_ ]) *[0-9]"
 
 
 def _kind() -> Column:
-    has_number = F.exists("fields", lambda field: field.rlike(r"\A\s*[+-]?[0-9]"))
+    has_number = F.exists("fields", lambda field: field.rlike(_NUMBER))
     return F.when(~F.col("has_header"), _DATA).when(has_number, _DOUBTFUL).otherwise(_NAMES)
 
 
@@ -67,7 +68,7 @@ class ColumnLayout:
 
     @property
     def variants(self) -> list[Sequence[str]]:
-        return [names for names in (self.usual, *map(_cleaned, self.others), self.by_position) if names]
+        return list(filter(None, [self.usual, *map(_cleaned, self.others), self.by_position]))
 
     def variant_of_file(self) -> Column:
         """A file's position in `variants`, from its `fields` and `has_header`."""

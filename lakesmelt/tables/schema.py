@@ -19,6 +19,9 @@ from pyspark.sql.types import (
 
 from lakesmelt.functions.basics import any_of, named
 
+# The words by which a task refuses a value.
+MISFIT = "does not fit the stored type"
+
 
 def widened(stored: DataType | None, incoming: DataType) -> DataType:
     """The stored type with the incoming fields that it lacks added last, at any depth.
@@ -54,7 +57,7 @@ def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     for field in rows.schema:
         value, kind = named(field.name), stored[field.name.lower()]
         if (is_changed := _would_change(value, field.dataType, kind)) is not None:
-            refusal = f"A value of {field.name} does not fit the stored type {kind.simpleString()}."
+            refusal = f"A value of {field.name} {MISFIT} {kind.simpleString()}."
             checked = F.when(is_changed, F.raise_error(refusal)).otherwise(value)
             rows = rows.withColumn(field.name, checked)
     return rows.to(schema)

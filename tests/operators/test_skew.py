@@ -110,7 +110,8 @@ def test_a_subquery_filter_may_name_its_own_table(spark):
 
 
 def test_the_paths_through_a_hub_are_joined_by_many_tasks(spark):
-    edges = spark.range(1, 151).selectExpr("stack(2, id, 0L, 0L, -id) AS (origin, target)", "1 hops")
+    in_and_out = "stack(2, id, 0L, 0L, -id) AS (origin, target)"
+    edges = spark.range(1, 151).selectExpr(in_and_out, "1 AS hops")
     settings = {MIN_ROWS_SETTING: "20000", "spark.sql.adaptive.coalescePartitions.enabled": "true"}
     with session_settings(spark, settings):
         paths = graph._extended(edges, edges, graph._hubs(edges, edges, 300**2))

@@ -195,7 +195,8 @@ def test_nested_rows_come_back_from_orc_and_xml(spark, lake, landing, file_forma
     schema, options = "k int, s struct<a: string>, tags array<string>", {"rowTag": "r"}
     rows = frame(spark, schema, (1, {"a": "<é&>"}, ["b", "a", "b"]), (2, None, None))
     rows.write.save(str(landing / "in"), file_format, **options)
-    assert_rows(read(lake, format=file_format, schema=schema, options=options).drop("file_path"), rows)
+    loaded = read(lake, format=file_format, schema=schema, options=options)
+    assert_rows(loaded.drop("file_path"), rows)
 
 
 def test_files_keep_their_times_on_a_store_that_is_not_mounted(spark, lake, landing):
