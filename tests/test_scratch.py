@@ -15,7 +15,6 @@ from lakesmelt.scratch import (
     scratch_scope,
 )
 from lakesmelt.session import session_settings
-from tests.support import session_settings
 
 
 def folder_of(counted):
