@@ -114,6 +114,11 @@ class Words:
         distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
         return distinct[self.codes]
 
+    def spelled(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        """The runs of words at some flat positions, each as one text."""
+        words = self.vocabulary.take(self.codes[ranges(starts, lengths)])
+        return joined(offsets_of(lengths), words)
+
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The row and the flat position of every run of `width` words within one text."""
         counts = np.maximum(self.counts - width + 1, 0)

@@ -7,25 +7,26 @@ Every window of k words is an edge, from the node of its first k - 1 words to th
 3. Joining the junctions back cuts the stretches into nonbranching paths (as in Minkin, Pham and
    Medvedev, 2017). Wherever one edge of such a path occurs, the whole path does, so a path is
    judged once for all its edges. A path of any length takes the same two joins.
-4. The least (document, position) of a path is its source. An occurrence in a later document goes
-   if its words are those found at the source.
+4. The least (document, position) of a path is its source, and occurrences in later documents go.
+   Paths that follow each other in a text need not do so anywhere else, so they are joined into one
+   long span only where their source coordinates show that they do.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesmelt.llm.arrays import Words, joined, offsets_of, ranges, run_starts, window_hashes
+from lakesmelt.llm.arrays import Words, ranges, run_starts, window_hashes
 from lakesmelt.llm.corpus import (
     DOCUMENT_KEY,
     Columns,
     in_groups_where,
     join_tally,
     keyed_texts,
-    let,
     map_batches,
     or_empty,
     stored,
@@ -33,7 +34,7 @@ from lakesmelt.llm.corpus import (
     with_findings,
     words_in,
 )
-from lakesmelt.llm.spans import between, outside_spans
+from lakesmelt.llm.spans import outside_spans
 from lakesmelt.scratch import scratch_scope
 
 # Stands for the surroundings of a node at which a stretch begins or ends.
@@ -58,7 +59,7 @@ def dedup_substrings(docs: DataFrame, window_words: int = 13) -> DataFrame:
     with scratch_scope():
         stretches = stored(_candidate_stretches(texts, window_words)).rows
         paths = stored(_nonbranching_paths(stretches, window_words)).rows
-        repeats = stored(_verified_repeats(paths), lasting=True)
+        repeats = stored(_repeated_spans(paths), lasting=True)
     spans = F.col("repeated_spans")
     found = with_findings(docs, repeats).withColumn("repeated_spans", or_empty("repeated_spans"))
     kept = outside_spans(words_in(whole_text()), spans["start"], spans["end"])
@@ -117,11 +118,10 @@ def _candidate_stretches(texts: DataFrame, width: int) -> DataFrame:
         is_edge[ranges(words.offsets[owners] + starts, lengths)] = True
         firsts, ends = np.flatnonzero(np.diff(is_edge, prepend=False)).reshape(-1, 2).T
         rows, sizes = np.searchsorted(words.offsets, firsts, "right") - 1, ends - firsts + width - 1
-        spelled = words.vocabulary.take(words.codes[ranges(firsts, sizes)])
         return {
             **{key: batch[key].take(rows) for key in DOCUMENT_KEY},
             "start": firsts - words.offsets[rows],
-            "text": joined(offsets_of(sizes), spelled),
+            "text": words.spelled(firsts, sizes),
         }
 
     candidates = with_findings(texts, per_document, ["doc_id"], "inner")
@@ -174,39 +174,48 @@ def _nonbranching_paths(stretches: DataFrame, width: int) -> DataFrame:
     branches = (F.min("edges") != F.max("edges")) | (F.min("edges") == _LOOSE_END)
     junctions = in_groups_where(_nodes(stretches, width), "node", branches)
     cuts = junctions.groupBy("stretch").agg(F.sort_array(F.collect_list("offset")).alias("cuts"))
-    cuts = stored(cuts).rows
 
-    def pieces(words: Column) -> Column:
-        def piece(first: Column, last: Column) -> Column:
-            end = last + width - 1
-            return F.struct(
-                (F.col("start") + first).alias("start"),
-                (F.col("start") + end).alias("end"),
-                F.array_join(between(words, first, end), " ").alias("words"),
-            )
-
-        count = F.size("cuts") - 1
-        return F.zip_with(F.slice("cuts", 1, count), F.slice("cuts", 2, count), piece)
+    def cut_paths(batch: pa.RecordBatch) -> Columns:
+        words, owners = Words.of(batch["text"]), batch["cuts"].value_parent_indices().to_numpy()
+        offsets, has_next = batch["cuts"].flatten().to_numpy(), owners[:-1] == owners[1:]
+        rows, firsts = owners[:-1][has_next], offsets[:-1][has_next]
+        sizes = np.diff(offsets)[has_next] + width - 1
+        spelled = words.spelled(words.offsets[rows] + firsts, sizes).cast(pa.binary())
+        starts = batch["start"].to_numpy()[rows] + firsts
+        return {
+            **{key: batch[key].take(rows) for key in DOCUMENT_KEY},
+            "start": starts,
+            "end": starts + sizes,
+            "path": list(map(xxhash.xxh3_128_digest, spelled.to_numpy(zero_copy_only=False))),
+        }
 
-    each_piece = F.inline(let(F.split("text", " "), pieces))
-    paths = stretches.join(cuts, "stretch").select(*DOCUMENT_KEY, each_piece)
-    return paths.withColumn("path", F.unhex(F.md5("words")))
+    schema = "doc_id long, text_hash long, start int, end int, path binary"
+    return map_batches(stretches.join(stored(cuts).rows, "stretch"), cut_paths, schema)
 
 
-def _verified_repeats(paths: DataFrame) -> DataFrame:
+def _repeated_spans(paths: DataFrame) -> DataFrame:
     tally = paths.groupBy("path").agg(
-        F.min(F.struct("doc_id", "start", "words")).alias("source"),
+        F.min(F.struct("doc_id", "start")).alias("source"),
         F.max("doc_id").alias("last_doc_id"),
         F.count("*").alias("occurrences"),
     )
-    sources = tally.where("source.doc_id < last_doc_id").drop("last_doc_id")
-    repeats = join_tally(paths, sources, "path")
-    verified = repeats.where("doc_id > source.doc_id AND words = source.words")
-    span = F.struct(
-        "start",
-        "end",
-        F.col("source.doc_id").alias("source_doc_id"),
-        F.col("source.start").alias("source_start"),
+    sources = tally.where("source.doc_id < last_doc_id").selectExpr(
+        "path", "occurrences", "source.doc_id AS source_doc_id", "source.start AS source_start"
     )
-    spans = F.sort_array(F.collect_set(span)).alias("repeated_spans")
-    return verified.groupBy(*DOCUMENT_KEY).agg(spans)
+    repeats = join_tally(paths, sources, "path").where("doc_id > source_doc_id")
+    ordered = F.sort_array(F.collect_set(F.struct("start", "end", "source_doc_id", "source_start")))
+    gathered = repeats.groupBy(*DOCUMENT_KEY).agg(ordered.alias("paths"))
+    return gathered.select(*DOCUMENT_KEY, _chained(F.col("paths")).alias("repeated_spans"))
+
+
+def _chained(paths: Column) -> Column:
+    """Join overlapping paths that lie just as far apart in one and the same source."""
+
+    def is_break(before: Column, after: Column) -> Column:
+        shifts = [path["source_start"] - path["start"] for path in (before, after)]
+        is_aligned = (before["source_doc_id"] == after["source_doc_id"]) & (shifts[0] == shifts[1])
+        return ~(is_aligned & (after["start"] < before["end"])).eqNullSafe(True)
+
+    firsts = F.filter(paths, lambda path, at: is_break(F.get(paths, at - 1), path))
+    lasts = F.filter(paths, lambda path, at: is_break(path, F.get(paths, at + 1)))
+    return F.zip_with(firsts, lasts, lambda first, last: first.withField("end", last["end"]))

@@ -49,3 +49,10 @@ def test_a_long_passage_is_one_span_that_names_its_source(spark):
     assert [span.asDict() for span in second] == [
         {"start": 7, "end": 407, "source_doc_id": 0, "source_start": 30}
     ]
+
+
+def test_paths_are_joined_only_where_one_source_holds_them_in_a_row(spark):
+    head, middle, tail = (prose(seed, 30) for seed in range(3))
+    texts = [f"{head} {middle}", f"{middle} {tail}", f"{head} {middle} {tail}"]
+    spans = in_id_order(dedup_substrings(documents(spark, texts)), "repeated_spans")[2]
+    assert spans == [(0, 60, 0, 0), (48, 90, 1, 18)]
