@@ -2,40 +2,64 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakesmelt.llm.arrays import mix
 from lakesmelt.llm.corpus import stored
 from lakesmelt.operators.skew import lookup
+from lakesmelt.operators.tally import Tally
 from lakesmelt.scratch import Counted
 
 
-def connected_components(links: Counted) -> DataFrame:
-    """Each `node` of the stored links (`one`, `other`) with its `component`, which is a node too.
+def connected_components(links: Counted, links_per_task: int = 500_000) -> Counted:
+    """Each `node` of the links (`one`, `other`) with its `component`, which is a node too.
 
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020). In each pass every node moves
-    to the least of itself and its neighbours in a fresh pseudo-random order. That shrinks any
-    graph, even a long chain, by a constant share.
+    Links are dealt to tasks of bounded size, whatever their nodes, so a hub is spread like any
+    other. Each task contracts what its links connect. Where tasks give a node different roots,
+    these roots are linked for the next pass. As roots are chosen in a fresh pseudo-random order,
+    every pass shrinks even a long chain by a constant share.
     """
     edges, count = links
-    bound, moves = 2 * count, []
-    while count:
-        ends = F.array("one", "other")
-        around = edges.select(F.explode(ends).alias("node"), F.explode(ends).alias("neighbour"))
-        least = F.min_by("neighbour", F.xxhash64("neighbour", F.lit(len(moves))))
-        moves.append(stored(around.groupBy("node").agg(least.alias("component"))).rows)
-        for end in ("one", "other"):
-            edges = relabelled(edges, end, moves[-1], count)
-        ordered = F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
-        edges, count = stored(edges.where("one <> other").select(*ordered).distinct())
-    if not moves:
-        return edges.selectExpr("one AS node", "other AS component")
+    moves = []
+    while count or not moves:
+        dealt = edges.repartition(max(math.ceil(count / links_per_task), 1))
+        contracted = dealt.mapInArrow(partial(_contract, len(moves)), "node long, root long")
+        nodes = contracted.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))
+        tally = Tally()
+        roots, size = stored(tally.watch(nodes, "links", F.sum(F.size("roots") - 1)))
+        moves.append(Counted(roots.selectExpr("node", "roots[0] AS component"), size))
+        edges = roots.selectExpr("roots[0] AS one", "explode(roots) AS other").where("one <> other")
+        count = tally.totals()["links"]
     components = moves.pop()
-    while moves:
-        components = stored(relabelled(moves.pop(), "component", components, bound)).rows
+    for rows, size in reversed(moves):
+        components = stored(relabelled(rows, "component", components.rows, size))
     return components
 
 
+def _contract(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hook greater roots under smaller ones and shorten the paths, until no link parts two."""
+    parts = [np.stack([batch["one"].to_numpy(), batch["other"].to_numpy()], 1) for batch in batches]
+    if not parts:
+        return
+    ends = np.concatenate(parts).ravel()
+    _, firsts, ranks = np.unique(mix(ends.view(np.uint64) + seed), True, True)
+    parents, pairs = np.arange(len(firsts)), ranks.reshape(-1, 2)
+    while len(pairs):
+        np.minimum.at(parents, pairs.max(axis=1), pairs.min(axis=1))
+        while not np.array_equal(grandparents := parents[parents], parents):
+            parents = grandparents
+        pairs = parents[pairs]
+        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+    yield pa.record_batch({"node": ends[firsts], "root": ends[firsts][parents]})
+
+
 def relabelled(rows: DataFrame, column: str, components: DataFrame, row_count: int) -> DataFrame:
     """Replace the nodes in a column by their components; a node that has none stays."""
     entries = components.select(F.col("node").alias(column), F.col("component").alias("moved_to"))

@@ -105,28 +105,30 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The key of each row, with the key of the `first` row of its class and the `class_size`."""
     signed, row_count = stored(_signed(docs, similarity))
     contents = signed.groupBy("content").agg(
-        F.min("row").alias("node"), F.count("*").alias("occurrences")
+        F.min("row").alias("node"), F.count("*").alias("copies"), F.count("*").alias("occurrences")
     )
-    contents = stored(contents).rows
-    nodes = signed.withColumnRenamed("row", "node").join(contents.drop("content"), "node")
-
-    members = stored(_bucket_members(nodes))
+    rows = join_tally(signed, contents, "content")
+    members = stored(_bucket_members(rows.where("row = node")))
     wanted = members.rows.select(F.col("node").alias("row")).distinct()
     candidates = stored(_with_texts(docs, signed.join(wanted, "row"))).rows
-    first_pass = connected_components(_pivot_links(members.rows, candidates, similarity))
-    others = members.rows.where("node <> pivot").selectExpr("bucket", "node", "node AS component")
-    others = stored(relabelled(others, "component", first_pass, members.row_count)).rows
-    second_pass = connected_components(_remaining_links(others, candidates, similarity))
 
-    rows = join_tally(signed.select(*DOCUMENT_KEY, "content"), contents, "content").drop("content")
-    for components in (first_pass, second_pass):
-        rows = stored(relabelled(rows, "node", components, row_count)).rows
+    components = connected_components(_pivot_links(members.rows, candidates, similarity))
+    others = members.rows.where("node <> pivot").selectExpr("bucket", "node", "node AS component")
+    others = relabelled(others, "component", components.rows, members.row_count)
+    undecided = stored(in_groups_where(others, "bucket", _spans_components()))
+    if undecided.row_count:
+        links, count = _remaining_links(undecided.rows, candidates, similarity)
+        both = Counted(links.union(components.rows), count + components.row_count)
+        components = connected_components(both)
+
+    rows = rows.select(*DOCUMENT_KEY, "node")
+    rows = stored(relabelled(rows, "node", components.rows, row_count)).rows
     classes = rows.groupBy("node").agg(
         F.min(F.struct(F.isnull("doc_id").alias("is_last"), *DOCUMENT_KEY)).alias("first"),
         F.count("*").alias("class_size"),
         F.count("*").alias("occurrences"),
     )
-    return join_tally(rows, stored(classes).rows, "node")
+    return join_tally(rows, classes, "node")
 
 
 def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -155,13 +157,12 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     The most copied member is the pivot, as the likeliest original. Ties fall the same way in all
     buckets, so that the bands mostly propose the same pairs.
     """
-    standing = F.col("occurrences") + F.hash("node") / 2.0**33
+    standing = F.col("copies") + F.hash("node") / 2.0**33
     members = nodes.select("node", standing.alias("standing"), F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
         F.max_by("node", "standing").alias("pivot"), F.count("*").alias("occurrences")
     )
-    shared = stored(buckets.where("occurrences > 1")).rows
-    return join_tally(members.drop("standing"), shared, "bucket")
+    return join_tally(members.drop("standing"), buckets.where("occurrences > 1"), "bucket")
 
 
 def _with_texts(docs: DataFrame, signed: DataFrame) -> DataFrame:
@@ -207,11 +208,10 @@ def _pivot_links(members: DataFrame, candidates: DataFrame, similarity: Similari
 
 def _remaining_links(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> Counted:
     """Links between components that share a bucket but were not joined through a pivot."""
-    undecided = _in_mixed_buckets(members)
-    nodes = undecided.rows.select("node", "component").distinct()
-    viable = _able_to_link(nodes.join(candidates.select("node", "text"), "node"), similarity)
-    texts = candidates.join(viable, "node")
-    sized = stored(undecided.rows.join(texts.select("node", "bytes"), "node")).rows
+    nodes = members.groupBy("node").agg(F.min("component").alias("component"))
+    texts = stored(nodes.join(candidates.drop("sketch"), "node")).rows
+    viable = texts.select("node", "bytes").join(_able_to_link(texts, similarity), "node")
+    sized = stored(members.join(viable, "node")).rows
 
     def link_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("is_stray", "descending")])
@@ -234,9 +234,8 @@ def _remaining_links(members: DataFrame, candidates: DataFrame, similarity: Simi
     return stored(tiles.applyInArrow(link_tile, "one long, other long").distinct())
 
 
-def _in_mixed_buckets(members: DataFrame) -> Counted:
-    is_mixed = F.min("component") < F.max("component")
-    return stored(in_groups_where(members, "bucket", is_mixed))
+def _spans_components() -> Column:
+    return F.min("component") < F.max("component")
 
 
 def _able_to_link(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -256,11 +255,10 @@ def _able_to_link(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         }
 
     schema = "node long, component long, shingle long, share double"
-    held = map_batches(stored(nodes).rows, weigh_shingles, schema)
-    common = in_groups_where(held, "shingle", F.min("component") < F.max("component"))
+    held = map_batches(nodes, weigh_shingles, schema)
+    common = in_groups_where(held, "shingle", _spans_components())
     shares = common.groupBy("node").agg(F.sum("share").alias("share"))
-    able = shares.where(F.col("share") >= similarity.threshold - _ROUNDING)
-    return stored(able.select("node")).rows
+    return shares.where(F.col("share") >= similarity.threshold - _ROUNDING).select("node")
 
 
 def _tile_seats(members: DataFrame) -> DataFrame:
@@ -283,7 +281,7 @@ def _tile_seats(members: DataFrame) -> DataFrame:
         blocks(texts - main["texts"], size - main["bytes"]).alias("stray_blocks"),
         texts.alias("occurrences"),
     )
-    dealt = join_tally(members, stored(buckets.where("stray_blocks > 0")).rows, "bucket")
+    dealt = join_tally(members, buckets.where("stray_blocks > 0"), "bucket")
 
     def seats(rows: DataFrame, own: str, every: str) -> DataFrame:
         return rows.select(

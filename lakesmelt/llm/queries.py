@@ -158,7 +158,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates to which each document belongs."""
     classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))
-    return classes.select("doc_id", "class_id", "class_size")
+    return classes.select("doc_id", "class_id")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

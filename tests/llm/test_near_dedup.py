@@ -86,7 +86,8 @@ def test_exactly_one_row_of_a_class_stays(spark):
 
 
 def test_a_long_chain_is_one_component(spark):
-    links = [(node, node + 1) for node in range(60) if node != 40]
-    found = dict(connected_components(stored(frame(spark, "one long, other long", *links))).collect())
+    chain = [(node, node + 1) for node in range(60) if node != 40]
+    links = stored(frame(spark, "one long, other long", *chain))
+    found = dict(connected_components(links, links_per_task=8).rows.collect())
     assert [found[node] for node in range(61)] == [found[0]] * 41 + [found[60]] * 20
     assert found[0] != found[60]
