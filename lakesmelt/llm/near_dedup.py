@@ -4,10 +4,10 @@
 2. Nodes that agree in a band of their signatures share a bucket.
 3. Each member is verified against its bucket's pivot, which links most of a group of near copies
    with work in proportion to its size.
-4. A bucket whose other members still lie in several components may hide more links. Members that
-   share too little with other components are ruled out, such as texts that have only a common
-   passage. The rest are compared in tiles of bounded size, which give only links that join two
-   components. So no bucket is capped, and none is expanded into its pairs.
+4. A bucket whose other members still lie in several components may hide more links. They are
+   compared in tiles of bounded size, which give only links that join two components. Where that
+   would take many tiles, members that share too little with other components are ruled out first,
+   such as texts with only a common passage. So no bucket is capped or expanded into its pairs.
 """
 
 from __future__ import annotations
@@ -208,10 +208,13 @@ def _pivot_links(members: DataFrame, candidates: DataFrame, similarity: Similari
 
 def _remaining_links(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> Counted:
     """Links between components that share a bucket but were not joined through a pivot."""
-    nodes = members.groupBy("node").agg(F.min("component").alias("component"))
-    texts = stored(nodes.join(candidates.drop("sketch"), "node")).rows
-    viable = texts.select("node", "bytes").join(_able_to_link(texts, similarity), "node")
-    sized = stored(members.join(viable, "node")).rows
+    dealt = _with_blocks(members.join(candidates.select("node", "bytes"), "node"))
+    crowded = dealt.where("stray_blocks > 1").select("bucket", "node", "component", "bytes")
+    if not crowded.isEmpty():
+        nodes = crowded.select("node", "component").distinct()
+        texts = stored(nodes.join(candidates.select("node", "text"), "node")).rows
+        viable = stored(crowded.join(_able_to_link(texts, similarity), "node")).rows
+        dealt = dealt.where("stray_blocks = 1").unionByName(_with_blocks(viable))
 
     def link_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("is_stray", "descending")])
@@ -229,7 +232,7 @@ def _remaining_links(members: DataFrame, candidates: DataFrame, similarity: Simi
                     components[components == components[one]] = components[other]
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["one", "other"])
 
-    seats = _tile_seats(sized).join(texts.select("node", "text"), "node")
+    seats = _tile_seats(dealt).join(candidates.select("node", "text"), "node")
     tiles = seats.groupBy("bucket", "stray_block", "block")
     return stored(tiles.applyInArrow(link_tile, "one long, other long").distinct())
 
@@ -261,17 +264,20 @@ def _able_to_link(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return shares.where(F.col("share") >= similarity.threshold - _ROUNDING).select("node")
 
 
-def _tile_seats(members: DataFrame) -> DataFrame:
-    """Deal members to tiles, so that each stray meets each member of its bucket in one of them.
+def _with_blocks(members: DataFrame) -> DataFrame:
+    """Add into how many `blocks` a bucket's members fall, and into how many its strays do.
 
-    Strays are the members outside the bucket's largest component, whose own members need not meet.
+    Strays are the members outside the `main` component, whose own members need not meet. Buckets
+    of different bands often have the very same members, and then only one of them stays.
     """
 
     def blocks(texts: Column, size: Column) -> Column:
         return F.ceil(F.greatest(texts / _TILE_TEXTS, size / _TILE_BYTES))
 
     parts = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("texts"), F.sum("bytes").alias("bytes")
+        F.count("*").alias("texts"),
+        F.sum("bytes").alias("bytes"),
+        F.bit_xor(F.xxhash64("node")).alias("roster"),
     )
     main = F.max(F.struct("texts", "bytes", "component"))
     texts, size = F.sum("texts"), F.sum("bytes")
@@ -280,8 +286,14 @@ def _tile_seats(members: DataFrame) -> DataFrame:
         blocks(texts, size).alias("blocks"),
         blocks(texts - main["texts"], size - main["bytes"]).alias("stray_blocks"),
         texts.alias("occurrences"),
+        F.bit_xor("roster").alias("roster"),
     )
-    dealt = join_tally(members, buckets.where("stray_blocks > 0"), "bucket")
+    distinct = buckets.where("stray_blocks > 0").dropDuplicates(["roster"]).drop("roster")
+    return stored(join_tally(members, distinct, "bucket")).rows
+
+
+def _tile_seats(dealt: DataFrame) -> DataFrame:
+    """Deal members to tiles, so that each stray meets each member of its bucket in one of them."""
 
     def seats(rows: DataFrame, own: str, every: str) -> DataFrame:
         return rows.select(
