@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakesmelt.functions import paths
 from lakesmelt.jobs.source_tables import SOURCE_COLUMNS
 from lakesmelt.run import Run
 from lakesmelt.scratch import scratch_folder
@@ -95,6 +96,13 @@ class Workspace:
         (self.lake.landing / folder).make_folder()
         unpack_files(files, "file_text", self.lake.landing)
 
+    def land_feeds(self, feeds: DataFrame) -> None:
+        """Put only the text files below the `source_path` of some feed into the landing folder."""
+        folders = feeds.select(paths.folder_of("source_path")).distinct()
+        wanted = F.lit([folder for (folder,) in folders.collect()]).cast("array<string>")
+        is_wanted = F.arrays_overlap(paths.folders_above("file_path"), wanted)
+        unpack_files(self.source("landing_files").where(is_wanted), "file_text", self.lake.landing)
+
     def land_mainframe_files(self) -> None:
         unpack_files(self.source("mainframe_files"), "file_bytes", self.lake.landing)
 
