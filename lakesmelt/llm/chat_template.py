@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesmelt.llm.arrays import lists_of, offsets_of, owners_of
-from lakesmelt.llm.corpus import let
-from lakesmelt.llm.spans import between
+from lakesmelt.llm.spans import texts_under
 
 
 @dataclass(frozen=True)
@@ -62,16 +61,7 @@ class ChatTemplate:
 
     def read_masked(self, formatted: Column, spans: Column) -> Column:
         """The unescaped text under each span of a loss mask."""
-
-        def cut(characters: Column) -> Column:
-            def text(span: Column) -> Column:
-                covered = between(characters, span["start"], span["end"])
-                return self.unescape(F.array_join(covered, ""))
-
-            return F.transform(spans, text)
-
-        # A substring is found by counting from the start, which is slow in a long conversation.
-        return let(F.split(formatted, ""), cut)
+        return F.transform(texts_under(formatted, spans), self.unescape)
 
 
 def format_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

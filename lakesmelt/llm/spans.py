@@ -1,4 +1,4 @@
-"""Expressions over spans of an array. Spans count from 0 and exclude their end."""
+"""Expressions over spans of an array or a text. Spans count from 0 and exclude their end."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lakesmelt.llm.corpus import let
 
+_BLOCK_CHARS = 256
+
 
 def between(items: Column, start: Column, end: Column) -> Column:
     """Takes time in proportion to the span. Within a lambda, `slice` copies the whole array."""
@@ -14,6 +16,27 @@ def between(items: Column, start: Column, end: Column) -> Column:
     return F.when(start < end, picked).otherwise(F.array())
 
 
+def texts_under(text: Column, spans: Column) -> Column:
+    """The part of a text under each span, which has a `start` and an `end` in code points.
+
+    `substring` counts from the start of its text, which is slow for many spans of a long one. So
+    the text is cut into blocks once, and each span is taken from the blocks that it touches.
+    """
+
+    def block_of(position: Column) -> Column:
+        return F.floor(position / _BLOCK_CHARS).cast("int")
+
+    def cut(blocks: Column) -> Column:
+        def covered(span: Column) -> Column:
+            start, end = span["start"], span["end"]
+            touched = F.array_join(between(blocks, block_of(start), block_of(end - 1) + 1), "")
+            return F.substring(touched, start % _BLOCK_CHARS + 1, end - start)
+
+        return F.transform(spans, covered)
+
+    return let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0), cut)
+
+
 def outside_spans(items: Column, starts: Column, ends: Column) -> Column:
     """The items that no span covers. Spans may overlap, but starts and ends must both ascend."""
 
