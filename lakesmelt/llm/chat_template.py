@@ -42,8 +42,10 @@ class ChatTemplate:
         return self.turn_start, self.text_start, self.turn_end, *self.reserved
 
     def escape(self, text: Column) -> Column:
-        openings = (f"{re.escape(each[0])}(?={re.escape(each[1:])})" for each in self._controls)
-        return F.regexp_replace(text, "|".join([r"\\", *openings]), r"$0\\")
+        # Control strings neither overlap nor hold a backslash, so each can be replaced on its own.
+        for each in ("\\", *self._controls):
+            text = F.replace(text, F.lit(each), F.lit(f"{each[0]}\\{each[1:]}"))
+        return text
 
     def unescape(self, text: Column) -> Column:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
@@ -88,7 +90,9 @@ def format_chats(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         span = F.struct((end - part["learned"]).alias("start"), end.alias("end"))
         return F.when(part["learned"].isNotNull(), span)
 
-    parts = F.transform("turns", written)
+    # The written parts wait in the column that their spans replace, so they are computed once.
+    chats = chats.withColumn("loss_spans", F.transform("turns", written))
+    parts = F.col("loss_spans")
     lengths = F.transform(parts, lambda part: F.length(part["whole"]))
     ends = F.arrow_udf(_running_totals, "array<int>")(lengths)
     return chats.withColumns(
