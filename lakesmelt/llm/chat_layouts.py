@@ -22,7 +22,8 @@ def _value_at(record: Column, path: str) -> Column:
     return F.get_json_object(record, f"$.{path}")
 
 
-def _turn(role: Column, text: Column) -> Column:
+def as_turn(role: Column, text: Column) -> Column:
+    """The canonical form of a turn, in which a null role or text is empty."""
     empty = F.lit("")
     return F.struct(F.coalesce(role, empty).alias("role"), F.coalesce(text, empty).alias("text"))
 
@@ -46,7 +47,7 @@ class Field:
         text = whole = _value_at(record, self.path)
         if self.context:
             whole = F.concat_ws("\n\n", text, F.nullif(_value_at(record, self.context), F.lit("")))
-        turns = F.array(_turn(F.lit(self.role), whole))
+        turns = F.array(as_turn(F.lit(self.role), whole))
         return F.when(text.isNull(), F.array()).otherwise(turns) if self.optional else turns
 
 
@@ -67,7 +68,7 @@ class Messages:
             role = written = _value_at(message, self.role)
             for name, canonical in self.roles.items():
                 role = F.when(written == name, canonical).otherwise(role)
-            return _turn(role, _value_at(message, self.text))
+            return as_turn(role, _value_at(message, self.text))
 
         return F.transform(F.from_json(_value_at(record, self.path), "array<string>"), turn)
 
@@ -150,15 +151,3 @@ def _field_paths(record: str) -> set[str]:
         return set(leaves(json.loads(record), ""))
     except (ValueError, RecursionError):
         return set()
-
-
-def gather_turns(rows: DataFrame) -> DataFrame:
-    """Put rows of `conv_id`, `turn`, `role` and `text` together as one list of `turns` per id.
-
-    A conversation is one training example, and like a document it must fit in a row. Null turn
-    numbers come last, ties are ordered by role and text, and repeated rows stay. A null role or
-    text becomes empty, and the rows with a null id are one conversation.
-    """
-    turn = _turn(F.col("role"), F.col("text")).alias("said")
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", turn)))
-    return rows.groupBy("conv_id").agg(ordered["said"].alias("turns"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakesmelt.llm.chat_layouts import canonical_turns
 from lakesmelt.llm.chat_template import ChatTemplate, format_chats
 from lakesmelt.llm.decontamination import find_contamination
+from lakesmelt.llm.digests import digest_parts
 from lakesmelt.llm.language_id import identify_language, train_language_model
 from lakesmelt.llm.line_dedup import dedup_lines
 from lakesmelt.llm.near_dedup import near_duplicate_classes
@@ -184,10 +185,14 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(records: DataFrame) -> DataFrame:
-    """Format JSON chat records of any known layout, and digest what is read back from the text."""
+    """Format JSON chat records of any known layout, and digest what is read back from the text.
+
+    Each `record` has a `conv_id`, and a `part` if it is one of several that make a conversation.
+    """
     template, formatted = ChatTemplate(), F.col("formatted")
     read_back = format_chats(canonical_turns(records), template).select(
         "conv_id",
+        "part",
         "layout",
         F.length(formatted).cast("long").alias("formatted_chars"),
         template.read_turns(formatted).alias("turns"),
@@ -195,12 +200,15 @@ def chat_digests(records: DataFrame) -> DataFrame:
     )
     line_end = F.lit("\n")
     lines = F.transform("turns", lambda t: F.concat(t["role"], line_end, t["text"], line_end))
-    return read_back.select(
+    texts = read_back.select(
         "conv_id",
+        "part",
         _count("turns").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.array_join(lines, "").alias("turns_sha256"),
         F.length("learned").cast("long").alias("loss_chars"),
-        F.sha2("learned", 256).alias("loss_sha256"),
+        F.col("learned").alias("loss_sha256"),
         "formatted_chars",
         "layout",
     )
+    counts = ["n_turns", "loss_chars", "formatted_chars"]
+    return digest_parts(texts, "conv_id", ["turns_sha256", "loss_sha256"], counts)

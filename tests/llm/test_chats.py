@@ -6,11 +6,15 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from lakesmelt.llm.chat_layouts import Field, canonical_turns, gather_turns
+from lakesmelt.llm.chat_layouts import Field, canonical_turns
 from lakesmelt.llm.chat_template import ChatTemplate, format_chats
-from tests.support import assert_rows, frame
+from lakesmelt.llm.conversations import gather_turns
+from lakesmelt.llm.queries import chat_digests
+from tests.llm.support import sha256
+from tests.support import assert_rows, frame, largest_task_share
 
 TURNS = "turns array<struct<role: string, text: string>>"
+TURN_ROWS = "conv_id long, turn int, role string, text string"
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
 
 
@@ -63,11 +67,41 @@ def test_optional_parts_nulls_and_unknown_records(spark):
 def test_turn_rows_are_ordered_whatever_their_ties_and_nulls(spark):
     rows = [(1, None, "a", "last"), (1, 2, "b", None), (1, 2, None, "x"), (1, 2, None, "x")]
     rows.append((None, 0, "c", "y"))
-    turns = frame(spark, "conv_id long, turn int, role string, text string", *rows)
+    turns = frame(spark, TURN_ROWS, *rows).withColumns({"said": F.lit(1), "part": F.lit(2)})
     assert_rows(
         gather_turns(turns),
-        [(1, [("", "x"), ("", "x"), ("b", ""), ("a", "last")]), (None, [("c", "y")])],
+        [(1, None, [("", "x"), ("", "x"), ("b", ""), ("a", "last")]), (None, None, [("c", "y")])],
     )
+    assert gather_turns(frame(spark, TURN_ROWS)).collect() == []
+
+
+def test_a_hot_id_is_gathered_in_bounded_parts_by_many_tasks(spark, large_cluster):
+    said = [("user", f"{number:04}") for number in range(1_500)] + [("user", "same")] * 500
+    rows = [(None, None, *turn) for turn in reversed(said)] + [(1, 0, "user", "Hi")]
+    gathered = gather_turns(frame(spark, TURN_ROWS, *rows).repartition(3), max_bytes=2_000)
+    parts = [row.turns for row in gathered.where("conv_id IS NULL").sort("part").collect()]
+    assert [turn for part in parts for turn in part] == said
+    assert max(map(len, parts)) <= 51
+    assert largest_task_share(gathered.select(F.explode("turns"))) < 0.6
+    assert_rows(gathered.where("conv_id = 1"), [(1, None, [("user", "Hi")])])
+
+
+def test_digests_do_not_depend_on_how_a_conversation_is_cut(spark, large_cluster):
+    roles = ["user", "assistant", None]
+    rows = [(each, n, roles[n % 3], f"é</s>{n}") for each in (None, 1) for n in range(200)]
+    rows += [(2, 0, "assistant", "long" * 500), (3, 0, "user", None)]
+    messages = F.expr("transform(turns, turn -> struct(turn.role AS role, turn.text AS content))")
+    record = F.to_json(F.struct(messages.alias("messages")))
+
+    def digests(max_bytes):
+        gathered = gather_turns(frame(spark, TURN_ROWS, *rows), max_bytes)
+        return chat_digests(gathered.withColumn("record", record))
+
+    cut = digests(500)
+    assert_rows(cut, digests(10**6))
+    learned = "".join(f"é</s>{n}" for n in range(1, 200, 3))
+    own = cut.where("conv_id = 1").select("n_turns", "loss_chars", "loss_sha256")
+    assert_rows(own, [(200, len(learned), sha256(learned))])
 
 
 def test_the_written_form(spark):
