@@ -104,9 +104,10 @@ def _candidate_stretches(texts: DataFrame, width: int) -> DataFrame:
     """The longest runs of edges that pass the sieve, each with its words and a number."""
     is_shared = F.min("doc_id") < F.max("doc_id")
     runs = in_groups_where(_minimizers(texts, width), "minimizer", is_shared)
-    # As one number, a run's start and end are cheap to gather and to sort.
+    # As one number, a run's start and end are cheap to gather and to sort. As a set, the runs of
+    # an id are bounded by its longest text, however many rows share the id.
     packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("start") + F.col("edges")
-    gathered = runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(packed)).alias("runs"))
+    gathered = runs.groupBy("doc_id").agg(F.sort_array(F.collect_set(packed)).alias("runs"))
     per_document = stored(gathered.select("doc_id", *_merged_runs(F.col("runs"))))
 
     def cut_stretches(batch: pa.RecordBatch) -> Columns:
