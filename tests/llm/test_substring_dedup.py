@@ -1,9 +1,12 @@
 import random
+import re
 
 import pytest
 
-from lakesmelt.llm import queries
+from lakesmelt.llm import corpus, queries
 from lakesmelt.llm.substring_dedup import dedup_substrings
+from lakesmelt.scratch import materialized
+from lakesmelt.session import session_settings
 from tests.llm.support import ODD_TEXTS, documents, in_id_order, prose, words_of
 from tests.support import assert_matches_sql, assert_rows, frame, sample_dir
 
@@ -24,6 +27,21 @@ def brute_force(rows, width):
         yield doc_id, [word for i, word in enumerate(words_of(text)) if i not in gone], len(gone)
 
 
+@pytest.fixture
+def phase_plans(monkeypatch):
+    """The plan by which each stored phase is run in the end."""
+    plans = []
+
+    def recording(rows, lasting):
+        rows.collect()
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        plans.append(plan.partition("== Initial Plan ==")[0])
+        return materialized(rows, lasting)
+
+    monkeypatch.setattr(corpus, "materialized", recording)
+    return plans
+
+
 def test_the_query_matches_its_sql(spark):
     folder = sample_dir("sf0.001")
     result = queries.repeated_passages(spark, folder)
@@ -56,3 +74,24 @@ def test_paths_are_joined_only_where_one_source_holds_them_in_a_row(spark):
     texts = [f"{head} {middle}", f"{middle} {tail}", f"{head} {middle} {tail}"]
     spans = in_id_order(dedup_substrings(documents(spark, texts)), "repeated_spans")[2]
     assert spans == [(0, 60, 0, 0), (48, 90, 1, 18)]
+
+
+@pytest.mark.parametrize(
+    ("task_size", "join"), [("64m", "ShuffledHashJoin"), ("16b", "SortMergeJoin")]
+)
+def test_joins_sort_only_where_their_keys_outgrow_a_task(spark, phase_plans, task_size, join):
+    passage = prose(0, 60)
+    rows = [(number, f"{prose(number, 20)} {passage}") for number in range(1, 9)]
+    rows += [(None, passage), (3, passage), *rows[:3], *enumerate(ODD_TEXTS)]
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_size,
+    }
+    with session_settings(spark, settings):
+        before = spark.conf.getAll
+        result = dedup_substrings(frame(spark, "doc_id long, text string", *rows))
+        assert spark.conf.getAll == before
+    assert_rows(result.select("doc_id", "kept_words", "n_removed"), brute_force(rows, 13))
+    plans = "".join(phase_plans)
+    assert set(re.findall("ShuffledHashJoin|SortMergeJoin", plans)) == {join}
+    assert not re.search(r"Exchange hashpartitioning\(stretch.*\n.*partial_collect_list", plans)
