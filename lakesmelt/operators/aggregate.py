Amount statistics: sort only the values near a percentile

Symptom: gold_amount_statistics took 291 CPU seconds per GB to report five figures for 54 groups.
Evidence: About 60% of the JVM time went into ranging, shuffling and windowing all 346,344 distinct amounts, of which each group needs at most four.
Fix: Exact percentiles of large groups first count values in ordered bands, and merge each band that holds no percentile into one row. Results do not change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1559 -> 204 s, shuffle 0.08 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.11 GB, longest task 61 -> 5 s, peak JVM execution memory of a task 72 -> 102 MB; at 6 GB of input CPU 4094 -> 393 s, shuffle 0.23 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.60 GB, longest task 158 -> 10 s, peak JVM execution memory of a task 147 -> 103 MB; with hot keys, at 1 GB of input CPU 1315 -> 236 s, shuffle 0.08 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.11 GB, longest task 50 -> 6 s, peak JVM execution memory of a task 72 -> 102 MB.

@@ -7,20 +7,34 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from lakesmelt.errors import ConfigError
-from lakesmelt.functions.basics import quoted
+from lakesmelt.functions.basics import any_of, quoted, struct_of
 from lakesmelt.operators.columns import Names, present, select_columns
 from lakesmelt.operators.key_filter import KeyFilter
 from lakesmelt.operators.running import RunningColumn, add_running_columns
-from lakesmelt.operators.skew import lookup
+from lakesmelt.operators.skew import equal_keys, lookup, min_hot_rows
+from lakesmelt.operators.tally import Tally
 from lakesmelt.scratch import materialized
 from lakesmelt.settings import Settings, as_list
 
 logger = logging.getLogger(__name__)
 
+# For each row of a histogram: how many values its group has up to there, and how many in all.
+_COUNTS = (
+    RunningColumn("_reached", "sum", "_copies"),
+    RunningColumn("_size", "sum", "_copies", scope="group"),
+)
+
+# The numbers in one band differ by about this share. It decides what is sorted, never a result.
+_BAND_WIDTH = 0.05
+
+# Ten orders of magnitude make about 500 bands, so groups with fewer values than this gain little.
+_MIN_VALUES_FOR_BANDS = 1_000
+
 
 def aggregate(
     rows: DataFrame,
@@ -89,23 +103,52 @@ def exact_percentiles(
     """Per group that has values: the named percentiles of `value`, interpolated linearly.
 
     Rows collapse to a histogram of distinct values. Its running count gives each value's
-    positions in the sorted group, from which the neighbours of each percentile are picked.
+    positions in the sorted group, from which the neighbours of each percentile are picked. If
+    groups have many distinct numbers, those far from every percentile are merged before the sort.
     """
     results = [_percentile(fraction).alias(name) for name, fraction in fractions.items()]
-    histogram, size = materialized(
+    histogram = (
         rows.where(value.isNotNull())
         .groupBy(*_group_columns(rows, keys), value.alias("_value"))
         .agg(F.count("*").alias("_copies"))
     )
-    key_names = histogram.columns[: len(keys)]
-    counts = [
-        RunningColumn("_reached", "sum", "_copies"),
-        RunningColumn("_size", "sum", "_copies", scope="group"),
-    ]
-    placed = add_running_columns(histogram, key_names, "_value", counts, max_key_rows=size)
+    key_names, seen = histogram.columns[: len(keys)], Tally()
+    group_count = F.approx_count_distinct(struct_of(key_names))
+    histogram, size = materialized(seen.watch(histogram, "groups", group_count))
+    limit = max(min_hot_rows(rows.sparkSession), _MIN_VALUES_FOR_BANDS * seen.totals()["groups"])
+    if size > limit and isinstance(histogram.schema["_value"].dataType, NumericType):
+        histogram, size = materialized(_coarsened(histogram, key_names, fractions.values()))
+    placed = add_running_columns(histogram, key_names, "_value", _COUNTS, max_key_rows=size)
     return placed.groupBy(*map(quoted, key_names)).agg(*results)
 
 
+def _coarsened(histogram: DataFrame, keys: Sequence[str], fractions: Iterable[float]) -> DataFrame:
+    """A shorter histogram with the same percentiles.
+
+    Values are put in ordered bands on a logarithmic scale, which bounds the bands of a group. A
+    band that holds the neighbour of a percentile keeps its rows, and any other becomes one row.
+    """
+    band = F.signum("_value") * F.rint(F.log1p(F.abs(F.col("_value").cast("double"))) / _BAND_WIDTH)
+    banded = histogram.withColumn("_band", band)
+    bands = banded.groupBy(*map(quoted, keys), "_band").agg(
+        F.min("_value").alias("_value"), F.sum("_copies").alias("_copies")
+    )
+    in_order = Window.partitionBy(*map(quoted, keys)).orderBy("_band")
+    placed = bands.withColumns({count.name: count.over(in_order) for count in _COUNTS})
+    first, end = F.col("_reached") - F.col("_copies"), F.col("_reached")
+    positions = map(_position, fractions)
+    is_near = any_of((first <= F.ceil(at)) & (F.floor(at) < end) for at in positions)
+    judged = materialized(placed.select(*map(quoted, banded.columns), is_near.alias("_near"))).rows
+
+    same_band = equal_keys([*keys, "_band"], nulls_match=True)
+    kept = banded.alias("l").join(judged.where("_near").alias("r"), same_band).select("l.*")
+    return kept.union(judged.where("NOT _near").drop("_near")).drop("_band")
+
+
+def _position(fraction: float) -> Column:
+    return (F.col("_size") - 1) * F.lit(Decimal(str(fraction)))
+
+
 def _percentile(fraction: float) -> Column:
     if not 0 <= fraction <= 1:
         raise ConfigError(f"A percentile lies between 0 and 1, unlike {fraction}.")
@@ -113,6 +156,6 @@ def _percentile(fraction: float) -> Column:
     def value_at(index: Column) -> Column:
         return F.min(F.when(F.col("_reached") > index, F.col("_value"))).cast("double")
 
-    position = (F.col("_size") - 1) * F.lit(Decimal(str(fraction)))
+    position = _position(fraction)
     below, above = value_at(F.floor(position)), value_at(F.ceil(position))
     return below + (above - below) * F.max(position - F.floor(position)).cast("double")

@@ -1,7 +1,9 @@
 """Duplicate removal, changes, aggregation and reachability."""
 
+import math
 import random
 from datetime import datetime
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -12,6 +14,8 @@ from lakesmelt.operators.changes import changed_rows
 from lakesmelt.operators.duplicates import DUPLICATES_REMOVED, deduplicate
 from lakesmelt.operators.graph import reachable_from, transitive_closure
 from lakesmelt.operators.key_filter import MAX_KEYS_SETTING
+from lakesmelt.operators.running import add_running_columns
+from lakesmelt.operators.skew import MIN_ROWS_SETTING
 from lakesmelt.operators.tally import Tally
 from lakesmelt.session import session_settings
 from tests.support import assert_rows, frame
@@ -85,6 +89,53 @@ def test_exact_percentiles_of_a_hot_group_equal_numpy(spark, large_cluster):
     assert_rows(aggregate(frame(spark, "k string, v int", *rows), "k", metrics), expected)
 
 
+def percentiles_and_sorted_rows(rows, fractions):
+    metrics = [{"name": f"p{at}", "expr": "v", "percentile": p} for at, p in enumerate(fractions)]
+    target = "lakesmelt.operators.aggregate.add_running_columns"
+    with patch(target, wraps=add_running_columns) as sort:
+        found = aggregate(rows, "k", metrics).collect()
+    return found, sort.call_args.args[0].count()
+
+
+@pytest.mark.parametrize("kind", ["bigint", "decimal(12,2)", "double"])
+def test_only_values_near_a_percentile_are_sorted(spark, kind):
+    draw = random.Random(4).randint
+    groups = {
+        "wide": [draw(-5_000, 60_000) for _ in range(40_000)],
+        None: [*range(-900, -400), *range(10**6, 10**6 + 500)],
+        "tied": [0] * 900 + [5, 10**9],
+        "": [7],
+        "none": [],
+    }
+    pairs = [(key, value) for key, values in groups.items() for value in [*values, None]]
+    rows = frame(spark, "k string, v int", *pairs).selectExpr("k", f"CAST(v AS {kind}) AS v")
+    fractions = [0, 0.5, 0.95, 1]
+    expected = [
+        (key, *(np.quantile(values, fractions).tolist() if values else [None] * 4))
+        for key, values in groups.items()
+    ]
+    found, sorted_rows = percentiles_and_sorted_rows(rows, fractions)
+    assert_rows(found, expected)
+    assert sorted_rows < len(set(pairs)) / 4
+    assert percentiles_and_sorted_rows(rows.limit(0), fractions) == ([], 0)
+
+
+@pytest.mark.parametrize(
+    ("kind", "values"),
+    [
+        ("double", [*range(-999, 999), -0.0, 5e-324, 1e308, *[math.nan, math.inf, -math.inf] * 99]),
+        ("bigint", [-(2**63), *range(2**62, 2**62 + 2_000 * 999, 999), 2**63 - 1]),
+        ("string", [str(number) for number in range(2_000)]),
+    ],
+)
+def test_merging_distant_values_changes_no_percentile_of_odd_ones(spark, kind, values):
+    rows, found = frame(spark, f"k int, v {kind}", *((None, value) for value in values)), set()
+    for min_rows in ("5", "1000000"):
+        with session_settings(spark, {MIN_ROWS_SETTING: min_rows}):
+            found.add(str(percentiles_and_sorted_rows(rows, [0, 0.05, 0.5, 0.91, 0.93, 1])[0]))
+    assert len(found) == 1
+
+
 def test_reachability_through_a_hub_and_a_cycle(spark, large_cluster):
     links = [(n, 0) for n in range(1, 12)] + [(0, 12), (12, 13), (13, 14), (14, 12), (14, 14)]
     hops = np.full((15, 15), np.inf)
