@@ -53,11 +53,16 @@ def deliver_new_rows(lake: Lake, config: Settings, run: Run, checkpoint: Place)
     file_format, ledger = export.get("format", "csv"), lake.table(lake.system.deliveries)
     options = {**(_LOSSLESS_CSV if file_format == "csv" else {}), **export.get("options", {})}
 
+    def publish(draft: str, folder: str) -> None:
+        if (root / draft).exists():
+            (root / draft).move_to(root / folder)
+
     @scratch_scope()
     def deliver(batch: DataFrame, number: int) -> None:
         write_id = f"{json.loads((progress / 'metadata').read_text())['id']}.{number}"
         if not ledger.holds(write_id):
-            if batch.isEmpty():
+            # This stops at the first row, whereas `isEmpty` starts a task for every partition.
+            if not batch.select().take(1):
                 return
             rows = apply_steps(batch, settings.transform, StepContext(lake))
             entry = {
@@ -69,10 +74,13 @@ def deliver_new_rows(lake: Lake, config: Settings, run: Run, checkpoint: Place)
             }
             writer = mask_columns(rows, settings.masks()).write.options(**options)
             writer.save((root / entry["draft"]).uri, file_format)
-            ledger.append(local_rows(lake.spark, [entry], DELIVERY_COLUMNS), write_id)
+            write = ledger.append(local_rows(lake.spark, [entry], DELIVERY_COLUMNS), write_id)
+            if not write.is_replay:
+                publish(entry["draft"], entry["folder"])
+                return
+        # Another run has entered this delivery, and its draft is the one that counts.
         entered = ledger.find_write(write_id).read_back().first()
-        if (root / entered.draft).exists():
-            (root / entered.draft).move_to(root / entered.folder)
+        publish(entered.draft, entered.folder)
 
     if (stream := read_stream(lake, settings, progress)) is not None:
         writer = stream.writeStream.option("checkpointLocation", progress.uri)

@@ -1,8 +1,9 @@
-"""Deliveries that are stopped at each step. The card numbers are made up for the tests."""
+"""What deliveries read, and how they survive stops. The card numbers are made up for the tests."""
 
 from unittest.mock import patch
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from lakesmelt import Run, Table
@@ -34,3 +35,49 @@ def test_a_stopped_delivery_shows_nothing_and_its_restart_delivers_once(
         deliver_new_rows(lake, config, Run(run_id), tmp_path / "progress")
     (folder,) = tmp_path.glob("out/[!_]*")
     assert_rows(spark.read.csv(str(folder), header=True), [("**1111",)])
+
+
+def plain_export(tmp_path):
+    source = {"type": "table", "properties": {"table": "silver.t"}}
+    return {"source": source, "export": {"path": tmp_path / "out"}}
+
+
+def next_stage_id(spark):
+    marker = spark.sparkContext.parallelize([0], 1)
+    return marker.map(lambda _: TaskContext.get().stageId()).first()
+
+
+def test_a_delivery_takes_one_stage_besides_writing_its_files_and_its_entry(spark, lake, tmp_path):
+    lake.table("silver.t").append(spark.range(40, numPartitions=4))
+    before = next_stage_id(spark)
+    deliver_new_rows(lake, plain_export(tmp_path), Run("e1"), tmp_path / "progress")
+    assert next_stage_id(spark) - before - 1 == 3
+    assert spark.read.csv(str(tmp_path / "out/000000-e1"), header=True).count() == 40
+
+
+def test_empty_files_deliver_nothing_and_hide_no_null_or_repeated_rows(spark, lake, tmp_path):
+    table, columns = lake.table("silver.t"), "id string, memo string"
+    table.append(frame(spark, columns))
+    deliver_new_rows(lake, plain_export(tmp_path), Run("e1"), tmp_path / "progress")
+    assert not (tmp_path / "out").exists()
+
+    rows = [(None, None), ("1", None), ("1", None), (None, "a")]
+    for appended in ([], [], rows, []):
+        table.append(frame(spark, columns, *appended))
+    deliver_new_rows(lake, plain_export(tmp_path), Run("e2"), tmp_path / "progress")
+    (folder,) = tmp_path.glob("out/*")
+    assert_rows(spark.read.csv(str(folder), header=True), rows)
+
+
+def test_of_two_racing_deliveries_only_the_entered_one_shows(spark, lake, tmp_path):
+    lake.table("silver.t").append(spark.range(1))
+    (tmp_path / "out/_rival").mkdir(parents=True)
+    append = Table.append
+
+    def overtaken(ledger, entry, write_id):
+        append(ledger, entry.selectExpr("'_rival' AS draft", "'000000-e0' AS folder"), write_id)
+        return append(ledger, entry, write_id)
+
+    with patch.object(Table, "append", overtaken):
+        deliver_new_rows(lake, plain_export(tmp_path), Run("e1"), tmp_path / "progress")
+    assert [folder.name for folder in tmp_path.glob("out/[!_]*")] == ["000000-e0"]
